@@ -9,18 +9,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
 
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import is_binary
 from riskcube.functions.sql import double, quoted, text
+from riskcube.ml.forest import FittedForest, ForestEstimator
 from riskcube.ml.preparation import Filling, Preparation, Scaling, assemble
 from riskcube.operators.classes import SEED, balance_classes, class_sizes
 from riskcube.operators.cleaning import is_complete, null_non_finite
@@ -32,6 +28,8 @@ from riskcube.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
+FOREST_TREES = 300
+FOREST_DEPTH = 6
 TOP_FEATURES = 15
 
 _COLUMN_NAMES = {
@@ -53,13 +51,13 @@ class RiskModel:
 
     name: ClassVar[str]
     preparation_type: ClassVar[type[Preparation]]
-    classifier_type: ClassVar[type[LogisticRegressionModel | RandomForestClassificationModel]]
+    classifier_type: ClassVar[type[LogisticRegressionModel | FittedForest]]
 
     features: Sequence[str]
     required: Sequence[str]
     train_rows: int
     preparation: Preparation
-    classifier: LogisticRegressionModel | RandomForestClassificationModel
+    classifier: LogisticRegressionModel | FittedForest
 
     def scorable(self, df: DataFrame) -> DataFrame:
         """The rows to which :meth:`score` gives a probability."""
@@ -166,7 +164,7 @@ class ForestModel(RiskModel):
 
     name = "rf"
     preparation_type = Filling
-    classifier_type = RandomForestClassificationModel
+    classifier_type = FittedForest
 
     @classmethod
     def fit(
@@ -176,8 +174,8 @@ class ForestModel(RiskModel):
         measures: Sequence[str] = MEASURES,
         label: str = LABEL,
         *,
-        trees: int = 300,
-        max_depth: int = 6,
+        trees: int = FOREST_TREES,
+        max_depth: int = FOREST_DEPTH,
         min_leaf_rows: int = 1,
         balanced: bool = True,
         seed: int = SEED,
@@ -189,7 +187,7 @@ class ForestModel(RiskModel):
         """
         required = [name for name in features if name not in measures]
         examples, filling, rows = cls._training_set(df, features, required, measures, label, balanced)
-        estimator = RandomForestClassifier(
+        estimator = ForestEstimator(
             numTrees=trees,
             maxDepth=max_depth,
             minInstancesPerNode=min_leaf_rows,

@@ -28,6 +28,7 @@ RATE = "diabetes_rate"
 STEP_DIMENSIONS = 5
 # Each dimension takes one bit of the rolled_up column.
 MAX_DIMENSIONS = 62
+MAX_COMMON_VALUES = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,13 +57,6 @@ class Support:
         by_share = max(1, math.ceil(Fraction(str(self.share)) * total))
         return min(by_share, self.rows or by_share)
 
-    def resolve(self, cells: DataFrame) -> tuple[DataFrame, int]:
-        """The finest cells, stored if they had to be counted, and the support as a number of rows."""
-        if self.share is None:
-            return cells, self.rows
-        cells = checkpoint(cells)
-        return cells, self.rows_among(total_support(cells))
-
 
 def total_support(cells: DataFrame) -> int:
     return cells.selectExpr("coalesce(sum(support), 0)").first()[0]
@@ -94,49 +88,78 @@ def roll_up(cells: DataFrame, dims: Sequence[str], min_support: Support | int, w
         raise ValueError(f"A cube can have at most {MAX_DIMENSIONS} dimensions")
     keys = {name.lower() for name in (*within, *dims)}
     sums = [F.expr(f"sum({quoted(name)}) AS {quoted(name)}") for name in cells.columns if name.lower() not in keys]
-    cells, threshold = Support.of(min_support).resolve(cells)
-    enough = f"support >= {threshold}"
-    cells = cells.withColumn("rolled_up", F.expr("0L"))
-
-    steps = [list(dims)]
-    if len(dims) > STEP_DIMENSIONS:
-        cells = checkpoint(cells)
-        steps = _steps(cells, dims)
-
-    settled = [*within, "rolled_up"]
-    for step in steps[:-1]:
-        # A cell is never larger than its roll-up over the dimensions still to come.
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*within, *dims, "rolled_up").agg(*sums)
+
+    in_steps = len(dims) > STEP_DIMENSIONS
+    cells, threshold = _with_threshold(cells, Support.of(min_support), store=in_steps)
+    cells, steps = cells.withColumn("rolled_up", F.expr("0L")), [list(dims)]
+    if in_steps:
+        cells, steps = _plan_steps(cells, dims, threshold)
+
+    *pruning_steps, last_step = steps
+    settled: list[str] = []
+    for step in pruning_steps:
+        expanded = _expand(checkpoint(cells) if settled else cells, step, dims)
         settled += step
-        support = F.expr("sum(support) AS support")
-        prefixes = _expand(cells.groupBy(*settled).agg(support), step, dims)
-        large = materialize(prefixes.groupBy(*settled).agg(support).where(enough).drop("support"))
-        survivors = lookup(_expand(cells, step, dims), large, settled, "left_semi", match_nulls=True)
-        cells = survivors.groupBy(*within, *dims, "rolled_up").agg(*sums)
-        if step is not steps[-2]:
-            cells = checkpoint(cells)
-    return _expand(cells, steps[-1], dims).groupBy(*within, *dims, "rolled_up").agg(*sums).where(enough)
+        cells = merge(_prune(expanded, [*within, *settled], _bits(settled, dims), threshold))
+    return merge(_expand(cells, last_step, dims)).where(f"support >= {threshold}")
 
 
-def _steps(cells: DataFrame, dims: Sequence[str]) -> list[list[str]]:
-    """Divide the dimensions into steps. Those with most values go first, as they prune the most."""
-    sizes = cells.selectExpr(*[f"approx_count_distinct({quoted(name)}, 0.2D)" for name in dims]).first()
-    ordered = sorted(dims, key=dict(zip(dims, sizes)).get, reverse=True)
-    count = math.ceil(len(dims) / STEP_DIMENSIONS)
-    return [ordered[i * len(dims) // count : (i + 1) * len(dims) // count] for i in range(count)]
+def _prune(cells: DataFrame, settled: Sequence[str], settled_bits: int, threshold: int) -> DataFrame:
+    """Keep the cells whose prefix, their roll-up over the dimensions still to come, is large.
 
+    Prefixes are known by their hash. A collision can only keep too much, which the last filter removes.
+    """
+    prefixed = cells.selectExpr("*", f"xxhash64(rolled_up & {settled_bits}L, {quoted_list(settled)}) AS _prefix")
+    large = prefixed.groupBy("_prefix").agg(F.sum("support").alias("support")).where(f"support >= {threshold}")
+    return lookup(prefixed, materialize(large.select("_prefix")), ["_prefix"], "left_semi")
 
-def _bit(name: str, dims: Sequence[str]) -> int:
-    return 1 << (len(dims) - 1 - list(dims).index(name))
+
+def _with_threshold(cells: DataFrame, support: Support, store: bool = False) -> tuple[DataFrame, int]:
+    """The cells, stored if they will be read again, and the support as a number of rows."""
+    cells = checkpoint(cells) if store or support.share else cells
+    return cells, support.rows_among(total_support(cells)) if support.share else support.rows
+
+
+def _plan_steps(cells: DataFrame, dims: Sequence[str], threshold: int) -> tuple[DataFrame, list[list[str]]]:
+    """Roll up the values that are too rare for any large cell, and divide the dimensions into steps.
+
+    Evenly spread dimensions prune the most, so they go first. Neither measure changes the result, and
+    both are skipped if there are too many common values to list.
+    """
+    hashes = ", ".join(f"xxhash64({quoted(name)})" for name in dims)
+    values = cells.selectExpr(f"posexplode(array({hashes})) AS (place, hash)", "support").groupBy("place", "hash")
+    common = values.agg(F.sum("support").alias("rows")).where(f"rows >= {threshold}").take(MAX_COMMON_VALUES + 1)
+    ordered = list(dims)
+    if len(common) <= MAX_COMMON_VALUES:
+        supports = {name: {row.hash: row.rows for row in common if row.place == i} for i, name in enumerate(dims)}
+        is_common = {
+            name: f"xxhash64({quoted(name)}) IN ({', '.join(f'{value}L' for value in found)})" if found else "false"
+            for name, found in supports.items()
+        }
+        rare_bits = " + ".join(f"if({test}, 0L, {_bits([name], dims)}L)" for name, test in is_common.items())
+        kept = {name: F.expr(f"if({test}, {quoted(name)}, NULL)") for name, test in is_common.items()}
+        cells = cells.withColumns({**kept, "rolled_up": F.expr(rare_bits)})
+        ordered = sorted((name for name in dims if supports[name]), key=lambda name: max(supports[name].values()))
+    count = max(1, math.ceil(len(ordered) / STEP_DIMENSIONS))
+    return cells, [ordered[i * len(ordered) // count : (i + 1) * len(ordered) // count] for i in range(count)]
+
+
+def _bits(names: Sequence[str], dims: Sequence[str]) -> int:
+    return sum(1 << place for place, name in enumerate(reversed(dims)) if name in names)
 
 
 def _expand(cells: DataFrame, step: Sequence[str], dims: Sequence[str]) -> DataFrame:
-    """Repeat each cell once for every subset of ``step``, with that subset rolled up."""
+    """Repeat each cell for every subset of the ``step`` dimensions that it still has, with that subset rolled up."""
     subsets = [0]
     for name in step:
-        subsets += [subset | _bit(name, dims) for subset in subsets]
-    rolled = {name: F.expr(f"if(_subset & {_bit(name, dims)}L = 0, {quoted(name)}, NULL)") for name in step}
+        subsets += [subset | _bits([name], dims) for subset in subsets]
+    rolled = {name: F.expr(f"if(_subset & {_bits([name], dims)}L = 0, {quoted(name)}, NULL)") for name in step}
     return (
         cells.selectExpr("*", f"explode(array({', '.join(f'{subset}L' for subset in subsets)})) AS _subset")
+        .where("_subset & rolled_up = 0")
         .withColumns({**rolled, "rolled_up": F.expr("rolled_up | _subset")})
         .drop("_subset")
     )
@@ -167,7 +190,7 @@ def iceberg_cube(
 def label_cells(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Show dimensions as text, with 'ALL' where rolled up. The group of missing values stays null."""
     labels = {
-        name: F.expr(f"if(rolled_up & {_bit(name, dims)}L = 0, string({quoted(name)}), {text(ALL)})") for name in dims
+        name: F.expr(f"if(rolled_up & {_bits([name], dims)}L = 0, string({quoted(name)}), {text(ALL)})") for name in dims
     }
     return cube.withColumns(labels).drop("rolled_up")
 
@@ -176,7 +199,7 @@ def iceberg_groups(
     df: DataFrame, dims: Sequence[str], measure: str, min_support: Support | int, mean_name: str = RATE
 ) -> DataFrame:
     """The large groups of all dimensions together, without roll-ups, with their support and mean."""
-    cells, threshold = Support.of(min_support).resolve(finest_cells(df, dims, measure))
+    cells, threshold = _with_threshold(finest_cells(df, dims, measure), Support.of(min_support))
     return with_mean(cells.where(f"support >= {threshold}"), mean_name=mean_name).select(*dims, "support", mean_name)
 
 

@@ -81,10 +81,10 @@ def describe_counts(
 
 
 def _quantile(share: float) -> str:
-    position = f"({double(share)} * (_seen_total - 1))"
-    below = f"min(if(_seen > floor({position}), value, NULL))"
-    above = f"min(if(_seen > ceil({position}), value, NULL))"
-    return f"{below} + ({above} - {below}) * max({position} % 1)"
+    position = f"{double(share)} * (_seen_total - 1)"
+    below = f"min(if(_seen > {position}, value, NULL))"
+    above = f"min(if(_seen - 1 >= {position}, value, NULL))"
+    return f"{below} + ({above} - {below}) * (max({position}) % 1)"
 
 
 def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:

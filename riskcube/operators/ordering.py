@@ -29,13 +29,17 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by:
     """
     # Range boundaries are sampled anew on every evaluation; the checkpoint pins them.
     sliced = checkpoint(df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
+    slice_count = sliced.rdd.getNumPartitions()
     sums = {name: F.expr(f"sum({amount})") for name, amount in amounts.items()}
 
     in_slice = Window.partitionBy(*by, "_slice")
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.withColumns({name: total.over(so_far) for name, total in sums.items()})
-    if sliced.rdd.getNumPartitions() <= 1:
-        return summed.withColumns({f"{name}_total": total.over(in_slice) for name, total in sums.items()}).drop("_slice")
+    summed = sliced.repartitionById(max(slice_count, 1), "_slice").withColumns(
+        {name: total.over(so_far) for name, total in sums.items()}
+    )
+    if slice_count <= 1:
+        totals = {f"{name}_total": total.over(in_slice) for name, total in sums.items()}
+        return summed.withColumns(totals).drop("_slice")
 
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +55,7 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by:
         )
     )
     raised = {name: F.expr(f"{quoted(name)} + coalesce({quoted(f'_before_{name}')}, 0)") for name in sums}
-    joined = join_matching_nulls(summed, offsets, [*by, "_slice"])
+    joined = join_matching_nulls(summed, materialize(offsets), [*by, "_slice"])
     return joined.withColumns(raised).drop("_slice", *[f"_before_{name}" for name in sums])
 
 
@@ -66,6 +70,12 @@ def top_ranked(df: DataFrame, order: Order, count: int) -> DataFrame:
     return df.orderBy(*order).limit(count).select(rank.alias("rank_no"), "*")
 
 
+def first_by_key(df: DataFrame, key: str, count: int) -> DataFrame:
+    """The first rows by a unique key. Only the key is scanned in full; file statistics skip most of the rest."""
+    last = df.select(key).orderBy(key).limit(count).agg(F.max(key)).first()[0]
+    return df.where(F.col(key) <= F.lit(last)).orderBy(key).limit(count)
+
+
 @dataclass(frozen=True)
 class RowNumbers:
     """Zero-based positions of a table's rows by a unique, non-null key whose last column is an integer.

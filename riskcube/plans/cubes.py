@@ -63,6 +63,9 @@ class RefreshableCube:
 
     folder: Folder
 
+    def exists(self) -> bool:
+        return any(self.folder.finished_versions())
+
     def _current(self) -> Version:
         version = next(self.folder.finished_versions(), None)
         if version is None:

@@ -43,7 +43,7 @@ class Assessor:
 
         The forest sees the age band and clipped measures; the rules see age in years and unclipped bmi.
         """
-        scored = with_explanations(self.forest.score(with_features(valid_forms(forms))))
+        scored = self.forest.score(with_explanations(with_features(valid_forms(forms))))
         decision = {"threshold": F.lit(self.threshold), "at_risk": F.col("probability") >= self.threshold}
         columns = [FORM_ID, "age", "bmi", "probability", *decision, *SCORE_COLUMNS, *FACTOR_COLUMNS]
         return scored.withColumns(decision).select(columns)

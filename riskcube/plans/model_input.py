@@ -77,7 +77,7 @@ def _with_ratios(sizes: dict[int, int]) -> dict[int, dict[str, float]]:
     return {value: {"rows": size, "ratio": size / sum(sizes.values())} for value, size in sorted(sizes.items())}
 
 
-def export_prepared_files(rows: DataFrame, out: Folder) -> DataFrame:
+def export_prepared_files(rows: DataFrame, out: Folder, target: str = LABEL) -> DataFrame:
     """Write both models' prepared training and test CSV from rows that have a ``split``.
 
     The logistic model's measures are scaled, and the forest's are filled and clipped; both fits are
@@ -88,7 +88,7 @@ def export_prepared_files(rows: DataFrame, out: Folder) -> DataFrame:
     with out.writing():
         scaling.save(out)
         filling.save(out)
-        out.write_csvs(model_files(scaling.apply(rows), "lr") | model_files(filling.apply(rows), "rf"))
+        out.write_csvs(model_files(scaling.apply(rows), "lr", target) | model_files(filling.apply(rows), "rf", target))
 
     stages = {"raw": train, "scaled": scaling.apply(train), "filled_clipped": filling.apply(train)}
     staged = stack(df.select(F.lit(stage).alias("stage"), *MEASURES) for stage, df in stages.items())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskcube.operators.cleaning import cleaning_impact, fit_bounds, quantile_bounds, winsorize
-from riskcube.operators.ordering import number_rows
+from riskcube.operators.ordering import first_by_key, number_rows
 from riskcube.plans.cleaning import RECORD_ID, clean_survey, set_incomplete_aside, typed_records
 from riskcube.presets import ANSWERS, LABEL, MEASURES
 from riskcube.queries.inputs import ANSWER_LIST, IS_COMPLETE, TYPED_SURVEY, clipped_sql, each, typed_survey
@@ -25,7 +25,7 @@ TYPED_ANSWERS_SQL = f"SELECT record_id, {ANSWER_LIST} FROM {TYPED_SURVEY}"
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five survey rows in source order, typed, for a first look."""
-    return typed_records(read_input(spark, data_dir, "survey_raw").orderBy(RECORD_ID).limit(PREVIEW_ROWS))
+    return typed_records(first_by_key(read_input(spark, data_dir, "survey_raw"), RECORD_ID, PREVIEW_ROWS))
 
 
 FIRST_ROWS_SQL = f"{TYPED_ANSWERS_SQL} ORDER BY record_id LIMIT 5"

@@ -33,7 +33,8 @@ def _forms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _FAULTS = ", ".join(
-    f"CASE WHEN ({name} BETWEEN {low} AND {high}) IS NOT TRUE THEN '{name}' END" for name, (low, high) in sorted(LIMITS.items())
+    f"CASE WHEN (isfinite({name}::DOUBLE) AND {name} BETWEEN {low} AND {high}) IS NOT TRUE THEN '{name}' END"
+    for name, (low, high) in sorted(LIMITS.items())
 )
 CHECKED_FORMS = f"""(
     SELECT *, list_filter([{_FAULTS}], lambda name: name IS NOT NULL) AS violations, len(violations) = 0 AS is_valid,

@@ -18,10 +18,11 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+FILES_PER_BATCH = 1000
 SMALLEST_REPLAY_FILE_ROWS = 20_000
 
 
-def watch(inbox: Folder, types: ColumnTypes, files_per_batch: int = 1000) -> DataFrame:
+def watch(inbox: Folder, types: ColumnTypes, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with a declared schema."""
     reader = inbox.spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox.require("Inbox").path)
