@@ -20,7 +20,7 @@ def sql_result(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 
