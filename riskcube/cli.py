@@ -34,7 +34,7 @@ from riskcube.sources.tables import TABLE_TYPES
 from riskcube.streaming.intake import assess_arrivals
 from riskcube.streaming.monitoring import report_intake, report_scores
 from riskcube.streaming.runner import FILES_PER_BATCH, await_all, watch
-from riskcube.streaming.survey import clean_arrivals, maintain_cube, maintain_warehouse, warehouse_bounds
+from riskcube.streaming.survey import COMPACT_EVERY, clean_arrivals, maintain_cube, maintain_warehouse, warehouse_bounds
 
 Args = argparse.Namespace
 Option = tuple[str, dict[str, Any]]
@@ -308,10 +308,11 @@ def _stream_cube(args: Args) -> None:
     await_all(maintain_cube(_arrivals(args, "survey_raw"), args.out, args.dims, args.min_support, args.interval))
 
 
-@_command("stream-merge", *STREAM, WAREHOUSE)
+@_command("stream-merge", *STREAM, WAREHOUSE, _value("--compact-every", int, COMPACT_EVERY, "merges per compaction"))
 def _stream_merge(args: Args) -> None:
     """Keep the warehouse current while answer sets arrive."""
-    await_all(maintain_warehouse(_arrivals(args, "survey_updates"), Warehouse(args.warehouse), args.interval))
+    updates = _arrivals(args, "survey_updates")
+    await_all(maintain_warehouse(updates, Warehouse(args.warehouse), args.interval, args.compact_every))
 
 
 @_command("stream-assess", *STREAM, MODELS, OUT)

@@ -49,7 +49,8 @@ def _without_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
     deviations, mean = shifted - centre, values[:, :1] + centre
     squares = np.einsum("ij,ij->i", deviations, deviations)[:, None]
     products = deviations @ deviations[partners].T
-    return np.array(np.broadcast_arrays(values.shape[1], mean, mean[partners].T, squares, squares[partners].T, products))
+    moments = values.shape[1], mean, mean[partners].T, squares, squares[partners].T, products
+    return np.array(np.broadcast_arrays(*moments))
 
 
 def _with_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:

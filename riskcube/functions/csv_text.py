@@ -41,7 +41,8 @@ def split_fields(content: str) -> Column:
     line = quoted(content)
     return F.expr(f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
-        WHEN {line} RLIKE {text(WELL_QUOTED_LINE)} THEN regexp_extract_all({line} || ',', {text(FIELD_CONTENT_AND_COMMA)})
+        WHEN {line} RLIKE {text(WELL_QUOTED_LINE)}
+            THEN regexp_extract_all({line} || ',', {text(FIELD_CONTENT_AND_COMMA)})
     END""")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
@@ -67,8 +67,9 @@ class RiskModel:
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         """Add the probability of label 1; null for a row that lacks a required feature. Works on a stream."""
         assembled = assemble(null_non_finite(df), self.features, self.preparation, "_values")
-        known = is_complete(self.required) if self.required else F.lit(True)
-        vector = array_to_vector(F.when(known, F.col("_values")).otherwise(F.array_repeat(F.lit(0.0), len(self.features))))
+        known = is_complete(self.required)
+        placeholder = F.array_repeat(F.lit(0.0), len(self.features))
+        vector = array_to_vector(F.when(known, F.col("_values")).otherwise(placeholder))
         scored = self.classifier.transform(assembled.withColumn("_vector", vector))
         probability = F.when(known, vector_to_array("_probabilities")[1])
         return scored.withColumn(name, probability).selectExpr(*map(quoted, dict.fromkeys([*df.columns, name])))
@@ -90,34 +91,35 @@ class RiskModel:
         classifier = cls.classifier_type.load((folder / "classifier").require("Classifier").path)
         return cls(manifest["features"], manifest["required"], manifest["train_rows"], preparation, classifier)
 
-    @classmethod
-    def _training_set(
-        cls, df: DataFrame, features: Sequence[str], required: Sequence[str], measures: Sequence[str], label: str, balanced: bool
-    ) -> tuple[DataFrame, Preparation, int]:
-        """The usable rows as weighted vectors, the preparation fitted on them, and their number."""
-        require_columns(df.columns, [*features, label])
-        rows = null_non_finite(df.selectExpr(*map(quoted, [*features, label])))
-        rows = rows.where(is_binary(label) & is_complete([label, *required]))
-        sizes, preparation = together(
-            df.sparkSession, [lambda: _two_class_sizes(rows, label), lambda: cls.preparation_type.fit(rows, measures)]
-        )
-        examples = assemble(rows, features, preparation, "_values").selectExpr("_values", f"{quoted(label)} AS _label")
-        # Sorting makes a forest's seeded bootstrap repeatable, and sends neighbouring rows down the same branches.
-        examples = checkpoint(spread(examples).sortWithinPartitions("_values", "_label"))
-        if balanced:
-            examples = balance_classes(examples, "_label", "_weight", sizes)
-        else:
-            examples = examples.withColumn("_weight", F.lit(1.0))
-        return examples.withColumn("_vector", array_to_vector("_values")), preparation, sum(sizes.values())
-
-
-def _two_class_sizes(rows: DataFrame, label: str) -> dict[int, int]:
-    sizes = class_sizes(rows, label)
+
+def _usable_rows(df: DataFrame, features: Sequence[str], required: Sequence[str], label: str) -> DataFrame:
+    require_columns(df.columns, [*features, label])
+    rows = null_non_finite(df.selectExpr(*map(quoted, features), f"{quoted(label)} AS _label"))
+    return rows.where(is_binary("_label") & is_complete(required))
+
+
+def _two_class_sizes(rows: DataFrame) -> dict[int, int]:
+    sizes = class_sizes(rows, "_label")
     if len(sizes) < 2:
-        raise ValueError(f"Training needs usable rows of both classes of {label}, but found {sorted(sizes)}")
+        raise ValueError(f"Training needs usable rows of both classes, but found the labels {sorted(sizes)}")
     return sizes
 
 
+def _examples(
+    rows: DataFrame, features: Sequence[str], fit_preparation: Callable[[], Preparation], balanced: bool
+) -> tuple[DataFrame, Preparation, int]:
+    """Usable rows as weighted vectors, the preparation that was fitted for them, and their number."""
+    sizes, preparation = together(rows.sparkSession, [lambda: _two_class_sizes(rows), fit_preparation])
+    values = assemble(rows, features, preparation, "_values").select("_values", "_label")
+    # Sorting makes a forest's seeded bootstrap repeatable, and sends neighbouring rows down the same branches.
+    stored = checkpoint(spread(values).sortWithinPartitions("_values", "_label"))
+    if balanced:
+        weighted = balance_classes(stored, "_label", "_weight", sizes)
+    else:
+        weighted = stored.withColumn("_weight", F.lit(1.0))
+    return weighted.withColumn("_vector", array_to_vector("_values")), preparation, sum(sizes.values())
+
+
 def _literal_table(spark: SparkSession, columns: str, rows: Sequence[str]) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {', '.join(f'({row})' for row in rows)} AS fitted({columns})")
 
@@ -146,7 +148,8 @@ class LogisticModel(RiskModel):
         Minimises the weighted sum of log losses plus ``penalty`` / 2 times the sum of the squared
         coefficients. The intercept is not penalised.
         """
-        examples, scaling, rows = cls._training_set(df, features, features, measures, label, balanced)
+        usable = _usable_rows(df, features, features, label)
+        examples, scaling, rows = _examples(usable, features, lambda: Scaling.fit(usable, measures), balanced)
         # MLlib averages the loss over the weights, which add up to the number of rows.
         estimator = LogisticRegression(
             regParam=penalty / rows, standardization=False, maxIter=max_iterations, tol=1e-12, **_COLUMN_NAMES
@@ -186,7 +189,8 @@ class ForestModel(RiskModel):
         the number of features. Every level of depth costs another pass over the rows.
         """
         required = [name for name in features if name not in measures]
-        examples, filling, rows = cls._training_set(df, features, required, measures, label, balanced)
+        usable = _usable_rows(df, features, required, label)
+        examples, filling, rows = _examples(usable, features, lambda: Filling.fit(usable, measures), balanced)
         estimator = ForestEstimator(
             numTrees=trees,
             maxDepth=max_depth,

@@ -6,6 +6,7 @@ population deviation and exact quantiles, and are stored as plain JSON.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
@@ -23,14 +24,14 @@ from riskcube.sources.storage import Folder
 
 
 @dataclass(frozen=True)
-class Preparation:
+class Preparation(ABC):
     """Fitted numbers that are saved in a folder as ``<document>.json``."""
 
     document: ClassVar[str]
 
+    @abstractmethod
     def apply(self, df: DataFrame) -> DataFrame:
         """Replace the fitted columns by their prepared values."""
-        raise NotImplementedError
 
     def save(self, folder: Folder) -> None:
         folder.write_json(self.document, asdict(self))
@@ -51,23 +52,30 @@ class Scaling(Preparation):
     """Standardisation by mean and population deviation. A constant column has deviation 1."""
 
     document = "scaling"
-    means: Mapping[str, float]
+    means: Mapping[str, float | None]
     deviations: Mapping[str, float]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str]) -> Scaling:
+    def fit(cls, df: DataFrame, columns: Sequence[str], *, allow_empty: bool = False) -> Scaling:
+        """A column without values is an error; with ``allow_empty`` it is scaled to null instead."""
         require_columns(df.columns, columns)
         values = df.select(*[finite(name).alias(name) for name in columns])
-        fitted = values.selectExpr(
-            *[f"array(avg({c}), if(min({c}) < max({c}), stddev_pop({c}), 1D)) AS {c}" for c in map(quoted, columns)]
-        ).first()
-        means = {name: fitted[name][0] for name in columns}
-        _require_values(means)
-        return cls(means, {name: fitted[name][1] or 1.0 for name in columns})
+        fitted = values.selectExpr(*map(_mean_and_deviation, columns)).first()
+        means = {name: fitted[name].mean for name in columns}
+        if not allow_empty:
+            _require_values(means)
+        return cls(means, {name: fitted[name].deviation or 1.0 for name in columns})
 
     def apply(self, df: DataFrame) -> DataFrame:
         require_columns(df.columns, self.means)
-        return df.withColumns({name: (finite(name) - mean) / self.deviations[name] for name, mean in self.means.items()})
+        scaled = {name: (finite(name) - F.lit(mean)) / self.deviations[name] for name, mean in self.means.items()}
+        return df.withColumns(scaled)
+
+
+def _mean_and_deviation(name: str) -> str:
+    column = quoted(name)
+    deviation = f"if(min({column}) < max({column}), stddev_pop({column}), 0D)"
+    return f"struct(avg({column}) AS mean, {deviation} AS deviation) AS {column}"
 
 
 @dataclass(frozen=True)
@@ -88,8 +96,8 @@ class Filling(Preparation):
         _require_values(medians)
         by_name = ", ".join(f"{text(name)}, {double(median)}" for name, median in medians.items())
         filled = counts.withColumn("value", F.expr(f"coalesce(value, map({by_name})[column_name])"))
-        bounds = describe_counts(filled, columns, {"low": low, "high": high}).select("column_name", F.array("low", "high"))
-        return cls(medians, dict(bounds.collect()))
+        bounds = describe_counts(filled, columns, {"low": low, "high": high})
+        return cls(medians, dict(bounds.select("column_name", F.array("low", "high")).collect()))
 
     def fill(self, df: DataFrame) -> DataFrame:
         require_columns(df.columns, self.medians)

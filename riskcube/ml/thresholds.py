@@ -14,7 +14,8 @@ STORE_NAME = "thresholds.json"
 OPERATING_POINT_TYPES = {
     "model_name": "string",
     "criterion": "string",
-    **dict.fromkeys(("threshold", "precision", "recall", "f1", "pred_positive_rate", "tpr", "fpr", "youden_j"), "double"),
+    "threshold": "double",
+    **dict.fromkeys(("precision", "recall", "f1", "pred_positive_rate", "tpr", "fpr", "youden_j"), "double"),
 }
 
 

@@ -46,7 +46,9 @@ def _check_classes(classes: Mapping[int, object], label: str) -> None:
         raise ValueError(f"{label} must hold at most {MAX_CLASSES} distinct integers, and no null")
 
 
-def balance_classes(df: DataFrame, label: str, name: str = "weight", sizes: Mapping[int, int] | None = None) -> DataFrame:
+def balance_classes(
+    df: DataFrame, label: str, name: str = "weight", sizes: Mapping[int, int] | None = None
+) -> DataFrame:
     """Add a weight that gives every class the same total and averages 1. Known ``sizes`` save a pass."""
     sizes = class_sizes(df, label) if sizes is None else sizes
     weights = {value: double(sum(sizes.values()) / (len(sizes) * size)) for value, size in sizes.items()}

@@ -76,7 +76,8 @@ def winsorize(df: DataFrame, bounds: Bounds) -> DataFrame:
 
 
 def is_complete(required: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required))
+    """Whether a row has every required value."""
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required) or "true")
 
 
 def missing_columns(required: Sequence[str]) -> Column:

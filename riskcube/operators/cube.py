@@ -189,10 +189,11 @@ def iceberg_cube(
 
 def label_cells(cube: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Show dimensions as text, with 'ALL' where rolled up. The group of missing values stays null."""
-    labels = {
-        name: F.expr(f"if(rolled_up & {_bits([name], dims)}L = 0, string({quoted(name)}), {text(ALL)})") for name in dims
-    }
-    return cube.withColumns(labels).drop("rolled_up")
+
+    def label(name: str) -> Column:
+        return F.expr(f"if(rolled_up & {_bits([name], dims)}L = 0, string({quoted(name)}), {text(ALL)})")
+
+    return cube.withColumns({name: label(name) for name in dims}).drop("rolled_up")
 
 
 def iceberg_groups(

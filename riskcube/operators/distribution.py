@@ -128,9 +128,32 @@ def kernel_density(counts: DataFrame, by: Sequence[str], overhang: str = "3", po
     if points < 2:
         raise ValueError(f"A curve needs at least two points, not {points}")
     values = counts.where("value IS NOT NULL")
+    grids = _density_grids(values, by, overhang, points)
+
+    def point_at(bandwidths: int) -> str:
+        return f"bigint(least(greatest((value + {bandwidths} * bandwidth - _first) / _step, 0D), {points - 1}D))"
+
+    x = "(_first + point_no * _step)"
+    in_reach = f"explode(sequence({point_at(-KERNEL_REACH)}, {point_at(KERNEL_REACH)})) AS point_no"
+    weight = f"row_count * exp(-0.5D * pow(({x} - value) / bandwidth, 2)) AS _weight"
+    weights = (
+        lookup(values, grids, by, "inner", match_nulls=True)
+        .selectExpr("*", in_reach)
+        .selectExpr(*map(quoted, grids.columns), "point_no", weight)
+    )
+    every_point = grids.selectExpr("*", f"explode(sequence(0L, {points - 1}L)) AS point_no", "0D AS _weight")
+    return (
+        weights.unionByName(every_point)
+        .groupBy(*by, "point_no", F.expr(f"{x} AS x"), "bandwidth")
+        .agg(F.expr("sum(_weight) / (max(_rows) * bandwidth * sqrt(2 * pi())) AS density"))
+        .select(*by, "point_no", "x", zero_below("density", SMALLEST_DENSITY).alias("density"), "bandwidth")
+    )
+
+
+def _density_grids(values: DataFrame, by: Sequence[str], overhang: str, points: int) -> DataFrame:
+    """A stored table of each group's number of rows, bandwidth, first point and step between points."""
     variance = "try_divide(sum(row_count * pow(value - _mean, 2)), sum(row_count) - 1)"
-    groups = [quoted(name) for name in by]
-    grids = materialize(
+    spreads = (
         with_group_totals(values, by, {"_mean": "sum(value * row_count) / sum(row_count)"})
         .groupBy(*by)
         .agg(
@@ -139,9 +162,10 @@ def kernel_density(counts: DataFrame, by: Sequence[str], overhang: str = "3", po
             F.expr("max(value) AS _max"),
             F.expr(f"sqrt({variance}) * pow(sum(row_count), -0.2D) AS bandwidth"),
         )
-        .where("_min < _max AND bandwidth > 0")
-        .selectExpr(
-            *groups,
+    )
+    return materialize(
+        spreads.where("_min < _max AND bandwidth > 0").selectExpr(
+            *map(quoted, by),
             "_rows",
             "bandwidth",
             f"_min - ({overhang}) * bandwidth AS _first",
@@ -149,23 +173,6 @@ def kernel_density(counts: DataFrame, by: Sequence[str], overhang: str = "3", po
         )
     )
 
-    def point_at(bandwidths: int) -> str:
-        return f"bigint(least(greatest((value + {bandwidths} * bandwidth - _first) / _step, 0D), {points - 1}D))"
-
-    x = "(_first + point_no * _step)"
-    weights = (
-        lookup(values, grids, by, "inner", match_nulls=True)
-        .selectExpr("*", f"explode(sequence({point_at(-KERNEL_REACH)}, {point_at(KERNEL_REACH)})) AS point_no")
-        .selectExpr(*map(quoted, grids.columns), "point_no", f"row_count * exp(-0.5D * pow(({x} - value) / bandwidth, 2))")
-    )
-    every_point = grids.selectExpr("*", f"explode(sequence(0L, {points - 1}L)) AS point_no", "0D AS _weight")
-    return (
-        every_point.union(weights)
-        .groupBy(*by, "point_no", F.expr(f"{x} AS x"), "bandwidth")
-        .agg(F.expr("sum(_weight) / (max(_rows) * bandwidth * sqrt(2 * pi())) AS density"))
-        .select(*by, "point_no", "x", zero_below("density", SMALLEST_DENSITY).alias("density"), "bandwidth")
-    )
-
 
 def code_shares(counts: DataFrame) -> DataFrame:
     """Each code of each column with its percentage of the non-missing cells, from value counts.

@@ -15,6 +15,9 @@ from riskcube.sources.scratch import checkpoint
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 HYPERLOGLOG_BITS = 14
 
+# One task merges the sketches of all partitions, so their number must not grow with the table.
+MAX_SKETCHES = 10_000
+
 
 def estimate_quantiles(
     df: DataFrame, columns: Sequence[str], percent_points: Sequence[int], rank_error: float = 0.001
@@ -31,6 +34,7 @@ def estimate_quantiles(
     ]
     return (
         df.select(*[finite(name).alias(name) for name in columns])
+        .coalesce(MAX_SKETCHES)
         .selectExpr(f"inline(array({', '.join(sketches)}))")
         .selectExpr("*", f"posexplode({points}) AS (slot, percent_point)")
         .selectExpr("measure", "percent_point", "value_count", "get(estimates, slot) AS estimate")
@@ -56,7 +60,7 @@ def estimate_distinct(
         for i, (kind, subject) in enumerate(hashes)
     ]
     hashed = df.selectExpr(*[f"{sql} AS _{i}" for i, sql in enumerate(hashes.values())])
-    return hashed.selectExpr(f"inline(array({', '.join(sketches)}))")
+    return hashed.coalesce(MAX_SKETCHES).selectExpr(f"inline(array({', '.join(sketches)}))")
 
 
 def estimate_cube(

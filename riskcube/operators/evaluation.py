@@ -111,8 +111,9 @@ def _with_origin(curve: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def roc_points(curve: DataFrame, by: Sequence[str]) -> DataFrame:
     """Every point of the ROC curve of each group that has both classes."""
-    points = _with_origin(curve.where("positives > 0 AND negatives > 0"), by)
-    return points.selectExpr(*map(quoted, by), "threshold", "tp", "fp", "tp / positives AS tpr", "fp / negatives AS fpr")
+    return _with_origin(curve.where("positives > 0 AND negatives > 0"), by).selectExpr(
+        *map(quoted, by), "threshold", "tp", "fp", "tp / positives AS tpr", "fp / negatives AS fpr"
+    )
 
 
 def precision_recall_points(curve: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -166,7 +167,13 @@ def youden_points(curve: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def best_f1_points(
-    df: DataFrame, score: str, label: str, by: Sequence[str], low: float = 0.05, high: float = 0.95, candidates: int = 91
+    df: DataFrame,
+    score: str,
+    label: str,
+    by: Sequence[str],
+    low: float = 0.05,
+    high: float = 0.95,
+    candidates: int = 91,
 ) -> DataFrame:
     """The threshold with the best f1 among evenly spaced candidates; the lowest wins a tie.
 
@@ -191,6 +198,7 @@ def best_f1_points(
     ]
     grid = counts.selectExpr("*", f"explode(sequence(0L, {last}L)) AS grid_no").groupBy(*by, "grid_no").agg(*cells)
     metrics = confusion_metrics("precision", "recall", "f1", "pred_positive_rate")
-    scored = grid.select(*by, F.struct("grid_no", F.expr(f"{candidate('grid_no')} AS threshold"), *metrics).alias("_point"))
+    point = F.struct("grid_no", F.expr(candidate("grid_no")).alias("threshold"), *metrics)
+    scored = grid.select(*by, point.alias("_point"))
     best = scored.groupBy(*by).agg(F.expr("max_by(_point, struct(_point.f1, -_point.grid_no)) AS _point"))
     return best.select(*by, "_point.*")

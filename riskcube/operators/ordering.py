@@ -34,9 +34,9 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by:
 
     in_slice = Window.partitionBy(*by, "_slice")
     so_far = in_slice.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = sliced.repartitionById(max(slice_count, 1), "_slice").withColumns(
-        {name: total.over(so_far) for name, total in sums.items()}
-    )
+    # The window sorts by its partition columns first, which is slow unless the rows are in order already.
+    in_order = sliced.repartitionById(max(slice_count, 1), "_slice").sortWithinPartitions(*order)
+    summed = in_order.withColumns({name: total.over(so_far) for name, total in sums.items()})
     if slice_count <= 1:
         totals = {f"{name}_total": total.over(in_slice) for name, total in sums.items()}
         return summed.withColumns(totals).drop("_slice")

@@ -113,15 +113,14 @@ def flatten(star: Star, extra: Sequence[str] = ()) -> DataFrame:
 
 def _key_usage(star: Star) -> DataFrame:
     """Per table and key value: the rows that define the key, and the facts that use it."""
-    dimensions = list(star.dimensions)
-    fact_no = len(dimensions)
-    keys = quoted_list([*(dimension.key for dimension in dimensions), star.spec.id_column])
+    # Tables are numbered in the order of Star.tables. A fact uses its dimension keys and defines its id.
+    keys = quoted_list([*(dimension.key for dimension in star.dimensions), star.spec.id_column])
     in_facts = star.fact.selectExpr(f"posexplode(array({keys})) AS (table_no, key)").selectExpr(
-        "*", f"table_no = {fact_no} AS defines"
+        "*", f"table_no = {len(star.dimensions)} AS defines"
     )
     in_dimensions = [
-        star.dimensions[dimension].selectExpr(f"{number} AS table_no", f"{quoted(dimension.key)} AS key", "true AS defines")
-        for number, dimension in enumerate(dimensions)
+        table.selectExpr(f"{number} AS table_no", f"{quoted(dimension.key)} AS key", "true AS defines")
+        for number, (dimension, table) in enumerate(star.dimensions.items())
     ]
     return (
         stack([in_facts, *in_dimensions])

@@ -71,4 +71,5 @@ def star_changes(star: Star, revisions: DataFrame, first_keys: Mapping[str, int]
     unknown = join_matching_nulls(wanted, stored, ["dimension_name", *spec.attributes], "left_anti")
     added = dimension_tables(assign_keys(unknown, first_keys), spec.dimensions)
     complete = {d: table.unionByName(added[d]) for d, table in smallest_keys(star.dimensions).items()}
-    return Star(spec, added, replace_attributes_by_keys(revisions, complete).select(*spec.fact_columns, *REVISION_TYPES))
+    facts = replace_attributes_by_keys(revisions, complete)
+    return Star(spec, added, facts.select(*spec.fact_columns, *REVISION_TYPES))

@@ -102,6 +102,7 @@ def kept_and_dropped(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def set_incomplete_aside(survey: DataFrame, out: Folder) -> tuple[DataFrame, DataFrame]:
     """Store the typed survey as ``survey_by_status`` in one pass, and return its kept and dropped rows."""
-    kept, dropped = kept_and_dropped(out.write_table("survey_by_status", with_status(typed_records(survey)), ["status"]))
+    stored = out.write_table("survey_by_status", with_status(typed_records(survey)), partition_by=["status"])
+    kept, dropped = kept_and_dropped(stored)
     report_dropped(survey, kept, out)
     return kept, dropped

@@ -70,7 +70,7 @@ def compare_with_model(
     top, model = together(out.spark, [lambda: groups.find(flat), lambda: MODEL_TYPES[model_name].load(models)])
 
     members = join_matching_nulls(test.where(is_binary(LABEL)), top.limit(groups.count), groups.dims, "left_semi")
-    scored = checkpoint(model.score(model.scorable(members)).select(*dict.fromkeys([*groups.dims, LABEL]), "probability"))
+    scored = checkpoint(model.score(model.scorable(members)).select(*groups.dims, LABEL, "probability"))
     stats = prediction_stats(scored, "probability", LABEL, groups.dims, threshold)
     return _report(top, join_matching_nulls(top, stats, groups.dims, "left"), ["rank_no"], out, model_name)
 
@@ -96,7 +96,8 @@ def compare_with_scores(
     flat, by = warehouse.flat(), ["model_name", *groups.dims]
 
     def logged_stats() -> DataFrame:
-        return checkpoint(prediction_stats(scores_with_answers(scores, flat, groups.dims), "score", LABEL, by, threshold))
+        rows = scores_with_answers(scores, flat, groups.dims)
+        return checkpoint(prediction_stats(rows, "score", LABEL, by, threshold))
 
     top, stats = together(out.spark, [lambda: groups.find(flat), logged_stats])
     ranks = scores.select("model_name").distinct().selectExpr("*", f"explode(sequence(1L, {groups.count}L)) AS rank_no")

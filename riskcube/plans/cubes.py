@@ -100,10 +100,10 @@ class RefreshableCube:
         dims, id_column, label = settings["dims"], warehouse.spec.id_column, warehouse.spec.label
         columns = list(dict.fromkeys([id_column, *REVISION_TYPES, *dims, label]))
 
-        counted = [self._table(current, "updates")] if "updates" in current.manifest["types"] else []
+        counted = self._table(current, "updates") if "updates" in current.manifest["types"] else None
         patients = warehouse.flat(revisions=True).select(columns)
-        if counted:
-            patients = overlay(patients, *counted, id_column)
+        if counted is not None:
+            patients = overlay(patients, counted, id_column)
         acceptable = screen_answer_sets(updates)[0].select(columns)
         arriving = materialize(not_yet_applied(acceptable, patients.where("update_id IS NOT NULL"), id_column))
         if arriving.isEmpty():
@@ -118,7 +118,8 @@ class RefreshableCube:
         ]
         sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*_TOTALS, "previous_support")]
         cells = stack(changes).groupBy(*dims).agg(*sums)
-        self._publish(settings, {"cells": cells, "updates": overlay(*counted, arriving, id_column) if counted else arriving})
+        counted = arriving if counted is None else overlay(counted, arriving, id_column)
+        self._publish(settings, {"cells": cells, "updates": counted})
 
     def _publish(self, settings: dict, tables: dict[str, DataFrame]) -> None:
         version, dims = self.folder.new_version(), settings["dims"]

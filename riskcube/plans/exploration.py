@@ -44,6 +44,10 @@ def class_densities(counts: DataFrame) -> DataFrame:
     return kernel_density(by_cohort, ["cohort"], overhang="if(cohort = 'all', 0, 3)")
 
 
+def _label_balance(counts: DataFrame) -> DataFrame:
+    return class_balance(counts, LABEL, ["column_name"], weight="row_count").drop("column_name")
+
+
 def _column_summary(counts: DataFrame, matrix: DataFrame) -> DataFrame:
     types = ", ".join(f"{text(name)}, {text(data_type)}" for name, data_type in ANSWER_TYPES.items())
     with_label = matrix.where(f"column_b = {text(LABEL)}").selectExpr("column_a AS column_name", "r AS label_r")
@@ -82,7 +86,7 @@ def explore_survey(survey: DataFrame, out: Folder) -> dict[str, DataFrame]:
     reports = {
         "column_summary": lambda: _column_summary(counts, matrix),
         "value_distribution": lambda: code_shares(add_up(counts_of(DISTRIBUTION_COLUMNS))),
-        "class_balance": lambda: class_balance(counts_of([LABEL]), LABEL, ["column_name"], "row_count").drop("column_name"),
+        "class_balance": lambda: _label_balance(counts_of([LABEL])),
         "label_crosstab": lambda: label_crosstab(counts_of(CROSSTAB_COLUMNS), LABEL),
         "top_correlations": lambda: most_correlated(matrix_column(matrix, LABEL)),
         "histograms": lambda: histogram(add_up(counts_of(MEASURES))),

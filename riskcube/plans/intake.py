@@ -22,6 +22,7 @@ from riskcube.runtime import together
 from riskcube.sources.storage import Folder
 
 ASSESSMENTS = "assessments"
+VALID_FORMS = "valid_forms"
 REJECTED_FORMS = "rejected_forms"
 
 
@@ -51,8 +52,8 @@ class Assessor:
 
 def validate_forms(forms: DataFrame, out: Folder) -> tuple[DataFrame, DataFrame]:
     """Store ``valid_forms`` and ``rejected_forms``, and return both as read back."""
-    valid, rejected = out.write_tables({"valid_forms": valid_forms(forms), REJECTED_FORMS: rejected_forms(forms)}).values()
-    return valid, rejected
+    stored = out.write_tables({VALID_FORMS: valid_forms(forms), REJECTED_FORMS: rejected_forms(forms)})
+    return stored[VALID_FORMS], stored[REJECTED_FORMS]
 
 
 def assess_forms(forms: DataFrame, models: Folder, out: Folder) -> DataFrame:

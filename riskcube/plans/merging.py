@@ -58,7 +58,11 @@ def with_outcomes(before: Star, after: Star) -> Star:
     """The later state of a warehouse, each fact with its ``outcome``: 'inserted', 'updated' or 'kept'."""
     id_column = after.spec.id_column
     earlier = before.fact.select(id_column, F.lit(True).alias("_stored"), F.col("update_id").alias("_earlier_update"))
-    outcome = "CASE WHEN _stored IS NULL THEN 'inserted' WHEN update_id = _earlier_update THEN 'kept' ELSE 'updated' END"
+    outcome = """CASE
+        WHEN _stored IS NULL THEN 'inserted'
+        WHEN update_id = _earlier_update THEN 'kept'
+        ELSE 'updated'
+    END"""
     revised = after.fact.where("update_id IS NOT NULL").join(earlier, id_column, "left")
     untouched = after.fact.where("update_id IS NULL").withColumn("outcome", F.lit("kept"))
     fact = untouched.unionByName(revised.withColumn("outcome", F.expr(outcome)).drop("_stored", "_earlier_update"))

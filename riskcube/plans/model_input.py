@@ -60,7 +60,11 @@ def prepare_survey(
     train, _ = train_and_test(rows)
     scaling, overall, in_training = together(
         out.spark,
-        [lambda: Scaling.fit(train, measures), lambda: class_sizes(rows, LABEL), lambda: class_sizes(train, LABEL)],
+        [
+            lambda: Scaling.fit(train, measures, allow_empty=True),
+            lambda: class_sizes(rows, LABEL),
+            lambda: class_sizes(train, LABEL),
+        ],
     )
     report = {
         "absent_columns": absent_columns(survey.columns, ANSWERS),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import is_binary
-from riskcube.functions.sql import quoted, text
+from riskcube.functions.sql import text
 from riskcube.ml.models import MODEL_TYPES, TOP_FEATURES, RiskModel, load_models
 from riskcube.ml.thresholds import save_operating_points
 from riskcube.operators.evaluation import (
@@ -61,12 +61,10 @@ def score_test_rows(fitted: Mapping[str, RiskModel], test: DataFrame, label: str
     The result is stored, since Spark would run a model again for every filter on its probability.
     """
     labelled = test.where(is_binary(label))
-    return checkpoint(
-        stack(
-            model.score(model.scorable(labelled)).selectExpr(f"{text(name)} AS model_name", quoted(label), "probability")
-            for name, model in fitted.items()
-        )
+    scored = stack(
+        model.score(model.scorable(labelled)).withColumn("model_name", F.lit(name)) for name, model in fitted.items()
     )
+    return checkpoint(scored.select("model_name", label, "probability"))
 
 
 def model_curves(fitted: Mapping[str, RiskModel], test: DataFrame, label: str = LABEL) -> DataFrame:
@@ -105,12 +103,15 @@ def train_models(
         .join(points.select("model_name", "threshold", "tpr", "fpr", "youden_j"), "model_name", "left")
     )
     _, stored = together(
-        models.spark, [lambda: save_operating_points(points, models), lambda: models.write_table("training_report", report)]
+        models.spark,
+        [lambda: save_operating_points(points, models), lambda: models.write_table("training_report", report)],
     )
     return stored
 
 
-def evaluate_models(fitted: Mapping[str, RiskModel], test: DataFrame, out: Folder, label: str = LABEL) -> dict[str, DataFrame]:
+def evaluate_models(
+    fitted: Mapping[str, RiskModel], test: DataFrame, out: Folder, label: str = LABEL
+) -> dict[str, DataFrame]:
     """Store the evaluation report of both models on the test rows, and return its tables by name."""
     curves = model_curves(fitted, test, label)
     summary = out.write_table("summary", model_summary(fitted, curves))

@@ -77,7 +77,8 @@ class Warehouse:
         if merges:
             changed = scan(spec.fact_table, merges, REVISION_TYPES)
             fact = overlay(fact, latest_revisions(changed, spec.id_column) if merges[1:] else changed, spec.id_column)
-        return Star(spec, {dimension: scan(dimension.table, [load, *merges], {}) for dimension in spec.dimensions}, fact)
+        dimensions = {dimension: scan(dimension.table, [load, *merges], {}) for dimension in spec.dimensions}
+        return Star(spec, dimensions, fact)
 
     def flat(self, *, allow_empty: bool = True, revisions: bool = False) -> DataFrame:
         """One row per fact that finds all its dimension rows: the id, the attributes, measures and label.
@@ -110,9 +111,11 @@ class Warehouse:
             manifest["kind"] = "merge"
             self._write(changes, version)
 
-    def compact(self) -> None:
-        """Fold all merges into a new load, so that readers no longer have to apply them."""
-        self.replace(self.read(), check=False)
+    def compact(self, min_merges: int = 1) -> None:
+        """Fold the merges into a new load if there are ``min_merges``, so that readers need not apply them."""
+        load, merges = self._load_and_merges()
+        if len(merges) >= min_merges:
+            self.replace(self._read(load, merges), check=False)
 
     def working_copy(self, folder: Folder) -> Warehouse:
         """The warehouse in ``folder``, which is first made a copy of this one unless it already has a state."""
@@ -126,7 +129,8 @@ class Warehouse:
         for table, df in star.tables.items():
             revision = {name: data_type for name, data_type in REVISION_TYPES.items() if name in df.columns}
             types = {**self.spec.table_types[table], **revision}
-            tables[table] = df.selectExpr(*[f"{quoted(name)}::{kind} AS {quoted(name)}" for name, kind in types.items()])
+            casts = [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in types.items()]
+            tables[table] = df.selectExpr(*casts)
         version.write_tables(tables)
 
 

@@ -28,7 +28,8 @@ def _patient_scores(spark: SparkSession, data_dir: str, answers: Sequence[str])
 
 
 _PATIENT_SCORES = f"""(
-    SELECT scores.*, age, sex, highbp, highchol, smoker FROM {USABLE_SCORES} AS scores JOIN {FLAT_WAREHOUSE} USING (patient_id))"""
+    SELECT scores.*, age, sex, highbp, highchol, smoker
+    FROM {USABLE_SCORES} AS scores JOIN {FLAT_WAREHOUSE} USING (patient_id))"""
 _RATES = """count(*) AS n, avg(diabetes_binary) AS actual_rate, avg(score) AS pred_proba_mean,
     avg((score >= 0.5)::INT) AS pred_label_rate"""
 
@@ -40,7 +41,8 @@ def group_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.orderBy(*BY_MODEL, F.desc("pred_proba_mean"), F.desc("n"))
 
 
-GROUP_PREDICTIONS_SQL = f"SELECT model_name, age, highbp, highchol, smoker, {_RATES} FROM {_PATIENT_SCORES} GROUP BY ALL"
+GROUP_PREDICTIONS_SQL = f"""
+    SELECT model_name, age, highbp, highchol, smoker, {_RATES} FROM {_PATIENT_SCORES} GROUP BY ALL"""
 
 
 def cubed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,8 @@ METRICS_BY_AGE_AND_SEX_SQL = f"""
 
 def top_groups_against_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-risk groups beside the logged scores of every model."""
-    return compare_with_scores(Warehouse.at(spark, data_dir), read_input(spark, data_dir, "model_scores"), scratch_folder(spark))
+    scores = read_input(spark, data_dir, "model_scores")
+    return compare_with_scores(Warehouse.at(spark, data_dir), scores, scratch_folder(spark))
 
 
 TOP_GROUPS_AGAINST_SCORES_SQL = f"""
@@ -76,7 +79,8 @@ TOP_GROUPS_AGAINST_SCORES_SQL = f"""
     FROM (SELECT DISTINCT model_name, unnest(range(1, 11)) AS rank_no FROM model_scores) AS ranks
     JOIN ({TOP_GROUPS_SQL}) AS top ON ranks.rank_no = top.rank_no
     LEFT JOIN ({GROUP_PREDICTIONS_SQL}) AS stats
-        ON stats.model_name = ranks.model_name AND {each("stats.# IS NOT DISTINCT FROM top.#", COMPARISON_DIMENSIONS, " AND ")}"""
+        ON stats.model_name = ranks.model_name
+        AND {each("stats.# IS NOT DISTINCT FROM top.#", COMPARISON_DIMENSIONS, " AND ")}"""
 
 
 def _top_groups_against(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:

@@ -36,7 +36,9 @@ _LABEL_TOTALS = """count(*) AS support, coalesce(sum(diabetes_binary), 0)::DOUBL
     sum(diabetes_binary)::DOUBLE / count(diabetes_binary) AS diabetes_rate"""
 
 
-def cube_sql(source: str, dims: Sequence[str], min_rows: str = "1000", totals: str = _LABEL_TOTALS, within: str = "") -> str:
+def cube_sql(
+    source: str, dims: Sequence[str], min_rows: str = "1000", totals: str = _LABEL_TOTALS, within: str = ""
+) -> str:
     """SQL for the labelled cells of a full cube that have at least ``min_rows`` rows."""
     labels = each("CASE WHEN grouping(source.#) = 1 THEN 'ALL' ELSE source.#::VARCHAR END AS #", dims)
     fixed = f"{within}, " if within else ""
@@ -92,7 +94,8 @@ _ONE_CODE_AT_A_TIME = ", ".join(
     f"""cells_{i + 1} AS (
         SELECT {", ".join(CODES)}, sum(n) AS n, sum(total) AS total, sum(labelled) AS labelled
         FROM (SELECT * REPLACE (unnest([{code}, 'ALL']) AS {code}) FROM cells_{i}) AS finer GROUP BY {", ".join(CODES)}
-        QUALIFY 10 * sum(sum(finer.n)) OVER (PARTITION BY {", ".join(CODES[: i + 1])}) >= (SELECT count(*) FROM flat))"""
+        QUALIFY 10 * sum(sum(finer.n)) OVER (PARTITION BY {", ".join(CODES[: i + 1])})
+            >= (SELECT count(*) FROM flat))"""
     for i, code in enumerate(CODES)
 )
 ALL_CODES_CUBE_SQL = f"""
@@ -157,7 +160,7 @@ TOP_GROUPS_SQL = f"SELECT rank_no, * EXCLUDE (rank_no) FROM ({RANKED_GROUPS_SQL}
 
 
 def refreshed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the warehouse's cube, refresh it from the updated patients, and return it with each cell's earlier support."""
+    """Save the warehouse's cube, refresh it from the updated patients, and return it with the earlier supports."""
     cube = RefreshableCube(scratch_folder(spark))
     cube.save(Warehouse.at(spark, data_dir))
     cube.refresh(read_input(spark, data_dir, "survey_updates"))

@@ -32,12 +32,14 @@ PARSED_LINES = f"""(
         FROM trimmed),
     headers AS (
         SELECT file_id, line_no AS header_line,
-            list_transform(fields, lambda name: translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')) AS header
+            list_transform(fields,
+                lambda name: translate(name, '{string.ascii_uppercase}', '{string.ascii_lowercase}')) AS header
         FROM split WHERE NOT blank QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no) = 1)
     SELECT file_id, line_no,
         CASE WHEN blank THEN 'blank' WHEN line_no = header_line THEN 'header'
             WHEN len(fields) <= len(header) THEN 'record' ELSE 'malformed' END AS kind,
-        list_filter([{each("'#'", sorted(ANSWERS))}], lambda name: list_contains(header, name) IS NOT TRUE) AS absent_columns,
+        list_filter([{each("'#'", sorted(ANSWERS))}],
+            lambda name: list_contains(header, name) IS NOT TRUE) AS absent_columns,
         {each("fields[list_position(header, '#')] AS #", ANSWERS)}
     FROM split LEFT JOIN headers USING (file_id))"""
 

@@ -27,7 +27,7 @@ def estimated_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct values per answer, rows per dimension and distinct answer sets, to size a warehouse before loading it."""
+    """Distinct values per answer, rows per dimension and distinct answer sets, to size a warehouse in advance."""
     combinations = {("dimension", dimension.name): dimension.attributes for dimension in DIMENSIONS}
     return estimate_distinct(typed_survey(spark, data_dir), ANSWERS, {**combinations, ("row", "answers"): ANSWERS})
 

@@ -71,7 +71,8 @@ def scaled_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, folder = study(spark, data_dir), scratch_folder(spark)
     train, _ = train_and_test(rows)
     Scaling.fit(train, MEASURES).save(folder)
-    return Scaling.load(folder).apply(rows).selectExpr("study_id", "holdout", *[f"{name} AS {name}_z" for name in MEASURES])
+    scaled = Scaling.load(folder).apply(rows)
+    return scaled.selectExpr("study_id", "holdout", *[f"{name} AS {name}_z" for name in MEASURES])
 
 
 SCALED_MEASURES_SQL = f"WITH {_PREPARED_STUDY} SELECT study_id, holdout, {each('# AS #_z', MEASURES)} FROM scaled"
@@ -111,5 +112,6 @@ def balancing_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BALANCING_WEIGHTS_SQL = """
     SELECT study_id, diabetes_binary,
-        count(*) OVER () / (count(DISTINCT diabetes_binary) OVER () * count(*) OVER (PARTITION BY diabetes_binary)) AS weight
+        count(*) OVER ()
+            / (count(DISTINCT diabetes_binary) OVER () * count(*) OVER (PARTITION BY diabetes_binary)) AS weight
     FROM study_rows WHERE NOT holdout AND diabetes_binary IN (0, 1)"""

@@ -26,7 +26,8 @@ FINITE_MEASURES = each("CASE WHEN isfinite(#) THEN # + 0.0 END AS #", MEASURES)
 def typed_sql(source: str) -> str:
     """SQL for a table whose text answers are typed."""
     number = r"'[ \t]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*'"
-    doubles = each(f"CASE WHEN regexp_full_match(#, {number}) THEN TRY_CAST(trim(#, ' ' || chr(9)) AS DOUBLE) END AS #", ANSWERS)
+    as_double = "TRY_CAST(trim(#, ' ' || chr(9)) AS DOUBLE)"
+    doubles = each(f"CASE WHEN regexp_full_match(#, {number}) THEN {as_double} END AS #", ANSWERS)
     codes = each(
         "CASE WHEN abs(#) < 1e15 AND # = floor(#) THEN CAST(# AS BIGINT) END AS #",
         [name for name in ANSWERS if name not in MEASURES],
@@ -43,7 +44,8 @@ def clipped_sql(source: str, fitted_on: str) -> str:
 
 def cells_sql(source: str, columns: Sequence[str], keep: str = "") -> str:
     """SQL for one row per cell of the columns: column_name, value and any columns to ``keep``."""
-    return "(" + each(f"SELECT '#' AS column_name, #::DOUBLE AS value, {keep} FROM {source}", columns, " UNION ALL ") + ")"
+    cells = each(f"SELECT '#' AS column_name, #::DOUBLE AS value, {keep} FROM {source}", columns, " UNION ALL ")
+    return f"({cells})"
 
 
 def typed_survey(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -63,7 +65,7 @@ def flat_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 FLAT_WAREHOUSE = f"""(
     SELECT * REPLACE ({FINITE_MEASURES}) FROM (
         SELECT patient_id, {ANSWER_LIST}
-        FROM fact_patient_health {each("JOIN dim_# USING (#_key)", [dimension.name for dimension in DIMENSIONS], " ")}))"""
+        FROM fact_patient_health {each("JOIN dim_# USING (#_key)", [d.name for d in DIMENSIONS], " ")}))"""
 
 
 def study(spark: SparkSession, data_dir: str) -> DataFrame:

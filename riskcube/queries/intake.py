@@ -98,7 +98,8 @@ def form_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 FORM_FINDINGS_SQL = f"""
     WITH counted AS (
         SELECT *, highbp + highchol + stroke + heartdiseaseorattack AS issues, smoker + hvyalcoholconsump AS bad,
-            physactivity + fruits + veggies AS good, ['stable_baseline', 'excellent_habits', 'positive_habits'] AS protective
+            physactivity + fruits + veggies AS good,
+            ['stable_baseline', 'excellent_habits', 'positive_habits'] AS protective
         FROM {CHECKED_FORMS} WHERE is_valid),
     found AS (
         SELECT form_id, protective,
@@ -108,12 +109,13 @@ FORM_FINDINGS_SQL = f"""
             CASE WHEN bad > 0 AND good != 1 THEN if(good = 0, 'lifestyle_red_alert', 'conflicting_habits')
                 WHEN good = 3 THEN 'excellent_habits'
                 WHEN physactivity = 0 AND bmi >= 25 THEN 'sedentary_loop'
-                WHEN good > 0 THEN 'positive_habits' END AS lifestyle_finding
+                WHEN good > 0 THEN 'positive_habits' END AS lifestyle_finding,
+            [medical_finding, lifestyle_finding] AS findings
         FROM counted)
     SELECT form_id, medical_finding, lifestyle_finding,
-        coalesce(nullif(list_filter([medical_finding, lifestyle_finding], lambda f: NOT list_contains(protective, f)), []),
+        coalesce(nullif(list_filter(findings, lambda f: NOT list_contains(protective, f)), []),
             ['no_major_risk']) AS risk_factors,
-        coalesce(nullif(list_filter([medical_finding, lifestyle_finding], lambda f: list_contains(protective, f)), []),
+        coalesce(nullif(list_filter(findings, lambda f: list_contains(protective, f)), []),
             ['rebuild_habits']) AS protective_factors
     FROM found"""
 

@@ -48,7 +48,8 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by the reloaded logistic model, predicting 1 from a probability of 0.5."""
     models, test = saved_models(spark, data_dir, "lr")
     model = LogisticModel.load(models)
-    return model.score(model.scorable(test)).select("study_id", "probability", reaches("probability").alias("predicted"))
+    scored = model.score(model.scorable(test))
+    return scored.select("study_id", "probability", reaches("probability").alias("predicted"))
 
 
 def class_weight_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reloaded_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the full evaluation of both reloaded models, and return its summary with how far reloading moved a score."""
+    """Store the full evaluation of both reloaded models; return its summary, and how far reloading moved a score."""
     train, test = train_and_test(study(spark, data_dir))
     models = scratch_folder(spark)
     fitted = fit_models(train, models)

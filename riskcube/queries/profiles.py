@@ -46,7 +46,8 @@ SURVEY_PROFILE_SQL = f"""
 
 def code_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and percentage of each code of general health, education and income."""
-    return code_shares(checkpoint(value_counts(typed_survey(spark, data_dir, *DISTRIBUTION_COLUMNS), DISTRIBUTION_COLUMNS)))
+    rows = typed_survey(spark, data_dir, *DISTRIBUTION_COLUMNS)
+    return code_shares(checkpoint(value_counts(rows, DISTRIBUTION_COLUMNS)))
 
 
 CODE_DISTRIBUTION_SQL = f"""
@@ -188,7 +189,7 @@ def order_line_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact statistics and clipping bounds of order lines, where nearly all prices differ."""
     quantiles = {**QUARTILES, "low": LOW_QUANTILE, "high": HIGH_QUANTILE}
     summary = describe(read_input(spark, data_dir, "lineitem"), LINE_MEASURES, quantiles)
-    return summary.selectExpr("column_name", "non_missing", "missing", "distinct_values", *SUMMARY_COLUMNS, "low", "high")
+    return summary.select("column_name", "non_missing", "missing", "distinct_values", *SUMMARY_COLUMNS, "low", "high")
 
 
 ORDER_LINE_PROFILE_SQL = f"""

@@ -15,9 +15,13 @@ from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.tables import read_input
 
 CONFUSION_COUNTS = """
-    count(*) FILTER (diabetes_binary = 0 AND score <= 0.5) AS tn, count(*) FILTER (diabetes_binary = 0 AND score > 0.5) AS fp,
-    count(*) FILTER (diabetes_binary = 1 AND score <= 0.5) AS fn, count(*) FILTER (diabetes_binary = 1 AND score > 0.5) AS tp"""
-CLASS_ONE_METRICS = """coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+    count(*) FILTER (diabetes_binary = 0 AND score <= 0.5) AS tn,
+    count(*) FILTER (diabetes_binary = 0 AND score > 0.5) AS fp,
+    count(*) FILTER (diabetes_binary = 1 AND score <= 0.5) AS fn,
+    count(*) FILTER (diabetes_binary = 1 AND score > 0.5) AS tp"""
+CLASS_ONE_METRICS = """
+    coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+    coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
     coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1"""
 
 
@@ -44,7 +48,8 @@ def logged_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 _CURVES = f"""(
     SELECT *, positives - tp AS fn FROM (
         SELECT DISTINCT model_name, score AS threshold,
-            count(*) FILTER (diabetes_binary = 1) OVER falling AS tp, count(*) FILTER (diabetes_binary = 0) OVER falling AS fp,
+            count(*) FILTER (diabetes_binary = 1) OVER falling AS tp,
+            count(*) FILTER (diabetes_binary = 0) OVER falling AS fp,
             count(*) FILTER (diabetes_binary = 1) OVER model AS positives,
             count(*) FILTER (diabetes_binary = 0) OVER model AS negatives
         FROM {USABLE_SCORES}
@@ -136,7 +141,9 @@ YOUDEN_THRESHOLDS_SQL = f"""
     SELECT model_name, 'youden_j' AS criterion, threshold, {CLASS_ONE_METRICS},
         (tp + fp) / (positives + negatives) AS pred_positive_rate,
         tp / positives AS tpr, fp / negatives AS fpr, tpr - fpr AS youden_j
-    FROM (SELECT * FROM curves UNION ALL SELECT DISTINCT model_name, NULL, 0, 0, positives, negatives, positives FROM curves)
+    FROM (
+        SELECT * FROM curves
+        UNION ALL SELECT DISTINCT model_name, NULL, 0, 0, positives, negatives, positives FROM curves)
     QUALIFY row_number() OVER (
         PARTITION BY model_name ORDER BY tp * negatives - fp * positives DESC, threshold DESC NULLS FIRST) = 1"""
 
@@ -157,7 +164,8 @@ STORED_THRESHOLDS_SQL = f"""
     SELECT model_name, coalesce(tuned, 0.5) AS threshold, tuned IS NULL AS is_default,
         count(*) FILTER (isfinite(score)) AS scored_rows,
         count(*) FILTER (isfinite(score) AND score >= coalesce(tuned, 0.5)) AS flagged_rows
-    FROM model_scores LEFT JOIN (SELECT model_name, threshold AS tuned FROM ({YOUDEN_THRESHOLDS_SQL})) USING (model_name)
+    FROM model_scores
+    LEFT JOIN (SELECT model_name, threshold AS tuned FROM ({YOUDEN_THRESHOLDS_SQL})) USING (model_name)
     GROUP BY model_name, tuned"""
 
 

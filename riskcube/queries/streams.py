@@ -46,7 +46,8 @@ def streamed_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAMED_CLEAN_SURVEY_SQL = f"""
-    WITH stored AS (SELECT {FINITE_MEASURES} FROM fact_patient_health LEFT JOIN dim_health_status USING (health_status_key))
+    WITH stored AS (
+        SELECT {FINITE_MEASURES} FROM fact_patient_health LEFT JOIN dim_health_status USING (health_status_key))
     SELECT record_id, {ANSWER_LIST} FROM {clipped_sql(TYPED_SURVEY, "stored")} WHERE {IS_COMPLETE}"""
 
 

@@ -54,7 +54,10 @@ ORDERS_STAR = StarSpec(
 
 
 def _keyed_sql(source: str, spec: StarSpec, values: str) -> str:
-    firsts = [f"min({spec.id_column}) OVER (PARTITION BY {', '.join(d.attributes)}) AS first_{d.name}" for d in spec.dimensions]
+    firsts = [
+        f"min({spec.id_column}) OVER (PARTITION BY {', '.join(d.attributes)}) AS first_{d.name}"
+        for d in spec.dimensions
+    ]
     keys = each("dense_rank() OVER (ORDER BY first_#) - 1 AS #_key", [d.name for d in spec.dimensions])
     return f"SELECT {spec.id_column}, {keys}, {values} FROM (SELECT *, {', '.join(firsts)} FROM {source})"
 
@@ -105,7 +108,10 @@ def dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     complete = drop_incomplete(typed_survey(spark, data_dir), ANSWERS)
     values = " ".join(f"WHEN {text(d.name)} THEN {double_array(d.attributes)}" for d in DIMENSIONS)
     return assign_keys(combinations(complete, DIMENSIONS, RECORD_ID)).selectExpr(
-        "dimension_name", "dimension_key", f"CASE dimension_name {values} END AS attribute_values", "row_count AS respondents"
+        "dimension_name",
+        "dimension_key",
+        f"CASE dimension_name {values} END AS attribute_values",
+        "row_count AS respondents",
     )
 
 
@@ -195,5 +201,6 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_FACTS_SQL = _keyed_sql(
     "(SELECT *, year(o_orderdate) AS order_year FROM orders)",
     ORDERS_STAR,
-    "CASE WHEN isfinite(o_totalprice) THEN o_totalprice END AS o_totalprice, (o_orderstatus = 'F')::BIGINT AS is_finished",
+    """CASE WHEN isfinite(o_totalprice) THEN o_totalprice END AS o_totalprice,
+    (o_orderstatus = 'F')::BIGINT AS is_finished""",
 )

@@ -30,13 +30,18 @@ def report_intake(forms: DataFrame, out: Folder, interval: str | None = None) ->
     totals = (
         once_each(forms.select(FORM_ID, utc_day("submitted_at").alias("utc_day"), "site_id", valid_bmi))
         .groupBy("utc_day", "site_id")
-        .agg(F.count("*").alias("forms"), F.count("valid_bmi").alias("valid_forms"), F.avg("valid_bmi").alias("mean_bmi"))
+        .agg(
+            F.count("*").alias("forms"),
+            F.count("valid_bmi").alias("valid_forms"),
+            F.avg("valid_bmi").alias("mean_bmi"),
+        )
     )
     return start(publishing(totals, out, INTAKE_REPORT), out, INTAKE_REPORT, interval, large_state=True)
 
 
 def report_scores(scores: DataFrame, out: Folder, interval: str | None = None) -> StreamingQuery:
     """Keep ``score_metrics_daily`` current: per model and day, confusion counts, precision, recall and f1."""
-    counts = confusion_counts(scores.withColumn("utc_day", utc_day("scored_at")), "score", LABEL, ["model_name", "utc_day"])
+    dated = scores.withColumn("utc_day", utc_day("scored_at"))
+    counts = confusion_counts(dated, "score", LABEL, ["model_name", "utc_day"])
     totals = counts.select("*", *confusion_metrics("precision", "recall", "f1"))
     return start(publishing(totals, out, SCORE_REPORT), out, SCORE_REPORT, interval)

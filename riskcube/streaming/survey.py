@@ -21,6 +21,7 @@ from riskcube.schema import ddl
 from riskcube.sources.storage import Folder
 from riskcube.streaming.runner import appending, publishing, start
 
+COMPACT_EVERY = 100
 ARRIVED_TABLE = "survey_arrived"
 ARRIVED_TYPES = {RECORD_ID: "bigint", **ANSWER_TYPES, "missing_columns": "array<string>", "status": "string"}
 
@@ -71,15 +72,18 @@ def maintain_cube(
     return start(publishing(cells, out, CUBE_TABLE, cube_of), out, CUBE_TABLE, interval)
 
 
-def maintain_warehouse(updates: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
+def maintain_warehouse(
+    updates: DataFrame, warehouse: Warehouse, interval: str | None = None, compact_every: int = COMPACT_EVERY
+) -> StreamingQuery:
     """Merge each batch of updates into the warehouse; rejects go to ``rejects/batch=<id>`` inside it.
 
     The warehouse itself records which update each patient has, so the stream needs no state, and a
-    late or replayed update changes nothing.
+    late or replayed update changes nothing. It is compacted after every ``compact_every`` merges.
     """
     key_floors = first_free_keys(warehouse.read())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_updates(batch, warehouse, warehouse.folder / "rejects" / f"batch={batch_id}", key_floors)
+        warehouse.compact(compact_every)
 
     return start(updates.writeStream.foreachBatch(merge), warehouse.folder, "updates", interval)
