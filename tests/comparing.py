@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 
@@ -25,6 +26,11 @@ def sql_result(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def sql_frame(sql: str, data_dir: str | Path) -> pd.DataFrame:
+    columns, rows = sql_result(sql, data_dir)
+    return pd.DataFrame(rows, columns=columns)
+
+
 def _sort_key(value: object) -> tuple:
     if value is None:
         return (0,)
@@ -45,8 +51,10 @@ def _same(left: object, right: object) -> bool:
 
 def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
     """Assert the same rows in any order: equal types, and doubles equal to nine digits."""
-    actual, wanted = sorted(rows_of(df), key=_sort_key), sorted(map(tuple, expected), key=_sort_key)
-    for got, want in zip(actual, wanted):
+    actual, wanted = rows_of(df), list(map(tuple, expected))
+    if sorted(map(repr, actual)) == sorted(map(repr, wanted)):
+        return
+    for got, want in zip(sorted(actual, key=_sort_key), sorted(wanted, key=_sort_key)):
         assert _same(got, want), f"{df.columns}: got {got}, expected {want}"
     assert len(actual) == len(wanted), f"got {len(actual)} rows, expected {len(wanted)}"
 

@@ -49,8 +49,8 @@ LINE_TYPES = {
 }
 ALL_TYPES = {**TABLE_TYPES, **HEALTH_STAR.table_types, "orders": ORDER_TYPES, "lineitem": LINE_TYPES}
 
-NOT_NUMBERS = [None, "", " ", "NA", "NaN", "Infinity", "1e999", "1d", "2f", "0x1", "1,0", "1_0", "ALL", ".", "1e", "1\n"]
-NOT_NUMBERS += ["\N{ARABIC-INDIC DIGIT THREE}", "\N{NO-BREAK SPACE}1", "1 2", "--1", "x" * 5000]
+NOT_NUMBERS = [None, "", " ", "NA", "NaN", "Infinity", "1e999", "1d", "2f", "0x1", "1,0", "1_0", "ALL", ".", "1e"]
+NOT_NUMBERS += ["1\n", "\N{ARABIC-INDIC DIGIT THREE}", "\N{NO-BREAK SPACE}1", "1 2", "--1", "x" * 5000]
 STRANGE_NUMBERS = ["-0.0", " 1 ", "\t1.0\t", "+01", "10E-1", "1.", ".5", "-1", "9", "88", "1e-999"]
 
 
@@ -65,7 +65,7 @@ def frame(spark: SparkSession, schema: str | Mapping[str, str], rows: Iterable[M
     return spark.createDataFrame(arrow_table(rows, types))
 
 
-def write_table(folder: str | Path, name: str, rows: Iterable[Mapping | Sequence], file_name: str | None = None) -> None:
+def write_table(folder: str | Path, name: str, rows: Iterable[Mapping | Sequence], file_name: str = "") -> None:
     """Store rows as one Parquet file with the schema of the standard table ``name``."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(rows, ALL_TYPES[name]), Path(folder, f"{file_name or name}.parquet"))
@@ -166,14 +166,14 @@ def delivered_files(rng: random.Random) -> list[list[str]]:
 
 
 def _warehouse_tables(rng: random.Random, patients: Sequence[int]) -> dict[str, list[dict]]:
-    tables, keys = {}, {}
+    tables, keys, dangling = {}, {}, [None, 115, 116, 1]
     for dimension in DIMENSIONS:
         rows = [_damaged(rng, person(rng), ANSWER_TYPES, 0.04) for _ in range(60)]
         tables[dimension.table] = [{**row, dimension.key: 2 * key - 6} for key, row in enumerate([*rows, rows[0]])]
         keys[dimension.key] = [*range(-6, 100, 2), *[0] * 30, 114]
     tables[HEALTH_STAR.fact_table] = [
         _damaged(rng, person(rng), ANSWER_TYPES, 0.03)
-        | {key: rng.choice([None, 115, 116, 1]) if rng.random() < 0.01 else rng.choice(used) for key, used in keys.items()}
+        | {key: rng.choice(dangling if rng.random() < 0.01 else used) for key, used in keys.items()}
         | {"patient_id": patient}
         for patient in patients
     ]
@@ -245,7 +245,7 @@ def write_awkward_tables(folder: Path) -> None:
         "model_scores": [_logged_score(rng, patients) for _ in range(1500)] * 2,
         "intake_forms": forms + forms[:40] + forms[:1] * 300,
         "orders": [
-            (i, rng.choice([None, 5, i % 90]), rng.choice(texts), rng.choice(prices), rng.choice(dates), rng.choice(texts))
+            (i, *map(rng.choice, ([None, 5, i % 90], texts, prices, dates, texts)))
             for i in _ids(rng, 400)
         ],
         "lineitem": [

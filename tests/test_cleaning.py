@@ -81,7 +81,8 @@ def test_impossible_quantiles_are_rejected(spark, low, high):
 
 @pytest.fixture
 def survey(spark):
-    answers = [text_answers(bmi=10, age="NA"), text_answers(bmi=20), text_answers(bmi=30), text_answers(bmi=None, sex="")]
+    changes = [{"bmi": 10, "age": "NA"}, {"bmi": 20}, {"bmi": 30}, {"bmi": None, "sex": ""}]
+    answers = [text_answers(**change) for change in changes]
     return frame(spark, TABLE_TYPES["survey_raw"], [{"record_id": i, **row} for i, row in enumerate(answers)])
 
 

@@ -44,7 +44,8 @@ def test_a_stopped_rebuild_resumes_and_its_output_serves_the_other_commands(peop
     cells = brute_force.cube([[row[name] for name in (*CUBE_DIMENSIONS, LABEL)] for row in people], 1000)
     positives = math.floor(501 * sum(row[LABEL] for row in people) / 2501 + 0.5)
     summary = job.summary().collect()
-    assert sorted(row[:6] for row in summary) == [(name, 2501, len(cells), 2000, 501, positives) for name in ("lr", "rf")]
+    sizes = 2501, len(cells), 2000, 501, positives
+    assert sorted(row[:6] for row in summary) == [("lr", *sizes), ("rf", *sizes)]
     assert all(row.roc_auc > 0.7 and 0 < row.threshold < 1 for row in summary)
 
     stored = f"--splits {out}/splits --models {out}/models --out {out}/reports"

@@ -93,7 +93,8 @@ def test_refreshing_moves_cells_across_the_threshold_and_counts_updates_once(spa
     saved.save(warehouse, ["age"], 2)
     assert_rows(saved.read(), [("1", 2, 2.0, 1.0, 2), ("ALL", 3, 3.0, 1.0, 3)])
 
-    first = frame(spark, TABLE_TYPES["survey_updates"], [update(1, 0, 5, age=2, diabetes_binary=0), update(2, 9, 5, age=3)])
+    moved_and_new = [update(1, 0, 5, age=2, diabetes_binary=0), update(2, 9, 5, age=3)]
+    first = frame(spark, TABLE_TYPES["survey_updates"], moved_and_new)
     write_table = Folder.write_table
 
     def stop_before_the_cube(folder, name, df):

@@ -21,7 +21,8 @@ def write_files(folder, files):
 def test_a_folder_of_files_reads_like_the_table_of_their_lines(spark, out, tmp_path):
     files = delivered_files(random.Random(4))
     write_files(tmp_path / "files", files)
-    write_table(tmp_path, "survey_lines", [(i, n, line) for i, lines in enumerate(files) for n, line in enumerate(lines, 1)])
+    numbered = [(i, n, line) for i, lines in enumerate(files) for n, line in enumerate(lines, start=1)]
+    write_table(tmp_path, "survey_lines", numbered)
 
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
         from_files = scan_deliveries(out / "files", out / "a").drop("file_id")
@@ -38,7 +39,8 @@ def test_a_single_compressed_file_can_be_delivered(out, tmp_path):
 def test_a_load_reports_rejected_files_malformed_lines_and_dropped_records(out, tmp_path):
     # Made-up lines, two of them damaged on purpose.
     good = ",".join("1" * 22)
-    write_files(tmp_path / "files", [[",".join(ANSWERS[2:]), good[4:]], [",".join(ANSWERS), "1,1", good + ",1", '"1', good]])
+    lacks_columns = [",".join(ANSWERS[2:]), good[4:]]
+    write_files(tmp_path / "files", [lacks_columns, [",".join(ANSWERS), "1,1", good + ",1", '"1', good]])
     star = load_deliveries(out / "files", Warehouse(out))
 
     assert_rows(star.fact.select("patient_id"), [(1,)])

@@ -1,22 +1,16 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from riskcube.operators.estimates import estimate_cube, estimate_distinct, estimate_quantiles
 from riskcube.presets import ANSWERS, DIMENSIONS
 from riskcube.queries import cubes, estimates, scores
 from riskcube.queries.inputs import FLAT_WAREHOUSE, TYPED_SURVEY
-from tests.comparing import assert_rows, rows_of, sql_result
+from tests.comparing import assert_rows, rows_of, sql_frame, sql_result
 from tests.made_up import frame
 
 
-def sql_frame(sql, data_dir):
-    columns, rows = sql_result(sql, data_dir)
-    return pd.DataFrame(rows, columns=columns)
-
-
 @pytest.fixture(scope="module")
 def survey(sample_data):
     return sql_frame(f"FROM {TYPED_SURVEY}", sample_data)
@@ -65,16 +59,18 @@ def test_a_small_warehouse_is_cubed_whole(spark, awkward_data):
     size = "(SELECT count(*) FROM labelled)"
     totals = f"count(*) / {size}, avg(diabetes_binary)"
     cube = cubes.cube_sql("labelled", cubes.DETAILED_DIMENSIONS, f"{size} / 50", totals)
-    _, expected = sql_result(f"WITH labelled AS (FROM {FLAT_WAREHOUSE} WHERE diabetes_binary IN (0, 1)) {cube}", awkward_data)
+    labelled = f"FROM {FLAT_WAREHOUSE} WHERE diabetes_binary IN (0, 1)"
+    _, expected = sql_result(f"WITH labelled AS ({labelled}) {cube}", awkward_data)
     assert_rows(estimates.estimated_cube(spark, awkward_data), expected)
 
 
 def test_the_sample_grows_until_enough_of_the_population_is_in_it(spark):
-    source = spark.range(2_000_000).selectExpr("id", "CASE WHEN id < 20000 THEN 0 WHEN id < 500000 THEN 1 ELSE 2 END AS g")
+    source = spark.range(2_000_000).selectExpr("id", "int(id >= 20000) + int(id >= 500000) AS g")
 
     def every_tenth(rows):
         return rows.where("id % 10 = 0").selectExpr("g", "int(id % 40 < 10 * g) AS y")
 
-    found = {g: rates for g, *rates in rows_of(estimate_cube(source, ["g"], "y", 0.02, every_tenth, sample_rows=50_000))}
+    cube = estimate_cube(source, ["g"], "y", 0.02, every_tenth, sample_rows=50_000)
+    found = {g: rates for g, *rates in rows_of(cube)}
     expected = {"ALL": [1, 0.435], "1": [0.24, 0.25], "2": [0.75, 0.5]}
     assert found == {g: pytest.approx(rates, abs=0.012) for g, rates in expected.items()}

@@ -1,7 +1,5 @@
 import math
 
-import pytest
-
 from riskcube.ml.thresholds import OPERATING_POINT_TYPES, save_operating_points, stored_threshold, with_thresholds
 from riskcube.operators.evaluation import best_f1_points, score_curve, score_summary, youden_points
 from tests.comparing import assert_rows, rows_of

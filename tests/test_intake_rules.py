@@ -7,7 +7,12 @@ from tests.made_up import NAN, form, frame
 # Age in years, bmi and the flags that are set; then the three scores and the two findings.
 RULE_EXAMPLES = [
     (60, 30, "highbp highchol smoker hvyalcoholconsump", (10, 8, 10, "metabolic_syndrome", "lifestyle_red_alert")),
-    (45, 24.9, "stroke heartdiseaseorattack smoker fruits veggies", (1, 2, 5, "circulatory_alert", "conflicting_habits")),
+    (
+        45,
+        24.9,
+        "stroke heartdiseaseorattack smoker fruits veggies",
+        (1, 2, 5, "circulatory_alert", "conflicting_habits"),
+    ),
     (44, 30, "highbp physactivity fruits veggies", (7, 4, 0, "visceral_fat", "excellent_habits")),
     (59, 25, "highchol fruits", (5, 4, 3, "early_warning", "sedentary_loop")),
     (30, 22, "stroke smoker physactivity", (0, 0, 6, "stable_baseline", "positive_habits")),
@@ -27,7 +32,8 @@ def test_age_bands(spark):
 
 def test_every_rule_fires_for_its_example(spark):
     changes = [
-        {"raw_age": age, "weight_kg": 4.0 * bmi, **dict.fromkeys(flags.split(), 1)} for age, bmi, flags, _ in RULE_EXAMPLES
+        {"raw_age": age, "weight_kg": 4.0 * bmi, **dict.fromkeys(flags.split(), 1)}
+        for age, bmi, flags, _ in RULE_EXAMPLES
     ]
     explained = with_explanations(with_features(forms(spark, *changes)))
     assert rows_of(explained.select(*SCORE_COLUMNS, *FINDING_COLUMNS)) == [expected for *_, expected in RULE_EXAMPLES]
@@ -40,9 +46,11 @@ def test_a_missing_input_gives_no_score_or_finding(spark):
 
 def test_limits_include_their_ends(spark, out):
     lowest = {"raw_age": 18, "height_cm": 100.0, "weight_kg": 30.0, "menthlth": 0.0, "income": 1, "genhlth": 1}
-    highest = {"raw_age": 120, "height_cm": 250.0, "weight_kg": 200.0, "physhlth": 30.0, "income": 8, "education": 6, "sex": 1}
+    highest = {"raw_age": 120, "height_cm": 250.0, "weight_kg": 200.0, "physhlth": 30.0}
+    highest |= {"income": 8, "education": 6, "genhlth": 5, "sex": 1}
     below, above = {name: v - 1 for name, v in lowest.items()}, {name: v + 1 for name, v in highest.items()}
-    valid, rejected = validate_forms(forms(spark, lowest, highest, below, above, {"physhlth": NAN, "stroke": None}), out)
+    missing = {"physhlth": NAN, "stroke": None}
+    valid, rejected = validate_forms(forms(spark, lowest, highest, below, above, missing), out)
     assert_rows(valid.select("form_id"), [(0,), (1,)])
     expected = [(2, sorted(lowest)), (3, sorted(highest)), (4, ["physhlth", "stroke"])]
     assert_rows(rejected.select("form_id", "violations"), expected)

@@ -1,5 +1,3 @@
-import json
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -23,7 +21,8 @@ def test_summary_is_exact_across_slices(spark, large_table_plans):
 
 
 def test_summary_of_constant_single_and_absent_values(spark):
-    table = frame(spark, "same double, one double, none double", [(0.1, 4.0, None), (0.1, None, NAN), (0.1, None, None)])
+    rows = [(0.1, 4.0, None), (0.1, None, NAN), (0.1, None, None)]
+    table = frame(spark, "same double, one double, none double", rows)
     assert sorted(rows_of(describe(table, table.columns, {"median": 0.5}))) == [
         ("none", 0, 3, 0, None, None, None, None, None),
         ("one", 1, 2, 1, 4.0, None, 4.0, 4.0, 4.0),
@@ -40,20 +39,21 @@ def test_histogram_agrees_with_numpy_on_the_edges(spark, values):
 
 
 def test_density_integrates_to_one_and_needs_two_values(spark):
-    table = frame(spark, "g string, x double", [*(("spread", float(x)) for x in range(40)), ("flat", 1.0), ("flat", 1.0)])
+    table = frame(spark, "g string, x double", [("spread", float(x)) for x in range(40)] + [("flat", 1.0)] * 2)
     curve = kernel_density(value_counts(table, ["x"], ["g"]), ["g"]).toPandas().sort_values("x")
     assert list(curve.g) == ["spread"] * 200
     assert np.trapezoid(curve.density, curve.x) == pytest.approx(1, abs=1e-3)
 
 
 def test_percentage_halves_go_to_the_even_neighbour(spark):
-    counts = frame(spark, "column_name string, value double, row_count bigint", [("x", 1, 1), ("x", 2, 3), ("x", 3, 796)])
+    rows = [("x", 1, 1), ("x", 2, 3), ("x", 3, 796)]
+    counts = frame(spark, "column_name string, value double, row_count bigint", rows)
     assert_rows(code_shares(counts).select("percentage"), [(0.12,), (0.38,), (99.5,)])
 
 
 def test_correlations_use_each_pairs_own_rows(spark):
     rng = np.random.default_rng(3)
-    table = pd.DataFrame(rng.normal(size=(400, 3)).cumsum(axis=1), columns=["a", "b", "c"]).mask(rng.random((400, 3)) < 0.2)
+    table = pd.DataFrame(rng.normal(size=(400, 3)).cumsum(axis=1), columns=list("abc")).mask(rng.random((400, 3)) < 0.2)
     expected, pair_rows = table.corr(), table.notna().astype(int).T @ table.notna().astype(int)
     far_from_zero = frame(spark, "a double, b double, c double", (table + 1e4).itertuples(index=False)).repartition(5)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
@@ -76,12 +76,13 @@ def test_ranking_is_by_signed_correlation_then_name(spark):
     assert_rows(ranked.select("rank_no", "feature"), [(1, "a"), (2, "b")])
 
 
-def test_exploration_delivers_every_table(spark, awkward_data, out, tmp_path):
+def test_exploration_delivers_every_table(spark, awkward_data, out):
     tables = explore_survey(read_input(spark, awkward_data, "survey_raw"), out)
     statements = {
         "column_summary": profiles.SURVEY_PROFILE_SQL,
         "value_distribution": profiles.CODE_DISTRIBUTION_SQL,
-        "class_balance": f"SELECT * EXCLUDE (population) FROM ({profiles.LABEL_BALANCE_SQL}) WHERE population = 'survey'",
+        "class_balance": f"""
+            SELECT * EXCLUDE (population) FROM ({profiles.LABEL_BALANCE_SQL}) WHERE population = 'survey'""",
         "label_crosstab": profiles.CODES_BY_LABEL_SQL,
         "correlation_matrix": profiles.ANSWER_CORRELATIONS_SQL,
         "top_correlations": profiles.TOP_CORRELATIONS_SQL,
@@ -92,4 +93,4 @@ def test_exploration_delivers_every_table(spark, awkward_data, out, tmp_path):
     for name, sql in statements.items():
         assert_rows(out.read_table(name), sql_result(sql, awkward_data)[1])
     missing = sum(row.missing for row in tables["column_summary"].collect())
-    assert json.loads((tmp_path / "overview.json").read_text()) == {"rows": 3000, "columns": 22, "missing_cells": missing}
+    assert out.read_json("overview") == {"rows": 3000, "columns": 22, "missing_cells": missing}

@@ -12,7 +12,8 @@ import riskcube.queries
 from tests.comparing import assert_matches_sql
 
 MODULES = [
-    importlib.import_module(found.name) for found in pkgutil.iter_modules(riskcube.queries.__path__, "riskcube.queries.")
+    importlib.import_module(found.name)
+    for found in pkgutil.iter_modules(riskcube.queries.__path__, "riskcube.queries.")
 ]
 STATED_QUERIES = {
     name: (query, getattr(module, f"{name.upper()}_SQL"))

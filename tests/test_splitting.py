@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +11,7 @@ from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWER_TYPES, CORE_FEATURES, FEATURES, HEALTH_STAR, LABEL, MEASURES, VECTOR_FEATURES
 from riskcube.queries.features import prepared_survey
 from riskcube.queries.inputs import FLAT_WAREHOUSE, TYPED_SURVEY, clipped_sql, study
-from tests.comparing import assert_rows, rows_of, sql_result
+from tests.comparing import assert_rows, rows_of, sql_frame, sql_result
 
 
 @settings(database=None, derandomize=True)
@@ -42,10 +41,12 @@ def test_the_split_is_exact_unbiased_and_independent_of_partitioning(spark):
     assert len(set(test_rows(table, seed=43).id) & set(drawn.id)) == pytest.approx(8000, abs=400)
 
 
-@pytest.mark.parametrize("id_and_label, share", [(("id", "1"), 1.0), (("id", "int(NULL)"), 0.2), (("id", "id"), 0.2), (("1", "1"), 0.2)])
-def test_impossible_splits_are_rejected(spark, id_and_label, share):
+@pytest.mark.parametrize(
+    "key, label, share", [("id", "1", 1.0), ("id", "int(NULL)", 0.2), ("id", "id", 0.2), ("1", "1", 0.2)]
+)
+def test_impossible_splits_are_rejected(spark, key, label, share):
     with pytest.raises(ValueError):
-        stratified_split(spark.range(200).selectExpr(*id_and_label).toDF("key", "y"), "key", "y", share)
+        stratified_split(spark.range(200).selectExpr(f"{key} AS key", f"{label} AS y"), "key", "y", share)
 
 
 def test_split_files_hold_exactly_the_labelled_patients(spark, awkward_data, out):
@@ -57,7 +58,8 @@ def test_split_files_hold_exactly_the_labelled_patients(spark, awkward_data, out
     assert_rows(rows.drop("split"), labelled)
     assert target == LABEL and rows.where("split = 'test'").count() == math.ceil(len(labelled) / 5)
 
-    for suffix, columns in {"": HEALTH_STAR.flat_columns, "_lr": [*CORE_FEATURES, LABEL], "_rf": [*FEATURES, LABEL]}.items():
+    files = {"": HEALTH_STAR.flat_columns, "_lr": [*CORE_FEATURES, LABEL], "_rf": [*FEATURES, LABEL]}
+    for suffix, columns in files.items():
         for split in ("train", "test"):
             written = out.read_csv(split + suffix, {name: ANSWER_TYPES.get(name, "bigint") for name in columns})
             assert_rows(written, rows_of(rows.where(rows.split == split).select(columns)))
@@ -70,10 +72,9 @@ def test_all_absent_features_are_named(spark, small_data, out):
 
 def test_prepared_survey_is_scaled_by_its_own_training_rows(spark, awkward_data):
     prepared = prepared_survey(spark, awkward_data).toArrow().to_pandas().set_index("record_id").sort_index()
-    columns, rows = sql_result(
-        f"WITH typed AS {TYPED_SURVEY} FROM {clipped_sql('typed', 'typed')} WHERE diabetes_binary IN (0, 1)", awkward_data
-    )
-    expected = pd.DataFrame(rows, columns=columns).set_index("record_id").sort_index()
+    clipped = f"WITH typed AS {TYPED_SURVEY} FROM {clipped_sql('typed', 'typed')}"
+    labelled = sql_frame(f"{clipped} WHERE diabetes_binary IN (0, 1)", awkward_data)
+    expected = labelled.set_index("record_id").sort_index()
 
     test_rows = prepared[prepared.split == "test"]
     assert test_rows[LABEL].value_counts().to_dict() == holdout_quotas(expected[LABEL].value_counts().to_dict(), 0.2)

@@ -72,7 +72,8 @@ def test_a_late_or_replayed_update_changes_nothing(interrupted, out):
         [update(4, 0, 4, age=9), update(1, 0, 5, age=5), update(5, 8, 6, age=7)],
     )
     warehouse = Warehouse(after)
-    assert_rows(warehouse.flat(revisions=True).select("patient_id", "update_id", "age"), [(0, 1, 5), (1, None, 2), (8, 5, 7)])
+    patients = warehouse.flat(revisions=True).select("patient_id", "update_id", "age")
+    assert_rows(patients, [(0, 1, 5), (1, None, 2), (8, 5, 7)])
     assert_rows(warehouse.read().tables["dim_demographic"].select("demographic_key", "age"), enumerate([1, 2, 5, 6, 7]))
     assert_rows((after / "rejects" / "batch=0").read_table("rejected_updates").select("update_id"), [(3,)])
 
@@ -93,7 +94,8 @@ def test_a_late_form_corrects_its_own_day(interrupted):
         [recent, form(2, weight_kg=80.0)],
         [recent, form(2, weight_kg=80.0), form(3, weight_kg=120.0), form(4, weight_kg=0.0)],
     )
-    assert_rows(out.read_table("intake_daily"), [(START.date(), 1, 3, 2, 25.0), (START.date() + 90 * DAY, None, 1, 1, 22.0)])
+    day = START.date()
+    assert_rows(out.read_table("intake_daily"), [(day, 1, 3, 2, 25.0), (day + 90 * DAY, None, 1, 1, 22.0)])
 
 
 def test_a_late_score_corrects_its_own_day(interrupted):

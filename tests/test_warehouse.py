@@ -33,7 +33,8 @@ def test_keys_follow_first_appearance_and_ids_keep_their_gaps(spark, out):
 
 def test_flattening_a_built_star_gives_back_its_rows(spark, out, large_table_plans):
     types = {"id": "bigint", "home town": "string", "size": "double", "buyer": "bigint", "y": "int"}
-    spec = StarSpec("sales", "id", (Dimension("place", ("home town", "size")), Dimension("buyer", ("buyer",))), (), "y", types)
+    dimensions = Dimension("place", ("home town", "size")), Dimension("buyer", ("buyer",))
+    spec = StarSpec("sales", "id", dimensions, (), "y", types)
     rows = [(i, [None, "", "a", "A"][i % 4], [None, 0.5, 1.0][i % 3], i if i % 2 else None, 1) for i in range(600)]
     stored = Warehouse(out, spec).replace(build_star(frame(spark, types, rows).repartition(4), spec))
     assert_rows(flatten(stored), rows)
@@ -69,7 +70,8 @@ def test_absent_empty_and_incomplete_warehouses_are_refused(out):
 def test_merging_keeps_keys_ignores_stale_updates_and_can_be_repeated(spark, out):
     source = small_warehouse(out / "source", ages=[1, 2, 2])
     facts = [row.asDict() for row in source.read().fact.collect()]
-    write_table(source.folder.path, "fact_patient_health", [*facts, {**facts[0], "patient_id": 3, "demographic_key": 3}])
+    orphan = {**facts[0], "patient_id": 3, "demographic_key": 3}
+    write_table(source.folder.path, "fact_patient_health", [*facts, orphan])
     untouched = contents(source)
 
     def merge(*updates):
