@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcube.functions.sql import quoted, quoted_list
+from riskcube.functions.sql import quoted
 from riskcube.runtime import estimated_bytes
 
 BROADCAST_BYTES = 10 * 1024 * 1024
@@ -37,7 +37,7 @@ def lookup(
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return join(rows, F.broadcast(table), list(on), how)
 
-    key_hash = f"xxhash64({quoted_list(on)})"
+    key_hash = _key_hash(rows, table, on)
     hot_hashes = _hot_values(rows, key_hash)
     if not hot_hashes:
         return join(rows, table, list(on), how)
@@ -45,13 +45,17 @@ def lookup(
     # The salt is the row's input partition. It parts identical rows, and a retried task repeats it.
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes)})"
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_types = dict(rows.select(*on).union(table.select(*on)).dtypes)
-    alike = {name: F.col(quoted(name)).cast(data_type) for name, data_type in key_types.items()}
-    salted = rows.withColumns(alike).withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
-    copies = table.withColumns(alike).withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
+    salted = rows.withColumn("_salt", F.expr(f"if({is_hot}, spark_partition_id() % {salts}, 0)"))
+    copies = table.withColumn("_salt", F.expr(f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))"))
     return join(salted, copies, [*on, "_salt"], how).drop("_salt")
 
 
+def _key_hash(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> str:
+    """SQL for a hash of the key that is equal on both sides, even if their types differ."""
+    common_types = rows.select(*on).union(table.select(*on)).dtypes
+    return f"xxhash64({', '.join(f'CAST({quoted(name)} AS {data_type})' for name, data_type in common_types)})"
+
+
 def _hot_values(rows: DataFrame, expression: str) -> list[int]:
     counts = rows.selectExpr(f"{expression} AS value").sample(HOT_KEY_SAMPLE, seed=0).groupBy("value").count()
     hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE).orderBy(F.desc("count"))

@@ -31,6 +31,11 @@ class Star:
         """Every table by name, the fact table last."""
         return {**{dimension.table: df for dimension, df in self.dimensions.items()}, self.spec.fact_table: self.fact}
 
+    def create_views(self) -> None:
+        """Make every table available to ``spark.sql`` under its name."""
+        for name, table in self.tables.items():
+            table.createOrReplaceTempView(name)
+
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, with null in the columns that a table lacks."""

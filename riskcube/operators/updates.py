@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from riskcube.functions.sql import quoted, quoted_list, text
 from riskcube.operators.cleaning import separate_incomplete
-from riskcube.operators.lookup import join_matching_nulls
 from riskcube.operators.star import (
     Star,
     assign_keys,
@@ -24,6 +23,9 @@ from riskcube.operators.star import (
 REVISION_TYPES = {"changed_at": "timestamp", "update_id": "bigint"}
 _REVISION = f"struct({quoted_list(REVISION_TYPES)})"
 
+# Keys from here up, such as the largest bigint standing for "unknown", leave no room above them.
+PLACEHOLDER_KEYS = 9 * 10**18
+
 
 def screen_updates(updates: DataFrame, id_column: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The typed updates that have an id and every value, and the others with a ``reason``."""
@@ -59,16 +61,22 @@ def first_free_keys(star: Star, floors: Mapping[str, int] | None = None) -> dict
     """
     tables = [table.select(dimension.key) for dimension, table in star.dimensions.items()]
     keys = stack(tables if floors else [*tables, star.fact.select(star.spec.keys)])
-    free = keys.selectExpr(*[f"coalesce(max({quoted(d.key)}) + 1, 0) AS {quoted(d.name)}" for d in star.dimensions])
+    free = keys.selectExpr(*[f"{_next_key(d.key)} AS {quoted(d.name)}" for d in star.dimensions])
     return {name: max(key, floors[name]) if floors else key for name, key in free.first().asDict().items()}
 
 
+def _next_key(name: str) -> str:
+    return f"coalesce(max({quoted(name)}) FILTER (WHERE {quoted(name)} < {PLACEHOLDER_KEYS}) + 1, 0)"
+
+
 def star_changes(star: Star, revisions: DataFrame, first_keys: Mapping[str, int]) -> Star:
     """What flat revisions add to a star: rows for combinations that it lacks, and one fact each."""
     spec = star.spec
     stored = stack(df.selectExpr(f"{text(d.name)} AS dimension_name", "*") for d, df in star.dimensions.items())
-    wanted = combinations(revisions, spec.dimensions, spec.id_column)
-    unknown = join_matching_nulls(wanted, stored, ["dimension_name", *spec.attributes], "left_anti")
+    # Structs are equal when their fields are, null matching null.
+    combination = f"struct(dimension_name, {quoted_list(spec.attributes)}) AS _combination"
+    wanted = combinations(revisions, spec.dimensions, spec.id_column).selectExpr("*", combination)
+    unknown = wanted.join(stored.selectExpr(combination), "_combination", "left_anti").drop("_combination")
     added = dimension_tables(assign_keys(unknown, first_keys), spec.dimensions)
     complete = {d: table.unionByName(added[d]) for d, table in smallest_keys(star.dimensions).items()}
     facts = replace_attributes_by_keys(revisions, complete)

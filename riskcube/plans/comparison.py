@@ -69,6 +69,7 @@ def compare_with_model(
     require_columns(test.columns, [*groups.dims, LABEL], "the test rows")
     top, model = together(out.spark, [lambda: groups.find(flat), lambda: MODEL_TYPES[model_name].load(models)])
 
+    # Only rows of the top groups are scored. The limit tells Spark that those are few enough to broadcast.
     members = join_matching_nulls(test.where(is_binary(LABEL)), top.limit(groups.count), groups.dims, "left_semi")
     scored = checkpoint(model.score(model.scorable(members)).select(*groups.dims, LABEL, "probability"))
     stats = prediction_stats(scored, "probability", LABEL, groups.dims, threshold)

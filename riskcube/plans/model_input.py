@@ -41,6 +41,7 @@ def prepare_survey(
     survey: DataFrame,
     out: Folder,
     features: Sequence[str] = VECTOR_FEATURES,
+    label: str = LABEL,
     cleaning: Cleaning = DEFAULT_CLEANING,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
@@ -50,20 +51,20 @@ def prepare_survey(
     Clipping bounds are fitted on all rows and the scaling on the training rows. Stores the table
     ``survey_clipped``, ``scaling.json`` and ``preparation_report.json``.
     """
-    require_columns(survey.columns, [RECORD_ID, *features, LABEL], "the survey")
+    require_columns(survey.columns, [RECORD_ID, *features, label], "the survey")
     measures = [name for name in features if name in MEASURES]
     typed = type_answers(survey)
     bounds = fit_bounds(typed, measures, cleaning.low, cleaning.high) if cleaning.clip else {}
     clipped = out.write_table("survey_clipped", winsorize(typed, bounds))
 
-    rows = stratified_split(clipped.where(is_binary(LABEL)), RECORD_ID, LABEL, test_share, seed)
+    rows = stratified_split(clipped.where(is_binary(label)), RECORD_ID, label, test_share, seed)
     train, _ = train_and_test(rows)
     scaling, overall, in_training = together(
         out.spark,
         [
             lambda: Scaling.fit(train, measures, allow_empty=True),
-            lambda: class_sizes(rows, LABEL),
-            lambda: class_sizes(train, LABEL),
+            lambda: class_sizes(rows, label),
+            lambda: class_sizes(train, label),
         ],
     )
     report = {

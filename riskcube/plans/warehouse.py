@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcube.functions.sql import quoted
-from riskcube.operators.cleaning import null_non_finite
+from riskcube.operators.cleaning import is_complete, null_non_finite
 from riskcube.operators.star import Star, check_keys, flatten
 from riskcube.operators.updates import REVISION_TYPES, latest_revisions, overlay
 from riskcube.presets import HEALTH_STAR
@@ -105,11 +105,16 @@ class Warehouse:
         return stored
 
     def amend(self, changes: Star) -> None:
-        """Add dimension rows, and add or replace facts, without rewriting the others."""
+        """Add dimension rows, and add or replace facts, without rewriting the others.
+
+        Nothing changes if one of the facts has not found a key for every dimension.
+        """
         version = self.folder.new_version()
         with version.writing() as manifest:
             manifest["kind"] = "merge"
-            self._write(changes, version)
+            facts = self._write(changes, version)[self.spec.fact_table]
+            if not facts.where(~is_complete(self.spec.keys)).isEmpty():
+                raise ValueError("A merged fact lacks one of its dimension rows")
 
     def compact(self, min_merges: int = 1) -> None:
         """Fold the merges into a new load if there are ``min_merges``, so that readers need not apply them."""
@@ -124,14 +129,14 @@ class Warehouse:
             copy.replace(self.read(), check=False)
         return copy
 
-    def _write(self, star: Star, version: Folder) -> None:
+    def _write(self, star: Star, version: Folder) -> dict[str, DataFrame]:
         tables = {}
         for table, df in star.tables.items():
             revision = {name: data_type for name, data_type in REVISION_TYPES.items() if name in df.columns}
             types = {**self.spec.table_types[table], **revision}
             casts = [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in types.items()]
             tables[table] = df.selectExpr(*casts)
-        version.write_tables(tables)
+        return version.write_tables(tables)
 
 
 def _qualified(columns_by_table: dict[str, ColumnTypes] | dict[str, list[str]]) -> list[str]:

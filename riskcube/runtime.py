@@ -13,6 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Coded answers compress so well that a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+}
+
 # Spark does not split files into pieces smaller than this by default.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -20,9 +26,8 @@ _SETTINGS_LOCK = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session in UTC without the web page. Sizing is left to ``spark-submit`` and ``settings``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    builder = SparkSession.builder.appName("riskcube").config(map={**defaults, **(settings or {})})
+    """A session with ``DEFAULT_SETTINGS``. Sizing is left to ``spark-submit`` and ``settings``."""
+    builder = SparkSession.builder.appName("riskcube").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

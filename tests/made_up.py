@@ -49,6 +49,7 @@ LINE_TYPES = {
 }
 ALL_TYPES = {**TABLE_TYPES, **HEALTH_STAR.table_types, "orders": ORDER_TYPES, "lineitem": LINE_TYPES}
 
+# Made-up cells, corrupted on purpose.
 NOT_NUMBERS = [None, "", " ", "NA", "NaN", "Infinity", "1e999", "1d", "2f", "0x1", "1,0", "1_0", "ALL", ".", "1e"]
 NOT_NUMBERS += ["1\n", "\N{ARABIC-INDIC DIGIT THREE}", "\N{NO-BREAK SPACE}1", "1 2", "--1", "x" * 5000]
 STRANGE_NUMBERS = ["-0.0", " 1 ", "\t1.0\t", "+01", "10E-1", "1.", ".5", "-1", "9", "88", "1e-999"]
@@ -166,7 +167,7 @@ def delivered_files(rng: random.Random) -> list[list[str]]:
 
 
 def _warehouse_tables(rng: random.Random, patients: Sequence[int]) -> dict[str, list[dict]]:
-    tables, keys, dangling = {}, {}, [None, 115, 116, 1]
+    tables, keys, dangling = {}, {}, [None, 115, 116, 1, 2**63 - 1]
     for dimension in DIMENSIONS:
         rows = [_damaged(rng, person(rng), ANSWER_TYPES, 0.04) for _ in range(60)]
         tables[dimension.table] = [{**row, dimension.key: 2 * key - 6} for key, row in enumerate([*rows, rows[0]])]

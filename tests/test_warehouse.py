@@ -38,6 +38,8 @@ def test_flattening_a_built_star_gives_back_its_rows(spark, out, large_table_pla
     rows = [(i, [None, "", "a", "A"][i % 4], [None, 0.5, 1.0][i % 3], i if i % 2 else None, 1) for i in range(600)]
     stored = Warehouse(out, spec).replace(build_star(frame(spark, types, rows).repartition(4), spec))
     assert_rows(flatten(stored), rows)
+    stored.create_views()
+    assert_rows(spark.sql("SELECT count(*) FROM sales JOIN dim_place USING (place_key) WHERE size = 1"), [(200,)])
 
 
 def test_a_load_with_bad_keys_leaves_the_old_warehouse(out):
