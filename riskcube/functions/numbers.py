@@ -15,39 +15,40 @@ CODE_LIMIT = 1e15
 COMMON_SPELLINGS = tuple(spelling for code in range(14) for spelling in (f"{code}.0", f"{code}"))
 
 
-def _if_finite(value: str) -> str:
-    # Spark orders NaN above infinity, and adding zero turns -0.0 into 0.0.
-    return f"if(abs({value}) < double('inf'), {value} + 0D, NULL)"
-
-
 def _if_whole(value: str) -> str:
     return f"if(abs({value}) < {double(CODE_LIMIT)} AND {value} % 1 = 0, try_cast({value} AS bigint), NULL)"
 
 
-def _parsed(name: str, data_type: str, accepted: str) -> Column:
+def _parsed(name: str, data_type: str, conversion: str) -> str:
+    """SQL for a cell's value, which callers should use twice.
+
+    Spark evaluates a repeated expression once, in a method of its own. Inlined, the parsers of a wide
+    row make one method too long for the JIT compiler, which costs a factor of three.
+    """
     cell, spellings = quoted(name), text(",".join(COMMON_SPELLINGS))
     common_values = f"split({spellings}, ',')::array<double>::array<{data_type}>"
-    value = f"""coalesce(
+    return f"""coalesce(
         get({common_values}, find_in_set({cell}, {spellings}) - 1),
-        if({cell} RLIKE {text(NUMBER_PATTERN)}, {accepted}, NULL))"""
-    # An expression that occurs twice is evaluated once, in a method of its own. Inlined, the parsers
-    # of a wide row make one method too long for the JIT compiler, which costs a factor of three.
-    return F.expr(f"greatest({value}, {value})")
+        if({cell} RLIKE {text(NUMBER_PATTERN)}, {conversion}, NULL))"""
 
 
 def parse_measure(name: str) -> Column:
     """A text column as finite doubles; null for anything that is not a plain decimal number."""
-    return _parsed(name, "double", _if_finite(f"try_cast({quoted(name)} AS double)"))
+    value = _parsed(name, "double", f"try_cast({quoted(name)} AS double) + 0D")
+    return F.expr(f"if({value} > double('-inf') AND {value} < double('inf'), {value}, NULL)")
 
 
 def parse_code(name: str) -> Column:
     """A text column as whole numbers: '1', '1.0' and '10E-1' give 1, while '1.5' gives null."""
-    return _parsed(name, "bigint", _if_whole(f"try_cast({quoted(name)} AS double)"))
+    value = _parsed(name, "bigint", _if_whole(f"try_cast({quoted(name)} AS double)"))
+    return F.expr(f"greatest({value}, {value})")
 
 
 def finite(name: str) -> Column:
     """A numeric column as doubles, with null for NaN and the infinities."""
-    return F.expr(_if_finite(f"double({quoted(name)})"))
+    value = f"double({quoted(name)})"
+    # Spark orders NaN above infinity, and adding zero turns -0.0 into 0.0.
+    return F.expr(f"if(abs({value}) < double('inf'), {value} + 0D, NULL)")
 
 
 def whole(name: str) -> Column:

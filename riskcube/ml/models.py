@@ -69,8 +69,8 @@ class RiskModel:
         assembled = assemble(null_non_finite(df), self.features, self.preparation, "_values")
         known = is_complete(self.required)
         placeholder = F.array_repeat(F.lit(0.0), len(self.features))
-        vector = array_to_vector(F.when(known, F.col("_values")).otherwise(placeholder))
-        scored = self.classifier.transform(assembled.withColumn("_vector", vector))
+        examples = assembled.withColumn("_values", F.when(known, F.col("_values")).otherwise(placeholder))
+        scored = self.classifier.transform(_with_vectors(examples))
         probability = F.when(known, vector_to_array("_probabilities")[1])
         return scored.withColumn(name, probability).selectExpr(*map(quoted, dict.fromkeys([*df.columns, name])))
 
@@ -108,16 +108,15 @@ def _two_class_sizes(rows: DataFrame) -> dict[int, int]:
 def _examples(
     rows: DataFrame, features: Sequence[str], fit_preparation: Callable[[], Preparation], balanced: bool
 ) -> tuple[DataFrame, Preparation, int]:
-    """Usable rows as weighted vectors, the preparation that was fitted for them, and their number."""
+    """Usable rows as _values, _label and _weight, the preparation that was fitted for them, and their number."""
     sizes, preparation = together(rows.sparkSession, [lambda: _two_class_sizes(rows), fit_preparation])
-    values = assemble(rows, features, preparation, "_values").select("_values", "_label")
-    # Sorting makes a forest's seeded bootstrap repeatable, and sends neighbouring rows down the same branches.
-    stored = checkpoint(spread(values).sortWithinPartitions("_values", "_label"))
-    if balanced:
-        weighted = balance_classes(stored, "_label", "_weight", sizes)
-    else:
-        weighted = stored.withColumn("_weight", F.lit(1.0))
-    return weighted.withColumn("_vector", array_to_vector("_values")), preparation, sum(sizes.values())
+    weighted = balance_classes(rows, "_label", "_weight", sizes) if balanced else rows.withColumn("_weight", F.lit(1.0))
+    examples = assemble(weighted, features, preparation, "_values").select("_values", "_label", "_weight")
+    return examples, preparation, sum(sizes.values())
+
+
+def _with_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("_vector", array_to_vector("_values"))
 
 
 def _literal_table(spark: SparkSession, columns: str, rows: Sequence[str]) -> DataFrame:
@@ -154,7 +153,7 @@ class LogisticModel(RiskModel):
         estimator = LogisticRegression(
             regParam=penalty / rows, standardization=False, maxIter=max_iterations, tol=1e-12, **_COLUMN_NAMES
         )
-        return cls(features, features, rows, scaling, estimator.fit(examples))
+        return cls(features, features, rows, scaling, estimator.fit(_with_vectors(examples)))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
         """One row per ``term``, a feature or 'intercept', with its ``coefficient`` in log-odds."""
@@ -201,7 +200,9 @@ class ForestModel(RiskModel):
             seed=seed,
             **_COLUMN_NAMES,
         )
-        return cls(features, required, rows, filling, estimator.fit(examples))
+        # Sorting makes the seeded bootstrap repeatable, and sends neighbouring rows down the same branches.
+        ordered = checkpoint(spread(examples).sortWithinPartitions("_values", "_label"))
+        return cls(features, required, rows, filling, estimator.fit(_with_vectors(ordered)))
 
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         return super().score(spread(df), name)

@@ -30,6 +30,8 @@ STEP_DIMENSIONS = 5
 MAX_DIMENSIONS = 62
 MAX_COMMON_VALUES = 10_000
 
+CommonValues = dict[str, dict[int, int]]
+
 
 @dataclass(frozen=True)
 class Support:
@@ -96,7 +98,8 @@ def roll_up(cells: DataFrame, dims: Sequence[str], min_support: Support | int, w
     cells, threshold = _with_threshold(cells, Support.of(min_support), store=in_steps)
     cells, steps = cells.withColumn("rolled_up", F.expr("0L")), [list(dims)]
     if in_steps:
-        cells, steps = _plan_steps(cells, dims, threshold)
+        common = _common_values(cells, dims, threshold)
+        cells, steps = _roll_up_rare_values(cells, dims, common), _steps(dims, common)
 
     *pruning_steps, last_step = steps
     settled: list[str] = []
@@ -120,31 +123,36 @@ def _prune(cells: DataFrame, settled: Sequence[str], settled_bits: int, threshol
 def _with_threshold(cells: DataFrame, support: Support, store: bool = False) -> tuple[DataFrame, int]:
     """The cells, stored if they will be read again, and the support as a number of rows."""
     cells = checkpoint(cells) if store or support.share else cells
-    return cells, support.rows_among(total_support(cells)) if support.share else support.rows
-
+    threshold = support.rows_among(total_support(cells)) if support.share else support.rows
+    return cells, threshold
 
-def _plan_steps(cells: DataFrame, dims: Sequence[str], threshold: int) -> tuple[DataFrame, list[list[str]]]:
-    """Roll up the values that are too rare for any large cell, and divide the dimensions into steps.
 
-    Evenly spread dimensions prune the most, so they go first. Neither measure changes the result, and
-    both are skipped if there are too many common values to list.
-    """
+def _common_values(cells: DataFrame, dims: Sequence[str], threshold: int) -> CommonValues:
+    """Per dimension, the hashes and supports of the values that reach the threshold; nothing if they are too many."""
     hashes = ", ".join(f"xxhash64({quoted(name)})" for name in dims)
     values = cells.selectExpr(f"posexplode(array({hashes})) AS (place, hash)", "support").groupBy("place", "hash")
     common = values.agg(F.sum("support").alias("rows")).where(f"rows >= {threshold}").take(MAX_COMMON_VALUES + 1)
-    ordered = list(dims)
-    if len(common) <= MAX_COMMON_VALUES:
-        supports = {name: {row.hash: row.rows for row in common if row.place == i} for i, name in enumerate(dims)}
-        is_common = {
-            name: f"xxhash64({quoted(name)}) IN ({', '.join(f'{value}L' for value in found)})" if found else "false"
-            for name, found in supports.items()
-        }
-        rare_bits = " + ".join(f"if({test}, 0L, {_bits([name], dims)}L)" for name, test in is_common.items())
-        kept = {name: F.expr(f"if({test}, {quoted(name)}, NULL)") for name, test in is_common.items()}
-        cells = cells.withColumns({**kept, "rolled_up": F.expr(rare_bits)})
-        ordered = sorted((name for name in dims if supports[name]), key=lambda name: max(supports[name].values()))
-    count = max(1, math.ceil(len(ordered) / STEP_DIMENSIONS))
-    return cells, [ordered[i * len(ordered) // count : (i + 1) * len(ordered) // count] for i in range(count)]
+    if len(common) > MAX_COMMON_VALUES:
+        return {}
+    return {name: {row.hash: row.rows for row in common if row.place == place} for place, name in enumerate(dims)}
+
+
+def _roll_up_rare_values(cells: DataFrame, dims: Sequence[str], common: CommonValues) -> DataFrame:
+    """A value that is not common occurs in no large cell, so it can be rolled up before any step."""
+    kept, bits = {}, ["rolled_up"]
+    for name, hashes in common.items():
+        listed = ", ".join(f"{value}L" for value in hashes)
+        is_common = f"xxhash64({quoted(name)}) IN ({listed})" if listed else "false"
+        kept[name] = F.expr(f"if({is_common}, {quoted(name)}, NULL)")
+        bits.append(f"if({is_common}, 0L, {_bits([name], dims)}L)")
+    return cells.withColumns({**kept, "rolled_up": F.expr(" | ".join(bits))})
+
+
+def _steps(dims: Sequence[str], common: CommonValues) -> list[list[str]]:
+    """Divide the dimensions into steps of similar size. Evenly spread ones prune the most, so they go first."""
+    ordered = sorted(dims, key=lambda name: max(common.get(name, {}).values(), default=0))
+    count = math.ceil(len(dims) / STEP_DIMENSIONS)
+    return [ordered[i * len(dims) // count : (i + 1) * len(dims) // count] for i in range(count)]
 
 
 def _bits(names: Sequence[str], dims: Sequence[str]) -> int:

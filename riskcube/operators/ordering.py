@@ -22,7 +22,7 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by:
     """Add running sums in the given order, restarting with each ``by`` group.
 
     For each name and SQL expression in ``amounts``, the column ``<name>`` holds the sum up to and
-    including the row, and ``<name>_total`` the sum over its whole group.
+    including the row, and ``<name>_total`` the sum over its whole group. No amount may be null.
 
     The rows are cut into ordered slices of similar size, so a large group spans many. Each slice is
     summed on its own and then raised by the totals of the slices before it.
@@ -41,22 +41,25 @@ def running_totals(df: DataFrame, order: Order, amounts: Mapping[str, str], by:
         totals = {f"{name}_total": total.over(in_slice) for name, total in sums.items()}
         return summed.withColumns(totals).drop("_slice")
 
+    raised = {name: F.expr(f"{quoted(name)} + coalesce({quoted(f'_before_{name}')}, 0)") for name in sums}
+    joined = join_matching_nulls(summed, _slice_offsets(sliced, sums, by), [*by, "_slice"])
+    return joined.withColumns(raised).drop("_slice", *[f"_before_{name}" for name in sums])
+
+
+def _slice_offsets(sliced: DataFrame, sums: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """A stored table of each group's sums before each slice and in all. Its windows see one row per slice."""
     slices = Window.partitionBy(*by).orderBy("_slice")
     earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*by, "_slice")
-        .agg(*[total.alias(name) for name, total in sums.items()])
-        .select(
+    per_slice = sliced.groupBy(*by, "_slice").agg(*[total.alias(name) for name, total in sums.items()])
+    return materialize(
+        per_slice.select(
             *by,
             "_slice",
             *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums],
             *[F.sum(name).over(every).alias(f"{name}_total") for name in sums],
         )
     )
-    raised = {name: F.expr(f"{quoted(name)} + coalesce({quoted(f'_before_{name}')}, 0)") for name in sums}
-    joined = join_matching_nulls(summed, materialize(offsets), [*by, "_slice"])
-    return joined.withColumns(raised).drop("_slice", *[f"_before_{name}" for name in sums])
 
 
 def rank_rows(df: DataFrame, order: Order, name: str = "rank_no", by: Sequence[str] = ()) -> DataFrame:

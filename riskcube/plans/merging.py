@@ -37,9 +37,12 @@ def merge_updates(
     caller that merges often can pass the warehouse's :func:`first_free_keys`, found at any earlier
     time, as ``key_floors``; the stored facts are then not scanned.
     """
-    star = warehouse.read()
+    star, id_column = warehouse.read(), warehouse.spec.id_column
     acceptable, rejected = screen_answer_sets(updates)
-    fresh = not_yet_applied(acceptable, star.fact.where("update_id IS NOT NULL"), star.spec.id_column)
+    # Of the updates applied earlier, only those of the same patients need to be shuffled.
+    patients = updates.select(id_column).distinct()
+    applied = star.fact.where("update_id IS NOT NULL").join(patients, id_column, "left_semi")
+    fresh = not_yet_applied(acceptable, applied, id_column)
     fresh, first_keys, _ = together(
         updates.sparkSession,
         [

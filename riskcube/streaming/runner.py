@@ -47,10 +47,11 @@ def replay(table: Folder, types: ColumnTypes, batches: int = 3) -> DataFrame:
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    # A stream keeps its first number of partitions for good, and every one commits in every batch.
-    setting = "spark.sql.shuffle.partitions"
-    local = spark.sparkContext.master.startswith("local")
-    return {setting: str(spark.sparkContext.defaultParallelism)} if local and not spark.conf.get(setting, None) else {}
+    """Every state partition commits in every batch, so one machine should have no more of them than cores."""
+    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {setting: str(min(int(spark.conf.get(setting)), context.defaultParallelism))}
 
 
 def start(
