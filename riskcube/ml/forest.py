@@ -1,16 +1,47 @@
-"""MLlib's random forest without a Python wrapper for every tree.
-
-PySpark 4.1 wraps all trees as a side effect of listing a model's parameters. For 300 trees that is
-18,000 calls into the JVM on each fit and each load, for objects that scoring never uses.
-"""
+"""Running MLlib's random forest: laying out its training rows, and wrapping the fitted model cheaply."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import DataFrame
+
+from riskcube.sources.scratch import checkpoint
+
+# MLlib caches one bootstrap count per row and tree, so a task's rows are limited by this, not by their bytes.
+TASK_ROWS_TIMES_TREES = 100_000_000
+MAX_TASKS = 100_000
+BUNDLES_PER_TASK = 16
+
+
+def lay_out(examples: DataFrame, rows: int, trees: int) -> DataFrame:
+    """The ``rows`` training rows in even partitions that depend only on their values.
+
+    The bootstrap is seeded by partition, so this gives the same forest however the input was ordered or
+    divided. Identical rows travel as counted bundles, and many copies of one row as several bundles.
+    """
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores * math.ceil(rows * trees / TASK_ROWS_TIMES_TREES / cores), MAX_TASKS)
+    size = math.ceil(rows / tasks / BUNDLES_PER_TASK)
+    bundle = [*examples.columns, "_first"]
+    return checkpoint(
+        examples.groupBy(examples.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(0L, count - 1, {size}L)) AS _first")
+        .repartition(tasks, *bundle)
+        .sortWithinPartitions(*bundle)
+        .selectExpr("*", f"explode(sequence(1L, least(count - _first, {size}L))) AS _copy")
+        .select(examples.columns)
+    )
 
 
 class FittedForest(RandomForestClassificationModel):
-    """A fitted forest whose ``trees`` are wrapped only when asked for. It is saved in MLlib's own format."""
+    """A fitted forest, saved in MLlib's own format, whose ``trees`` are wrapped only when asked for.
+
+    PySpark 4.1 wraps them all as a side effect of listing a model's parameters. For 300 trees that is
+    18,000 calls into the JVM on each fit and each load, for objects that scoring never uses.
+    """
 
     @property
     def trees(self) -> list:

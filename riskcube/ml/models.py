@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import is_binary
 from riskcube.functions.sql import double, quoted, text
-from riskcube.ml.forest import FittedForest, ForestEstimator
+from riskcube.ml.forest import FittedForest, ForestEstimator, lay_out
 from riskcube.ml.preparation import Filling, Preparation, Scaling, assemble
 from riskcube.operators.classes import SEED, balance_classes, class_sizes
 from riskcube.operators.cleaning import is_complete, null_non_finite
 from riskcube.presets import CORE_FEATURES, FEATURES, LABEL, MEASURES
 from riskcube.runtime import spread, together
 from riskcube.schema import require_columns
-from riskcube.sources.scratch import checkpoint
 from riskcube.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
 FOREST_TREES = 300
 FOREST_DEPTH = 6
+MAX_FOREST_DEPTH = 30
 TOP_FEATURES = 15
 
 _COLUMN_NAMES = {
@@ -187,6 +187,8 @@ class ForestModel(RiskModel):
         Trees grow on bootstrap samples by Gini impurity, and each split considers the square root of
         the number of features. Every level of depth costs another pass over the rows.
         """
+        if trees < 1 or min_leaf_rows < 1 or not 0 <= max_depth <= MAX_FOREST_DEPTH:
+            raise ValueError(f"A forest needs a tree, a row per leaf and a depth of at most {MAX_FOREST_DEPTH}")
         required = [name for name in features if name not in measures]
         usable = _usable_rows(df, features, required, label)
         examples, filling, rows = _examples(usable, features, lambda: Filling.fit(usable, measures), balanced)
@@ -200,9 +202,7 @@ class ForestModel(RiskModel):
             seed=seed,
             **_COLUMN_NAMES,
         )
-        # Sorting makes the seeded bootstrap repeatable, and sends neighbouring rows down the same branches.
-        ordered = checkpoint(spread(examples).sortWithinPartitions("_values", "_label"))
-        return cls(features, required, rows, filling, estimator.fit(_with_vectors(ordered)))
+        return cls(features, required, rows, filling, estimator.fit(_with_vectors(lay_out(examples, rows, trees))))
 
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         return super().score(spread(df), name)

@@ -10,12 +10,17 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in df.toArrow().columns)))
 
 
+def largest_partition(df: DataFrame) -> int:
+    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
+
+
 def sql_result(sql: str, data_dir: str | Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of DuckDB SQL over the Parquet tables in a folder."""
     with duckdb.connect() as connection:

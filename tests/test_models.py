@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskcube.ml.forest import lay_out
 from riskcube.ml.models import ForestModel, LogisticModel, load_models
 from riskcube.ml.preparation import Filling, Scaling
 from riskcube.ml.thresholds import stored_threshold
@@ -19,7 +20,7 @@ from riskcube.queries.inputs import study
 from riskcube.queries.models import class_weight_effect, logistic_coefficients, logistic_scores
 from riskcube.sources.tables import read_input
 from tests.brute_force import ExactLogistic, roc_area, study_parts, usable, youden_threshold
-from tests.comparing import assert_rows, rows_of, sql_result
+from tests.comparing import assert_rows, largest_partition, rows_of, sql_result
 from tests.made_up import NAN, frame
 
 
@@ -88,8 +89,15 @@ def test_the_forest_finds_the_features_that_matter_and_beats_each_alone(spark, f
     assert roc_area(rows.probability, rows[LABEL]) > max(roc_area(rows[name], rows[LABEL]) for name in FEATURES)
 
 
-def test_a_forest_is_the_same_when_fitted_again_or_reloaded(held_out, out):
-    first, second = (ForestModel.fit(held_out, trees=5, max_depth=3) for _ in range(2))
+def test_training_rows_are_laid_out_evenly_even_if_many_are_copies(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS x")
+    laid_out = lay_out(rows, 9000, trees=100_000)
+    assert_rows(laid_out, rows_of(rows))
+    assert largest_partition(laid_out) < 2000
+
+
+def test_a_forest_is_the_same_from_reordered_rows_and_after_reloading(held_out, out):
+    first, second = (ForestModel.fit(rows, trees=5, max_depth=3) for rows in (held_out, held_out.repartition(5)))
     second.save(out)
     reloaded = ForestModel.load(out)
     assert rows_of(probability_gaps({"rf": first}, {"rf": reloaded}, held_out)) == [("rf", 0.0)]

@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 
 from riskcube.operators.lookup import lookup
 from riskcube.operators.ordering import first_by_key, number_rows, rank_rows, running_totals
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, largest_partition
 from tests.made_up import frame
 
 
-def largest_partition(df) -> int:
-    return max(size for _, size in df.groupBy(F.spark_partition_id()).count().collect())
-
-
 def test_running_totals_carry_across_slices(spark, large_table_plans):
     rng = random.Random(1)
     rows = [(rng.choice(["hot"] * 8 + ["cold", None]), key, rng.randint(0, 9)) for key in range(600)]
@@ -62,3 +58,18 @@ def test_identical_rows_of_a_hot_key_are_spread(spark, large_table_plans):
     rows = spark.range(8000, numPartitions=8).selectExpr("7L AS k")
     found = lookup(rows, spark.range(10).selectExpr("id AS k", "id AS v"), ["k"], "inner")
     assert largest_partition(found) <= 4000
+
+
+def test_results_survive_the_loss_of_part_of_every_shuffle(spark, large_table_plans):
+    rows = spark.range(6000, numPartitions=6).selectExpr("3 * id AS id", "if(id % 2 = 0, 7, id % 100) AS k")
+    table = spark.range(100).selectExpr("id AS k", "-id AS v")
+    result = lookup(rank_rows(number_rows(rows, ["id"], "n"), [F.desc("id")]), table, ["k"]).select("n", "rank_no", "v")
+    expected = [(n, 6000 - n, -(n % 100 if n % 2 else 7)) for n in range(6000)]
+    assert sorted(result.collect()) == expected
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    outputs, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    latest_shuffles = sorted(map(int, outputs.shuffleStatuses().keys().mkString(" ").split()))[-4:]
+    for shuffle in latest_shuffles:
+        outputs.unregisterMapOutput(shuffle, 0, executor)
+    assert sorted(result.collect()) == expected
