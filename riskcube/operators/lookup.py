@@ -25,6 +25,11 @@ def join_matching_nulls(left: DataFrame, right: DataFrame, on: Sequence[str], ho
     return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is known to be small. Only stored tables, and what is filtered or grouped from them, are."""
+    return estimated_bytes(table) <= BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", match_nulls: bool = False
 ) -> DataFrame:
@@ -34,7 +39,7 @@ def lookup(
     shuffled, with the hot keys of ``rows`` salted so that no task receives a whole hot key.
     """
     join = join_matching_nulls if match_nulls else DataFrame.join
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if fits_broadcast(table):
         return join(rows, F.broadcast(table), list(on), how)
 
     key_hash = _key_hash(rows, table, on)

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.functions.sql import quoted, quoted_list, text, text_array
-from riskcube.operators.lookup import lookup
+from riskcube.operators.lookup import fits_broadcast, lookup
 from riskcube.operators.ordering import rank_rows
+from riskcube.runtime import together
 from riskcube.schema import Dimension, StarSpec, require_columns
 from riskcube.sources.scratch import materialize
 
@@ -72,12 +73,16 @@ def assign_keys(combined: DataFrame, first_keys: Mapping[str, int] | None = None
 def dimension_tables(keyed: DataFrame, dimensions: Sequence[Dimension]) -> DimensionTables:
     """Keyed combinations as one table per dimension. They are stored first, so their size is known."""
     stored = materialize(keyed)
-    return {
-        dimension: stored.where(f"dimension_name = {text(dimension.name)}").selectExpr(
+    tables = [
+        stored.where(f"dimension_name = {text(dimension.name)}").selectExpr(
             f"dimension_key AS {quoted(dimension.key)}", *map(quoted, dimension.attributes)
         )
         for dimension in dimensions
-    }
+    ]
+    if not fits_broadcast(stored):
+        # Stored apart, the small dimensions are not mistaken for large ones.
+        tables = together(keyed.sparkSession, [partial(materialize, table) for table in tables])
+    return dict(zip(dimensions, tables))
 
 
 def smallest_keys(tables: DimensionTables) -> DimensionTables:
