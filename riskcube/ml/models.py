@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar, Self
@@ -85,6 +85,8 @@ class RiskModel:
     @classmethod
     def load(cls, models: Folder) -> Self:
         """Read a saved model. ``FileNotFoundError`` is raised if any part of it is absent."""
+        if models.was_cut_short():
+            raise FileNotFoundError(f"Saving stopped half-way, so models and thresholds may not match: {models}")
         folder = models / cls.name
         manifest = folder.require_finished(f"Model '{cls.name}'")
         preparation = cls.preparation_type.load(folder)
@@ -229,6 +231,10 @@ class ForestModel(RiskModel):
 MODEL_TYPES: dict[str, type[LogisticModel | ForestModel]] = {kind.name: kind for kind in (LogisticModel, ForestModel)}
 
 
+def save_models(fitted: Mapping[str, RiskModel], models: Folder) -> None:
+    together(models.spark, [partial(model.save, models) for model in fitted.values()])
+
+
 def load_models(models: Folder) -> dict[str, RiskModel]:
     """Both saved models, by name."""
     loads = [partial(model_type.load, models) for model_type in MODEL_TYPES.values()]

@@ -65,10 +65,12 @@ def scan_deliveries(source: Folder, out: Folder, reject_files: bool = False) ->
         records = records.where("accepted")
         set_aside["rejected_files"] = check_files(parsed, headers, ANSWERS).where("NOT accepted").drop("accepted")
 
-    _, numbered = together(
-        out.spark, [lambda: out.write_tables(set_aside), lambda: number_rows(records, LINE_KEY, "row_id")]
-    )
-    log.info("What could not be read is listed in %s", ", ".join(out.table(name).path for name in set_aside))
+    def store_set_aside() -> None:
+        for name, stored in out.write_tables(set_aside).items():
+            if entries := stored.count():
+                log.warning("%d entries were set aside in %s", entries, out.table(name))
+
+    _, numbered = together(out.spark, [store_set_aside, lambda: number_rows(records, LINE_KEY, "row_id")])
     return numbered.selectExpr("row_id", "file_id", *ANSWERS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import is_binary
 from riskcube.functions.sql import text
-from riskcube.ml.models import MODEL_TYPES, TOP_FEATURES, RiskModel, load_models
+from riskcube.ml.models import MODEL_TYPES, TOP_FEATURES, RiskModel, load_models, save_models
 from riskcube.ml.thresholds import save_operating_points
 from riskcube.operators.evaluation import (
     CONFUSION_CELLS,
@@ -38,21 +38,15 @@ ModelOptions = Mapping[str, Mapping[str, Any]]
 
 
 def fit_models(
-    train: DataFrame,
-    models: Folder,
-    model_names: Sequence[str] = BOTH_MODELS,
-    label: str = LABEL,
-    options: ModelOptions | None = None,
+    train: DataFrame, model_names: Sequence[str] = BOTH_MODELS, label: str = LABEL, options: ModelOptions | None = None
 ) -> dict[str, RiskModel]:
-    """Fit models side by side and save each with its preparation. ``options`` holds arguments of ``fit`` by model."""
+    """Fit models side by side. ``options`` holds arguments of ``fit`` by model name."""
 
-    def fit_and_save(name: str) -> RiskModel:
+    def fit(name: str) -> RiskModel:
         features = [feature for feature in MODEL_FEATURES[name] if feature != label]
-        model = MODEL_TYPES[name].fit(train, features, label=label, **(options or {}).get(name, {}))
-        model.save(models)
-        return model
+        return MODEL_TYPES[name].fit(train, features, label=label, **(options or {}).get(name, {}))
 
-    return dict(zip(model_names, together(models.spark, [partial(fit_and_save, name) for name in model_names])))
+    return dict(zip(model_names, together(train.sparkSession, [partial(fit, name) for name in model_names])))
 
 
 def score_test_rows(fitted: Mapping[str, RiskModel], test: DataFrame, label: str = LABEL) -> DataFrame:
@@ -88,13 +82,14 @@ def train_models(
     label: str = LABEL,
     options: ModelOptions | None = None,
 ) -> DataFrame:
-    """:func:`fit_models` on the training rows, then evaluate them and tune their thresholds on the test rows.
+    """Fit models on the training rows, evaluate them and tune their thresholds on the test rows, and save it all.
 
-    ``rows`` have a ``split`` column. Returns the stored ``training_report``. Its rates at the tuned
-    threshold are a little optimistic, since the same rows chose that threshold.
+    ``rows`` have a ``split`` column. Earlier models stay usable until everything has been computed.
+    Returns the stored ``training_report``. Its rates at the tuned threshold are a little optimistic,
+    since the same rows chose that threshold.
     """
     train, test = train_and_test(rows)
-    fitted = fit_models(train, models, model_names, label, options)
+    fitted = fit_models(train, model_names, label, options)
     curves = model_curves(fitted, test, label)
     points = checkpoint(youden_points(curves, BY_MODEL))
     report = (
@@ -102,10 +97,13 @@ def train_models(
         .select("model_name", "train_rows", "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc")
         .join(points.select("model_name", "threshold", "tpr", "fpr", "youden_j"), "model_name", "left")
     )
-    _, stored = together(
-        models.spark,
-        [lambda: save_operating_points(points, models), lambda: models.write_table("training_report", report)],
-    )
+    writes = [
+        lambda: models.write_table("training_report", report),
+        lambda: save_models(fitted, models),
+        lambda: save_operating_points(points, models),
+    ]
+    with models.writing():
+        stored, *_ = together(models.spark, writes)
     return stored
 
 

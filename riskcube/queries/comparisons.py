@@ -17,7 +17,7 @@ from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import COMPARISON_DIMENSIONS, LABEL
 from riskcube.queries.cubes import TOP_GROUPS_SQL, cube_sql
 from riskcube.queries.inputs import FLAT_WAREHOUSE, USABLE_SCORES, each, flat_warehouse
-from riskcube.queries.models import saved_models
+from riskcube.queries.models import fit_and_save
 from riskcube.queries.scores import metrics_sql
 from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.tables import read_input
@@ -84,7 +84,7 @@ TOP_GROUPS_AGAINST_SCORES_SQL = f"""
 
 
 def _top_groups_against(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
-    models, test = saved_models(spark, data_dir, model_name)
+    _, models, test = fit_and_save(spark, data_dir, model_name)
     return compare_with_model(Warehouse.at(spark, data_dir), test, models, scratch_folder(spark), model_name)
 
 

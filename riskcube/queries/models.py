@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import likelier_class, reaches
-from riskcube.ml.models import ForestModel, LogisticModel, load_models
+from riskcube.ml.models import ForestModel, LogisticModel, RiskModel, load_models, save_models
 from riskcube.operators.evaluation import CONFUSION_CELLS
 from riskcube.plans.rebuild import Rebuild
 from riskcube.plans.splitting import train_and_test
@@ -30,25 +31,31 @@ from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.storage import Folder
 
 
-def saved_models(spark: SparkSession, data_dir: str, *model_names: str) -> tuple[Folder, DataFrame]:
-    """A scratch folder with the named models, and the study's test rows."""
+class SavedModels(NamedTuple):
+    """Models as fitted, the scratch folder that they were saved in, and the study's test rows."""
+
+    fitted: dict[str, RiskModel]
+    folder: Folder
+    test: DataFrame
+
+
+def fit_and_save(spark: SparkSession, data_dir: str, *model_names: str) -> SavedModels:
     train, test = train_and_test(study(spark, data_dir))
-    models = scratch_folder(spark)
-    fit_models(train, models, model_names)
-    return models, test
+    saved = SavedModels(fit_models(train, model_names), scratch_folder(spark), test)
+    save_models(saved.fitted, saved.folder)
+    return saved
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the class-balanced logistic baseline, and return its coefficients."""
-    train, _ = train_and_test(study(spark, data_dir))
-    return fit_models(train, scratch_folder(spark), ["lr"])["lr"].coefficients(spark)
+    return fit_and_save(spark, data_dir, "lr").fitted["lr"].coefficients(spark)
 
 
 def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by the reloaded logistic model, predicting 1 from a probability of 0.5."""
-    models, test = saved_models(spark, data_dir, "lr")
-    model = LogisticModel.load(models)
-    scored = model.score(model.scorable(test))
+    saved = fit_and_save(spark, data_dir, "lr")
+    model = LogisticModel.load(saved.folder)
+    scored = model.score(model.scorable(saved.test))
     return scored.select("study_id", "probability", reaches("probability").alias("predicted"))
 
 
@@ -64,21 +71,20 @@ def class_weight_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the class-balanced random forest, and return its features ranked by importance."""
-    train, _ = train_and_test(study(spark, data_dir))
-    return fit_models(train, scratch_folder(spark), ["rf"])["rf"].importances(spark)
+    return fit_and_save(spark, data_dir, "rf").fitted["rf"].importances(spark)
 
 
 def forest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test rows scored by the reloaded forest, after its saved filling and clipping."""
-    models, test = saved_models(spark, data_dir, "rf")
-    model = ForestModel.load(models)
-    scored = model.score(model.scorable(test))
+    saved = fit_and_save(spark, data_dir, "rf")
+    model = ForestModel.load(saved.folder)
+    scored = model.score(model.scorable(saved.test))
     return scored.select("study_id", LABEL, "probability", likelier_class("probability").alias("predicted"))
 
 
 def patient_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both saved models' probabilities for every patient of the warehouse, and return them as read back."""
-    models, _ = saved_models(spark, data_dir, "lr", "rf")
+    models = fit_and_save(spark, data_dir, "lr", "rf").folder
     return score_warehouse(Warehouse.at(spark, data_dir), models, scratch_folder(spark))
 
 
@@ -89,9 +95,7 @@ def training_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reloaded_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the full evaluation of both reloaded models; return its summary, and how far reloading moved a score."""
-    train, test = train_and_test(study(spark, data_dir))
-    models = scratch_folder(spark)
-    fitted = fit_models(train, models)
+    fitted, models, test = fit_and_save(spark, data_dir, "lr", "rf")
     reloaded = load_models(models)
     summary = evaluate_models(reloaded, test, scratch_folder(spark))["summary"]
     return summary.join(probability_gaps(fitted, reloaded, test), "model_name").select(

@@ -164,6 +164,10 @@ class Folder:
             return None
         return manifest if manifest["finished"] else None
 
+    def was_cut_short(self) -> bool:
+        """Whether a :meth:`writing` block began here and has not ended well."""
+        return (self / f"{MANIFEST}.json").exists() and self.manifest() is None
+
     def require_finished(self, what: str) -> dict[str, Any]:
         """The manifest, after checking that the folder was written to the end."""
         manifest = self.manifest()

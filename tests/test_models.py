@@ -12,7 +12,7 @@ from riskcube.operators.intake import valid_forms, with_features
 from riskcube.plans.comparison import compare_with_model
 from riskcube.plans.intake import assess_forms
 from riskcube.plans.splitting import train_and_test
-from riskcube.plans.training import evaluate_models, probability_gaps, score_warehouse
+from riskcube.plans.training import evaluate_models, probability_gaps, score_warehouse, train_models
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import CODES, COMPARISON_DIMENSIONS, CORE_FEATURES, FEATURES, LABEL
 from riskcube.queries import cubes, intake
@@ -48,6 +48,11 @@ def test_a_measure_without_training_values_is_an_error(spark, preparation):
         preparation.fit(frame(spark, "x double, y double", [(NAN, 1.0)]), ["x", "y"])
 
 
+def test_an_empty_measure_can_be_scaled_to_null(spark):
+    table = frame(spark, "x double, y double", [(NAN, 1.0), (None, 3.0)])
+    assert_rows(Scaling.fit(table, ["x", "y"], allow_empty=True).apply(table), [(None, -1.0), (None, 1.0)])
+
+
 @pytest.mark.parametrize("model", [LogisticModel, ForestModel])
 def test_training_needs_both_classes(held_out, model):
     with pytest.raises(ValueError, match="both classes"):
@@ -111,6 +116,19 @@ def test_loading_fails_if_a_part_is_absent(saved_models, out, part):
         load_models(out / "models")
 
 
+def test_a_failed_fit_keeps_the_old_models_and_a_failed_save_blocks_loading(spark, saved_models, awkward_data, out):
+    models, rows = out / "models", study(spark, awkward_data)
+    shutil.copytree(saved_models.path, models.path)
+    with pytest.raises(ValueError, match="both classes"):
+        train_models(rows.where(f"{LABEL} = 0"), models, ["lr"])
+    assert LogisticModel.load(models).train_rows > 0
+
+    with pytest.raises(InterruptedError), models.writing():
+        raise InterruptedError
+    with pytest.raises(FileNotFoundError, match="half-way"):
+        LogisticModel.load(models)
+
+
 def test_reports_and_thresholds_agree_with_the_models_own_scores(saved_models, fitted, held_out, awkward_data, out):
     train, _ = study_parts(awkward_data)
     report = saved_models.read_table("training_report").toPandas().set_index("model_name")

@@ -67,11 +67,12 @@ def test_a_late_or_replayed_update_changes_nothing(interrupted, out):
     source = small_warehouse(out / "source", ages=[1, 2])
     after = interrupted(
         "survey_updates",
-        lambda rows, folder: [maintain_warehouse(rows, source.working_copy(folder))],
+        lambda rows, folder: [maintain_warehouse(rows, source.working_copy(folder), compact_every=2)],
         [update(1, 0, 5, age=5), update(2, 8, 5, age=6), update(3, None, 5)],
         [update(4, 0, 4, age=9), update(1, 0, 5, age=5), update(5, 8, 6, age=7)],
     )
     warehouse = Warehouse(after)
+    assert [version.manifest["kind"] for version in after.finished_versions()] == ["load", "merge", "merge", "load"]
     patients = warehouse.flat(revisions=True).select("patient_id", "update_id", "age")
     assert_rows(patients, [(0, 1, 5), (1, None, 2), (8, 5, 7)])
     assert_rows(warehouse.read().tables["dim_demographic"].select("demographic_key", "age"), enumerate([1, 2, 5, 6, 7]))
