@@ -2,6 +2,7 @@
 
 The package is layered; each layer uses only those listed before it.
 
+* ``schema``, ``presets`` and ``runtime``: table descriptions, the health survey, and sessions.
 * ``functions``: column expressions.
 * ``sources``: reading and writing tables, CSV files and JSON documents.
 * ``operators``: DataFrame transformations that work on any schema.
@@ -9,6 +10,7 @@ The package is layered; each layer uses only those listed before it.
 * ``plans``: batch jobs, and the warehouse that they load and read.
 * ``streaming``: jobs that keep tables current while rows arrive.
 * ``queries``: ready-made analyses of a folder of standard tables.
+* ``cli``: one command per job.
 """
 
 __version__ = "0.1.0"

@@ -1 +1 @@
-"""Column expressions. Each takes column names and is evaluated inside the JVM."""
+"""Column expressions, which take column names, and two reductions of Arrow batches."""

@@ -41,6 +41,7 @@ def pair_moments(batches: Iterator[pa.RecordBatch], partners: Sequence[int]) ->
 
 
 def _without_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
+    """The moments of rows that have every value, by one matrix product. Each array row is a table column."""
     if not values.size:
         return np.zeros((len(MOMENTS), len(values), len(partners)))
     # Measuring from one of the values makes the deviations of a constant column exactly zero.
@@ -54,6 +55,7 @@ def _without_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
 
 
 def _with_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
+    """The moments of the other rows, in which every pair has its own rows and so its own means."""
     moments = np.zeros((len(MOMENTS), len(values), len(partners)))
     for slot, partner in enumerate(partners):
         rows = values[:, np.isfinite(values[partner])]
@@ -66,6 +68,7 @@ def _with_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
 
 
 def _centred(values: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean of the used values in each array row, and their deviations from it; zero where unused."""
     known = np.where(used, values, 0.0)
     origin = np.take_along_axis(known, used.argmax(axis=1, keepdims=True), axis=1)
     shifted = (known - origin) * used

@@ -128,6 +128,7 @@ def _first_finding(findings: Mapping[str, str], inputs: Sequence[str]) -> Column
 
 
 def medical_finding() -> Column:
+    """The medical finding. A stroke or heart disease alone still counts as a stable baseline."""
     return _first_finding(MEDICAL_FINDINGS, [_ISSUES, "bmi"])
 
 

@@ -12,7 +12,7 @@ NUMBER_PATTERN = r"\A[ \t]*+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[
 CODE_LIMIT = 1e15
 
 # Nearly every cell of a coded table is one of these, and finding it here is far cheaper than parsing.
-COMMON_SPELLINGS = tuple(spelling for code in range(14) for spelling in (f"{code}.0", f"{code}"))
+COMMON_SPELLINGS = {spelling: code for code in range(14) for spelling in (f"{code}.0", f"{code}")}
 
 
 def _if_whole(value: str) -> str:
@@ -25,11 +25,9 @@ def _parsed(name: str, data_type: str, conversion: str) -> str:
     Spark evaluates a repeated expression once, in a method of its own. Inlined, the parsers of a wide
     row make one method too long for the JIT compiler, which costs a factor of three.
     """
-    cell, spellings = quoted(name), text(",".join(COMMON_SPELLINGS))
-    common_values = f"split({spellings}, ',')::array<double>::array<{data_type}>"
-    return f"""coalesce(
-        get({common_values}, find_in_set({cell}, {spellings}) - 1),
-        if({cell} RLIKE {text(NUMBER_PATTERN)}, {conversion}, NULL))"""
+    cell, entries = quoted(name), ",".join(f"{spelling}:{code}" for spelling, code in COMMON_SPELLINGS.items())
+    common = f"CAST(str_to_map({text(entries)}) AS map<string, {data_type}>)"
+    return f"coalesce({common}[{cell}], if({cell} RLIKE {text(NUMBER_PATTERN)}, {conversion}, NULL))"
 
 
 def parse_measure(name: str) -> Column:

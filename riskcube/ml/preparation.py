@@ -100,6 +100,7 @@ class Filling(Preparation):
         return cls(medians, dict(bounds.select("column_name", F.array("low", "high")).collect()))
 
     def fill(self, df: DataFrame) -> DataFrame:
+        """Replace missing values by the medians, without clipping."""
         require_columns(df.columns, self.medians)
         return df.withColumns({name: F.coalesce(finite(name), F.lit(median)) for name, median in self.medians.items()})
 

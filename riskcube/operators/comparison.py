@@ -15,6 +15,7 @@ from riskcube.schema import require_columns
 
 
 def _totals(df: DataFrame, score: str, label: str, by: Sequence[str], threshold: float) -> DataFrame:
+    """Per group, the additive totals from which all rates follow."""
     require_columns(df.columns, by)
     return (
         evaluable(df, score, label)

@@ -61,6 +61,7 @@ class Support:
 
 
 def total_support(cells: DataFrame) -> int:
+    """The number of rows behind the finest cells."""
     return cells.selectExpr("coalesce(sum(support), 0)").first()[0]
 
 

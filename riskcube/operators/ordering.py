@@ -97,6 +97,7 @@ class RowNumbers:
         return cls(key, materialize(ends.select(*block, F.expr("_end - count AS _start"))))
 
     def add_to(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the positions, as the first column, to a table that has exactly the fitted keys."""
         blocked, block = _in_blocks(df, self.key)
         position = F.col("_start") + F.row_number().over(Window.partitionBy(*block).orderBy(self.key[-1])) - 1
         numbered = blocked.join(self.block_starts, block).withColumn(name, position)

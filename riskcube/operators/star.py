@@ -186,6 +186,7 @@ def audit(star: Star) -> DataFrame:
 
 
 def _facts_with_bad_keys(star: Star) -> DataFrame:
+    """The fact table's own findings: the facts with at least one null key, and with at least one unknown key."""
     facts, nulls, orphans = star.fact, [], []
     for number, (dimension, table) in enumerate(star.dimensions.items()):
         known = table.selectExpr(quoted(dimension.key), f"true AS _known_{number}").distinct()

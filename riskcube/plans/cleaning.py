@@ -50,6 +50,7 @@ class Cleaning:
         return winsorize(drop_incomplete(typed, ANSWERS) if self.drop else typed, bounds)
 
     def clean(self, typed: DataFrame) -> DataFrame:
+        """Clean typed rows with bounds fitted on those same rows."""
         return self.apply(typed, self.fit(typed))
 
 

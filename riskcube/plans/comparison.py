@@ -38,6 +38,7 @@ class TopGroups:
             raise ValueError("A comparison needs at least one dimension and one group")
 
     def find(self, flat: DataFrame) -> DataFrame:
+        """The stored, ranked groups of a flat warehouse."""
         groups = iceberg_groups(flat, self.dims, LABEL, self.min_support)
         return checkpoint(top_ranked(groups, risk_order(self.dims), self.count))
 

@@ -42,6 +42,7 @@ class Warehouse:
         return next((version.number for version in self.folder.finished_versions()), 0)
 
     def _load_and_merges(self) -> tuple[Folder, list[Folder]]:
+        """The folder of the newest load, and those of the merges made since."""
         merges = []
         for version in self.folder.finished_versions():
             if self.as_of is None or version.number <= self.as_of:

@@ -40,6 +40,7 @@ class SavedModels(NamedTuple):
 
 
 def fit_and_save(spark: SparkSession, data_dir: str, *model_names: str) -> SavedModels:
+    """Fit the named models on the study's training rows, and save them."""
     train, test = train_and_test(study(spark, data_dir))
     saved = SavedModels(fit_models(train, model_names), scratch_folder(spark), test)
     save_models(saved.fitted, saved.folder)

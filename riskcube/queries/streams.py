@@ -26,20 +26,20 @@ from riskcube.sources.storage import Folder
 from riskcube.sources.tables import TABLE_TYPES
 from riskcube.streaming.intake import assess_arrivals
 from riskcube.streaming.monitoring import INTAKE_REPORT, SCORE_REPORT, report_intake, report_scores
-from riskcube.streaming.runner import await_all, replay
+from riskcube.streaming.runner import await_all, read_published, replay
 from riskcube.streaming.survey import clean_arrivals, maintain_cube, maintain_warehouse, read_arrivals, warehouse_bounds
 
 log = logging.getLogger(__name__)
 
 
-def _replayed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return replay(Folder(spark, str(data_dir)).table(name), TABLE_TYPES[name])
+def _replayed(data_dir: str, name: str, out: Folder) -> DataFrame:
+    return replay(Folder(out.spark, str(data_dir)).table(name), TABLE_TYPES[name], out / "replay")
 
 
 def streamed_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete survey rows, cleaned on arrival with bounds fitted beforehand on the warehouse."""
     out, bounds = scratch_folder(spark), warehouse_bounds(Warehouse.at(spark, data_dir))
-    await_all(clean_arrivals(_replayed(spark, data_dir, "survey_raw"), bounds, out))
+    await_all(clean_arrivals(_replayed(data_dir, "survey_raw", out), bounds, out))
     kept, dropped = read_arrivals(out)
     log.info("Set %d incomplete rows aside", dropped.count())
     return kept
@@ -54,8 +54,8 @@ STREAMED_CLEAN_SURVEY_SQL = f"""
 def streamed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cube of diabetes rates as published after the last survey row has arrived."""
     out = scratch_folder(spark)
-    await_all(maintain_cube(_replayed(spark, data_dir, "survey_raw"), out))
-    return out.read_table(CUBE_TABLE)
+    await_all(maintain_cube(_replayed(data_dir, "survey_raw", out), out))
+    return read_published(out, CUBE_TABLE)
 
 
 STREAMED_CUBE_SQL = COMPLETE_SURVEY_CUBE
@@ -64,7 +64,7 @@ STREAMED_CUBE_SQL = COMPLETE_SURVEY_CUBE
 def streamed_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patients of a working copy of the warehouse after a stream of updates, each with its winning update."""
     working = Warehouse.at(spark, data_dir).working_copy(scratch_folder(spark))
-    await_all(maintain_warehouse(_replayed(spark, data_dir, "survey_updates"), working))
+    await_all(maintain_warehouse(_replayed(data_dir, "survey_updates", working.folder), working))
     return working.flat(revisions=True).drop("changed_at")
 
 
@@ -77,15 +77,15 @@ STREAMED_PATIENTS_SQL = f"""
 def streamed_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assessments of all valid forms, each made once, when the form first arrived."""
     out = scratch_folder(spark)
-    await_all(*assess_arrivals(_replayed(spark, data_dir, "intake_forms"), tuned_forest(spark, data_dir), out))
+    await_all(*assess_arrivals(_replayed(data_dir, "intake_forms", out), tuned_forest(spark, data_dir), out))
     return out.read_table(ASSESSMENTS)
 
 
 def daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forms, valid forms and mean BMI per day and site, after the last form has arrived."""
     out = scratch_folder(spark)
-    await_all(report_intake(_replayed(spark, data_dir, "intake_forms"), out))
-    return out.read_table(INTAKE_REPORT)
+    await_all(report_intake(_replayed(data_dir, "intake_forms", out), out))
+    return read_published(out, INTAKE_REPORT)
 
 
 DAILY_INTAKE_SQL = f"""
@@ -97,8 +97,8 @@ DAILY_INTAKE_SQL = f"""
 def daily_score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's confusion counts, precision, recall and f1 per day, after the last score has arrived."""
     out = scratch_folder(spark)
-    await_all(report_scores(_replayed(spark, data_dir, "model_scores"), out))
-    return out.read_table(SCORE_REPORT)
+    await_all(report_scores(_replayed(data_dir, "model_scores", out), out))
+    return read_published(out, SCORE_REPORT)
 
 
 DAILY_SCORE_METRICS_SQL = f"""

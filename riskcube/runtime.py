@@ -15,6 +15,7 @@ T = TypeVar("T")
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Coded answers compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
 }

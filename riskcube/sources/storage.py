@@ -100,6 +100,7 @@ class Folder:
         return self.spark.read.schema(ddl(types)).parquet(self.path)
 
     def table(self, name: str) -> Folder:
+        """Where the table of this name lies."""
         return self / f"{name}.parquet"
 
     def read_table(self, name: str, types: ColumnTypes | None = None) -> DataFrame:
@@ -126,6 +127,7 @@ class Folder:
         return self.spark.read.csv(files.path, schema=ddl(types), header=True, enforceSchema=False, mode="FAILFAST")
 
     def write_csv(self, name: str, df: DataFrame) -> None:
+        """Store rows as a folder of headered CSV files, replacing an earlier one."""
         df.write.csv((self / f"{name}.csv").path, mode="overwrite", header=True, escape='"')
 
     def write_csvs(self, tables: Mapping[str, DataFrame]) -> None:
@@ -195,6 +197,8 @@ class Folder:
 
 
 class Version(NamedTuple):
+    """A finished numbered subfolder."""
+
     number: int
     folder: Folder
     manifest: dict[str, Any]

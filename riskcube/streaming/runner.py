@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskcube.runtime import session_settings
 from riskcube.schema import ColumnTypes, ddl
-from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.storage import Folder
 
 # State that grows with the stream, such as the ids seen so far, belongs on disk rather than on the heap.
@@ -22,6 +21,7 @@ LARGE_STATE_SETTINGS = {
 }
 FILES_PER_BATCH = 1000
 SMALLEST_REPLAY_FILE_ROWS = 20_000
+REPORT_SLOTS = ("even", "odd")
 
 
 def watch(inbox: Folder, types: ColumnTypes, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -30,20 +30,27 @@ def watch(inbox: Folder, types: ColumnTypes, files_per_batch: int = FILES_PER_BA
     return reader.parquet(inbox.require("Inbox").path)
 
 
-def replay(table: Folder, types: ColumnTypes, batches: int = 3) -> DataFrame:
+def replay(table: Folder, types: ColumnTypes, staging: Folder, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    A table of many files is read in place. One with too few is first cut into more, in scratch space.
+    A table of many files is read in place. One with too few is first cut into more, in ``staging``.
+    That happens once, so that a resumed stream finds the files that it knows.
     """
     rows = table.as_parquet(types)
-    files = len(rows.inputFiles())
-    if files < batches:
-        per_batch = math.ceil(rows.count() / batches)
-        tasks = min(table.spark.sparkContext.defaultParallelism, per_batch // SMALLEST_REPLAY_FILE_ROWS + 1)
-        table = scratch_folder(table.spark)
-        rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(table.path)
-        files = len(table.as_parquet(types).inputFiles())
-    return watch(table, types, math.ceil(files / batches))
+    if len(rows.inputFiles()) < batches:
+        table = staging.table("rows")
+        if staging.manifest() is None:
+            with staging.writing():
+                writer = rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches))
+                writer.parquet(table.path, mode="overwrite")
+    return watch(table, types, math.ceil(len(table.as_parquet(types).inputFiles()) / batches))
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """Few enough that each batch has a file for every core, unless those would be tiny."""
+    per_batch = math.ceil(rows.count() / batches)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(per_batch / min(cores, per_batch // SMALLEST_REPLAY_FILE_ROWS + 1))
 
 
 def _state_partitions(spark: SparkSession) -> dict[str, str]:
@@ -75,17 +82,30 @@ def appending(rows: DataFrame, out: Folder, name: str, partition_by: Sequence[st
 def publishing(
     totals: DataFrame, out: Folder, name: str, report: Callable[[DataFrame], DataFrame] = lambda totals: totals
 ) -> DataStreamWriter:
-    """A writer that replaces a table after each batch with a report on the running totals.
+    """A writer that publishes a report on the running totals after each batch, for :func:`read_published`.
 
-    The totals have no watermark, so a row corrects them however late it comes.
+    The totals have no watermark, so a row corrects them however late it comes. Batches write to two
+    slots in turn, so a whole report can be read at any time, also after a stop.
     """
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        out.write_table(name, report(current))
+        slot = out / name / REPORT_SLOTS[batch_id % len(REPORT_SLOTS)]
+        with slot.writing() as manifest:
+            stored = slot.write_table("report", report(current))
+            manifest.update(batch_id=batch_id, types=dict(stored.dtypes))
 
     return totals.writeStream.outputMode("complete").foreachBatch(publish)
 
 
+def read_published(out: Folder, name: str) -> DataFrame:
+    """The newest whole report that a stream has published under a name."""
+    manifests = {slot: manifest for slot in REPORT_SLOTS if (manifest := (out / name / slot).manifest())}
+    if not manifests:
+        raise FileNotFoundError(f"Nothing has been published in {out / name}")
+    newest = max(manifests, key=lambda slot: manifests[slot]["batch_id"])
+    return (out / name / newest).read_table("report", manifests[newest]["types"])
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

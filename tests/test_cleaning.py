@@ -22,6 +22,7 @@ def test_spellings_of_one_number_are_one_value(spark):
 
 
 def test_what_is_not_a_plain_number_is_missing(spark):
+    # The cells are made up, and corrupted on purpose.
     assert set(typed_cells(spark, [*NOT_NUMBERS, "0,1.0", "1.0,1"])) == {(None, None)}
 
 

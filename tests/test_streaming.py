@@ -10,7 +10,7 @@ from riskcube.plans.warehouse import Warehouse
 from riskcube.sources.tables import TABLE_TYPES
 from riskcube.streaming.intake import assess_arrivals
 from riskcube.streaming.monitoring import report_intake, report_scores
-from riskcube.streaming.runner import await_all, replay, start, watch
+from riskcube.streaming.runner import await_all, read_published, replay, start, watch
 from riskcube.streaming.survey import clean_arrivals, maintain_cube, maintain_warehouse, read_arrivals
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import START, form, frame, small_warehouse, text_answers, update, write_table
@@ -53,14 +53,17 @@ def test_cleaned_rows_are_appended_once(interrupted):
     assert_rows(dropped.select("record_id", "missing_columns"), [(1, ["age"])])
 
 
-def test_a_cell_grows_past_the_minimum_across_batches(interrupted):
+def test_a_cell_grows_across_batches_and_a_whole_cube_is_always_readable(interrupted):
     out = interrupted(
         "survey_raw",
         lambda rows, folder: [maintain_cube(rows, folder, ["age"], 2)],
         survey_rows(0, {"age": 1}, {"age": 2}, {"age": 2, "bmi": ""}),
         survey_rows(3, {"age": 1, "diabetes_binary": 0}),
     )
-    assert_rows(out.read_table("iceberg_cube"), [("1", 2, 1.0, 0.5), ("ALL", 3, 2.0, 2 / 3)])
+    assert_rows(read_published(out, "iceberg_cube"), [("1", 2, 1.0, 0.5), ("ALL", 3, 2.0, 2 / 3)])
+
+    with (out / "iceberg_cube" / "odd").writing():
+        assert_rows(read_published(out, "iceberg_cube"), [("ALL", 2, 2.0, 1.0)])
 
 
 def test_a_late_or_replayed_update_changes_nothing(interrupted, out):
@@ -96,7 +99,7 @@ def test_a_late_form_corrects_its_own_day(interrupted):
         [recent, form(2, weight_kg=80.0), form(3, weight_kg=120.0), form(4, weight_kg=0.0)],
     )
     day = START.date()
-    assert_rows(out.read_table("intake_daily"), [(day, 1, 3, 2, 25.0), (day + 90 * DAY, None, 1, 1, 22.0)])
+    assert_rows(read_published(out, "intake_daily"), [(day, 1, 3, 2, 25.0), (day + 90 * DAY, None, 1, 1, 22.0)])
 
 
 def test_a_late_score_corrects_its_own_day(interrupted):
@@ -107,16 +110,21 @@ def test_a_late_score_corrects_its_own_day(interrupted):
         [(1, "m", START, 0.5, None, 1)],
     )
     assert_rows(
-        out.read_table("score_metrics_daily"),
+        read_published(out, "score_metrics_daily"),
         [("m", START.date(), 0, 0, 1, 1, 1.0, 0.5, 2 / 3), ("m", START.date() + 90 * DAY, 1, 0, 0, 0, 0.0, 0.0, 0.0)],
     )
 
 
 @pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_delivers_every_row_in_several_batches(out, files):
+def test_a_replay_delivers_every_row_once_in_several_batches(out, files):
     for number in range(files):
         write_table(Path(out.path, "forms"), "intake_forms", [form(i) for i in range(6 // files)], str(number))
-    stream = replay(out / "forms", TABLE_TYPES["intake_forms"])
-    query = start(stream.writeStream.format("noop"), out, "replay", interval=None)
-    await_all(query)
-    assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 2]
+
+    def batch_sizes():
+        stream = replay(out / "forms", TABLE_TYPES["intake_forms"], out / "staging")
+        query = start(stream.writeStream.format("noop"), out, "replay", interval=None)
+        await_all(query)
+        return [progress.numInputRows for progress in query.recentProgress]
+
+    assert batch_sizes() == [2, 2, 2]
+    assert not any(batch_sizes())
