@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskcube.functions.sql import double, quoted
 from riskcube.operators.distribution import with_group_totals
 from riskcube.schema import require_columns
-from riskcube.sources.scratch import materialize
+from riskcube.sources.scratch import checkpoint, materialize
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -24,13 +24,13 @@ DRAW_SHIFTS = (52, 40, 28, 16, 4, 0)
 BUCKETS_PER_PASS = 2**12
 
 
-def class_balance(df: DataFrame, label: str, by: Sequence[str], weight: str = "1") -> DataFrame:
+def class_balance(df: DataFrame, label: str, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """row_count and ratio of every label value, null included, within each ``by`` group.
 
     ``weight`` is an SQL expression for how many rows each input row stands for.
     """
     counts = df.groupBy(*by, label).agg(F.expr(f"sum({weight}) AS row_count"))
-    totals = with_group_totals(materialize(counts), by, {"_total": "sum(row_count)"})
+    totals = with_group_totals(checkpoint(counts), by, {"_total": "sum(row_count)"})
     return totals.select(*by, label, "row_count", F.expr("row_count / _total AS ratio"))
 
 

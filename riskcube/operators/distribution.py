@@ -90,6 +90,8 @@ def _quantile(share: float) -> str:
 def with_group_totals(df: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
     """Add SQL aggregates over each row's ``by`` group. A window would put the group in one task."""
     aggregates = [F.expr(f"{sql} AS {quoted(name)}") for name, sql in totals.items()]
+    if not by:
+        return df.withColumns({name: F.lit(value) for name, value in df.agg(*aggregates).first().asDict().items()})
     return lookup(df, materialize(df.groupBy(*by).agg(*aggregates)), by, "inner", match_nulls=True)
 
 
@@ -119,14 +121,16 @@ def histogram(counts: DataFrame, bins: int = 30) -> DataFrame:
     )
 
 
-def kernel_density(counts: DataFrame, by: Sequence[str], overhang: str = "3", points: int = 200) -> DataFrame:
+def kernel_density(
+    counts: DataFrame, by: Sequence[str] = ("column_name",), overhang: str = "3", points: int = 200
+) -> DataFrame:
     """A Gaussian density curve with Scott's bandwidth for each ``by`` group of value counts.
 
     A curve has ``points`` evenly spaced points, and reaches ``overhang`` bandwidths past the data on
     both sides; that is an SQL expression over ``by``. A group with one distinct value has no curve.
     """
-    if points < 2:
-        raise ValueError(f"A curve needs at least two points, not {points}")
+    if points < 2 or not by:
+        raise ValueError("A curve needs a column that names it, and at least two points")
     values = counts.where("value IS NOT NULL")
     grids = _density_grids(values, by, overhang, points)
 

@@ -5,13 +5,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskcube.operators.classes import holdout_quotas, stratified_split
+from riskcube.operators.classes import balance_classes, class_balance, holdout_quotas, stratified_split
 from riskcube.plans.splitting import export_model_files, read_splits, split_warehouse
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWER_TYPES, CORE_FEATURES, FEATURES, HEALTH_STAR, LABEL, MEASURES, VECTOR_FEATURES
 from riskcube.queries.features import prepared_survey
 from riskcube.queries.inputs import FLAT_WAREHOUSE, TYPED_SURVEY, clipped_sql, study
 from tests.comparing import assert_rows, rows_of, sql_frame, sql_result
+from tests.made_up import frame
+
+
+def test_missing_labels_are_a_class_and_one_class_needs_no_balancing(spark):
+    labels = frame(spark, "y bigint", zip([1, 1, 2, None]))
+    assert_rows(class_balance(labels, "y"), [(1, 2, 0.5), (2, 1, 0.25), (None, 1, 0.25)])
+    assert_rows(balance_classes(labels.where("y = 1"), "y"), [(1, 1.0), (1, 1.0)])
 
 
 @settings(database=None, derandomize=True)
