@@ -183,11 +183,13 @@ class ForestModel(RiskModel):
         min_leaf_rows: int = 1,
         balanced: bool = True,
         seed: int = SEED,
+        cache_nodes: bool = True,
     ) -> ForestModel:
         """Fit on the rows that have a label of 0 or 1 and every feature that is not a measure.
 
         Trees grow on bootstrap samples by Gini impurity, and each split considers the square root of
-        the number of features. Every level of depth costs another pass over the rows.
+        the number of features. Every level of depth costs another pass over the rows. ``cache_nodes``
+        makes those passes about a third faster, for a few more bytes of cache per row and tree.
         """
         if trees < 1 or min_leaf_rows < 1 or not 0 <= max_depth <= MAX_FOREST_DEPTH:
             raise ValueError(f"A forest needs a tree, a row per leaf and a depth of at most {MAX_FOREST_DEPTH}")
@@ -202,6 +204,7 @@ class ForestModel(RiskModel):
             impurity="gini",
             bootstrap=True,
             seed=seed,
+            cacheNodeIds=cache_nodes,
             **_COLUMN_NAMES,
         )
         return cls(features, required, rows, filling, estimator.fit(_with_vectors(lay_out(examples, rows, trees))))
