@@ -86,6 +86,21 @@ def test_a_streamed_update_reaches_the_cube(out, capsys):
     assert (out / "dw").read_table("ages").count() == 2
 
 
+@pytest.mark.parametrize(
+    "command, result",
+    [
+        ("check-deliveries --deliveries {0}/survey_lines.parquet", "delivery_report.parquet"),
+        ("clean --deliveries {0}/survey_lines.parquet --no-clip", "survey_clean.parquet"),
+        ("prepare --survey {0}/survey_raw.parquet --test-share 0.1", "model_input.parquet"),
+        ("export --study {0}/study_rows.parquet", "test_rf.csv"),
+        ("refresh-cube --warehouse {0} --updates {0}/survey_updates.parquet --dims sex", "version-000002"),
+    ],
+)
+def test_commands_store_their_results(small_data, out, command, result):
+    run(f"{command.format(small_data)} --out {out}")
+    assert result in out.names()
+
+
 @pytest.mark.parametrize(
     "command, message",
     [

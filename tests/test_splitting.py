@@ -5,8 +5,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from riskcube.ml.preparation import Filling, Scaling
 from riskcube.operators.classes import balance_classes, class_balance, holdout_quotas, stratified_split
-from riskcube.plans.splitting import export_model_files, read_splits, split_warehouse
+from riskcube.plans.model_input import export_prepared_files
+from riskcube.plans.splitting import export_model_files, read_splits, split_warehouse, train_and_test
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWER_TYPES, CORE_FEATURES, FEATURES, HEALTH_STAR, LABEL, MEASURES, VECTOR_FEATURES
 from riskcube.queries.features import prepared_survey
@@ -77,6 +79,15 @@ def test_all_absent_features_are_named(spark, small_data, out):
         export_model_files(study(spark, small_data).drop("bmi", "sex", "stroke"), out, "lr")
 
 
+def test_exported_files_hold_what_the_saved_preparation_gives(spark, awkward_data, out):
+    rows = study(spark, awkward_data)
+    export_prepared_files(rows, out)
+    _, held_out = train_and_test(rows)
+    for name, preparation, features in [("test_lr", Scaling, CORE_FEATURES), ("test_rf", Filling, FEATURES)]:
+        expected = preparation.load(out).apply(held_out).select(*features, LABEL)
+        assert_rows(out.read_csv(name, dict(expected.dtypes)), rows_of(expected))
+
+
 def test_prepared_survey_is_scaled_by_its_own_training_rows(spark, awkward_data):
     prepared = prepared_survey(spark, awkward_data).toArrow().to_pandas().set_index("record_id").sort_index()
     clipped = f"WITH typed AS {TYPED_SURVEY} FROM {clipped_sql('typed', 'typed')}"
