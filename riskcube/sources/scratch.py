@@ -1,10 +1,17 @@
-"""Intermediate results on shared storage, where they outlive the loss of an executor."""
+"""Intermediate results on shared storage, where they outlive the loss of an executor.
+
+Only folders that this module named and made in the current run are ever removed.
+"""
 
 from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +19,13 @@ from riskcube.sources.storage import Folder
 
 _RUN_NAME = f"riskcube-{uuid.uuid4().hex}"
 _SETUP_LOCK = threading.Lock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+@cache
+def _local_stand_in() -> tempfile.TemporaryDirectory:
+    """The shared folder of a local session that names none. It is removed when Python exits."""
+    return tempfile.TemporaryDirectory(prefix="riskcube-", ignore_cleanup_errors=True)
 
 
 def shared_path(spark: SparkSession) -> str:
@@ -20,21 +34,39 @@ def shared_path(spark: SparkSession) -> str:
     with _SETUP_LOCK:
         path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if path is None:
-            if not context.master.startswith("local"):
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-            path = tempfile.mkdtemp(prefix="riskcube-")
+            path = _local_stand_in().name
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(path)
         return path
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder inside one that this run makes for itself, and that goes when the run ends."""
+def run_folder(spark: SparkSession) -> Folder:
+    """The folder that this run makes for itself, and that goes when the run ends."""
     run = Folder(spark, shared_path(spark)) / _RUN_NAME
     if not run.exists():
         run.file_system.mkdirs(run.hadoop_path)
         run.file_system.deleteOnExit(run.hadoop_path)
-    return run / uuid.uuid4().hex
+    return run
+
+
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that lasts until the enclosing :func:`scratch_scope` ends, or else the run."""
+    scope = _SCOPE.get()
+    return (Folder(spark, scope) if scope else run_folder(spark)) / uuid.uuid4().hex
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a ``with`` block when it ends. No frame that reads one may outlive it."""
+    scope = scratch_folder(spark)
+    token = _SCOPE.set(scope.path)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        scope.file_system.delete(scope.hadoop_path, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
