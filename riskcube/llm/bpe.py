@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskcube.llm.frames import carry, column, compute_columns, digest_of, offsets_of, store, text_of, with_carried
+from riskcube.llm.frames import (
+    carry,
+    column,
+    compute_columns,
+    digest_of,
+    map_batches,
+    offsets_of,
+    store,
+    text_of,
+    with_carried,
+)
 from riskcube.llm.vocabularies import json_tokenizer, read_vocabulary, share_vocabulary
 from riskcube.operators.lookup import lookup
 from riskcube.sources.scratch import scratch_folder, scratch_scope
@@ -104,7 +114,7 @@ def decode(
         "if(position > 0, NULL, carried) AS carried", "nvl(position, 0) AS position", "nvl(piece, X'') AS piece"
     )
     schema = pieces.select("carried", F.lit("").alias("decoded")).schema
-    return with_carried(pieces.mapInArrow(_concatenate_pieces, schema), "decoded")
+    return with_carried(map_batches(pieces, _concatenate_pieces, schema), "decoded")
 
 
 def _words(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskcube.functions.sql import quoted
+from riskcube.llm.shipping import ship_library
 from riskcube.runtime import session_settings
 from riskcube.sources.scratch import scratch_folder, scratch_scope
 from riskcube.sources.storage import Folder
@@ -80,6 +81,12 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
             yield batch
 
 
+def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function of this library."""
+    ship_library(df.sparkSession)
+    return df.mapInArrow(transform, schema)
+
+
 def compute_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Iterable], outputs: str) -> DataFrame:
     """Replace the ``inputs`` columns by those of the DDL schema ``outputs``, row for row.
 
@@ -96,7 +103,7 @@ def compute_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[...,
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*[chunk[field.name] for field in passed], *arrays], names=names)
 
-    return df.mapInArrow(run, schema)
+    return map_batches(df, run, schema)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcube.llm.frames import carry, chunks, column, compute_columns, store, text_of, with_carried
+from riskcube.llm.frames import carry, chunks, column, compute_columns, map_batches, store, text_of, with_carried
 from riskcube.llm.unicode_tables import class_table, code_points
 from riskcube.operators.lookup import lookup
 from riskcube.sources.scratch import scratch_scope
@@ -148,7 +148,7 @@ def _inverse_document_frequencies(rows: DataFrame) -> np.ndarray:
                 texts[-1] += 1
         yield pa.record_batch({"texts": [texts]})
 
-    partial = rows.select("text").mapInArrow(count, "texts array<long>").select(F.posexplode("texts"))
+    partial = map_batches(rows.select("text"), count, "texts array<long>").select(F.posexplode("texts"))
     buckets, totals = partial.groupBy("pos").sum("col").toArrow().columns
     texts = np.bincount(buckets.to_numpy(), totals.to_numpy(), BUCKETS + 1)
     return (1 + np.log((1 + texts[-1]) / (1 + texts[:-1]))).astype(np.float32)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from riskcube.llm.frames import chunks, store
+from riskcube.llm.frames import chunks, map_batches, store
 
 GRAM_BYTES = 4
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -106,7 +106,7 @@ def tied_suffixes(texts: DataFrame, sample: SuffixSample) -> DataFrame:
     Suffixes elected by equal windows are all here, with equal ranks. Equal ranks mean equal first ``offset`` bytes.
     """
     long_enough = texts.select("row", "text").where(F.length("text") >= sample.min_length)
-    tied = rerank(long_enough.mapInArrow(sample.suffixes, SUFFIX_SCHEMA), ["rank"])
+    tied = rerank(map_batches(long_enough, sample.suffixes, SUFFIX_SCHEMA), ["rank"])
     for _ in range(sample.doublings):
         ahead = tied.selectExpr("row", "at AS next_at", "rank AS next_rank", "offset AS next_offset")
         # A suffix whose second half has left is unique too, so the join drops it.
@@ -125,7 +125,7 @@ def rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
     ordered = suffixes.repartitionByRange(*key, "row", "at").sortWithinPartitions(*key)
     added = {"rank": F.lit(None).cast("long"), "border": F.lit(None).cast("binary")}
     schema = suffixes.drop(*key).withColumns(added).schema
-    ranked = store(ordered.mapInArrow(lambda batches: _rank_partition(batches, key), schema))
+    ranked = store(map_batches(ordered, lambda batches: _rank_partition(batches, key), schema))
 
     first_ranks: dict[bytes, int] = {}
     borders = sorted(ranked.where("border IS NOT NULL").select("rank", "border").collect())

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from riskcube.llm.frames import ceil_div, column, store
+from riskcube.llm.shipping import ship_library
 
 SCORES_PER_PRODUCT = 1 << 20
 EXACT_DOUBLE = 2.0**52
@@ -64,6 +65,7 @@ def top_k(
     query_id, match_id = (dict(side.dtypes)["id"] for side in (asked, offered))
     schema = f"query_id {query_id}, query long, match_id {match_id}, score {number}, list int"
     tiles = tiled(asked, "block", blocks, "shard", shards).cogroup(tiled(offered, "shard", shards, "block", blocks))
+    ship_library(queries.sparkSession)
     hits = tiles.applyInArrow(search, schema)
 
     falling = F.bitwise_not("score") if number == "long" else -F.col("score")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tiktoken import Encoding
 
-from riskcube.llm.frames import ceil_div, chunks, column, compute_columns, offsets_of, store, text_of
+from riskcube.llm.frames import ceil_div, chunks, column, compute_columns, map_batches, offsets_of, store, text_of
 from riskcube.llm.permutation import FeistelPermutation
 from riskcube.llm.vocabularies import rank_encoding, share_vocabulary
 from riskcube.sources.scratch import scratch_scope
@@ -109,7 +109,7 @@ def write_shards(
             partition = F.expr(f"int(slot DIV {sequences_per_shard}) - {first}")
             ranges = fragments.where(partition.between(0, per_pass - 1)).repartitionById(per_pass, partition)
             ordered = ranges.sortWithinPartitions("slot", "start")
-            store(ordered.mapInArrow(lambda batches: _write_files(batches, uri, layout), "file string"))
+            store(map_batches(ordered, lambda batches: _write_files(batches, uri, layout), "file string"))
         manifest["layout"] = asdict(layout)
     return layout
 
@@ -160,7 +160,7 @@ def _token_stream(rows: DataFrame, file, token_bytes: int) -> tuple[DataFrame, i
     ordered = keyed.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
     sliced = ordered.select("doc_id", F.spark_partition_id().alias("slice"), "text")
     schema = f"doc_id {dict(rows.dtypes)['doc_id']}, slice int, start long, n_tokens long, tokens binary"
-    tokens = store(sliced.mapInArrow(tokenize, schema))
+    tokens = store(map_batches(sliced, tokenize, schema))
 
     # One row per partition.
     sizes = dict(sorted(tokens.groupBy("slice").sum("n_tokens").collect()))
