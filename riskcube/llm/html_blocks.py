@@ -25,10 +25,11 @@ FURNITURE_WORDS = set(
     "contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
     "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
-MAIN_WORDS = {"article", "articlebody", "entry", "post", "story"}
+MAIN_WORDS = {"article", "entry", "post", "story"}
 
 # A name such as `has-sidebar` or `category-social` describes an element without saying what it is.
 DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
+NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -43,7 +44,12 @@ class Region(Enum):
     UNSEEN = auto()
 
 
+INSERTS = (Region.FORM, Region.FURNITURE)
+
+
 class Block(NamedTuple):
+    """A block's ``parent`` is a number for the element around it, or around the whole insert that it is part of."""
+
     text: str
     link_chars: int
     region: Region
@@ -79,7 +85,7 @@ def _region(tag: str, attributes: dict[str, str | None], around: Region) -> Regi
     if tag in ("html", "body") or around is Region.FURNITURE:
         return around
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")) if attributes else ""
-    words = set(re.findall("[a-z]+", DESCRIBING_NAME.sub("", names.lower())))
+    words = {word.lower() for word in NAME_WORD.findall(DESCRIBING_NAME.sub("", names))}
     if words & FURNITURE_WORDS:
         return Region.FURNITURE if tag in BLOCK_TAGS else Region.UNSEEN
     if tag in FURNITURE_TAGS or "header" in words:
@@ -115,7 +121,8 @@ class _BlockSplitter(HTMLParser):
         if tag not in VOID_TAGS:
             around = self._open[-1]
             self._elements += 1
-            block = (tag, self._elements, around.block_no) if tag in BLOCK_TAGS else around[2:]
+            parent_no = around.parent_no if around.region in INSERTS else around.block_no
+            block = (tag, self._elements, parent_no) if tag in BLOCK_TAGS else around[2:]
             self._open.append(_Element(tag, _region(tag, dict(attrs), around.region), *block))
             self._open_tags[tag] += 1
 
@@ -137,6 +144,10 @@ class _BlockSplitter(HTMLParser):
             if self._open_tags["a"]:
                 self._link_chars += len(" ".join(data.split()))
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip ``<![...>`` as a browser does; the base class fails on those that it does not know."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             element = self._open[-1]

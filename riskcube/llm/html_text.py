@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.llm.frames import carry, compute_columns, text_of, with_carried
-from riskcube.llm.html_blocks import HEADINGS, Block, Region, page_blocks
+from riskcube.llm.html_blocks import HEADINGS, INSERTS, Block, Region, page_blocks
 
 # The commonest function words of English, German, French and Spanish, a line each.
 STOP_WORDS = frozenset(
@@ -136,7 +136,7 @@ def _nearest_good(blocks: list[Block], labels: list[Label]) -> list[Block | None
 
 
 def _interrupts(block: Block, text: Block) -> bool:
-    return block.region is Region.FURNITURE and block.parent == text.parent
+    return block.region in INSERTS and block.parent == text.parent
 
 
 def _inherited_label(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
