@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from riskcube.llm.frames import offsets_of
 from riskcube.llm.unicode_tables import class_table, code_points
-from riskcube.llm.vocabularies import piece_model, rank_encoding
+from riskcube.llm.vocabularies import piece_model, rank_encoding, rank_ids
 
 SYMBOL = r"[#*$%&|<>]"
 ENTROPY_WINDOW = 256
@@ -86,7 +86,7 @@ def base_counts(texts: pa.Array, words: Words) -> list:
 
 def fertility(words: Words, name: str, file: bytes) -> list[np.ndarray]:
     """Per text: characters per token, the share of byte-fallback tokens, and relative entropy; 0 without tokens."""
-    tokenize = _piece_ids if name.endswith(".model") else _rank_ids
+    tokenize = _tokenize_by_pieces if name.endswith(".model") else _tokenize_by_ranks
     ids, is_fallback = tokenize(words.distinct, file)
     fallbacks = np.bincount(pc.list_parent_indices(ids).to_numpy(), is_fallback[ids.flatten().to_numpy()], len(ids))
     n_tokens = words.total(ids.value_lengths())
@@ -97,7 +97,7 @@ def fertility(words: Words, name: str, file: bytes) -> list[np.ndarray]:
     ]
 
 
-def _piece_ids(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
+def _tokenize_by_pieces(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
     """Each word's SentencePiece ids, and for each id whether it is a raw byte or unknown."""
     model, kind = piece_model(file), pa.list_(pa.uint32())
     slices = (words.slice(at, WORDS_PER_CALL).to_pylist() for at in range(0, len(words), WORDS_PER_CALL))
@@ -111,10 +111,10 @@ def _byte_pieces(file: bytes) -> np.ndarray:
     return np.array([model.is_byte(i) or model.is_unknown(i) for i in range(len(model))])
 
 
-def _rank_ids(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
+def _tokenize_by_ranks(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
     """The byte-level ids of each word after a space, and for each id whether it holds only part of a character."""
     piece_bytes, is_partial = _rank_pieces(file)
-    ids = rank_encoding(file).encode_to_numpy(" ".join(["", *words.to_pylist()]), disallowed_special=())
+    ids = rank_ids(rank_encoding(file), " ".join(["", *words.to_pylist()]))
     first_ids = np.searchsorted(offsets_of(piece_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy() + 1))
     return pa.ListArray.from_arrays(first_ids, ids), is_partial
 

@@ -16,21 +16,18 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tiktoken import Encoding
 
 from riskcube.llm.frames import ceil_div, chunks, column, compute_columns, map_batches, offsets_of, store, text_of
 from riskcube.llm.permutation import FeistelPermutation
-from riskcube.llm.vocabularies import rank_encoding, share_vocabulary
+from riskcube.llm.vocabularies import rank_encoding, rank_ids, share_vocabulary
 from riskcube.sources.scratch import scratch_scope
 from riskcube.sources.storage import Folder
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
-# The tokenizer's pattern overflows its stack on runs of about a million characters.
-SECTION_CHARS = 200_000
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -143,13 +140,14 @@ def sequence_sources(folder: Folder) -> DataFrame:
     return _with_slot(sequences, layout).select("slot", "sequence_no", "n_tokens", "doc_ids")
 
 
-def _token_stream(rows: DataFrame, file, token_bytes: int) -> tuple[DataFrame, int]:
+def _token_stream(rows: DataFrame, file: Broadcast[bytes], token_bytes: int) -> tuple[DataFrame, int]:
     """Each document's ``tokens``, ``n_tokens`` and ``start`` in the stream, and the length of the stream."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, start = rank_encoding(file.value), 0
         for chunk in chunks(batches):
-            ids = [_token_ids(encoding, text).astype(f"<u{token_bytes}") for text in chunk["text"].to_pylist()]
+            texts = chunk["text"].to_pylist()
+            ids = [np.append(rank_ids(encoding, text), encoding.n_vocab).astype(f"<u{token_bytes}") for text in texts]
             bounds = start + offsets_of(list(map(len, ids)))
             added = {"start": bounds[:-1], "n_tokens": np.diff(bounds), "tokens": [part.tobytes() for part in ids]}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "slice": chunk["slice"], **added})
@@ -170,18 +168,6 @@ def _token_stream(rows: DataFrame, file, token_bytes: int) -> tuple[DataFrame, i
     return placed.withColumn("start", F.expr("before + start")), int(bounds[-1])
 
 
-def _token_ids(encoding: Encoding, text: str) -> np.ndarray:
-    """A text's ids and the end id. A very long text is encoded in sections that end before a space if they can."""
-    parts, start = [], 0
-    while start < len(text):
-        end = start + SECTION_CHARS
-        if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
-            end = space
-        parts.append(encoding.encode_to_numpy(text[start:end], disallowed_special=()))
-        start = end
-    return np.concatenate([*parts, [encoding.n_vocab]])
-
-
 def _cut_at_sequences(documents: DataFrame, layout: Layout) -> DataFrame:
     """A row for each sequence that a document reaches into, with the ``n_part`` tokens from ``skipped`` on."""
     length = layout.sequence_length
