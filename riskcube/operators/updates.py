@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from riskcube.operators.star import (
 REVISION_TYPES = {"changed_at": "timestamp", "update_id": "bigint"}
 _REVISION = f"struct({quoted_list(REVISION_TYPES)})"
 
-# Keys from here up, such as the largest bigint standing for "unknown", leave no room above them.
-PLACEHOLDER_KEYS = 9 * 10**18
+# Free keys are sought between the 128 stretches of keys that agree in all but this many bits.
+STRETCH_BITS = 56
+LARGEST_KEY = 2**63 - 1
 
 
 def screen_updates(updates: DataFrame, id_column: str, values: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -53,23 +55,30 @@ def overlay(rows: DataFrame, replacements: DataFrame, id_column: str) -> DataFra
     return rows.join(replacements.select(id_column), id_column, "left_anti").unionByName(replacements)
 
 
-def first_free_keys(star: Star, floors: Mapping[str, int] | None = None) -> dict[str, int]:
-    """By dimension name, the key above all that its table holds or that a fact uses.
+def free_key_ranges(star: Star, earlier: Mapping[str, range] | None = None) -> dict[str, range]:
+    """By dimension name, a wide range of keys that neither its table holds nor any fact uses.
 
-    A lower key could give an orphan fact a dimension row that was never its own. An earlier result,
-    passed as ``floors``, stands in for the facts: a merge adds no orphans.
+    That is usually all above the highest key, or up to a placeholder such as the largest bigint. A
+    key that a fact uses could give an orphan a dimension row that was never its own. An ``earlier``
+    result stands in for the facts: a merge adds no orphans.
     """
     tables = [table.select(dimension.key) for dimension, table in star.dimensions.items()]
-    keys = stack(tables if floors else [*tables, star.fact.select(star.spec.keys)])
-    free = keys.selectExpr(*[f"{_next_key(d.key)} AS {quoted(d.name)}" for d in star.dimensions])
-    return {name: max(key, floors[name]) if floors else key for name, key in free.first().asDict().items()}
+    named = ", ".join(f"{text(dimension.name)}, {quoted(dimension.key)}" for dimension in star.dimensions)
+    keys = stack(tables if earlier else [*tables, star.fact.select(star.spec.keys)])
+    used = keys.selectExpr(f"stack({len(tables)}, {named}) AS (name, key)").where("key >= 0")
+    stretches = used.groupBy("name", F.shiftright("key", STRETCH_BITS)).agg(F.min("key"), F.max("key")).collect()
 
+    def widest_gap(name: str) -> range:
+        within = earlier[name] if earlier else range(LARGEST_KEY)
+        taken = sorted((low, high + 1) for owner, _, low, high in stretches if owner == name)
+        edges = [0, *chain.from_iterable(taken), LARGEST_KEY]
+        gaps = zip(edges[::2], edges[1::2])
+        return max((range(max(start, within.start), min(stop, within.stop)) for start, stop in gaps), key=len)
 
-def _next_key(name: str) -> str:
-    return f"coalesce(max({quoted(name)}) FILTER (WHERE {quoted(name)} < {PLACEHOLDER_KEYS}) + 1, 0)"
+    return {dimension.name: widest_gap(dimension.name) for dimension in star.dimensions}
 
 
-def star_changes(star: Star, revisions: DataFrame, first_keys: Mapping[str, int]) -> Star:
+def star_changes(star: Star, revisions: DataFrame, free_keys: Mapping[str, range]) -> Star:
     """What flat revisions add to a star: rows for combinations that it lacks, and one fact each."""
     spec = star.spec
     stored = stack(df.selectExpr(f"{text(d.name)} AS dimension_name", "*") for d, df in star.dimensions.items())
@@ -77,7 +86,10 @@ def star_changes(star: Star, revisions: DataFrame, first_keys: Mapping[str, int]
     combination = f"struct(dimension_name, {quoted_list(spec.attributes)}) AS _combination"
     wanted = combinations(revisions, spec.dimensions, spec.id_column).selectExpr("*", combination)
     unknown = wanted.join(stored.selectExpr(combination), "_combination", "left_anti").drop("_combination")
-    added = dimension_tables(assign_keys(unknown, first_keys), spec.dimensions)
+    keyed = assign_keys(unknown, {name: keys.start for name, keys in free_keys.items()})
+    stops = ", ".join(f"{text(name)}, {keys.stop}L" for name, keys in free_keys.items())
+    has_room = f"assert_true(dimension_key < map({stops})[dimension_name], 'No free key is left') IS NULL"
+    added = dimension_tables(keyed.where(has_room), spec.dimensions)
     complete = {d: table.unionByName(added[d]) for d, table in smallest_keys(star.dimensions).items()}
     facts = replace_attributes_by_keys(revisions, complete)
     return Star(spec, added, facts.select(*spec.fact_columns, *REVISION_TYPES))

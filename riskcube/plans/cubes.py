@@ -67,10 +67,7 @@ class RefreshableCube:
         return any(self.folder.finished_versions())
 
     def _current(self) -> Version:
-        version = next(self.folder.finished_versions(), None)
-        if version is None:
-            raise FileNotFoundError(f"Saved cube absent or unfinished: {self.folder}")
-        return version
+        return self.folder.newest_version("Saved cube")
 
     @staticmethod
     def _table(version: Version, name: str) -> DataFrame:
@@ -81,19 +78,22 @@ class RefreshableCube:
         return self._table(self._current(), "cube")
 
     def save(self, warehouse: Warehouse, dims: Sequence[str] = CUBE_DIMENSIONS, min_support: int = MIN_SUPPORT) -> None:
-        """Start from the present state of a warehouse."""
+        """Start from the present state of a warehouse, which is kept from expiring while this cube exists."""
         _require_dimensions(dims)
         settings = {
             "warehouse": warehouse.folder.path,
-            "as_of": warehouse.version(),
+            "as_of": warehouse.pin(self.folder),
             "dims": list(dims),
             "min_support": Support(min_support).rows,
         }
         cells = finest_cells(warehouse.flat(), dims, warehouse.spec.label)
         self._publish(settings, {"cells": cells.withColumn("previous_support", F.col("support"))})
 
-    def refresh(self, updates: DataFrame) -> None:
-        """Take each changed patient out of their old cell, and count them in their new one."""
+    def refresh(self, updates: DataFrame) -> bool:
+        """Take each changed patient out of their old cell, and count them in their new one.
+
+        If all the updates are stale or repeated, nothing is written and False is returned.
+        """
         current = self._current()
         settings = current.manifest["settings"]
         warehouse = Warehouse(Folder(self.folder.spark, settings["warehouse"]), as_of=settings["as_of"])
@@ -108,7 +108,7 @@ class RefreshableCube:
         arriving = materialize(not_yet_applied(acceptable, patients.where("update_id IS NOT NULL"), id_column))
         if arriving.isEmpty():
             log.info("The cube %s already counts these updates", self.folder)
-            return
+            return False
 
         leaving = patients.join(arriving.select(id_column), id_column, "left_semi")
         changes = [
@@ -120,6 +120,7 @@ class RefreshableCube:
         cells = stack(changes).groupBy(*dims).agg(*sums)
         counted = arriving if counted is None else overlay(counted, arriving, id_column)
         self._publish(settings, {"cells": cells, "updates": counted})
+        return True
 
     def _publish(self, settings: dict, tables: dict[str, DataFrame]) -> None:
         version, dims = self.folder.new_version(), settings["dims"]

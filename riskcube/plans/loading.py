@@ -50,12 +50,33 @@ def check_deliveries(source: Folder) -> DataFrame:
     return check_files(parse_lines(lines, headers, ANSWERS), headers, ANSWERS)
 
 
-def scan_deliveries(source: Folder, out: Folder, reject_files: bool = False) -> DataFrame:
+def scan_deliveries(source: Folder, out: Folder) -> DataFrame:
     """The records of delivered files as row_id (their position in the source), file_id and typed answers.
 
-    Malformed lines are stored in ``out`` as ``quarantine``. With ``reject_files``, a file that lacks
-    an answer gives no records, and is listed with all that it lacks in ``rejected_files``.
+    Malformed lines are stored in ``out`` as ``quarantine``.
     """
+    records, set_aside = _parse_deliveries(source, reject_files=False)
+    steps = [lambda: _log_set_aside(out.write_tables(set_aside)), lambda: number_rows(records, LINE_KEY, "row_id")]
+    _, numbered = together(out.spark, steps)
+    return numbered.selectExpr("row_id", "file_id", *ANSWERS)
+
+
+def load_deliveries(source: Folder, warehouse: Warehouse, cleaning: Cleaning = DEFAULT_CLEANING) -> Star:
+    """Rebuild the warehouse from the delivered files that have all 22 answers.
+
+    The load's :meth:`Warehouse.report` named ``rejected_files`` lists the other files with all that
+    they lack, and ``quarantine`` the malformed lines.
+    """
+    spec, (accepted, set_aside) = warehouse.spec, _parse_deliveries(source, reject_files=True)
+    records = materialize(number_rows(accepted, LINE_KEY, spec.id_column).select(spec.id_column, *ANSWERS))
+    stored = warehouse.replace(build_star(cleaning.clean(records), spec), reports=set_aside)
+    _log_set_aside({name: warehouse.report(name) for name in set_aside})
+    report_dropped(records, stored.fact, warehouse.folder)
+    return stored
+
+
+def _parse_deliveries(source: Folder, reject_files: bool) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The typed records, and by name the tables of what is set aside."""
     lines = read_deliveries(source)
     headers = file_headers(lines, ANSWERS)
     parsed = materialize(type_answers(parse_lines(lines, headers, ANSWERS)))
@@ -64,21 +85,10 @@ def scan_deliveries(source: Folder, out: Folder, reject_files: bool = False) ->
     if reject_files:
         records = records.where("accepted")
         set_aside["rejected_files"] = check_files(parsed, headers, ANSWERS).where("NOT accepted").drop("accepted")
-
-    def store_set_aside() -> None:
-        for name, stored in out.write_tables(set_aside).items():
-            if entries := stored.count():
-                log.warning("%d entries were set aside in %s", entries, out.table(name))
-
-    _, numbered = together(out.spark, [store_set_aside, lambda: number_rows(records, LINE_KEY, "row_id")])
-    return numbered.selectExpr("row_id", "file_id", *ANSWERS)
+    return records, set_aside
 
 
-def load_deliveries(source: Folder, warehouse: Warehouse, cleaning: Cleaning = DEFAULT_CLEANING) -> Star:
-    """Rebuild the warehouse from the delivered files that have all 22 answers."""
-    spec = warehouse.spec
-    scanned = scan_deliveries(source, warehouse.folder, reject_files=True)
-    records = materialize(scanned.selectExpr(f"row_id AS {spec.id_column}", *ANSWERS))
-    stored = warehouse.replace(build_star(cleaning.clean(records), spec))
-    report_dropped(records, stored.fact, warehouse.folder)
-    return stored
+def _log_set_aside(tables: dict[str, DataFrame]) -> None:
+    for name, stored in tables.items():
+        if entries := stored.count():
+            log.warning("%d entries were set aside in the table %s", entries, name)

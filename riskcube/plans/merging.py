@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.operators.star import Star
-from riskcube.operators.updates import REVISION_TYPES, first_free_keys, not_yet_applied, screen_updates, star_changes
+from riskcube.operators.updates import REVISION_TYPES, free_key_ranges, not_yet_applied, screen_updates, star_changes
 from riskcube.plans.cleaning import type_answers
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWERS, HEALTH_STAR
 from riskcube.runtime import together
 from riskcube.schema import require_columns
-from riskcube.sources.scratch import checkpoint
+from riskcube.sources.scratch import materialize
 from riskcube.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -29,13 +29,13 @@ def screen_answer_sets(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_updates(
-    updates: DataFrame, warehouse: Warehouse, rejects: Folder, key_floors: Mapping[str, int] | None = None
+    updates: DataFrame, warehouse: Warehouse, rejects: Folder, free_keys: Mapping[str, range] | None = None
 ) -> None:
     """Apply each patient's newest acceptable update, unless the warehouse has it or a later one already.
 
     Stored keys stay as they are. Unacceptable updates go to ``rejects`` as ``rejected_updates``. A
-    caller that merges often can pass the warehouse's :func:`first_free_keys`, found at any earlier
-    time, as ``key_floors``; the stored facts are then not scanned.
+    caller that merges often can pass the warehouse's :func:`free_key_ranges`, found at any earlier
+    time, as ``free_keys``; the stored facts are then not scanned.
     """
     star, id_column = warehouse.read(), warehouse.spec.id_column
     acceptable, rejected = screen_answer_sets(updates)
@@ -43,18 +43,18 @@ def merge_updates(
     patients = updates.select(id_column).distinct()
     applied = star.fact.where("update_id IS NOT NULL").join(patients, id_column, "left_semi")
     fresh = not_yet_applied(acceptable, applied, id_column)
-    fresh, first_keys, _ = together(
+    fresh, still_free, _ = together(
         updates.sparkSession,
         [
-            lambda: checkpoint(fresh),
-            lambda: first_free_keys(star, key_floors),
+            lambda: materialize(fresh),
+            lambda: free_key_ranges(star, free_keys),
             lambda: rejects.write_table("rejected_updates", rejected),
         ],
     )
     if fresh.isEmpty():
         log.info("The warehouse %s already has these updates", warehouse.folder)
     else:
-        warehouse.amend(star_changes(star, fresh, first_keys))
+        warehouse.amend(star_changes(star, fresh, still_free))
 
 
 def with_outcomes(before: Star, after: Star) -> Star:

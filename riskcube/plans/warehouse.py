@@ -3,23 +3,27 @@
 Every load and every merge writes a new numbered version inside the warehouse folder, which counts
 only once it is finished. A job that stops half-way therefore changes nothing. A load holds whole
 tables and supersedes all before it; a merge holds only what changed. Tables that lie directly in the
-folder serve as the first load. Superseded versions are left to the storage's retention rules.
+folder serve as the first load. A run removes the superseded versions that it wrote itself, once no
+reader can need them; those of other runs are listed for the storage's retention rules.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcube.functions.sql import quoted
 from riskcube.operators.cleaning import is_complete, null_non_finite
-from riskcube.operators.star import Star, check_keys, flatten
+from riskcube.operators.star import Star, check_keys, flatten, stack
 from riskcube.operators.updates import REVISION_TYPES, latest_revisions, overlay
 from riskcube.presets import HEALTH_STAR
+from riskcube.runtime import together
 from riskcube.schema import ColumnTypes, StarSpec, absent_columns, ddl, require_columns
-from riskcube.sources.storage import Folder
+from riskcube.sources.storage import RETENTION_SECONDS, Folder, Version
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,14 @@ class Warehouse:
 
     def _load_and_merges(self) -> tuple[Folder, list[Folder]]:
         """The folder of the newest load, and those of the merges made since."""
-        merges = []
+        merges, folded = [], False
         for version in self.folder.finished_versions():
             if self.as_of is None or version.number <= self.as_of:
                 if version.manifest["kind"] == "load":
                     return version.folder, merges
-                merges.append(version.folder)
+                if not folded:
+                    merges.append(version.folder)
+                    folded = version.manifest["kind"] == "fold"
         if not self.folder.table(self.spec.fact_table).exists():
             raise FileNotFoundError(f"Warehouse absent or unfinished: {self.folder}")
         return self.folder, merges
@@ -91,38 +97,94 @@ class Warehouse:
             raise ValueError(f"The warehouse is empty: {self.folder}")
         return flatten(star, list(REVISION_TYPES) if revisions else [])
 
-    def replace(self, star: Star, *, check: bool = True) -> Star:
+    def replace(self, star: Star, *, check: bool = True, reports: Mapping[str, DataFrame] | None = None) -> Star:
         """Store whole tables as the new state and return them as read back.
 
         With ``check``, they replace the old state only if keys are unique and every fact key resolves.
+        ``reports`` on the load are stored with it, and become visible at the same moment.
         """
         version = self.folder.new_version()
         with version.writing() as manifest:
             manifest["kind"] = "load"
-            self._write(star, version)
+            version.write_tables({**self._typed(star.tables), **(reports or {})})
             stored = self._read(version, [])
             if check:
                 check_keys(stored)
         return stored
 
+    def report(self, name: str) -> DataFrame:
+        """A report that was stored with the newest load."""
+        load, _ = self._load_and_merges()
+        return load.read_table(name)
+
     def amend(self, changes: Star) -> None:
         """Add dimension rows, and add or replace facts, without rewriting the others.
 
-        Nothing changes if one of the facts has not found a key for every dimension.
+        Nothing changes if a new dimension key is in use, or if a fact lacks a key for some dimension.
         """
-        version = self.folder.new_version()
+        before, version = self.read(), self.folder.new_version()
         with version.writing() as manifest:
-            manifest["kind"] = "merge"
-            facts = self._write(changes, version)[self.spec.fact_table]
-            if not facts.where(~is_complete(self.spec.keys)).isEmpty():
+            written = version.write_tables(self._typed(changes.tables))
+            keys = stack(
+                rows.select(F.lit(dimension.name).alias("name"), F.col(dimension.key).alias("key"), is_new)
+                for dimension, table in before.dimensions.items()
+                for rows, is_new in ((table, F.expr("false AS new")), (written[dimension.table], F.expr("true AS new")))
+            )
+            clashes = keys.groupBy("name", "key").agg(F.expr("any(new) AND count(*) > 1 AS clash")).where("clash")
+            facts = written[self.spec.fact_table].select(F.count("*"), F.count_if(~is_complete(self.spec.keys)))
+            clash, (fact_rows, keyless) = together(self.folder.spark, [clashes.first, facts.first])
+            if clash:
+                raise ValueError(f"The new {clash.name} key {clash.key} is already in use")
+            if keyless:
                 raise ValueError("A merged fact lacks one of its dimension rows")
+            manifest.update(kind="merge", fact_rows=fact_rows)
 
-    def compact(self, min_merges: int = 1) -> None:
-        """Fold the merges into a new load if there are ``min_merges``, so that readers need not apply them."""
+    def compact(self, min_share: float = 0.0) -> None:
+        """Make the merges part of a new load, if they hold ``min_share`` as many facts as the last one."""
         load, merges = self._load_and_merges()
-        if len(merges) >= min_merges:
+        merged_rows = sum(merge.manifest().get("fact_rows", 0) for merge in merges)
+        if merges and merged_rows >= min_share * load.read_table(self.spec.fact_table).count():
             self.replace(self._read(load, merges), check=False)
 
+    def fold_merges(self, min_merges: int = 2) -> None:
+        """Replace the merges since the last load by one, if there are ``min_merges``. The load is not rewritten."""
+        spec, (_, merges) = self.spec, self._load_and_merges()
+        if len(merges) < max(min_merges, 1):
+            return
+        paths = {table: [merge.table(table).path for merge in merges] for table in spec.table_types}
+        tables = {table: self.folder.spark.read.parquet(*paths[table]) for table in paths}
+        tables[spec.fact_table] = latest_revisions(tables[spec.fact_table], spec.id_column)
+        version = self.folder.new_version()
+        with version.writing() as manifest:
+            written = version.write_tables({table: rows.hint("rebalance") for table, rows in tables.items()})
+            manifest.update(kind="fold", fact_rows=written[spec.fact_table].count())
+
+    def pin(self, reader: Folder) -> int:
+        """The current :meth:`version`, which will not expire until ``reader`` pins another or is gone."""
+        version = self.version()
+        if version:
+            name = hashlib.sha256(reader.path.encode()).hexdigest()[:16]
+            location = reader.file_system.makeQualified(reader.hadoop_path).toString()
+            reader.file_system.mkdirs(reader.hadoop_path)
+            (self.folder / "pins").write_json(name, {"reader": location, "version": version})
+        return version
+
+    def superseded(self, retention_seconds: float = RETENTION_SECONDS) -> list[Version]:
+        """The versions that are part of no pinned state, nor of any that was current within the retention time."""
+        pins, versions = self.folder / "pins", list(self.folder.finished_versions())
+        settled = next((version.number for version in versions if version.is_older_than(retention_seconds)), 0)
+        if not settled:
+            return []
+        pinned = [pins.read_json(name.removesuffix(".json")) for name in pins.names()]
+        states = [settled, *[pin["version"] for pin in pinned if Folder(self.folder.spark, pin["reader"]).exists()]]
+        parts = [replace(self, as_of=number)._load_and_merges() for number in states]
+        needed = {folder.path for load, merges in parts for folder in (load, *merges)}
+        return [version for version in versions if version.number < settled and version.folder.path not in needed]
+
+    def expire(self, retention_seconds: float = RETENTION_SECONDS) -> list[Folder]:
+        """Remove the :meth:`superseded` versions that this run wrote, and return the folders of the others."""
+        return [version.folder for version in self.superseded(retention_seconds) if not version.discard()]
+
     def working_copy(self, folder: Folder) -> Warehouse:
         """The warehouse in ``folder``, which is first made a copy of this one unless it already has a state."""
         copy = Warehouse(folder, self.spec)
@@ -130,14 +192,14 @@ class Warehouse:
             copy.replace(self.read(), check=False)
         return copy
 
-    def _write(self, star: Star, version: Folder) -> dict[str, DataFrame]:
-        tables = {}
-        for table, df in star.tables.items():
+    def _typed(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        typed = {}
+        for table, df in tables.items():
             revision = {name: data_type for name, data_type in REVISION_TYPES.items() if name in df.columns}
             types = {**self.spec.table_types[table], **revision}
             casts = [f"CAST({quoted(name)} AS {data_type}) AS {quoted(name)}" for name, data_type in types.items()]
-            tables[table] = df.selectExpr(*casts)
-        return version.write_tables(tables)
+            typed[table] = df.selectExpr(*casts)
+        return typed
 
 
 def _qualified(columns_by_table: dict[str, ColumnTypes] | dict[str, list[str]]) -> list[str]:

@@ -1,12 +1,14 @@
 """Folders of named tables, CSV files and JSON documents.
 
-Writing a name again replaces that entry alone; nothing else in a folder is touched.
+Writing a name again replaces that entry alone; nothing else in a folder is touched. Numbered versions
+are removed only by the run that made them.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
@@ -22,6 +24,11 @@ MANIFEST = "_manifest"
 PARTITION_FOLDER = re.compile(r"/(\w+)=[^/]*(?=/)")
 VERSION_NAME = re.compile(r"version-(\d+)")
 
+# A superseded version stays this long, for the jobs that began to read it before.
+RETENTION_SECONDS = 3600
+
+_OWN_VERSIONS: set[str] = set()
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -156,7 +163,7 @@ class Folder:
         self.write_json(MANIFEST, {"finished": False})
         manifest: dict[str, Any] = {}
         yield manifest
-        self.write_json(MANIFEST, {**manifest, "finished": True})
+        self.write_json(MANIFEST, {**manifest, "finished": True, "finished_at": time.time()})
 
     def manifest(self) -> dict[str, Any] | None:
         """The manifest of a finished folder; None if writing never began or was cut short."""
@@ -166,10 +173,6 @@ class Folder:
             return None
         return manifest if manifest["finished"] else None
 
-    def was_cut_short(self) -> bool:
-        """Whether a :meth:`writing` block began here and has not ended well."""
-        return (self / f"{MANIFEST}.json").exists() and self.manifest() is None
-
     def require_finished(self, what: str) -> dict[str, Any]:
         """The manifest, after checking that the folder was written to the end."""
         manifest = self.manifest()
@@ -185,7 +188,9 @@ class Folder:
 
     def new_version(self) -> Folder:
         """An unused numbered subfolder. Readers don't see it until it is finished."""
-        return self._version(max(self._version_numbers(), default=0) + 1)
+        version = self._version(max(self._version_numbers(), default=0) + 1)
+        _OWN_VERSIONS.add(version.path)
+        return version
 
     def finished_versions(self) -> Iterator[Version]:
         """The finished numbered subfolders, newest first."""
@@ -195,6 +200,12 @@ class Folder:
             if manifest:
                 yield Version(number, folder, manifest)
 
+    def newest_version(self, what: str) -> Version:
+        """The newest finished version, after checking that there is one."""
+        for version in self.finished_versions():
+            return version
+        raise FileNotFoundError(f"{what} absent or unfinished: {self}")
+
 
 class Version(NamedTuple):
     """A finished numbered subfolder."""
@@ -202,3 +213,13 @@ class Version(NamedTuple):
     number: int
     folder: Folder
     manifest: dict[str, Any]
+
+    def is_older_than(self, seconds: float) -> bool:
+        return time.time() - self.manifest.get("finished_at", 0) >= seconds
+
+    def discard(self) -> bool:
+        """Remove this version if the current run made it, and say whether it did."""
+        if self.folder.path not in _OWN_VERSIONS:
+            return False
+        _OWN_VERSIONS.remove(self.folder.path)
+        return self.folder.file_system.delete(self.folder.hadoop_path, True)

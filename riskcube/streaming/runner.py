@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskcube.runtime import session_settings
 from riskcube.schema import ColumnTypes, ddl
-from riskcube.sources.storage import Folder
+from riskcube.sources.scratch import scratch_scope
+from riskcube.sources.storage import RETENTION_SECONDS, Folder
 
 # State that grows with the stream, such as the ids seen so far, belongs on disk rather than on the heap.
 LARGE_STATE_SETTINGS = {
@@ -21,12 +23,15 @@ LARGE_STATE_SETTINGS = {
 }
 FILES_PER_BATCH = 1000
 SMALLEST_REPLAY_FILE_ROWS = 20_000
-REPORT_SLOTS = ("even", "odd")
+
+# By default Spark skips, without an error, any file that is dated over a week before the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def watch(inbox: Folder, types: ColumnTypes, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    reader = inbox.spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", files_per_batch)
+    """The Parquet files that arrive in a folder, however old their dates, as a stream with a declared schema."""
+    reader = inbox.spark.readStream.schema(ddl(types))
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=MAX_FILE_AGE)
     return reader.parquet(inbox.require("Inbox").path)
 
 
@@ -80,30 +85,34 @@ def appending(rows: DataFrame, out: Folder, name: str, partition_by: Sequence[st
 
 
 def publishing(
-    totals: DataFrame, out: Folder, name: str, report: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    totals: DataFrame,
+    out: Folder,
+    name: str,
+    report: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> DataStreamWriter:
     """A writer that publishes a report on the running totals after each batch, for :func:`read_published`.
 
-    The totals have no watermark, so a row corrects them however late it comes. Batches write to two
-    slots in turn, so a whole report can be read at any time, also after a stop.
+    The totals have no watermark, so a row corrects them however late it comes. Each report is a new
+    numbered version, which stays readable for ``retention_seconds`` after the next one is published.
     """
 
     def publish(current: DataFrame, batch_id: int) -> None:
-        slot = out / name / REPORT_SLOTS[batch_id % len(REPORT_SLOTS)]
-        with slot.writing() as manifest:
-            stored = slot.write_table("report", report(current))
+        version = (out / name).new_version()
+        with scratch_scope(out.spark), version.writing() as manifest:
+            stored = version.write_table("report", report(current))
             manifest.update(batch_id=batch_id, types=dict(stored.dtypes))
+        for successor, superseded in pairwise((out / name).finished_versions()):
+            if successor.is_older_than(retention_seconds) and not superseded.discard():
+                break
 
     return totals.writeStream.outputMode("complete").foreachBatch(publish)
 
 
 def read_published(out: Folder, name: str) -> DataFrame:
     """The newest whole report that a stream has published under a name."""
-    manifests = {slot: manifest for slot in REPORT_SLOTS if (manifest := (out / name / slot).manifest())}
-    if not manifests:
-        raise FileNotFoundError(f"Nothing has been published in {out / name}")
-    newest = max(manifests, key=lambda slot: manifests[slot]["batch_id"])
-    return (out / name / newest).read_table("report", manifests[newest]["types"])
+    newest = (out / name).newest_version("Published report")
+    return newest.folder.read_table("report", newest.manifest["types"])
 
 
 def await_all(*queries: StreamingQuery) -> None:

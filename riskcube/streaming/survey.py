@@ -11,17 +11,19 @@ from pyspark.sql.streaming import StreamingQuery
 from riskcube.operators.cleaning import Bounds, drop_incomplete, fit_bounds, winsorize
 from riskcube.operators.cube import finest_cells, label_cells, roll_up, with_mean
 from riskcube.operators.lookup import lookup
-from riskcube.operators.updates import first_free_keys
+from riskcube.operators.updates import free_key_ranges
 from riskcube.plans.cleaning import RECORD_ID, kept_and_dropped, typed_records, with_status
 from riskcube.plans.cubes import CUBE_TABLE, MIN_SUPPORT
 from riskcube.plans.merging import merge_updates
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWER_TYPES, ANSWERS, CUBE_DIMENSIONS, LABEL, MEASURES
 from riskcube.schema import ddl
-from riskcube.sources.storage import Folder
+from riskcube.sources.scratch import scratch_scope
+from riskcube.sources.storage import RETENTION_SECONDS, Folder
 from riskcube.streaming.runner import appending, publishing, start
 
-COMPACT_EVERY = 100
+COMPACT_SHARE = 0.2
+FOLD_EVERY = 16
 ARRIVED_TABLE = "survey_arrived"
 ARRIVED_TYPES = {RECORD_ID: "bigint", **ANSWER_TYPES, "missing_columns": "array<string>", "status": "string"}
 
@@ -73,17 +75,26 @@ def maintain_cube(
 
 
 def maintain_warehouse(
-    updates: DataFrame, warehouse: Warehouse, interval: str | None = None, compact_every: int = COMPACT_EVERY
+    updates: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    compact_share: float = COMPACT_SHARE,
+    retention_seconds: float = RETENTION_SECONDS,
 ) -> StreamingQuery:
     """Merge each batch of updates into the warehouse; rejects go to ``rejects/batch=<id>`` inside it.
 
     The warehouse itself records which update each patient has, so the stream needs no state, and a
-    late or replayed update changes nothing. It is compacted after every ``compact_every`` merges.
+    late or replayed update changes nothing. The whole tables are rewritten only once the merged facts
+    amount to ``compact_share`` of them. Until then the merges are folded into one now and then, so
+    that a reader has few to open.
     """
-    key_floors = first_free_keys(warehouse.read())
+    free_keys = free_key_ranges(warehouse.read())
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_updates(batch, warehouse, warehouse.folder / "rejects" / f"batch={batch_id}", key_floors)
-        warehouse.compact(compact_every)
+        with scratch_scope(warehouse.folder.spark):
+            merge_updates(batch, warehouse, warehouse.folder / "rejects" / f"batch={batch_id}", free_keys)
+            warehouse.compact(compact_share)
+            warehouse.fold_merges(FOLD_EVERY)
+        warehouse.expire(retention_seconds)
 
     return start(updates.writeStream.foreachBatch(merge), warehouse.folder, "updates", interval)

@@ -1,5 +1,6 @@
 import gzip
 import random
+from unittest.mock import Mock
 
 import pytest
 
@@ -36,7 +37,7 @@ def test_a_single_compressed_file_can_be_delivered(out, tmp_path):
     assert_rows(scan_deliveries(out / "survey.csv.gz", out).select("row_id", "age", "bmi", "sex"), [(0, 9, 31.5, None)])
 
 
-def test_a_load_reports_rejected_files_malformed_lines_and_dropped_records(out, tmp_path):
+def test_a_load_reports_rejected_files_malformed_lines_and_dropped_records(out, tmp_path, monkeypatch):
     # Made-up lines, two of them damaged on purpose.
     good = ",".join("1" * 22)
     lacks_columns = [",".join(ANSWERS[2:]), good[4:]]
@@ -44,11 +45,18 @@ def test_a_load_reports_rejected_files_malformed_lines_and_dropped_records(out,
     star = load_deliveries(out / "files", Warehouse(out))
 
     assert_rows(star.fact.select("patient_id"), [(1,)])
-    [rejected] = out.read_table("rejected_files").collect()
+    [rejected] = Warehouse(out).report("rejected_files").collect()
     assert rejected.file_id.endswith("00.csv") and rejected.absent_columns == ["age", "sex"]
-    assert_rows(out.read_table("quarantine").drop("file_id"), [(3, good + ",1"), (4, '"1')])
+    assert_rows(Warehouse(out).report("quarantine").drop("file_id"), [(3, good + ",1"), (4, '"1')])
     assert out.read_json("cleaning_report")["rows_dropped"] == 1
 
+    write_files(tmp_path / "later", [[",".join(ANSWERS), good, good]])
+    monkeypatch.setattr("riskcube.plans.warehouse.check_keys", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        load_deliveries(out / "later", Warehouse(out))
+    assert_rows(Warehouse(out).flat().select("patient_id"), [(1,)])
+    assert [Warehouse(out).report(name).count() for name in ("rejected_files", "quarantine")] == [1, 2]
+
 
 @pytest.mark.parametrize("name", ["nowhere", "nowhere.parquet", "empty"])
 def test_absent_deliveries_are_an_error(out, tmp_path, name):

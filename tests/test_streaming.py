@@ -1,16 +1,20 @@
 """Each job runs, stops as if it had crashed before committing its last batch, and resumes with more input."""
 
 import datetime
+import os
+import time
 from pathlib import Path
 
 import pytest
 
 from riskcube.plans.intake import Assessor
 from riskcube.plans.warehouse import Warehouse
+from riskcube.sources.scratch import run_folder
 from riskcube.sources.tables import TABLE_TYPES
+from riskcube.streaming import survey
 from riskcube.streaming.intake import assess_arrivals
 from riskcube.streaming.monitoring import report_intake, report_scores
-from riskcube.streaming.runner import await_all, read_published, replay, start, watch
+from riskcube.streaming.runner import await_all, publishing, read_published, replay, start, watch
 from riskcube.streaming.survey import clean_arrivals, maintain_cube, maintain_warehouse, read_arrivals
 from tests.comparing import assert_rows, rows_of
 from tests.made_up import START, form, frame, small_warehouse, text_answers, update, write_table
@@ -20,7 +24,10 @@ DAY = datetime.timedelta(days=1)
 
 @pytest.fixture
 def interrupted(out):
-    """Run ``job(stream, folder)`` on the first rows, lose the record of that batch's commit, and run it on all rows."""
+    """Run ``job(stream, folder)`` on the first rows, lose the record of that batch's commit, and run it on all rows.
+
+    The later rows come in a file that is dated 90 days back.
+    """
 
     def run(table, job, first_rows, later_rows):
         inbox, results = out / "inbox", out / "results"
@@ -29,6 +36,7 @@ def interrupted(out):
         for commit in Path(results.path).glob("checkpoints/*/commits/*"):
             commit.unlink()
         write_table(inbox.path, table, later_rows, "later")
+        os.utime(Path(inbox.path, "later.parquet"), (time.time() - 90 * DAY.total_seconds(),) * 2)
         queries = job(watch(inbox, TABLE_TYPES[table]), results)
         await_all(*queries)
         assert [progress.batchId for progress in queries[0].recentProgress] == [0, 1]
@@ -62,7 +70,7 @@ def test_a_cell_grows_across_batches_and_a_whole_cube_is_always_readable(interru
     )
     assert_rows(read_published(out, "iceberg_cube"), [("1", 2, 1.0, 0.5), ("ALL", 3, 2.0, 2 / 3)])
 
-    with (out / "iceberg_cube" / "odd").writing():
+    with (out / "iceberg_cube").newest_version("Report").folder.writing():
         assert_rows(read_published(out, "iceberg_cube"), [("ALL", 2, 2.0, 1.0)])
 
 
@@ -70,7 +78,7 @@ def test_a_late_or_replayed_update_changes_nothing(interrupted, out):
     source = small_warehouse(out / "source", ages=[1, 2])
     after = interrupted(
         "survey_updates",
-        lambda rows, folder: [maintain_warehouse(rows, source.working_copy(folder), compact_every=2)],
+        lambda rows, folder: [maintain_warehouse(rows, source.working_copy(folder), compact_share=1.5)],
         [update(1, 0, 5, age=5), update(2, 8, 5, age=6), update(3, None, 5)],
         [update(4, 0, 4, age=9), update(1, 0, 5, age=5), update(5, 8, 6, age=7)],
     )
@@ -82,6 +90,31 @@ def test_a_late_or_replayed_update_changes_nothing(interrupted, out):
     assert_rows((after / "rejects" / "batch=0").read_table("rejected_updates").select("update_id"), [(3,)])
 
 
+def test_a_merging_stream_leaves_neither_scratch_nor_superseded_versions(spark, out, monkeypatch):
+    monkeypatch.setattr(survey, "FOLD_EVERY", 2)
+    warehouse = small_warehouse(out / "source", ages=[1] * 20).working_copy(out / "copy")
+    for number in range(3):
+        arriving = [update(number, number % 2, number, age=5 + number)]
+        write_table((out / "inbox").path, "survey_updates", arriving, str(number))
+    scratch_before = set(run_folder(spark).names())
+    updates = watch(out / "inbox", TABLE_TYPES["survey_updates"], 1)
+    await_all(maintain_warehouse(updates, warehouse, retention_seconds=0))
+
+    assert set(run_folder(spark).names()) == scratch_before
+    assert [version.manifest["kind"] for version in warehouse.folder.finished_versions()] == ["fold", "load"]
+    assert_rows(warehouse.flat().select("patient_id", "age"), enumerate([7, 6, *[1] * 18]))
+
+
+@pytest.mark.parametrize("retention_seconds, kept_counts", [(3600, [3, 2, 1]), (0, [3])])
+def test_published_reports_stay_for_their_readers_and_then_expire(out, retention_seconds, kept_counts):
+    for number in range(3):
+        write_table((out / "inbox").path, "intake_forms", [form(number)], str(number))
+    totals = watch(out / "inbox", TABLE_TYPES["intake_forms"], 1).groupBy().count()
+    await_all(start(publishing(totals, out, "forms", retention_seconds=retention_seconds), out, "forms", None))
+    reports = [version.folder.read_table("report") for version in (out / "forms").finished_versions()]
+    assert [report.first()[0] for report in reports] == kept_counts
+
+
 def test_forms_are_assessed_once_and_as_in_a_batch(spark, interrupted, saved_models):
     first, later = [form(1), form(2, raw_age=5), form(1)], [form(1), form(2, raw_age=5), form(3, highbp=1, raw_age=70)]
     out = interrupted("intake_forms", lambda rows, folder: assess_arrivals(rows, saved_models, folder), first, later)
