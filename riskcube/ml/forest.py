@@ -1,38 +1,59 @@
-"""Running MLlib's random forest: laying out its training rows, and wrapping the fitted model cheaply."""
+"""Running MLlib's random forest: drawing and laying out its training rows, and wrapping the fitted model cheaply."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from riskcube.functions.sql import double
 from riskcube.sources.scratch import checkpoint
 
 # MLlib caches one bootstrap count per row and tree, so a task's rows are limited by this, not by their bytes.
-TASK_ROWS_TIMES_TREES = 100_000_000
-MAX_TASKS = 100_000
+TASK_ROWS_TIMES_TREES = 20_000_000
+MIN_TASKS = 8
 BUNDLES_PER_TASK = 16
 
 
-def lay_out(examples: DataFrame, rows: int, trees: int) -> DataFrame:
-    """The ``rows`` training rows in even partitions that depend only on their values.
+def class_quotas(sizes: Mapping[int, int], max_rows: int) -> dict[int, int]:
+    """How many rows of each class to train on: equal parts of ``max_rows``, with a small class's surplus passed on."""
+    quotas = {}
+    for label, size in sorted(sizes.items(), key=lambda entry: entry[::-1]):
+        quotas[label] = min(size, (max_rows - sum(quotas.values())) // (len(sizes) - len(quotas)))
+    return quotas
 
-    The bootstrap is seeded by partition, so this gives the same forest however the input was ordered or
-    divided. Identical rows travel as counted bundles, and many copies of one row as several bundles.
+
+def draw_per_class(counted: DataFrame, shares: Mapping[int, float], seed: int) -> DataFrame:
+    """Thin the ``count`` of each distinct example to its class's share, and raise its weight to make up for it.
+
+    Counts are rounded up or down by a hash of the example, so neither row order nor partitioning matters.
+    """
+    share = f"map({', '.join(f'{label}, {double(value)}' for label, value in shares.items())})[int(_label)]"
+    chance = f"pmod(xxhash64({seed}L, _values, _label), 1000000) / 1000000"
+    thinned = {"count": F.expr(f"floor(count * {share} + {chance})"), "_weight": F.expr(f"_weight / {share}")}
+    return counted.withColumns(thinned).where("count > 0")
+
+
+def lay_out(counted: DataFrame, rows: int, trees: int) -> DataFrame:
+    """Distinct examples, each ``count`` times and about ``rows`` in all, in even partitions.
+
+    The bootstrap is seeded by partition. The layout follows from the examples and the number of trees
+    alone, so the forest is the same on any cluster, however the input was ordered or divided.
+    Identical rows travel as counted bundles, and many copies of one row as several bundles.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores * math.ceil(rows * trees / TASK_ROWS_TIMES_TREES / cores), MAX_TASKS)
+    columns = [name for name in counted.columns if name != "count"]
+    tasks = max(MIN_TASKS, math.ceil(rows * trees / TASK_ROWS_TIMES_TREES))
     size = math.ceil(rows / tasks / BUNDLES_PER_TASK)
-    bundle = [*examples.columns, "_first"]
+    bundle = [*columns, "_first"]
     return checkpoint(
-        examples.groupBy(examples.columns)
-        .count()
-        .selectExpr("*", f"explode(sequence(0L, count - 1, {size}L)) AS _first")
+        counted.selectExpr("*", f"explode(sequence(0L, count - 1, {size}L)) AS _first")
         .repartition(tasks, *bundle)
         .sortWithinPartitions(*bundle)
         .selectExpr("*", f"explode(sequence(1L, least(count - _first, {size}L))) AS _copy")
-        .select(examples.columns)
+        .select(columns)
     )
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import is_binary
 from riskcube.functions.sql import double, quoted, text
-from riskcube.ml.forest import FittedForest, ForestEstimator, lay_out
+from riskcube.ml.forest import FittedForest, ForestEstimator, class_quotas, draw_per_class, lay_out
 from riskcube.ml.preparation import Filling, Preparation, Scaling, assemble
 from riskcube.operators.classes import SEED, balance_classes, class_sizes
 from riskcube.operators.cleaning import is_complete, null_non_finite
@@ -30,6 +30,8 @@ log = logging.getLogger(__name__)
 FOREST_TREES = 300
 FOREST_DEPTH = 6
 MAX_FOREST_DEPTH = 30
+FOREST_BINS = 128
+FOREST_TRAINING_ROWS = 2_000_000
 TOP_FEATURES = 15
 
 _COLUMN_NAMES = {
@@ -74,20 +76,20 @@ class RiskModel:
         probability = F.when(known, vector_to_array("_probabilities")[1])
         return scored.withColumn(name, probability).selectExpr(*map(quoted, dict.fromkeys([*df.columns, name])))
 
-    def save(self, models: Folder) -> None:
-        """Store the model under its name, replacing an earlier one."""
-        folder = models / self.name
+    def save(self, models: Folder) -> Folder:
+        """Store the model as a new version, which replaces earlier ones once it is whole. Returns its folder."""
+        return save_models({self.name: self}, models)
+
+    def write(self, folder: Folder) -> None:
         with folder.writing() as manifest:
             self.preparation.save(folder)
-            self.classifier.write().overwrite().save((folder / "classifier").path)
+            self.classifier.save((folder / "classifier").path)
             manifest.update(features=list(self.features), required=list(self.required), train_rows=self.train_rows)
 
     @classmethod
     def load(cls, models: Folder) -> Self:
-        """Read a saved model. ``FileNotFoundError`` is raised if any part of it is absent."""
-        if models.was_cut_short():
-            raise FileNotFoundError(f"Saving stopped half-way, so models and thresholds may not match: {models}")
-        folder = models / cls.name
+        """Read the newest saved model. ``FileNotFoundError`` is raised if any part of it is absent."""
+        folder = saved_version(models, cls.name) / cls.name
         manifest = folder.require_finished(f"Model '{cls.name}'")
         preparation = cls.preparation_type.load(folder)
         classifier = cls.classifier_type.load((folder / "classifier").require("Classifier").path)
@@ -109,12 +111,12 @@ def _two_class_sizes(rows: DataFrame) -> dict[int, int]:
 
 def _examples(
     rows: DataFrame, features: Sequence[str], fit_preparation: Callable[[], Preparation], balanced: bool
-) -> tuple[DataFrame, Preparation, int]:
-    """Usable rows as _values, _label and _weight, the preparation that was fitted for them, and their number."""
+) -> tuple[DataFrame, Preparation, dict[int, int]]:
+    """Usable rows as _values, _label and _weight, the preparation that was fitted for them, and the class sizes."""
     sizes, preparation = together(rows.sparkSession, [lambda: _two_class_sizes(rows), fit_preparation])
     weighted = balance_classes(rows, "_label", "_weight", sizes) if balanced else rows.withColumn("_weight", F.lit(1.0))
     examples = assemble(weighted, features, preparation, "_values").select("_values", "_label", "_weight")
-    return examples, preparation, sum(sizes.values())
+    return examples, preparation, sizes
 
 
 def _with_vectors(examples: DataFrame) -> DataFrame:
@@ -150,7 +152,8 @@ class LogisticModel(RiskModel):
         coefficients. The intercept is not penalised.
         """
         usable = _usable_rows(df, features, features, label)
-        examples, scaling, rows = _examples(usable, features, lambda: Scaling.fit(usable, measures), balanced)
+        examples, scaling, sizes = _examples(usable, features, lambda: Scaling.fit(usable, measures), balanced)
+        rows = sum(sizes.values())
         # MLlib averages the loss over the weights, which add up to the number of rows.
         estimator = LogisticRegression(
             regParam=penalty / rows, standardization=False, maxIter=max_iterations, tol=1e-12, **_COLUMN_NAMES
@@ -181,6 +184,8 @@ class ForestModel(RiskModel):
         trees: int = FOREST_TREES,
         max_depth: int = FOREST_DEPTH,
         min_leaf_rows: int = 1,
+        max_bins: int = FOREST_BINS,
+        max_training_rows: int = FOREST_TRAINING_ROWS,
         balanced: bool = True,
         seed: int = SEED,
         cache_nodes: bool = True,
@@ -189,16 +194,23 @@ class ForestModel(RiskModel):
 
         Trees grow on bootstrap samples by Gini impurity, and each split considers the square root of
         the number of features. Every level of depth costs another pass over the rows. ``cache_nodes``
-        makes those passes about a third faster, for a few more bytes of cache per row and tree.
+        makes those passes about a third faster, for a few more bytes of cache per row and tree. A feature
+        with more than ``max_bins`` values is split at that many of its quantiles.
+
+        The trees see a seeded sample of about ``max_training_rows``, drawn per class, or all rows if
+        there are no more. Medians, clipping bounds and class weights always come from all rows.
         """
+        if min(max_bins, max_training_rows) < 2:
+            raise ValueError("A forest needs two bins and two training rows at least")
         if trees < 1 or min_leaf_rows < 1 or not 0 <= max_depth <= MAX_FOREST_DEPTH:
             raise ValueError(f"A forest needs a tree, a row per leaf and a depth of at most {MAX_FOREST_DEPTH}")
         required = [name for name in features if name not in measures]
         usable = _usable_rows(df, features, required, label)
-        examples, filling, rows = _examples(usable, features, lambda: Filling.fit(usable, measures), balanced)
+        examples, filling, sizes = _examples(usable, features, lambda: Filling.fit(usable, measures), balanced)
         estimator = ForestEstimator(
             numTrees=trees,
             maxDepth=max_depth,
+            maxBins=max_bins,
             minInstancesPerNode=min_leaf_rows,
             featureSubsetStrategy=str(math.isqrt(len(features))),
             impurity="gini",
@@ -207,7 +219,11 @@ class ForestModel(RiskModel):
             cacheNodeIds=cache_nodes,
             **_COLUMN_NAMES,
         )
-        return cls(features, required, rows, filling, estimator.fit(_with_vectors(lay_out(examples, rows, trees))))
+        quotas = class_quotas(sizes, max_training_rows)
+        shares = {value: quotas[value] / size for value, size in sizes.items()}
+        drawn = draw_per_class(examples.groupBy(examples.columns).count(), shares, seed)
+        forest = estimator.fit(_with_vectors(lay_out(drawn, sum(quotas.values()), trees)))
+        return cls(features, required, sum(sizes.values()), filling, forest)
 
     def score(self, df: DataFrame, name: str = "probability") -> DataFrame:
         return super().score(spread(df), name)
@@ -223,19 +239,34 @@ class ForestModel(RiskModel):
         rows = [f"{text(name)}, {double(share)}, {rank}L" for rank, (name, share) in ranked]
         return _literal_table(spark, "feature, importance, rank_no", rows)
 
-    def save(self, models: Folder) -> None:
+    def write(self, folder: Folder) -> None:
         """Also report the most important features, in the log and as ``top_features.json``."""
-        super().save(models)
+        super().write(folder)
         top_features = dict(self.ranked_features(TOP_FEATURES))
-        (models / self.name).write_json("top_features", top_features)
+        folder.write_json("top_features", top_features)
         log.info("The forest's most important features are %s", ", ".join(top_features))
 
 
 MODEL_TYPES: dict[str, type[LogisticModel | ForestModel]] = {kind.name: kind for kind in (LogisticModel, ForestModel)}
 
 
-def save_models(fitted: Mapping[str, RiskModel], models: Folder) -> None:
-    together(models.spark, [partial(model.save, models) for model in fitted.values()])
+def save_models(fitted: Mapping[str, RiskModel], models: Folder, *beside: Callable[[Folder], object]) -> Folder:
+    """Store models, and whatever the ``beside`` functions write, as one new version. Returns its folder.
+
+    Readers see the earlier models until all of it is written, and for good if any of it fails.
+    """
+    version = models.new_version()
+    writes = [partial(model.write, version / model.name) for model in fitted.values()]
+    with version.writing() as manifest:
+        together(models.spark, [*writes, *[partial(write, version) for write in beside]])
+        manifest["models"] = [model.name for model in fitted.values()]
+    return version
+
+
+def saved_version(models: Folder, model_name: str) -> Folder:
+    """The newest version that holds a model, or the folder itself if there is none."""
+    holding = (version.folder for version in models.finished_versions() if model_name in version.manifest["models"])
+    return next(holding, models)
 
 
 def load_models(models: Folder) -> dict[str, RiskModel]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.functions.metrics import DEFAULT_THRESHOLD
+from riskcube.ml.models import saved_version
 from riskcube.operators.lookup import lookup
 from riskcube.schema import ddl
 from riskcube.sources.storage import Folder
@@ -32,8 +33,8 @@ def read_operating_points(models: Folder) -> DataFrame:
 
 
 def stored_threshold(models: Folder, model_name: str) -> float:
-    """One model's threshold, or 0.5 if the store or its entry is absent."""
-    entry = read_operating_points(models).where(F.col("model_name") == model_name).first()
+    """The threshold that was saved with the newest such model, or 0.5 if the store or its entry is absent."""
+    entry = read_operating_points(saved_version(models, model_name)).where(F.col("model_name") == model_name).first()
     return DEFAULT_THRESHOLD if entry is None or entry.threshold is None else entry.threshold
 
 

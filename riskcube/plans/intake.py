@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcube.ml.models import ForestModel
+from riskcube.ml.models import ForestModel, saved_version
 from riskcube.ml.thresholds import stored_threshold
 from riskcube.operators.intake import (
     FACTOR_COLUMNS,
@@ -36,7 +36,8 @@ class Assessor:
     @classmethod
     def load(cls, models: Folder) -> Assessor:
         """Fails if a part of the forest is absent. Without a stored threshold, 0.5 is used."""
-        loads = [lambda: ForestModel.load(models), lambda: stored_threshold(models, ForestModel.name)]
+        version = saved_version(models, ForestModel.name)
+        loads = [lambda: ForestModel.load(version), lambda: stored_threshold(version, ForestModel.name)]
         return cls(*together(models.spark, loads))
 
     def assess(self, forms: DataFrame) -> DataFrame:

@@ -80,8 +80,8 @@ class Rebuild:
         return list(pending)
 
     def summary(self) -> DataFrame:
-        """One row per model: the sizes of what the stages stored, its roc_auc and its stored threshold."""
-        models = self.root / "models"
+        """One row per model: the sizes of what the stages stored, its roc_auc and its tuned threshold, if any."""
+        models = (self.root / "models").newest_version("Models").folder
         rows, target = read_splits(self.root / "splits")
         counted = {
             "warehouse_rows": self.warehouse.read().fact,
@@ -98,5 +98,5 @@ class Rebuild:
             "test_rows",
             "test_positives",
             "roc_auc",
-            "nvl2(roc_auc, threshold, NULL) AS threshold",
+            "if(is_default, NULL, threshold) AS threshold",
         )

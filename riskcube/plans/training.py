@@ -84,7 +84,7 @@ def train_models(
 ) -> DataFrame:
     """Fit models on the training rows, evaluate them and tune their thresholds on the test rows, and save it all.
 
-    ``rows`` have a ``split`` column. Earlier models stay usable until everything has been computed.
+    ``rows`` have a ``split`` column. Earlier models stay usable until everything has been saved.
     Returns the stored ``training_report``. Its rates at the tuned threshold are a little optimistic,
     since the same rows chose that threshold.
     """
@@ -97,14 +97,8 @@ def train_models(
         .select("model_name", "train_rows", "test_rows", "accuracy", "precision", "recall", "f1", "roc_auc")
         .join(points.select("model_name", "threshold", "tpr", "fpr", "youden_j"), "model_name", "left")
     )
-    writes = [
-        lambda: models.write_table("training_report", report),
-        lambda: save_models(fitted, models),
-        lambda: save_operating_points(points, models),
-    ]
-    with models.writing():
-        stored, *_ = together(models.spark, writes)
-    return stored
+    beside = [lambda version: version.write_table("training_report", report), partial(save_operating_points, points)]
+    return save_models(fitted, models, *beside).read_table("training_report", dict(report.dtypes))
 
 
 def evaluate_models(

@@ -1,11 +1,13 @@
 import shutil
+from contextlib import contextmanager
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from riskcube.ml.forest import lay_out
-from riskcube.ml.models import ForestModel, LogisticModel, load_models
+from riskcube.ml.forest import class_quotas, draw_per_class, lay_out
+from riskcube.ml.models import ForestModel, LogisticModel, load_models, saved_version
 from riskcube.ml.preparation import Filling, Scaling
 from riskcube.ml.thresholds import stored_threshold
 from riskcube.operators.intake import valid_forms, with_features
@@ -96,7 +98,7 @@ def test_the_forest_finds_the_features_that_matter_and_beats_each_alone(spark, f
 
 def test_training_rows_are_laid_out_evenly_even_if_many_are_copies(spark):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS x")
-    laid_out = lay_out(rows, 9000, trees=100_000)
+    laid_out = lay_out(rows.groupBy("x").count(), 9000, trees=100_000)
     assert_rows(laid_out, rows_of(rows))
     assert largest_partition(laid_out) < 2000
 
@@ -106,7 +108,47 @@ def test_a_forest_is_the_same_from_reordered_rows_and_after_reloading(held_out,
     second.save(out)
     reloaded = ForestModel.load(out)
     assert rows_of(probability_gaps({"rf": first}, {"rf": reloaded}, held_out)) == [("rf", 0.0)]
-    assert len(reloaded.classifier.trees) == 5 and len((out / "rf").read_json("top_features")) == 15
+    assert len(reloaded.classifier.trees) == 5
+    assert len((saved_version(out, "rf") / "rf").read_json("top_features")) == 15
+
+
+@contextmanager
+def cluster_of(spark, cores):
+    settings = spark.sparkContext._jsc.sc().conf()
+    settings.set("spark.default.parallelism", str(cores))
+    try:
+        assert spark.sparkContext.defaultParallelism == cores
+        yield
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
+def test_a_sampled_forest_is_the_same_on_any_cluster_and_scores_every_row(spark, awkward_data, fitted, held_out, out):
+    options, outcomes = {"rf": {"trees": 40, "max_training_rows": fitted["rf"].train_rows // 2}}, []
+    for cores in (2, 11):
+        with cluster_of(spark, cores):
+            train_models(study(spark, awkward_data).repartition(cores), out, ["rf"], options=options)
+            forest = ForestModel.load(out)
+            scored = forest.score(held_out).toPandas().sort_values("study_id")
+        outcomes.append((list(scored.probability.dropna()), forest.ranked_features(), stored_threshold(out, "rf")))
+    assert outcomes[0] == outcomes[1]
+
+    assert (forest.train_rows, forest.preparation) == (fitted["rf"].train_rows, fitted["rf"].preparation)
+    importances = dict(forest.ranked_features())
+    assert sum(importances.values()) == pytest.approx(1) and importances["cholcheck"] == 0
+    assert set(list(importances)[:5]) >= {"age", "highbp", "bmi"}
+    assert (scored.probability.isna() == scored[list(CODES)].isna().any(axis=1)).all()
+    rows = usable(scored, CODES)
+    assert roc_area(rows.probability, rows[LABEL]) > max(roc_area(rows[name], rows[LABEL]) for name in FEATURES)
+
+
+def test_the_training_sample_keeps_a_rare_class_and_each_classes_weight(spark):
+    assert class_quotas({0: 99_000, 1: 1000}, 10_000) == {0: 9000, 1: 1000}
+    rows = spark.range(100_000).selectExpr("if(id % 3 = 0, 0, id) _values", "int(id < 1000) _label", "1D _weight")
+    drawn = draw_per_class(rows.groupBy(rows.columns).count(), {0: 9000 / 99_000, 1: 1}, seed=1).toPandas()
+    assert list(drawn.groupby("_label")["count"].sum()) == pytest.approx([9000, 1000], rel=0.03)
+    weights = (drawn["count"] * drawn["_weight"]).groupby(drawn["_label"]).sum()
+    assert list(weights) == pytest.approx([99_000, 1000], rel=0.03)
 
 
 @pytest.mark.parametrize("part", ["lr", "scaling.json", "filling.json", "classifier", "_manifest.json"])
@@ -116,22 +158,29 @@ def test_loading_fails_if_a_part_is_absent(saved_models, out, part):
         load_models(out / "models")
 
 
-def test_a_failed_fit_keeps_the_old_models_and_a_failed_save_blocks_loading(spark, saved_models, awkward_data, out):
+def test_a_failed_fit_or_save_keeps_the_old_models_and_thresholds(spark, saved_models, awkward_data, out, monkeypatch):
     models, rows = out / "models", study(spark, awkward_data)
     shutil.copytree(saved_models.path, models.path)
     with pytest.raises(ValueError, match="both classes"):
         train_models(rows.where(f"{LABEL} = 0"), models, ["lr"])
     assert LogisticModel.load(models).train_rows > 0
 
-    with pytest.raises(InterruptedError), models.writing():
-        raise InterruptedError
-    with pytest.raises(FileNotFoundError, match="half-way"):
-        LogisticModel.load(models)
+    def state():
+        return LogisticModel.load(models).train_rows, stored_threshold(models, "lr"), stored_threshold(models, "rf")
+
+    before, fewer_rows = state(), rows.where("age < 13")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Scaling, "save", Mock(side_effect=InterruptedError))
+        train_models(fewer_rows, models, ["lr"])
+    assert state() == before
+
+    train_models(fewer_rows, models, ["lr"])
+    assert [now == earlier for now, earlier in zip(state(), before)] == [False, False, True]
 
 
 def test_reports_and_thresholds_agree_with_the_models_own_scores(saved_models, fitted, held_out, awkward_data, out):
     train, _ = study_parts(awkward_data)
-    report = saved_models.read_table("training_report").toPandas().set_index("model_name")
+    report = saved_version(saved_models, "rf").read_table("training_report").toPandas().set_index("model_name")
     tables = {name: table.toPandas() for name, table in evaluate_models(fitted, held_out, out).items()}
     for name, model in fitted.items():
         rows = usable(model.score(held_out).toPandas(), model.required)
