@@ -1,4 +1,4 @@
-"""Reductions of Arrow batches that run inside tasks, ahead of a shuffle.
+"""Reductions of Arrow batches that run inside tasks.
 
 This module is sent to the executors by value, so they don't need the package installed.
 """
@@ -6,7 +6,7 @@ This module is sent to the executors by value, so they don't need the package in
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,44 +26,59 @@ def first_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Re
         yield batch.take(first)
 
 
-def pair_moments(batches: Iterator[pa.RecordBatch], partners: Sequence[int]) -> Iterator[pa.RecordBatch]:
-    """Reduce a partition of doubles to ``MOMENTS`` of every column ``a`` with every column ``b`` in ``partners``."""
+def pool_violators(bands: pa.Table) -> pa.Table:
+    """Pool neighbouring bands of scores until their rates, compared as exact fractions, rise strictly."""
+    bands, pools = bands.sort_by("low_score"), []
+    for first, (n, positives) in enumerate(zip(bands["n"].to_pylist(), bands["positives"].to_pylist())):
+        while pools and pools[-1][2] * n >= positives * pools[-1][1]:
+            first, earlier_n, earlier_positives = pools.pop()
+            n, positives = n + earlier_n, positives + earlier_positives
+        pools.append((first, n, positives))
+    firsts = np.array([first for first, _, _ in pools])
+    columns = {name: bands[name].take(firsts) for name in bands.column_names}
+    columns |= {name: np.add.reduceat(bands[name].to_numpy(), firsts) for name in ("n", "positives", "score_sum")}
+    lasts = np.append(firsts[1:], bands.num_rows) - 1
+    return pa.table(columns | {"high_score": bands["high_score"].take(lasts), "band_no": np.arange(len(pools)) + 1})
+
+
+def pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce a partition of doubles to ``MOMENTS`` of every column ``a`` with every column ``b``."""
     total = None
     for batch in batches:
         values = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         complete = np.isfinite(values).all(axis=0)
-        moments = _merge(_without_gaps(values[:, complete], partners), _with_gaps(values[:, ~complete], partners))
+        moments = _merge(_without_gaps(values[:, complete]), _with_gaps(values[:, ~complete]))
         total = moments if total is None else _merge(total, moments)
     if total is not None:
         a, b = np.nonzero(total[0])
-        pair = np.array([a, np.asarray(partners)[b]], dtype=np.int32)
+        pair = np.array([a, b], dtype=np.int32)
         yield pa.record_batch([*pair, *total[:, a, b]], names=["a", "b", *MOMENTS])
 
 
-def _without_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
+def _without_gaps(values: np.ndarray) -> np.ndarray:
     """The moments of rows that have every value, by one matrix product. Each array row is a table column."""
     if not values.size:
-        return np.zeros((len(MOMENTS), len(values), len(partners)))
+        return np.zeros((len(MOMENTS), len(values), len(values)))
     # Measuring from one of the values makes the deviations of a constant column exactly zero.
     shifted = values - values[:, :1]
     centre = shifted.mean(axis=1, keepdims=True)
     deviations, mean = shifted - centre, values[:, :1] + centre
     squares = np.einsum("ij,ij->i", deviations, deviations)[:, None]
-    products = deviations @ deviations[partners].T
-    moments = values.shape[1], mean, mean[partners].T, squares, squares[partners].T, products
+    products = deviations @ deviations.T
+    moments = values.shape[1], mean, mean.T, squares, squares.T, products
     return np.array(np.broadcast_arrays(*moments))
 
 
-def _with_gaps(values: np.ndarray, partners: Sequence[int]) -> np.ndarray:
+def _with_gaps(values: np.ndarray) -> np.ndarray:
     """The moments of the other rows, in which every pair has its own rows and so its own means."""
-    moments = np.zeros((len(MOMENTS), len(values), len(partners)))
-    for slot, partner in enumerate(partners):
+    moments = np.zeros((len(MOMENTS), len(values), len(values)))
+    for partner in range(len(values)):
         rows = values[:, np.isfinite(values[partner])]
         if rows.size:
             both = np.isfinite(rows)
             mean_a, a = _centred(rows, both)
             mean_b, b = _centred(np.broadcast_to(rows[partner], rows.shape), both)
-            moments[:, :, slot] = both.sum(axis=1), mean_a, mean_b, (a * a).sum(1), (b * b).sum(1), (a * b).sum(1)
+            moments[:, :, partner] = both.sum(axis=1), mean_a, mean_b, (a * a).sum(1), (b * b).sum(1), (a * b).sum(1)
     return moments
 
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.functions.batches import MOMENTS, pair_moments
+from riskcube.functions.numbers import finite
 from riskcube.functions.sql import quoted, text, text_array
 from riskcube.operators.ordering import top_ranked
 from riskcube.schema import require_columns
@@ -23,7 +23,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     ``r`` is null if either side is constant over the pair's rows.
     """
     names = text_array(columns)
-    lower_half = _correlate(df, columns, list(range(len(columns)))).where("a >= b")
+    lower_half = _correlate(df, columns).where("a >= b")
     mirrored = lower_half.selectExpr(
         "inline(array_distinct(array(struct(a, b), struct(b AS a, a AS b))))", "pair_rows", "r"
     )
@@ -34,8 +34,15 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def label_correlations(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
     """One row per ``feature``, with pair_rows and its correlation ``r`` with the label."""
-    pairs = _correlate(df, [*features, label], [len(features)]).where("a != b")
-    return pairs.selectExpr(f"{text_array(features)}[a] AS feature", "pair_rows", "r")
+    require_columns(df.columns, [*features, label])
+    cells = df.select(finite(label).alias("y"), F.posexplode(F.array(*map(finite, features))).alias("a", "x"))
+    r = "nanvl(try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)), NULL)"
+    pairs = cells.where("x IS NOT NULL AND y IS NOT NULL")
+    every_feature = df.sparkSession.sql(f"SELECT explode(sequence(0, {len(features) - 1})) AS a")
+    moments = pairs.unionByName(every_feature, allowMissingColumns=True).groupBy("a")
+    return moments.agg(F.count("x").alias("pair_rows"), F.expr(f"{r} AS r")).selectExpr(
+        f"{text_array(features)}[a] AS feature", "pair_rows", "if(abs(r) > 1, sign(r), r) AS r"
+    )
 
 
 def matrix_column(matrix: DataFrame, label: str) -> DataFrame:
@@ -50,7 +57,7 @@ def most_correlated(correlations: DataFrame, count: int = 10) -> DataFrame:
     return top_ranked(correlations.where("r IS NOT NULL").select("feature", "r"), order, count)
 
 
-def _correlate(df: DataFrame, columns: Sequence[str], partners: list[int]) -> DataFrame:
+def _correlate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """pair_rows and r by column number.
 
     Hundreds of SQL aggregates would each update once per row. Matrix products reduce a partition to
@@ -59,10 +66,9 @@ def _correlate(df: DataFrame, columns: Sequence[str], partners: list[int]) -> Da
     require_columns(df.columns, columns)
     schema = "a int, b int, " + ", ".join(f"{name} double" for name in MOMENTS)
     numbers = df.selectExpr(*[f"double({quoted(name)}) AS _{i}" for i, name in enumerate(columns)])
-    partitions = numbers.mapInArrow(partial(pair_moments, partners=partners), schema)
-    every_pair = df.sparkSession.sql(f"SELECT explode(sequence(0, {len(columns) - 1})) AS a").selectExpr(
-        "a", f"explode(array({', '.join(map(str, partners))})) AS b"
-    )
+    partitions = numbers.mapInArrow(pair_moments, schema)
+    every_column = f"explode(sequence(0, {len(columns) - 1}))"
+    every_pair = df.sparkSession.sql(f"SELECT {every_column} AS a").selectExpr("a", f"{every_column} AS b")
 
     def gap(side: str) -> str:
         pair = "OVER (PARTITION BY a, b)"

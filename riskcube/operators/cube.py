@@ -28,9 +28,8 @@ RATE = "diabetes_rate"
 STEP_DIMENSIONS = 5
 # Each dimension takes one bit of the rolled_up column.
 MAX_DIMENSIONS = 62
-MAX_COMMON_VALUES = 10_000
-
-CommonValues = dict[str, dict[int, int]]
+# Up to this many common values are written into the plan; more are joined.
+MAX_LISTED_VALUES = 10_000
 
 
 @dataclass(frozen=True)
@@ -99,26 +98,31 @@ def roll_up(cells: DataFrame, dims: Sequence[str], min_support: Support | int, w
     cells, threshold = _with_threshold(cells, Support.of(min_support), store=in_steps)
     cells, steps = cells.withColumn("rolled_up", F.expr("0L")), [list(dims)]
     if in_steps:
-        common = _common_values(cells, dims, threshold)
-        cells, steps = _roll_up_rare_values(cells, dims, common), _steps(dims, common)
+        cells, largest = _roll_up_rare_values(cells, dims, threshold)
+        steps = _steps(dims, largest)
 
     *pruning_steps, last_step = steps
     settled: list[str] = []
     for step in pruning_steps:
-        expanded = _expand(checkpoint(cells) if settled else cells, step, dims)
+        cells = checkpoint(cells) if settled else cells
         settled += step
-        cells = merge(_prune(expanded, [*within, *settled], _bits(settled, dims), threshold))
+        cells = merge(_expand_and_prune(cells, step, dims, [*within, *settled], threshold))
     return merge(_expand(cells, last_step, dims)).where(f"support >= {threshold}")
 
 
-def _prune(cells: DataFrame, settled: Sequence[str], settled_bits: int, threshold: int) -> DataFrame:
-    """Keep the cells whose prefix, their roll-up over the dimensions still to come, is large.
+def _expand_and_prune(
+    cells: DataFrame, step: Sequence[str], dims: Sequence[str], settled: Sequence[str], threshold: int
+) -> DataFrame:
+    """Expand by one step, keeping the cells whose prefix, their roll-up over the dimensions to come, is large.
 
     Prefixes are known by their hash. A collision can only keep too much, which the last filter removes.
     """
-    prefixed = cells.selectExpr("*", f"xxhash64(rolled_up & {settled_bits}L, {quoted_list(settled)}) AS _prefix")
-    large = prefixed.groupBy("_prefix").agg(F.sum("support").alias("support")).where(f"support >= {threshold}")
-    return lookup(prefixed, materialize(large.select("_prefix")), ["_prefix"], "left_semi")
+    settled_bits, support = f"rolled_up & {_bits(settled, dims)}L", F.sum("support").alias("support")
+    prefix = F.expr(f"xxhash64({settled_bits}, {quoted_list(settled)}) AS _prefix")
+    finest_prefixes = cells.groupBy(*settled, F.expr(f"{settled_bits} AS rolled_up")).agg(support)
+    large = _expand(finest_prefixes, step, dims).groupBy(prefix).agg(support).where(f"support >= {threshold}")
+    expanded = _expand(cells, step, dims).select("*", prefix)
+    return lookup(expanded, materialize(large.select("_prefix")), ["_prefix"], "left_semi")
 
 
 def _with_threshold(cells: DataFrame, support: Support, store: bool = False) -> tuple[DataFrame, int]:
@@ -128,30 +132,36 @@ def _with_threshold(cells: DataFrame, support: Support, store: bool = False) ->
     return cells, threshold
 
 
-def _common_values(cells: DataFrame, dims: Sequence[str], threshold: int) -> CommonValues:
-    """Per dimension, the hashes and supports of the values that reach the threshold; nothing if they are too many."""
-    hashes = ", ".join(f"xxhash64({quoted(name)})" for name in dims)
-    values = cells.selectExpr(f"posexplode(array({hashes})) AS (place, hash)", "support").groupBy("place", "hash")
-    common = values.agg(F.sum("support").alias("rows")).where(f"rows >= {threshold}").take(MAX_COMMON_VALUES + 1)
-    if len(common) > MAX_COMMON_VALUES:
-        return {}
-    return {name: {row.hash: row.rows for row in common if row.place == place} for place, name in enumerate(dims)}
-
+def _roll_up_rare_values(cells: DataFrame, dims: Sequence[str], threshold: int) -> tuple[DataFrame, dict[str, int]]:
+    """Roll up, before any step, the values that are too rare for any large cell.
 
-def _roll_up_rare_values(cells: DataFrame, dims: Sequence[str], common: CommonValues) -> DataFrame:
-    """A value that is not common occurs in no large cell, so it can be rolled up before any step."""
-    kept, bits = {}, ["rolled_up"]
-    for name, hashes in common.items():
-        listed = ", ".join(f"{value}L" for value in hashes)
-        is_common = f"xxhash64({quoted(name)}) IN ({listed})" if listed else "false"
-        kept[name] = F.expr(f"if({is_common}, {quoted(name)}, NULL)")
-        bits.append(f"if({is_common}, 0L, {_bits([name], dims)}L)")
-    return cells.withColumns({**kept, "rolled_up": F.expr(" | ".join(bits))})
-
-
-def _steps(dims: Sequence[str], common: CommonValues) -> list[list[str]]:
+    Also returns the support of the commonest value of each dimension that has a common one.
+    """
+    hashes = {name: f"xxhash64({quoted(name)})" for name in dims}
+    values = cells.selectExpr(f"posexplode(array({', '.join(hashes.values())})) AS (place, _hash)", "support")
+    common = values.groupBy("place", "_hash").agg(F.sum("support").alias("rows")).where(f"rows >= {threshold}")
+    found, is_common, marked = common.take(MAX_LISTED_VALUES + 1), {}, cells
+    if len(found) <= MAX_LISTED_VALUES:
+        for place, name in enumerate(dims):
+            listed = ", ".join(f"{row['_hash']}L" for row in found if row.place == place)
+            is_common[name] = f"{hashes[name]} IN ({listed})" if listed else "false"
+    else:
+        common = materialize(common)
+        found = common.groupBy("place").agg(F.max("rows").alias("rows")).collect()
+        for place, name in enumerate(dims):
+            is_common[name] = f"_common_{place}"
+            own = common.where(f"place = {place}").selectExpr("_hash", f"true AS {is_common[name]}")
+            marked = lookup(marked.withColumn("_hash", F.expr(hashes[name])), own, ["_hash"])
+
+    kept = {name: F.expr(f"if({is_common[name]}, {quoted(name)}, NULL)") for name in dims}
+    bits = " | ".join(f"if({is_common[name]}, 0L, {_bits([name], dims)}L)" for name in dims)
+    largest = {dims[row.place]: row.rows for row in sorted(found, key=lambda row: row.rows)}
+    return marked.withColumns({**kept, "rolled_up": F.expr(bits)}).select(cells.columns), largest
+
+
+def _steps(dims: Sequence[str], largest: dict[str, int]) -> list[list[str]]:
     """Divide the dimensions into steps of similar size. Evenly spread ones prune the most, so they go first."""
-    ordered = sorted(dims, key=lambda name: max(common.get(name, {}).values(), default=0))
+    ordered = sorted(dims, key=lambda name: largest.get(name, 0))
     count = math.ceil(len(dims) / STEP_DIMENSIONS)
     return [ordered[i * len(dims) // count : (i + 1) * len(dims) // count] for i in range(count)]
 

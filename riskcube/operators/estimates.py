@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -63,28 +63,14 @@ def estimate_distinct(
     return hashed.coalesce(MAX_SKETCHES).selectExpr(f"inline(array({', '.join(sketches)}))")
 
 
-def estimate_cube(
-    source: DataFrame,
-    dims: Sequence[str],
-    label: str,
-    min_share: float,
-    population: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    sample_rows: int = 400_000,
-) -> DataFrame:
-    """The large cells of a random sample, labelled, with ``est_share`` and ``est_rate``.
+def estimate_cube(df: DataFrame, dims: Sequence[str], label: str, min_share: float) -> DataFrame:
+    """The labelled cells that hold ``min_share`` of the rows, with ``est_share`` and ``est_rate``.
 
-    ``population`` joins or filters source rows, and runs after sampling so that it costs little. The
-    sample grows until ``sample_rows`` remain or it is the whole source. At the default size a share
-    has a standard error of at most 0.0008, and the rate of a cell holding 1.5% one of at most 0.0065.
+    These have no error at all. A sample would still scan every row, and coded dimensions reduce all
+    rows to a bounded number of finest cells before the shuffle.
     """
-    fraction = 1.25 * sample_rows / max(source.count(), 1)
-    while True:
-        sample = source.sample(fraction, seed=0) if fraction < 1 else source
-        cells = checkpoint(finest_cells(population(sample), dims, label))
-        size = total_support(cells)
-        if size >= sample_rows or fraction >= 1:
-            break
-        fraction *= 1.25 * sample_rows / max(size, 1)
+    cells = checkpoint(finest_cells(df, dims, label))
+    size = total_support(cells)
     return label_cells(roll_up(cells, dims, Support(share=min_share).rows_among(size)), dims).selectExpr(
         *map(quoted, dims),
         f"try_divide(support, {size}) AS est_share",

@@ -42,6 +42,10 @@ class TopGroups:
         groups = iceberg_groups(flat, self.dims, LABEL, self.min_support)
         return checkpoint(top_ranked(groups, risk_order(self.dims), self.count))
 
+    def members(self, rows: DataFrame, top: DataFrame) -> DataFrame:
+        """The rows in the groups that :meth:`find` gave. The limit lets Spark broadcast those."""
+        return join_matching_nulls(rows, top.limit(self.count), self.dims, "left_semi")
+
 
 DEFAULT_GROUPS = TopGroups()
 
@@ -70,8 +74,7 @@ def compare_with_model(
     require_columns(test.columns, [*groups.dims, LABEL], "the test rows")
     top, model = together(out.spark, [lambda: groups.find(flat), lambda: MODEL_TYPES[model_name].load(models)])
 
-    # Only rows of the top groups are scored. The limit tells Spark that those are few enough to broadcast.
-    members = join_matching_nulls(test.where(is_binary(LABEL)), top.limit(groups.count), groups.dims, "left_semi")
+    members = groups.members(test.where(is_binary(LABEL)), top)
     scored = checkpoint(model.score(model.scorable(members)).select(*groups.dims, LABEL, "probability"))
     stats = prediction_stats(scored, "probability", LABEL, groups.dims, threshold)
     return _report(top, join_matching_nulls(top, stats, groups.dims, "left"), ["rank_no"], out, model_name)
@@ -96,12 +99,11 @@ def compare_with_scores(
     Writes ``top_groups_scores.csv`` and ``comparison_scores.csv`` in rank order.
     """
     flat, by = warehouse.flat(), ["model_name", *groups.dims]
-
-    def logged_stats() -> DataFrame:
-        rows = scores_with_answers(scores, flat, groups.dims)
-        return checkpoint(prediction_stats(rows, "score", LABEL, by, threshold))
-
-    top, stats = together(out.spark, [lambda: groups.find(flat), logged_stats])
-    ranks = scores.select("model_name").distinct().selectExpr("*", f"explode(sequence(1L, {groups.count}L)) AS rank_no")
+    top, models = together(
+        out.spark, [lambda: groups.find(flat), lambda: checkpoint(scores.select("model_name").distinct())]
+    )
+    rows = scores_with_answers(scores, groups.members(flat, top), groups.dims)
+    stats = prediction_stats(rows, "score", LABEL, by, threshold)
+    ranks = models.selectExpr("*", f"explode(sequence(1L, {groups.count}L)) AS rank_no")
     expected = ranks.join(top, "rank_no").select("model_name", *top.columns)
     return _report(top, join_matching_nulls(expected, stats, by, "left"), ["rank_no", "model_name"], out, "scores")

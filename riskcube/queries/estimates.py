@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from riskcube.functions.metrics import is_binary
 from riskcube.operators.estimates import estimate_cube, estimate_distinct, estimate_quantiles
 from riskcube.operators.evaluation import outline_roc
-from riskcube.operators.star import flatten
 from riskcube.plans.training import BY_MODEL
-from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWERS, DIMENSIONS, LABEL, MEASURES
 from riskcube.queries.cubes import DETAILED_DIMENSIONS
-from riskcube.queries.inputs import typed_survey
+from riskcube.queries.inputs import flat_warehouse, typed_survey
 from riskcube.queries.scores import roc_curves
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
@@ -38,10 +34,6 @@ def outlined_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimated_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells over eight dimensions that hold about 2% of the labelled patients or more, from a sample."""
-    star = Warehouse.at(spark, data_dir).read()
-
-    def labelled_patients(facts: DataFrame) -> DataFrame:
-        return flatten(replace(star, fact=facts)).where(is_binary(LABEL))
-
-    return estimate_cube(star.fact, DETAILED_DIMENSIONS, LABEL, LARGE_CELL_SHARE, labelled_patients)
+    """The cells over eight dimensions that hold 2% of the labelled patients or more, with their shares and rates."""
+    labelled = flat_warehouse(spark, data_dir).where(is_binary(LABEL))
+    return estimate_cube(labelled, DETAILED_DIMENSIONS, LABEL, LARGE_CELL_SHARE)

@@ -49,7 +49,7 @@ def test_without_dimensions_there_is_the_total_or_nothing(six_rows):
     "width, min_support, listed_values", [(11, 25, 10_000), (7, 1, 10_000), (7, 12, 0), (6, 121, 10_000)]
 )
 def test_pruned_cube_equals_the_full_cube_filtered(spark, monkeypatch, width, min_support, listed_values):
-    monkeypatch.setattr(cube, "MAX_COMMON_VALUES", listed_values)
+    monkeypatch.setattr(cube, "MAX_LISTED_VALUES", listed_values)
     rng = random.Random(width)
     choices = [[0, 1], [0, 0, 0, 0, 1, None], [None, None, 0], list(range(30))]
     rows = [(*(rng.choice(choices[i % 4]) for i in range(width)), rng.choice([0, 1, None])) for _ in range(120)]

@@ -64,13 +64,7 @@ def test_a_small_warehouse_is_cubed_whole(spark, awkward_data):
     assert_rows(estimates.estimated_cube(spark, awkward_data), expected)
 
 
-def test_the_sample_grows_until_enough_of_the_population_is_in_it(spark):
-    source = spark.range(2_000_000).selectExpr("id", "int(id >= 20000) + int(id >= 500000) AS g")
-
-    def every_tenth(rows):
-        return rows.where("id % 10 = 0").selectExpr("g", "int(id % 40 < 10 * g) AS y")
-
-    cube = estimate_cube(source, ["g"], "y", 0.02, every_tenth, sample_rows=50_000)
-    found = {g: rates for g, *rates in rows_of(cube)}
-    expected = {"ALL": [1, 0.435], "1": [0.24, 0.25], "2": [0.75, 0.5]}
-    assert found == {g: pytest.approx(rates, abs=0.012) for g, rates in expected.items()}
+def test_a_large_table_is_cubed_whole_too(spark):
+    groups = spark.range(2_000_000).selectExpr("id", "int(id >= 20000) + int(id >= 500000) AS g")
+    cube = estimate_cube(groups.selectExpr("g", "int(id % 4 < g) AS y"), ["g"], "y", 0.02)
+    assert_rows(cube, [("ALL", 1.0, 0.435), ("1", 0.24, 0.25), ("2", 0.75, 0.5)])
