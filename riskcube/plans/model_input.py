@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,14 @@ from riskcube.functions.metrics import is_binary
 from riskcube.functions.numbers import zero_below
 from riskcube.ml.preparation import Filling, Scaling, assemble
 from riskcube.operators.classes import SEED, TEST_SHARE, class_sizes, stratified_split
-from riskcube.operators.cleaning import fit_bounds, winsorize
+from riskcube.operators.cleaning import coerce_types, fit_bounds, winsorize
 from riskcube.operators.distribution import SUMMARY_COLUMNS, describe
 from riskcube.operators.star import stack
-from riskcube.plans.cleaning import DEFAULT_CLEANING, RECORD_ID, Cleaning, type_answers
+from riskcube.plans.cleaning import DEFAULT_CLEANING, RECORD_ID, Cleaning
 from riskcube.plans.splitting import model_files, train_and_test
-from riskcube.presets import ANSWERS, LABEL, MEASURES, VECTOR_FEATURES
+from riskcube.presets import LABEL, MEASURES, VECTOR_FEATURES
 from riskcube.runtime import together
-from riskcube.schema import absent_columns, require_columns
+from riskcube.schema import Roles, absent_columns, require_columns
 from riskcube.sources.storage import Folder
 
 log = logging.getLogger(__name__)
@@ -28,54 +27,61 @@ log = logging.getLogger(__name__)
 # The mean of scaled values misses zero by less than this, through rounding alone.
 ROUNDING_NOISE = 1e-9
 
+SURVEY_ROLES = Roles(RECORD_ID, LABEL, MEASURES, tuple(name for name in VECTOR_FEATURES if name not in MEASURES))
+
 
 @dataclass(frozen=True)
 class PreparedSurvey:
-    """Labelled rows with ``split`` and ``features``, and the scaling that new rows need."""
+    """Labelled rows with ``split`` and ``features``, all rows typed and clipped, and the scaling for new rows."""
 
     rows: DataFrame
+    clipped: DataFrame
     scaling: Scaling
+    roles: Roles
 
 
 def prepare_survey(
     survey: DataFrame,
     out: Folder,
-    features: Sequence[str] = VECTOR_FEATURES,
-    label: str = LABEL,
+    roles: Roles = SURVEY_ROLES,
     cleaning: Cleaning = DEFAULT_CLEANING,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
 ) -> PreparedSurvey:
     """Type, clip, split by class, scale and assemble. Missing values stay null, and no labelled row is dropped.
 
-    Clipping bounds are fitted on all rows and the scaling on the training rows. Stores the table
-    ``survey_clipped``, ``scaling.json`` and ``preparation_report.json``.
+    The table needs the id, which must be unique, and the label. Features that it lacks are reported and
+    skipped. Clipping bounds are fitted on all rows and the scaling on the training rows. Stores the
+    table ``survey_clipped``, ``scaling.json`` and ``preparation_report.json``.
     """
-    require_columns(survey.columns, [RECORD_ID, *features, label], "the survey")
-    measures = [name for name in features if name in MEASURES]
-    typed = type_answers(survey)
-    bounds = fit_bounds(typed, measures, cleaning.low, cleaning.high) if cleaning.clip else {}
+    require_columns(survey.columns, [roles.id_column, roles.label], "the survey")
+    present, label = roles.among(survey.columns), roles.label
+    if not present.features:
+        raise ValueError(f"The survey has none of the features {', '.join(roles.features)}")
+    typed = coerce_types(survey, present.codes, present.measures, label)
+    clips = cleaning.clip and present.measures
+    bounds = fit_bounds(typed, present.measures, cleaning.low, cleaning.high) if clips else {}
     clipped = out.write_table("survey_clipped", winsorize(typed, bounds))
 
-    rows = stratified_split(clipped.where(is_binary(label)), RECORD_ID, label, test_share, seed)
+    rows = stratified_split(clipped.where(is_binary(label)), roles.id_column, label, test_share, seed)
     train, _ = train_and_test(rows)
     scaling, overall, in_training = together(
         out.spark,
         [
-            lambda: Scaling.fit(train, measures, allow_empty=True),
+            lambda: Scaling.fit(train, present.measures, allow_empty=True),
             lambda: class_sizes(rows, label),
             lambda: class_sizes(train, label),
         ],
     )
     report = {
-        "absent_columns": absent_columns(survey.columns, ANSWERS),
+        "absent_columns": absent_columns(survey.columns, roles.features),
         "clipping_bounds": bounds,
         "class_balance": {"overall": _with_ratios(overall), "train": _with_ratios(in_training)},
     }
     scaling.save(out)
     out.write_json("preparation_report", report)
     log.info("Prepared the survey: %s", report)
-    return PreparedSurvey(assemble(rows, features, scaling), scaling)
+    return PreparedSurvey(assemble(rows, present.features, scaling), clipped, scaling, present)
 
 
 def _with_ratios(sizes: dict[int, int]) -> dict[int, dict[str, float]]:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from riskcube.functions.metrics import is_binary
 from riskcube.ml.preparation import Filling, Scaling, assemble
 from riskcube.operators.classes import balance_classes
+from riskcube.operators.intake import FORM_ID, once_each
 from riskcube.plans.cleaning import RECORD_ID
-from riskcube.plans.model_input import export_prepared_files, prepare_survey
+from riskcube.plans.model_input import SURVEY_ROLES, export_prepared_files, prepare_survey
 from riskcube.plans.splitting import export_model_files, split_warehouse, train_and_test
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import CORE_FEATURES, LABEL, MEASURES, VECTOR_FEATURES
 from riskcube.queries.inputs import STUDY, cells_sql, clipped_sql, each, study
-from riskcube.sources.scratch import scratch_folder
+from riskcube.schema import Roles
+from riskcube.sources.scratch import materialize, scratch_folder
 from riskcube.sources.tables import read_input
 
 _SCALED = """(# - (SELECT avg(#) FROM train))
@@ -38,6 +40,14 @@ def prepared_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepared.rows.selectExpr(RECORD_ID, "split", *MEASURES, LABEL, "features")
 
 
+def prepared_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The intake forms as input for a model of heart disease, without the features age and bmi, which they lack."""
+    roles = Roles(FORM_ID, "heartdiseaseorattack", ("raw_age", "bmi", "height_cm", "weight_kg"), SURVEY_ROLES.codes)
+    forms = materialize(once_each(read_input(spark, data_dir, "intake_forms")))
+    prepared = prepare_survey(forms, scratch_folder(spark), roles)
+    return prepared.rows.selectExpr(FORM_ID, "split", *prepared.roles.measures, roles.label, "features")
+
+
 def preparation_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the study's prepared files for both models, and compare the measures before and after."""
     return export_prepared_files(study(spark, data_dir), scratch_folder(spark))

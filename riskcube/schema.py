@@ -1,4 +1,4 @@
-"""Descriptions of tables: required columns, declared types and the layout of a star schema."""
+"""Descriptions of tables: required columns, declared types, column roles and the layout of a star schema."""
 
 from __future__ import annotations
 
@@ -28,6 +28,31 @@ def ddl(types: ColumnTypes) -> str:
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
 
 
+@dataclass(frozen=True)
+class Roles:
+    """Which column names a row, which is to be predicted, and which features are measured or coded."""
+
+    id_column: str
+    label: str
+    measures: tuple[str, ...]
+    codes: tuple[str, ...]
+
+    def __post_init__(self) -> None:
+        names = [name.lower() for name in (self.id_column, self.label, *self.features)]
+        if len(set(names)) < len(names):
+            raise ValueError(f"A column has two roles: {', '.join(names)}")
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        return (*self.measures, *self.codes)
+
+    def among(self, columns: Iterable[str]) -> Roles:
+        """These roles without the features that a table lacks."""
+        absent = absent_columns(columns, self.features)
+        measures, codes = (tuple(name for name in names if name not in absent) for names in (self.measures, self.codes))
+        return Roles(self.id_column, self.label, measures, codes)
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A set of attributes whose distinct combinations share one table and one surrogate key."""

@@ -7,14 +7,16 @@ from hypothesis import strategies as st
 
 from riskcube.ml.preparation import Filling, Scaling
 from riskcube.operators.classes import balance_classes, class_balance, holdout_quotas, stratified_split
-from riskcube.plans.model_input import export_prepared_files
+from riskcube.plans.cleaning import Cleaning
+from riskcube.plans.model_input import export_prepared_files, prepare_survey
 from riskcube.plans.splitting import export_model_files, read_splits, split_warehouse, train_and_test
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import ANSWER_TYPES, CORE_FEATURES, FEATURES, HEALTH_STAR, LABEL, MEASURES, VECTOR_FEATURES
-from riskcube.queries.features import prepared_survey
+from riskcube.queries.features import feature_vectors, prepared_forms, prepared_survey
 from riskcube.queries.inputs import FLAT_WAREHOUSE, TYPED_SURVEY, clipped_sql, study
+from riskcube.schema import Roles
 from tests.comparing import assert_rows, rows_of, sql_frame, sql_result
-from tests.made_up import frame
+from tests.made_up import frame, write_table
 
 
 def test_missing_labels_are_a_class_and_one_class_needs_no_balancing(spark):
@@ -101,3 +103,40 @@ def test_prepared_survey_is_scaled_by_its_own_training_rows(spark, awkward_data)
     train = measures[prepared.split == "train"]
     features = expected.assign(**((measures - train.mean()) / train.std(ddof=0)))[list(VECTOR_FEATURES)]
     np.testing.assert_allclose(np.stack(prepared.features), features)
+
+
+def test_vectors_list_the_measures_and_then_the_codes_in_their_fixed_order(spark, out):
+    order = "bmi physhlth menthlth age sex income education genhlth highbp highchol smoker physactivity".split()
+    write_table(out.path, "study_rows", [{"study_id": 1, "holdout": False} | {name: i for i, name in enumerate(order)}])
+    assert feature_vectors(spark, out.path).first().features == list(range(12))
+
+
+def test_another_table_is_prepared_by_its_own_roles_without_its_absent_features(spark, out):
+    types = "sale bigint, price string, shop bigint, returned bigint"
+    sales = frame(spark, types, [(i, str(i), 7, i % 2) for i in range(11)])
+    roles = Roles("sale", "returned", ("weight", "price"), ("shop", "colour"))
+    rows = prepare_survey(sales, out, roles, Cleaning(low=0.1, high=0.8)).rows.toPandas().sort_values("sale")
+
+    assert list(rows.price) == [1, 1, 2, 3, 4, 5, 6, 7, 8, 8, 8]
+    train = rows.price[rows.split == "train"]
+    expected = [[(price - train.mean()) / train.std(ddof=0), 7] for price in rows.price]
+    np.testing.assert_allclose(list(rows.features), expected, atol=1e-12)
+    assert out.read_json("preparation_report")["absent_columns"] == ["weight", "colour"]
+    with pytest.raises(ValueError, match="returned"):
+        prepare_survey(sales.drop("returned"), out, roles)
+
+
+def test_forms_are_prepared_once_each_for_a_model_of_heart_disease(spark, sample_data):
+    measures, label = ["raw_age", "height_cm", "weight_kg"], "heartdiseaseorattack"
+    codes = "sex income education genhlth highbp highchol smoker physactivity".split()
+    forms = sql_frame("SELECT DISTINCT * FROM intake_forms ORDER BY form_id", sample_data).set_index("form_id")
+    values = forms[measures].astype(float).replace([np.inf, -np.inf], np.nan)
+    clipped = values.clip(values.quantile(0.01), values.quantile(0.99), axis=1)[forms[label].isin([0, 1])]
+
+    found = prepared_forms(spark, sample_data).toPandas().set_index("form_id").sort_index()
+    assert list(found.columns) == ["split", *measures, label, "features"] and list(found.index) == list(clipped.index)
+    assert (found.split == "test").sum() == math.ceil(len(found) / 5)
+    train = clipped[found.split == "train"]
+    np.testing.assert_allclose(found[measures], clipped)
+    scaled = ((clipped - train.mean()) / train.std(ddof=0)).join(forms[codes].astype(float))
+    np.testing.assert_allclose(np.stack(found.features).astype(float), scaled, atol=1e-9)
