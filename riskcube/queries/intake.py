@@ -19,10 +19,12 @@ from riskcube.operators.intake import (
 )
 from riskcube.plans.cubes import MIN_SUPPORT
 from riskcube.plans.intake import assess_forms, validate_forms
+from riskcube.plans.monitoring import intake_drift
+from riskcube.plans.splitting import train_and_test
 from riskcube.plans.training import train_models
-from riskcube.presets import CUBE_DIMENSIONS, LABEL
+from riskcube.presets import CODES, CUBE_DIMENSIONS, FEATURES, LABEL
 from riskcube.queries.cubes import SAVED_CUBE_SQL
-from riskcube.queries.inputs import each, flat_warehouse, study
+from riskcube.queries.inputs import STUDY, cells_sql, each, flat_warehouse, study
 from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.storage import Folder
 from riskcube.sources.tables import read_input
@@ -146,3 +148,31 @@ def tuned_forest(spark: SparkSession, data_dir: str) -> Folder:
 def form_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assess every valid form with the saved forest and the rules, and return the stored assessments."""
     return assess_forms(_forms(spark, data_dir), tuned_forest(spark, data_dir), scratch_folder(spark))
+
+
+def drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site and feature, how far the valid forms lie from the rows that the forest is trained on."""
+    train, _ = train_and_test(study(spark, data_dir))
+    return intake_drift(_forms(spark, data_dir), train)
+
+
+DRIFT_BY_SITE_SQL = f"""
+    WITH valid AS (FROM {CHECKED_FORMS} WHERE is_valid),
+    usable AS (
+        FROM {STUDY} WHERE NOT holdout AND diabetes_binary IN (0, 1) AND {each("# IS NOT NULL", CODES, " AND ")}),
+    pooled AS (
+        SELECT *, true AS is_form FROM {cells_sql("valid", FEATURES, "site_id")}
+        UNION ALL
+        SELECT *, false FROM {cells_sql("usable", FEATURES)}, (SELECT DISTINCT site_id FROM valid)
+        WHERE value IS NOT NULL),
+    shares AS (
+        SELECT *, count(*) FILTER (is_form) OVER up_to / count(*) FILTER (is_form) OVER whole
+            - count(*) FILTER (NOT is_form) OVER up_to / nullif(count(*) FILTER (NOT is_form) OVER whole, 0) AS gap
+        FROM pooled
+        WINDOW whole AS (PARTITION BY site_id, column_name),
+            up_to AS (PARTITION BY site_id, column_name ORDER BY value))
+    SELECT site_id, column_name AS feature,
+        count(*) FILTER (is_form) AS form_count, avg(value) FILTER (is_form) AS form_mean,
+        count(*) FILTER (NOT is_form) AS train_count, avg(value) FILTER (NOT is_form) AS train_mean,
+        max(abs(gap)) AS max_gap
+    FROM shares GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riskcube.functions.numbers import finite
 from riskcube.ml.thresholds import save_operating_points, with_thresholds
 from riskcube.operators import evaluation
+from riskcube.plans.monitoring import calibrate_scores
 from riskcube.plans.training import BY_MODEL
 from riskcube.presets import LABEL
 from riskcube.queries.inputs import USABLE_SCORES, each
@@ -181,3 +182,8 @@ LOGGED_DECISIONS_SQL = """
         isfinite(score) IS NOT TRUE AS from_margin, (probability >= 0.5)::BIGINT AS predicted
     FROM (SELECT *, 1 / (1 + exp(least(-margin, 700))) AS odds_based FROM model_scores)
     WHERE isfinite(score) OR isfinite(margin)"""
+
+
+def calibrated_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store each model's order-keeping map from score to observed rate, and return its bands."""
+    return calibrate_scores(read_input(spark, data_dir, "model_scores"), scratch_folder(spark))
