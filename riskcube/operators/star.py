@@ -112,11 +112,14 @@ def build_star(rows: DataFrame, spec: StarSpec) -> Star:
     return Star(spec, tables, replace_attributes_by_keys(rows, tables).select(spec.fact_columns))
 
 
-def flatten(star: Star, extra: Sequence[str] = ()) -> DataFrame:
-    """One flat row per fact that finds all its dimension rows, with any ``extra`` fact columns after the id."""
+def flatten(star: Star, extra: Sequence[str] = (), keep_orphans: bool = False) -> DataFrame:
+    """One flat row per fact that finds all its dimension rows, with any ``extra`` fact columns after the id.
+
+    With ``keep_orphans`` the other facts stay too, with null for the attributes that they do not find.
+    """
     rows = star.fact
     for dimension, table in star.dimensions.items():
-        rows = lookup(rows, table, [dimension.key], "inner")
+        rows = lookup(rows, table, [dimension.key], "left" if keep_orphans else "inner")
     id_column, *values = star.spec.flat_columns
     return rows.selectExpr(*map(quoted, [id_column, *extra, *values]))
 

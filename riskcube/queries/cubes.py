@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskcube.operators.cube import Support, iceberg_cube, iceberg_groups, label_cells, risk_order
 from riskcube.operators.ordering import rank_rows, top_ranked
-from riskcube.operators.star import build_star, flatten
+from riskcube.operators.star import build_star, flatten, stack
 from riskcube.plans.cleaning import DEFAULT_CLEANING, RECORD_ID
 from riskcube.plans.comparison import DEFAULT_GROUPS, GROUP_SUPPORT
 from riskcube.plans.cubes import MIN_SUPPORT, TOP_COUNT, RefreshableCube, save_cube
@@ -19,10 +20,12 @@ from riskcube.queries.inputs import (
     FLAT_WAREHOUSE,
     IS_COMPLETE,
     TYPED_SURVEY,
-    WINNING_UPDATES,
+    UPDATE_BATCHES,
     each,
     flat_warehouse,
     typed_survey,
+    update_batches,
+    winners_sql,
 )
 from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.tables import read_input
@@ -167,13 +170,36 @@ def refreshed_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.read()
 
 
-REFRESHED_CUBE_SQL = f"""
-    WITH flat AS {FLAT_WAREHOUSE}, winners AS (SELECT patient_id, {ANSWER_LIST} FROM {WINNING_UPDATES}),
-    merged AS (SELECT * FROM flat ANTI JOIN winners USING (patient_id) UNION ALL SELECT * FROM winners)
-    SELECT later.*, coalesce(earlier.support, 0) AS previous_support
-    FROM ({cube_sql("merged", CUBE_DIMENSIONS)}) AS later
-    LEFT JOIN ({cube_sql("flat", CUBE_DIMENSIONS, "1")}) AS earlier
-        ON {each("later.# IS NOT DISTINCT FROM earlier.#", CUBE_DIMENSIONS, " AND ")}"""
+def _refreshed_sql(batches_before: int, batches_after: int) -> str:
+    def merged(batches: int) -> str:
+        winners = f"(SELECT patient_id, {ANSWER_LIST} FROM {winners_sql(batches)})"
+        return f"(WITH winners AS {winners} FROM flat ANTI JOIN winners USING (patient_id) UNION ALL FROM winners)"
+
+    return f"""
+        WITH flat AS {FLAT_WAREHOUSE}
+        SELECT later.*, coalesce(earlier.support, 0) AS previous_support
+        FROM ({cube_sql(merged(batches_after), CUBE_DIMENSIONS)}) AS later
+        LEFT JOIN ({cube_sql(merged(batches_before), CUBE_DIMENSIONS, "1")}) AS earlier
+            ON {each("later.# IS NOT DISTINCT FROM earlier.#", CUBE_DIMENSIONS, " AND ")}"""
+
+
+REFRESHED_CUBE_SQL = _refreshed_sql(0, UPDATE_BATCHES)
+
+
+def cube_after_each_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh one saved cube from four batches of updates that overtake each other, and return it after each."""
+    cube, states = RefreshableCube(scratch_folder(spark)), []
+    cube.save(Warehouse.at(spark, data_dir))
+    for number, batch in enumerate(update_batches(spark, data_dir)):
+        state = cube.read() if cube.refresh(batch) else cube.read().withColumn("previous_support", F.col("support"))
+        states.append(state.selectExpr(f"{number}L AS batch_no", "*"))
+    return stack(states)
+
+
+CUBE_AFTER_EACH_BATCH_SQL = " UNION ALL ".join(
+    f"SELECT {number}::BIGINT AS batch_no, * FROM ({_refreshed_sql(number, number + 1)})"
+    for number in range(UPDATE_BATCHES)
+)
 
 
 def return_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:

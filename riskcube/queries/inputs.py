@@ -77,6 +77,21 @@ STUDY = f"(SELECT * REPLACE ({FINITE_MEASURES}) FROM study_rows)"
 
 USABLE_SCORES = "(SELECT * FROM model_scores WHERE isfinite(score) AND diabetes_binary IN (0, 1))"
 
-WINNING_UPDATES = f"""(
-    SELECT * FROM {typed_sql("survey_updates")} WHERE patient_id IS NOT NULL AND {IS_COMPLETE}
-    QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)"""
+UPDATE_BATCHES = 4
+
+
+def update_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """All updates, dealt by update_id into batches that overtake each other."""
+    updates = read_input(spark, data_dir, "survey_updates")
+    return [updates.where(f"pmod(update_id, {UPDATE_BATCHES}) = {number}") for number in range(UPDATE_BATCHES)]
+
+
+def winners_sql(batches: int = UPDATE_BATCHES) -> str:
+    """SQL for each patient's newest acceptable update in the first of the :func:`update_batches`."""
+    return f"""(
+        SELECT * FROM {typed_sql("survey_updates")}
+        WHERE patient_id IS NOT NULL AND {IS_COMPLETE} AND update_id & {UPDATE_BATCHES - 1} < {batches}
+        QUALIFY row_number() OVER (PARTITION BY patient_id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1)"""
+
+
+WINNING_UPDATES = winners_sql()

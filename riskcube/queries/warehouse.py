@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskcube.functions.sql import double_array, text
@@ -31,6 +33,8 @@ from riskcube.queries.inputs import (
     each,
     typed_sql,
     typed_survey,
+    update_batches,
+    winners_sql,
 )
 from riskcube.schema import Dimension, StarSpec
 from riskcube.sources.scratch import scratch_folder
@@ -189,6 +193,27 @@ MERGED_PATIENTS_SQL = f"""
     FROM winners"""
 
 
+def compacted_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge three batches of updates, compact, merge the fourth and the first again; return every fact, flattened."""
+    working = Warehouse.at(spark, data_dir).working_copy(scratch_folder(spark))
+    batches = update_batches(spark, data_dir)
+
+    def merge(*numbers: int) -> None:
+        for number in numbers:
+            merge_updates(batches[number], working, working.folder / "rejects" / f"batch={number}")
+
+    merge(0, 1, 2)
+    working.compact()
+    working.expire(retention_seconds=0)
+    revised = working.read().fact.where("update_id IS NOT NULL")
+    merge(3, 0)
+
+    final = working.read()
+    facts = final.fact.join(revised.selectExpr("patient_id", "update_id AS compacted_update_id"), "patient_id", "left")
+    extra = ["compacted_update_id", "update_id", *HEALTH_STAR.keys]
+    return flatten(replace(final, fact=facts), extra, keep_orphans=True)
+
+
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a star of orders, whose customer dimension grows with the data, and return its stored fact table."""
     orders = null_non_finite(read_input(spark, data_dir, "orders")).selectExpr(

@@ -3,14 +3,19 @@ from dataclasses import replace
 import pytest
 
 from riskcube.operators.star import audit, build_star, flatten
+from riskcube.operators.updates import free_key_ranges
 from riskcube.plans.cleaning import NO_CLEANING, Cleaning
+from riskcube.plans.cubes import RefreshableCube
 from riskcube.plans.loading import load_survey
 from riskcube.plans.merging import merge_updates
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import HEALTH_STAR
+from riskcube.queries.inputs import ANSWER_LIST, FINITE_MEASURES, each, winners_sql
+from riskcube.queries.warehouse import compacted_patients
 from riskcube.schema import Dimension, StarSpec
+from riskcube.sources import storage
 from riskcube.sources.tables import TABLE_TYPES
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.made_up import frame, small_warehouse, text_answers, update, write_table
 
 
@@ -92,3 +97,58 @@ def test_merging_keeps_keys_ignores_stale_updates_and_can_be_repeated(spark, out
     merged.compact()
     assert contents(merge(update(10, 0, 4, age=9))) == once
     assert contents(source) == untouched
+
+
+@pytest.mark.parametrize("stored_keys", [(9 * 10**18 - 1, 9 * 10**18), (-1, 2**63 - 1), (0, 2**63 - 2)])
+def test_new_keys_avoid_stored_ones_however_large(spark, out, stored_keys):
+    warehouse = small_warehouse(out, ages=[1, 2])
+    for table in ("dim_demographic", "fact_patient_health"):
+        rows = [row.asDict() for row in warehouse.read().tables[table].collect()]
+        write_table(out.path, table, [row | {"demographic_key": stored_keys[row["demographic_key"]]} for row in rows])
+    updates = frame(spark, TABLE_TYPES["survey_updates"], [update(i, i, 1, age=i + 1) for i in (2, 3, 4)])
+    merge_updates(updates, warehouse, out, free_key_ranges(warehouse.read()))
+    assert_rows(warehouse.flat().select("patient_id", "age"), enumerate([1, 2, 3, 4, 5]))
+
+
+def test_a_merge_that_reuses_a_key_changes_nothing(spark, out):
+    warehouse = small_warehouse(out, ages=[1, 2])
+    with pytest.raises(ValueError, match="already in use"):
+        warehouse.amend(warehouse.read())
+    assert warehouse.version() == 0
+
+
+def test_versions_expire_unless_recent_read_by_a_cube_or_made_by_another_run(spark, out, monkeypatch):
+    warehouse = small_warehouse(out / "source", ages=[1, 2]).working_copy(out / "copy")
+    monkeypatch.setattr(storage, "_OWN_VERSIONS", set())
+    warehouse.replace(warehouse.read(), check=False)
+    cube = RefreshableCube(out / "cube")
+    cube.save(warehouse, ["age"], 2)
+    for _ in range(2):
+        warehouse.replace(warehouse.read(), check=False)
+
+    assert warehouse.superseded() == []
+    assert warehouse.expire(retention_seconds=0) == [out / "copy" / "version-000001"]
+    assert [version.number for version in warehouse.folder.finished_versions()] == [4, 2, 1]
+    cube.refresh(frame(spark, TABLE_TYPES["survey_updates"], [update(1, 0, 1, age=2)]))
+    assert_rows(cube.read().select("age", "support"), [("2", 2), ("ALL", 2)])
+
+
+@pytest.mark.parametrize("tables", ["sample_data", "awkward_data"])
+def test_compaction_between_merges_keeps_winners_orphans_and_keys(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = compacted_patients(spark, data_dir)
+    joins = each("LEFT JOIN dim_# USING (#_key)", [dimension.name for dimension in HEALTH_STAR.dimensions], " ")
+    expected = f"""
+        WITH winners AS {winners_sql()},
+        early AS (SELECT patient_id, update_id AS compacted_update_id FROM {winners_sql(3)}),
+        stored AS (SELECT * REPLACE ({FINITE_MEASURES}) FROM (FROM fact_patient_health {joins}))
+        SELECT patient_id, compacted_update_id, update_id, {ANSWER_LIST} FROM winners LEFT JOIN early USING (patient_id)
+        UNION ALL SELECT patient_id, NULL, NULL, {ANSWER_LIST} FROM stored ANTI JOIN winners USING (patient_id)"""
+    assert_matches_sql(found.drop(*HEALTH_STAR.keys), expected, data_dir)
+
+    star, untouched = Warehouse.at(spark, data_dir).read(), found.where("update_id IS NULL")
+    keys = ["patient_id", *HEALTH_STAR.keys]
+    assert set(rows_of(untouched.select(keys))) <= set(rows_of(star.fact.select(keys)))
+    for dimension, table in star.dimensions.items():
+        meanings = set(rows_of(found.where("update_id IS NOT NULL").select(table.columns))) | set(rows_of(table))
+        assert len(meanings) == len({key for key, *_ in meanings}), dimension.name
