@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from riskcube.functions.metrics import DEFAULT_THRESHOLD
-from riskcube.ml.models import FOREST_DEPTH, FOREST_TREES, MODEL_TYPES, load_models
+from riskcube.ml.models import FOREST_BINS, FOREST_DEPTH, FOREST_TRAINING_ROWS, FOREST_TREES, MODEL_TYPES, load_models
 from riskcube.operators.classes import SEED, TEST_SHARE
 from riskcube.operators.cleaning import HIGH_QUANTILE, LOW_QUANTILE
 from riskcube.operators.star import audit
@@ -22,19 +22,21 @@ from riskcube.plans.exploration import explore_survey
 from riskcube.plans.intake import assess_forms
 from riskcube.plans.loading import check_deliveries, load_deliveries, load_survey, scan_deliveries
 from riskcube.plans.merging import merge_updates
-from riskcube.plans.model_input import export_prepared_files, prepare_survey
+from riskcube.plans.model_input import SURVEY_ROLES, export_prepared_files, prepare_survey
+from riskcube.plans.monitoring import calibrate_scores, intake_drift
 from riskcube.plans.rebuild import Rebuild
 from riskcube.plans.splitting import read_splits, split_by_holdout, split_warehouse, train_and_test
 from riskcube.plans.training import ModelOptions, evaluate_models, score_warehouse, train_models
 from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import COMPARISON_DIMENSIONS, CUBE_DIMENSIONS, LABEL
 from riskcube.runtime import build_session
+from riskcube.schema import Roles
 from riskcube.sources.storage import Folder
 from riskcube.sources.tables import TABLE_TYPES
 from riskcube.streaming.intake import assess_arrivals
 from riskcube.streaming.monitoring import report_intake, report_scores
 from riskcube.streaming.runner import FILES_PER_BATCH, await_all, watch
-from riskcube.streaming.survey import COMPACT_EVERY, clean_arrivals, maintain_cube, maintain_warehouse, warehouse_bounds
+from riskcube.streaming.survey import COMPACT_SHARE, clean_arrivals, maintain_cube, maintain_warehouse, warehouse_bounds
 
 Args = argparse.Namespace
 Option = tuple[str, dict[str, Any]]
@@ -77,6 +79,7 @@ WAREHOUSE = _location("--warehouse", "folder of the warehouse")
 MODELS = _location("--models", "folder of the saved models")
 OUT = _location("--out", "folder for the results")
 DELIVERIES = _location("--deliveries", "a CSV file, a folder of them, or a .parquet table of their lines")
+FORMS = _location("--forms", "Parquet table of intake forms")
 UPDATES = _location("--updates", "Parquet table of new answer sets")
 SURVEY = (
     _location("--survey", "the staged survey as a Parquet table", required=False),
@@ -99,10 +102,18 @@ CUBE = (
 TOP = _value("--top", int, TOP_COUNT, "how many of the highest-risk cells to report")
 RANDOM_SEED = _value("--seed", int, SEED, "seed of the random draws")
 SHARE = _value("--test-share", float, TEST_SHARE, "share of rows held out for testing")
+ROLES = (
+    _value("--id-column", str.lower, SURVEY_ROLES.id_column, "column that names a row"),
+    _value("--label", str.lower, SURVEY_ROLES.label, "column to predict"),
+    _value("--measures", _names, ",".join(SURVEY_ROLES.measures), "comma-separated features to clip and scale"),
+    _value("--codes", _names, ",".join(SURVEY_ROLES.codes), "comma-separated features to leave as they are"),
+)
 TRAINING = (
     _value("--trees", int, FOREST_TREES, "trees in the forest"),
     _value("--max-depth", int, FOREST_DEPTH, "depth limit of a tree, at most 30"),
     _value("--min-leaf-rows", int, 1, "fewest rows in a leaf"),
+    _value("--max-bins", int, FOREST_BINS, "most split points per feature"),
+    _value("--max-training-rows", int, FOREST_TRAINING_ROWS, "size of the sample that the trees grow on"),
     _switch("--no-class-weights", "don't balance the classes"),
     RANDOM_SEED,
 )
@@ -138,8 +149,8 @@ def _split_rows(args: Args) -> tuple[DataFrame, str]:
 
 def _model_options(args: Args) -> ModelOptions:
     weighting = {"balanced": not args.no_class_weights}
-    forest = {"trees": args.trees, "max_depth": args.max_depth, "min_leaf_rows": args.min_leaf_rows, "seed": args.seed}
-    return {"lr": weighting, "rf": weighting | forest}
+    forest = ("trees", "max_depth", "min_leaf_rows", "max_bins", "max_training_rows", "seed")
+    return {"lr": weighting, "rf": weighting | {name: getattr(args, name) for name in forest}}
 
 
 def _arrivals(args: Args, table: str) -> DataFrame:
@@ -188,8 +199,11 @@ def _merge(args: Args) -> None:
 
 @_command("compact", WAREHOUSE)
 def _compact(args: Args) -> None:
-    """Fold the warehouse's merges into whole tables again."""
-    Warehouse(args.warehouse).compact()
+    """Fold the warehouse's merges into whole tables again, and list the versions that nothing needs any more."""
+    warehouse = Warehouse(args.warehouse)
+    warehouse.compact()
+    for version in warehouse.superseded():
+        print(f"Superseded: {version.folder}")
 
 
 @_command(
@@ -223,13 +237,12 @@ def _split(args: Args) -> DataFrame:
     return rows.groupBy("split", args.target).count().orderBy("split", args.target)
 
 
-@_command("prepare", *SURVEY, OUT, *CLIPPING, SHARE, RANDOM_SEED)
+@_command("prepare", *SURVEY, OUT, *ROLES, *CLIPPING, SHARE, RANDOM_SEED)
 def _prepare(args: Args) -> None:
-    """Turn the raw survey into split, scaled feature vectors."""
-    prepared = prepare_survey(
-        _survey(args), args.out, cleaning=_cleaning(args), test_share=args.test_share, seed=args.seed
-    )
-    args.out.write_table("model_input", prepared.rows.select(RECORD_ID, LABEL, "features", "split"), ["split"])
+    """Turn the raw survey, or any table with its own column roles, into split, scaled feature vectors."""
+    roles = Roles(args.id_column, args.label, tuple(args.measures), tuple(args.codes))
+    rows = prepare_survey(_survey(args), args.out, roles, _cleaning(args), args.test_share, args.seed).rows
+    args.out.write_table("model_input", rows.select(roles.id_column, roles.label, "features", "split"), ["split"])
 
 
 @_command("export", *SPLIT_ROWS, OUT)
@@ -280,12 +293,27 @@ def _score(args: Args) -> None:
     score_warehouse(Warehouse(args.warehouse), args.models, args.out)
 
 
-@_command("assess", _location("--forms", "Parquet table of intake forms"), MODELS, OUT)
+@_command("assess", FORMS, MODELS, OUT)
 def _assess(args: Args) -> DataFrame:
     """Assess and explain a table of intake forms."""
     return assess_forms(args.forms.as_parquet(), args.models, args.out).groupBy("at_risk").count()
 
 
+@_command("calibrate", _location("--scores", "Parquet table of logged scores"), OUT)
+def _calibrate(args: Args) -> DataFrame:
+    """Store each logged model's map from score to observed rate."""
+    return calibrate_scores(args.scores.as_parquet(), args.out).orderBy("model_name", "band_no")
+
+
+@_command("drift", FORMS, *SPLIT_ROWS, OUT)
+def _drift(args: Args) -> DataFrame:
+    """Show the sites and features whose forms differ most from the training rows."""
+    rows, target = _split_rows(args)
+    train, _ = train_and_test(rows)
+    gaps = args.out.write_table("intake_drift", intake_drift(args.forms.as_parquet(), train, target))
+    return gaps.orderBy("max_gap", ascending=False)
+
+
 @_command("rebuild", DELIVERIES, OUT, *CLEANING, *TRAINING, _switch("--from-scratch", "don't resume a stopped run"))
 def _rebuild(args: Args) -> DataFrame:
     """Run load, cube, split and train in order, resuming a stopped run."""
@@ -308,11 +336,16 @@ def _stream_cube(args: Args) -> None:
     await_all(maintain_cube(_arrivals(args, "survey_raw"), args.out, args.dims, args.min_support, args.interval))
 
 
-@_command("stream-merge", *STREAM, WAREHOUSE, _value("--compact-every", int, COMPACT_EVERY, "merges per compaction"))
+@_command(
+    "stream-merge",
+    *STREAM,
+    WAREHOUSE,
+    _value("--compact-share", float, COMPACT_SHARE, "share of changed facts at which whole tables are written"),
+)
 def _stream_merge(args: Args) -> None:
     """Keep the warehouse current while answer sets arrive."""
     updates = _arrivals(args, "survey_updates")
-    await_all(maintain_warehouse(updates, Warehouse(args.warehouse), args.interval, args.compact_every))
+    await_all(maintain_warehouse(updates, Warehouse(args.warehouse), args.interval, args.compact_share))
 
 
 @_command("stream-assess", *STREAM, MODELS, OUT)

@@ -92,6 +92,9 @@ def test_a_streamed_update_reaches_the_cube(out, capsys):
         ("check-deliveries --deliveries {0}/survey_lines.parquet", "delivery_report.parquet"),
         ("clean --deliveries {0}/survey_lines.parquet --no-clip", "survey_clean.parquet"),
         ("prepare --survey {0}/survey_raw.parquet --test-share 0.1", "model_input.parquet"),
+        ("prepare --survey {0}/study_rows.parquet --id-column study_id --label sex --codes age", "model_input.parquet"),
+        ("calibrate --scores {0}/model_scores.parquet", "calibration.parquet"),
+        ("drift --forms {0}/intake_forms.parquet --study {0}/study_rows.parquet", "intake_drift.parquet"),
         ("export --study {0}/study_rows.parquet", "test_rf.csv"),
         ("refresh-cube --warehouse {0} --updates {0}/survey_updates.parquet --dims sex", "version-000002"),
     ],
