@@ -1,4 +1,4 @@
-from riskcube.operators.intake import FINDING_COLUMNS, SCORE_COLUMNS, with_explanations, with_features
+from riskcube.operators.intake import FINDING_COLUMNS, SCORE_COLUMNS, decode_answers, with_explanations, with_features
 from riskcube.plans.intake import validate_forms
 from riskcube.sources.tables import TABLE_TYPES
 from tests.comparing import assert_rows, rows_of
@@ -54,3 +54,19 @@ def test_limits_include_their_ends(spark, out):
     assert_rows(valid.select("form_id"), [(0,), (1,)])
     expected = [(2, sorted(lowest)), (3, sorted(highest)), (4, ["physhlth", "stroke"])]
     assert_rows(rejected.select("form_id", "violations"), expected)
+
+
+def test_codes_are_decoded_to_their_labels(spark):
+    labels = {
+        "sex": ["female", "male"],
+        "education": [None, "below primary", "primary", "lower secondary", "upper secondary", "some college"]
+        + ["college graduate"],
+        "income": [None, "under 10k", "10k-15k", "15k-20k", "20k-25k", "25k-35k", "35k-50k", "50k-75k", "over 75k"],
+        "genhlth": [None, "excellent", "very good", "good", "fair", "poor"],
+    }
+    flags = """smoker physactivity fruits veggies hvyalcoholconsump diffwalk highbp highchol cholcheck stroke
+        heartdiseaseorattack anyhealthcare nodocbccost"""
+    labels |= dict.fromkeys(flags.split(), ["no", "yes"])
+    forms = frame(spark, TABLE_TYPES["intake_forms"], [form(code, **dict.fromkeys(labels, code)) for code in range(10)])
+    expected = [(code, *[dict(enumerate(names)).get(code) for names in labels.values()]) for code in range(10)]
+    assert_rows(decode_answers(forms).select("form_id", *labels), expected)

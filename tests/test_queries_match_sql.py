@@ -47,3 +47,12 @@ def test_query_matches_sql(comparisons, name, tables):
 def test_every_sql_constant_belongs_to_a_query():
     constants = {name for module in MODULES for name in vars(module) if name.endswith("_SQL")}
     assert constants == {f"{name.upper()}_SQL" for name in STATED_QUERIES}
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["merged_patients", "refreshed_cube", "all_codes_cube", "top_groups_against_scores", "roc_curves", "drift_by_site"],
+)
+def test_the_plan_for_large_tables_matches_sql_too(spark, awkward_data, large_table_plans, name):
+    query, sql = STATED_QUERIES[name]
+    assert_matches_sql(query(spark, awkward_data), sql, awkward_data)
