@@ -6,21 +6,25 @@ the columns that they were given.
 
 from __future__ import annotations
 
-from functools import partial
+import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskcube.llm import bpe
-from riskcube.llm.frames import carry, store_outcome
+from riskcube.llm.frames import bytes_of, carry, digest_of, store_outcome
 from riskcube.llm.minhash import MinHash
 from riskcube.llm.mixing import cycled_weights, mix
 from riskcube.llm.near_duplicates import drop_near_duplicates
 from riskcube.llm.quality import drop_low_quality
 from riskcube.llm.queries import SOURCE_WEIGHTS
 from riskcube.llm.repeats import remove_repeats
+from riskcube.runtime import build_session
 from riskcube.sources.tables import read_input
 
+# Fifty words of four letters, so that a repeated passage of over fifty words goes even if its words are short.
+PASSAGE_BYTES = 250
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, among them all null, empty and very short texts."""
@@ -36,12 +40,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut every repeated passage of 400 bytes or more, and count ``n_chars`` anew.
+    """Cut every repeated passage of ``PASSAGE_BYTES`` or more, and count ``n_chars`` anew.
 
     Every row stays, with an empty text if it had none or loses all of it.
     """
     others = [name for name in docs.columns if name != "text"]
-    cut = remove_repeats(docs.select(carry(docs, others).alias("others"), "text"), 400, as_text=True)
+    rows = docs.select(carry(docs, others).alias("others"), "text")
+    cut = remove_repeats(rows, PASSAGE_BYTES, spacing=48, as_text=True)
     changed = {"text": F.col("remaining"), "n_chars": F.length("remaining").cast("long")}
     return cut.select(*[changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns])
 
@@ -52,8 +57,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of token ``ids`` for each row of the mix, repeats included. A null or empty text has none."""
-    return bpe.encode(docs, keep=["doc_id", "lang", "source"]).withColumn("n_tokens", F.size("ids").cast("long"))
+    """One row of token ``ids`` for each row of the mix, repeats included. A null or empty text has none.
+
+    ``lossless`` says whether decoding the ids gives the text back.
+    """
+    rows = docs.select("doc_id", "lang", "source", "text", digest_of(bytes_of("text")).alias("digest"))
+    decoded = bpe.decode(bpe.encode(rows, keep=["doc_id", "lang", "source", "digest"]))
+    added = {"n_tokens": F.size("ids").cast("long"), "lossless": digest_of(F.col("decoded")) == F.col("digest")}
+    return decoded.withColumns(added).drop("digest", "decoded")
 
 
 STAGES = [
@@ -66,8 +77,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet on shared storage for the next to read."""
-    docs = read_input(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = store_outcome(spark, partial(stage, spark, docs, data_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is Parquet on shared storage until the next has been stored."""
+
+    def result_after(count: int) -> DataFrame:
+        if count == 0:
+            return read_input(spark, data_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return store_outcome(spark, lambda: stage(spark, result_after(count - 1), data_dir))
+
+    return result_after(len(STAGES))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to the token ids of a training mix.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("out", help="a new folder for the table of token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.out)
