@@ -15,20 +15,23 @@ BLOCK_TAGS = HEADINGS | set(
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN_TAGS = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+UNSEEN_TAGS = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 FURNITURE_TAGS = {"aside", "dialog", "footer", "header", "menu", "nav"}
 UNNESTED_TAGS = {"dd", "dt", "li", "td", "th"}
 
 # Words in a class, id or role that name the page's furniture, and those that name its main text.
 FURNITURE_WORDS = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored "
+    "subscribe widget".split()
 )
 MAIN_WORDS = {"article", "entry", "post", "story"}
 
-# A name such as `has-sidebar` or `category-social` describes an element without saying what it is.
-DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*")
+# A name such as `has-sidebar` or `comments-open` describes an element without saying what it is.
+DESCRIBING_NAME = re.compile(r"\b(?:has|with|no|category|tag)[-_]\S*|\b[a-z]+[-_](?:open|closed|enabled)\b")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
@@ -123,7 +126,9 @@ class _BlockSplitter(HTMLParser):
             self._elements += 1
             parent_no = around.parent_no if around.region in INSERTS else around.block_no
             block = (tag, self._elements, parent_no) if tag in BLOCK_TAGS else around[2:]
-            self._open.append(_Element(tag, _region(tag, dict(attrs), around.region), *block))
+            # In a listing, class names such as `comment` only choose colours.
+            attributes = {} if self._open_tags["pre"] or self._open_tags["code"] else dict(attrs)
+            self._open.append(_Element(tag, _region(tag, attributes, around.region), *block))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

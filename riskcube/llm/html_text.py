@@ -71,7 +71,7 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         """The good blocks of one page, joined by empty lines."""
         blocks = page_blocks(html)
-        labels = _weigh_page(blocks, [self.judge(block) for block in blocks])
+        labels = _weigh_page(blocks, _without_menu_titles(blocks, [self.judge(block) for block in blocks]))
         return "\n\n".join(block.text for block, good in zip(blocks, _inherit(blocks, labels)) if good)
 
 
@@ -98,6 +98,18 @@ def _is_main(block: Block) -> bool:
     return block.region is Region.MAIN or (block.region is Region.MAIN_HEADER and block.tag in HEADINGS)
 
 
+def _without_menu_titles(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """A subheading that stands right above bad links is as bad as they are."""
+    above_links = [
+        label is Label.BAD and block.link_chars > 0 and block.region not in INSERTS
+        for block, label in zip(blocks[1:], labels[1:])
+    ]
+    return [
+        Label.BAD if above and block.tag in HEADINGS - {"h1"} else label
+        for block, label, above in zip(blocks, labels, [*above_links, False])
+    ]
+
+
 def _weigh_page(blocks: list[Block], labels: list[Label]) -> list[Label]:
     """Distrust prose outside a marked article of some weight, and accept nearly good prose where there is no other."""
     main_chars = sum(len(block.text) for block, label in zip(blocks, labels) if _is_main(block) and label != Label.BAD)
@@ -124,9 +136,12 @@ def _inherit(blocks: list[Block], labels: list[Label]) -> list[bool]:
 
 
 def _nearest_good(blocks: list[Block], labels: list[Label]) -> list[Block | None]:
-    """For each block, the nearest decided one before it if that is good. An advert between siblings is passed over."""
-    nearest, found = None, []
+    """For each block, the nearest decided one before it if that is good. An article's first block is its good edge."""
+    nearest, in_article, found = None, False, []
     for block, label in zip(blocks, labels):
+        if _is_main(block) and not in_article:
+            nearest = block
+        in_article = _is_main(block)
         found.append(nearest)
         if label is Label.GOOD:
             nearest = block
@@ -136,14 +151,13 @@ def _nearest_good(blocks: list[Block], labels: list[Label]) -> list[Block | None
 
 
 def _interrupts(block: Block, text: Block) -> bool:
+    """Whether a block belongs to an advert or the like that was set between the siblings of a text."""
     return block.region in INSERTS and block.parent == text.parent
 
 
 def _inherited_label(block: Block, label: Label, before: Block | None, after: Block | None) -> Label:
-    """Good between good neighbours or article edges. Beside one: nearly good blocks, its heading and its siblings."""
+    """The label of both neighbours. If they differ, good for an article's blocks, near prose, titles and siblings."""
     good = [neighbour for neighbour in (before, after) if neighbour]
-    if _is_main(block) or len(good) == 2:
-        return Label.GOOD
-    is_sibling = any((neighbour.tag, neighbour.parent) == (block.tag, block.parent) for neighbour in good)
-    leans = label is Label.NEAR_GOOD or (block.tag in HEADINGS and after) or (is_sibling and block.tag != "div")
-    return Label.GOOD if good and leans else Label.BAD
+    is_sibling = block.tag != "div" and any((other.tag, other.parent) == (block.tag, block.parent) for other in good)
+    leans_good = _is_main(block) or label is Label.NEAR_GOOD or (block.tag in HEADINGS and after) or is_sibling
+    return Label.GOOD if len(good) == 2 or (good and leans_good) else Label.BAD

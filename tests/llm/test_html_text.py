@@ -14,6 +14,7 @@ from tests.llm.corpora import assert_clashes_survive, stored_rows, table, with_c
 SENTENCE = "The river rose in the night and it was over the bridge by the time that we came to it."
 PROSE, MORE_PROSE, CHATTER = (f"{start}. {SENTENCE} {SENTENCE} {SENTENCE}" for start in ("First", "Then", "Well"))
 MENU = "<ul><li><a href=/a>Home</a><li><a href=/b>News of the day</a></ul>"
+SCRAPS = [" ", *"< > / <! <![ -- ]]> <? & &# ; = ' p a li main script textarea svg x 1".split()]
 
 main_text = BlockRules().main_text
 
@@ -66,12 +67,16 @@ def test_furniture_goes_even_if_it_reads_like_prose(furniture, container):
     "page, expected",
     [
         ("<article><h1>Hi</h1><p>ok</article><p>Bye", "Hi\n\nok"),
-        (f"<article><header><h1><a href=/>Title</a></h1>By someone</header><p>{PROSE}{MENU}</article>", f"Title\n\n{PROSE}"),
+        (f"<article><header><h1><a href=/>Title</a></h1>By someone</header><p>{PROSE}{MENU}", f"Title\n\n{PROSE}"),
         (f"<article><p>{PROSE}</article><div><p>{CHATTER}</div>", PROSE),
         (f"<form><div class=with-sidebar><main><p>{PROSE}</main></div></form>", PROSE),
+        (f"<main><p>{PROSE}<h2>See also</h2>{MENU}<p>Or these{MENU}<p>Fin</main>", f"{PROSE}\n\nFin"),
+        ("<article class=comments-open><pre>x <span class=comment># why</span></pre>", "x # why"),
         (f"{MENU}<div>{SENTENCE}</div>", SENTENCE),
-        ("<main>a<b>b</b>\n c<br>d<br> <br>e&amp;lt;&#233;&#x1F600;&nbsp;&bogus; 1 < 2", "ab c d\n\ne&lt;é😀 &bogus; 1 < 2"),
-        ("<main><table><tr><td>a<td>b</table><ul><li>c<ul><li>d</ul></ul>e<hr>f</div></span>", "a\n\nb\n\nc\n\nd\n\ne\n\nf"),
+        ("<main>a<b>b</b>\n c<br>d<br> <br>e", "ab c d\n\ne"),
+        ("<main>&amp;lt;&#233;&#x1F600;&nbsp;&bogus; 1 < 2", "&lt;é😀 &bogus; 1 < 2"),
+        ("<main><table><tr><td>a<td>b</table>", "a\n\nb"),
+        ("<main><ul><li>c<ul><li>d</ul></ul>e<hr>f</div></span>", "c\n\nd\n\ne\n\nf"),
     ],
 )
 def test_markup_is_read_as_a_reader_would_see_it(page, expected):
@@ -79,7 +84,7 @@ def test_markup_is_read_as_a_reader_would_see_it(page, expected):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > / <! <![ -- ]]> <? & &# ; = ' p a li main script textarea svg x 1".split() + [" "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(parts):
     assert "  " not in main_text("<main>" + "".join(parts))
 
@@ -91,7 +96,7 @@ def test_null_repeated_deep_and_very_long_pages_with_clashing_columns(spark):
         *[(2, "<main>😀", "😀")] * 2,
         (3, "<div>" * 20_000 + PROSE, PROSE),
         (4, f"<p>{PROSE}" * 5000, "\n\n".join([PROSE] * 5000)),
-        (5, f"<main>&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};", "�A�"),
+        (5, f"<main>&#{'9' * 5000};&#{'0' * 5000}65;&#{'0' * 5000};", "\ufffdA\ufffd"),
     ]
     found = extract_main_text(with_clashes(table(spark, "page_id long, html string", pages), "text", "n_chars"))
     assert_rows(found.select("page_id", "text", "n_chars"), [(i, text, len(text)) for i, _, text in pages])
