@@ -19,7 +19,7 @@ _LOCK = Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the sources to the executors through shared storage, once. An archive from ``--py-files`` is there already."""
+    """Send the sources to the executors through shared storage, once. A ``--py-files`` archive needs none."""
     package = Path(__file__).resolve().parents[1]
     with _LOCK:
         if spark.sparkContext in _SHIPPED or not package.is_dir():

@@ -142,7 +142,7 @@ def judge_urls(
     length are read whole, each repeat of a row counts, and an empty table gives an empty one.
     """
     url, label = text_of(url_col), column(bad_col) if bad_col else F.lit(None).cast("boolean")
-    parsed = pages.select(carry(pages, keep), host_of(url).alias("host"), path_of(url).alias("path"), label.alias("bad"))
+    parsed = pages.select(carry(pages, keep), host_of(url), path_of(url), label).toDF("carried", "host", "path", "bad")
     ruled = parsed.withColumn("fitting", fitting_rule(F.col("host"), F.col("path"), rules))
     bad = F.expr("coalesce(bad, fitting.verdict = 'block')")
     urls = store(ruled.withColumns({"bad": bad, "shape": tree.shape(F.col("path"))}))

@@ -24,8 +24,8 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS\n",
     "it's  they'll\n\n  we'd   'tis 12,5% x² ½",
-    "no break em　wide\u0085next᠎\x1c\x00nul",
-    "Ärger Straße İstanbul ΣΊΣΥΦΟΣ привет 你好世界 😀👩‍👩‍👧 é",
+    "no\u00a0break\u2003em\u3000wide\u0085next\u180e\x1c\x00nul",
+    "Ärger Straße İstanbul ΣΊΣΥΦΟΣ привет 你好世界 😀👩\u200d👩\u200d👧 e\u0301",
     "a<|endoftext|>b  <|endoftext|> <|endoftext|><|endoftext|>\n<|endoftext",
     "new\U00011f04letters\U0001e4d0. \U000e0fffunassigned\U0010ffff!",
 ]
@@ -58,7 +58,8 @@ def words_of(text: str | None) -> list[str]:
 def table(spark: SparkSession, types: str, rows: Iterable[Sequence]) -> DataFrame:
     """Rows in a few partitions. Values that a row lacks at its end are null."""
     schema = to_arrow_schema(StructType.fromDDL(types))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)).coalesce(3)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema)).coalesce(3)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

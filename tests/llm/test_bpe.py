@@ -34,7 +34,7 @@ def test_the_sample_documents_are_encoded_and_decoded_as_by_the_library(spark, s
 @pytest.mark.parametrize("common_word_bytes", [0, 2000])
 def test_odd_texts_survive_the_way_there_and_back(spark, library, large_table_plans, common_word_bytes):
     draw = random.Random(0)
-    parts = [*" \n\t'sdtlv1.|<é語", "  ", " ", "\x1f", "́", "\U00011f04", "\U0001fae8", "'re", "<|endoftext|>"]
+    parts = [*" \n\t'sdtlv1.|<é語", "  ", "\u00a0", "\x1f", "\u0301", "\U00011f04", "\U0001fae8", "'re", "<|endoftext|>"]
     scrambled = ["".join(draw.choices(parts, k=draw.randrange(30))) for _ in range(3000)]
     texts = [*ODD_TEXTS, *scrambled, prose(1, 50_000), "x" * 100_000, " " * 50_000 + "end"]
     rows = [*enumerate(texts), (None, prose(2, 20)), *[(1, prose(3, 20))] * 200]
@@ -54,7 +54,8 @@ def test_each_distinct_word_is_in_the_table_once(spark):
 def test_any_ids_are_decoded_as_by_the_library(spark, library):
     draw = random.Random(0)
     lists = [[draw.randrange(draw.choice([256, 50_300])) for _ in range(draw.randrange(40))] for _ in range(300)]
-    rows = [*[(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists], (None, ""), ([None, 64, -1], "a")]
+    rows = [(ids, library.decode(ids, skip_special_tokens=False)) for ids in lists]
+    rows += [(None, ""), ([None, 64, -1], "a")]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_rows(bpe.decode(table(spark, "ids array<int>", rows)), rows)
 

@@ -33,8 +33,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, out):
     assert Counter(row.source for row in mixed.collect()) == {"a": 20, "b": 8, "c": 4}
 
     library = Tokenizer.from_buffer(read_vocabulary("byte_bpe_50k.json"))
-    expected = [(i, library.encode(text).ids) for i, text in rows_of(mixed.select("doc_id", "text"))]
-    assert_rows(encoded.select("doc_id", "ids"), expected)
+    expected = [(i, library.encode(text).ids, True) for i, text in rows_of(mixed.select("doc_id", "text"))]
+    assert_rows(encoded.select("doc_id", "ids", "lossless"), expected)
     assert_rows(corpus_pipeline.run(spark, out.path), rows_of(encoded))
 
 

@@ -20,7 +20,8 @@ UNSEEN = "θα ψυ φω ξε δη γο".split()
 def training(spark):
     kinds = [(SOFT, "soft"), (HARD, "hard"), (HARD_CYRILLIC, "hard")]
     rows = [(i, prose(i, 80, syllables), lang) for i in range(40) for syllables, lang in kinds]
-    return documents(spark, [*rows, *rows[:1] * 70, (1, prose(1, 80, UNSEEN), None), (2, None, "none"), (3, "42", "none")])
+    unusable = [(1, prose(1, 80, UNSEEN), None), (2, None, "none"), (3, "42", "none")]
+    return documents(spark, [*rows, *rows[:1] * 70, *unusable])
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def test_the_model_ignores_the_order_of_rows_and_counts_all_of_them(model, train
 
 def test_odd_repeated_and_very_long_texts_with_clashing_columns(spark, model):
     hard_at_the_end = f"{'1 ' * 200_000}la {prose(1, 20_000, HARD)}"
-    rows = [*enumerate([*ODD_TEXTS, "12 + 3 = 15 😀 ́", "a"]), *[(None, hard_at_the_end, "soft")] * 2]
+    rows = [*enumerate([*ODD_TEXTS, "12 + 3 = 15 😀 \u0301", "a"]), *[(None, hard_at_the_end, "soft")] * 2]
     found = model.predict(with_clashes(documents(spark, rows), "lang_pred", "score", "rejected"))
     without_letters = [(doc_id, 0.0, True) for doc_id in (0, 1, 2, len(ODD_TEXTS))]
     assert_rows(found.where("lang_pred = 'und'").select("doc_id", "score", "rejected"), without_letters)

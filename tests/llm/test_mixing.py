@@ -79,7 +79,8 @@ def test_excess_moves_on_until_every_cap_holds(spark, total, expected):
 
 def test_the_seed_chooses_the_documents_and_unnamed_sources_are_left_out(spark):
     docs = documents(spark, [(i, "two words", None, "ab"[i % 2]) for i in range(200)])
-    one, other = ({row.doc_id for row in mix(docs, named_weights({"a": 1}), total_words=100, seed=s).collect()} for s in (1, 2))
+    mixes = [mix(docs, named_weights({"a": 1}), total_words=100, seed=seed) for seed in (1, 2)]
+    one, other = ({row.doc_id for row in mixed.collect()} for mixed in mixes)
     assert len(one) == len(other) == 50 and one != other and not any(doc_id % 2 for doc_id in one | other)
 
 

@@ -48,7 +48,8 @@ def classes_by_all_pairs(rows, size, percent):
 
 
 def test_the_sample_documents_are_classed_as_by_comparing_all_pairs(spark, sample_data):
-    expected = classes_by_all_pairs([(row["doc_id"], row["text"]) for row in stored_rows(sample_data, "documents")], 3, 85)
+    rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_data, "documents")]
+    expected = classes_by_all_pairs(rows, 3, 85)
     assert not all(kept for *_, kept in expected)
     assert_rows(near_duplicate_documents(spark, sample_data), expected)
 
@@ -61,7 +62,7 @@ def test_crowds_chains_and_near_misses_lose_no_link_in_tiny_tiles(spark, monkeyp
     for seed in range(30):
         chain.append(edited(chain[-1], seed, 3))
     # Of 20 shingles, 17 are exactly 85% and 16 are too few.
-    on_the_edge = [" ".join(prose(seed, 22).split()[:size]) for seed, fewest in ((4, 19), (5, 18)) for size in (22, fewest)]
+    on_the_edge = [prose(4, 22), prose(4, 19), prose(5, 22), prose(5, 18)]
     texts = [*crowd, *loose, *[edited(text, 99, 1) for text in loose[::2]], *chain, *on_the_edge, *[prose(6, 60)] * 120]
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts))

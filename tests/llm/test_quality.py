@@ -29,7 +29,7 @@ def fertility_by_hand(text):
     ranks = rank_encoding(read_vocabulary("byte_bpe_multi_50k.tiktoken"))
     vocabularies = [
         (pieces.encode, lambda token: pieces.id_to_piece(token).startswith("<0x")),
-        (lambda word: ranks.encode_ordinary(f" {word}"), lambda token: "�" in ranks.decode([token])),
+        (lambda word: ranks.encode_ordinary(f" {word}"), lambda token: "\ufffd" in ranks.decode([token])),
     ]
     measures = []
     for encode, is_byte in vocabularies:
@@ -56,8 +56,9 @@ def test_the_sample_documents_are_counted_exactly_and_judged_like_their_labels(s
 def test_odd_repeated_and_very_long_texts_with_clashing_columns(spark):
     half_repeated = " ".join([prose(1, 15), prose(2, 30), prose(1, 15)])
     measured = [prose(3, 60_000), prose(4, 70, ETHIOPIC), "你好世界 😀 ok", half_repeated]
-    texts = [*measured, *ODD_TEXTS, "a\n \n \na\na \nb\r\nb\r\n\n", "x x x x", prose(5, 49), prose(5, 50), "w" * 200_000]
-    rows = [*enumerate(texts), (None, half_repeated), (None, half_repeated), (None, "　" * 1_500_000 + "!")]
+    texts = [*measured, *ODD_TEXTS, "a\n \n \na\na \nb\r\nb\r\n\n", "x x x x"]
+    texts += [prose(5, 49), prose(5, 50), "w" * 200_000]
+    rows = [*enumerate(texts), (None, half_repeated), (None, half_repeated), (None, "\u3000" * 1_500_000 + "!")]
     found = judge_quality(with_clashes(documents(spark, rows), *COUNTS, "kept", "script"))
 
     assert_rows(found.select("doc_id", *COUNTS, "base_failed"), [(i, *counts_by_hand(text)) for i, text in rows])
@@ -70,7 +71,8 @@ def test_odd_repeated_and_very_long_texts_with_clashing_columns(spark):
 def test_bands_follow_the_language_or_else_the_script_and_ignore_a_crowd_of_copies(spark, large_table_plans):
     usual = [(i, prose(i, 200), "aa") for i in range(20)] + [(i, prose(i, 200, ETHIOPIC), "bb") for i in range(20, 40)]
     by_script = [(40, prose(40, 200, ETHIOPIC), None), (41, prose(41, 200), "rare")]
-    junk = [(50, prose(50, 200, ETHIOPIC), "aa"), *[(i, prose(51, 200).replace(" ", " | "), "aa") for i in range(51, 151)]]
+    junk = [(50, prose(50, 200, ETHIOPIC), "aa")]
+    junk += [(i, prose(51, 200).replace(" ", " | "), "aa") for i in range(51, 151)]
     docs = documents(spark, [*usual, *by_script, *junk]).select("doc_id", "text", "lang")
     assert_rows(drop_low_quality(docs), [*usual, *by_script])
 

@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from riskcube.llm.queries import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from riskcube.llm.top_k import top_k
 from tests.comparing import assert_matches_sql, assert_rows
@@ -35,12 +33,14 @@ def test_uneven_huge_repeated_and_unusable_vectors(spark):
     assert_rows(top_k(rows, rows), best_by_sorting(usable[:5], usable, 10))
 
     beyond = table(spark, INTEGERS, [(1, [2**62]), (2, [-(2**62)])])
-    assert_rows(top_k(beyond.where("vec_id = 1"), beyond, exclude_own=False), [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))])
+    clamped = top_k(beyond.where("vec_id = 1"), beyond, exclude_own=False)
+    assert_rows(clamped, [(1, 1, 1, 2**63 - 1), (1, 2, 2, -(2**63))])
 
 
 def test_vectors_with_a_missing_or_infinite_component_take_no_part(spark, out):
-    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [NAN, 9.0]), (3, [INF, 0.0]), (4, [None, 1.0]), (100, [-INF, 1.0])]
-    embeddings = out.write_table("embeddings", table(spark, "vec_id long, embedding array<float>", [*rows, (200, None)]))
+    rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (2, [NAN, 9.0]), (3, [INF, 0.0]), (4, [None, 1.0])]
+    rows += [(100, [-INF, 1.0]), (200, None)]
+    embeddings = out.write_table("embeddings", table(spark, "vec_id long, embedding array<float>", rows))
     assert_rows(nearest_embeddings(spark, out.path), [(0, 1, 1, (512 - 2) * 1024)])
     assert_rows(top_k(embeddings.where("vec_id = 1"), embeddings, 1, exclude_own=False), [(1, 1, 1, 2.0)])
 

@@ -26,7 +26,8 @@ RULED = [
 
 
 def test_the_sample_pages_follow_the_rules(spark, sample_data):
-    verdicts = {"org/": "allow", "com/fr/": "allow", "com/de/": "block", "example.org/es/": "block", "example.org/en/1": "block"}
+    verdicts = {"org/": "allow", "com/fr/": "allow"}
+    verdicts |= dict.fromkeys(["com/de/", "example.org/es/", "example.org/en/1"], "block")
     found = {row[0]: row[1:5] for row in rows_of(page_verdicts(spark, sample_data))}
     pages = stored_rows(sample_data, "pages")
     assert len(found) == len(pages)
@@ -71,7 +72,8 @@ def test_templates_generalise_merge_and_reject(spark, large_table_plans):
     }
     rows = table(spark, PAGE_TYPES, [*labelled, *[(f"https://{url}", None) for url in expected]])
     found = judge_urls(rows, [Rule("allow", "a.example", "/user/friend/")], bad_col="spam").where("spam IS NULL")
-    judged = {url.removeprefix("https://"): rest for url, *rest in rows_of(found.select("url", "template", "verdict", "purity"))}
+    outcomes = rows_of(found.select("url", "template", "verdict", "purity"))
+    judged = {url.removeprefix("https://"): rest for url, *rest in outcomes}
     assert {url: tuple(rest[:2]) for url, rest in judged.items()} == expected
 
     # The labels of host, /user, /user/* and /user/*/likes, each with the one that the rule gives.
