@@ -34,7 +34,6 @@ from riskcube.queries.inputs import (
     typed_sql,
     typed_survey,
     update_batches,
-    winners_sql,
 )
 from riskcube.schema import Dimension, StarSpec
 from riskcube.sources.scratch import scratch_folder
