@@ -1,35 +1,27 @@
 """Byte-level BPE through a table of distinct words.
 
 Spark splits the texts into words and counts them, and each distinct word is encoded once. The ids return to
-their positions by a join in two parts: the commonest words, up to a fixed number of bytes, are broadcast, and
-all others are joined by a shuffle, in which no word can be hot. Decoding joins ids to the vocabulary's pieces.
+their positions by a join in two parts. The commonest words, up to a fixed number of bytes, are broadcast, and a
+text keeps just their *entries*, a byte or two per word. All other words are joined by a shuffle, in which none
+can be hot. Decoding is a broadcast join of the ids to the vocabulary's pieces.
+
+Both broadcast joins work on Arrow lists, since a Spark row for every token costs several times as much.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskcube.llm.frames import (
-    carry,
-    column,
-    compute_columns,
-    digest_of,
-    map_batches,
-    offsets_of,
-    store,
-    text_of,
-    with_carried,
-)
+from riskcube.llm.frames import CHUNK_BYTES, carry, column, compute_columns, offsets_of, store, text_of, with_carried
 from riskcube.llm.vocabularies import json_tokenizer, read_vocabulary, share_vocabulary
-from riskcube.operators.lookup import lookup
 from riskcube.sources.scratch import scratch_folder, scratch_scope
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -72,24 +64,32 @@ def encode(
     part of the word table and has no effect on the result.
     """
     spark = docs.sparkSession
-    rows = docs.select(carry(docs, keep), text_of(text_col).alias("text"))
-    rows = rows.withColumn("digest", digest_of(F.col("text")))
-
-    rare_folder = scratch_folder(spark)
+    text_folder, rare_folder = scratch_folder(spark), scratch_folder(spark)
     with scratch_scope(spark):
         table = store(word_table(docs, tokenizer, text_col))
         is_common = _commonest(table, common_word_bytes)
-        common = spark.sparkContext.broadcast(table.where(is_common).select("word", "ids").toArrow().combine_chunks())
-        rare = store(_rare_ids(rows, table.where(is_common), table.where(~is_common)), rare_folder)
+        common = table.where(is_common).toArrow().sort_by([("occurrences", "descending")])
+        common_words, common_ids = (spark.sparkContext.broadcast(common[c].combine_chunks()) for c in ("word", "ids"))
+
+        row = F.monotonically_increasing_id().alias("row")
+        split = docs.select(row, carry(docs, keep), _words(text_of(text_col)).alias("words"))
+        outputs = "entries binary, rare array<string>"
+        entered = compute_columns(split, ["words"], lambda words: _enter_words(words, common_words.value), outputs)
+        texts = store(entered, text_folder)
+        rare_ids = store(_rare_ids(texts, table.where(~is_common)), rare_folder)
 
-    split = lookup(rows, rare, ["digest"]).select("carried", _words(F.col("text")).alias("words"), "rare", "sizes")
+    parts = texts.drop("rare").join(rare_ids, "row", "left")
     encoded = compute_columns(
-        split, ["words", "rare", "sizes"], lambda *chunk: [_place_ids(common.value, *chunk)], "ids array<int>"
+        parts,
+        ["entries", "rare_ids", "sizes"],
+        lambda *chunk: [_place_ids(*chunk, common_ids.value)],
+        "ids array<int>",
+        CHUNK_BYTES // 4,
     )
     return with_carried(encoded, "ids")
 
 
-def piece_table(spark: SparkSession, tokenizer: str = DEFAULT_TOKENIZER) -> DataFrame:
+def piece_table(tokenizer: str = DEFAULT_TOKENIZER) -> pa.Table:
     """``(id, piece)``: the bytes that each id of the vocabulary stands for, special tokens included."""
     file = read_vocabulary(tokenizer)
     _require_plain_byte_level(json.loads(file))
@@ -98,7 +98,7 @@ def piece_table(spark: SparkSession, tokenizer: str = DEFAULT_TOKENIZER) -> Data
     byte_of = {chr(b if chr(b).isprintable() and b != 32 else next(stand_ins)): b for b in range(256)}
     ids = json_tokenizer(file).get_vocab(with_added_tokens=True)
     pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in ids]
-    return spark.createDataFrame(pa.table({"id": pa.array(list(ids.values()), pa.int32()), "piece": pieces}))
+    return pa.table({"id": pa.array(list(ids.values()), pa.int32()), "piece": pieces})
 
 
 def decode(
@@ -108,13 +108,10 @@ def decode(
 
     A null or empty list gives an empty text, and null or unknown ids are skipped. Lists may have any length.
     """
-    tokens = rows.select(carry(rows, keep), F.posexplode_outer(column(ids_col)).alias("position", "id"))
-    # The vocabulary file is of bounded size. A broadcast join leaves the tokens of a row together and in order.
-    pieces = tokens.join(F.broadcast(piece_table(rows.sparkSession, tokenizer)), "id", "left").selectExpr(
-        "if(position > 0, NULL, carried) AS carried", "nvl(position, 0) AS position", "nvl(piece, X'') AS piece"
-    )
-    schema = pieces.select("carried", F.lit("").alias("decoded")).schema
-    return with_carried(map_batches(pieces, _concatenate_pieces, schema), "decoded")
+    pieces = rows.sparkSession.sparkContext.broadcast(piece_table(tokenizer))
+    lists = rows.select(carry(rows, keep), F.coalesce(column(ids_col), F.array()).cast("array<int>").alias("ids"))
+    decoded = compute_columns(lists, ["ids"], lambda ids: [_join_pieces(ids, pieces.value)], "decoded string")
+    return with_carried(decoded, "decoded")
 
 
 def _words(text: Column) -> Column:
@@ -142,44 +139,52 @@ def _commonest(table: DataFrame, max_bytes: int) -> Column:
     return level >= levels[fitting - 1][0] if fitting else F.lit(False)
 
 
-def _rare_ids(rows: DataFrame, common: DataFrame, rare: DataFrame) -> DataFrame:
-    """Per distinct text, the ids of its rare words by position, and how many ids each of those words has."""
-    words = rows.select("digest", F.posexplode(_words(F.col("text"))).alias("position", "word"))
-    placed = words.join(F.broadcast(common.select("word")), "word", "left_anti").join(rare, "word")
-    by_text = placed.groupBy("digest").agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).alias("words"))
-    return by_text.selectExpr("digest", "flatten(words.ids) AS rare", "transform(words.ids, ids -> size(ids)) AS sizes")
-
-
-def _place_ids(common: pa.Table, words: pa.ListArray, rare: pa.ListArray, sizes: pa.ListArray) -> pa.ListArray:
-    """The ids of each text. A word that the common table lacks takes the text's next rare ids."""
-    entries = pc.index_in(words.flatten(), value_set=common["word"]).fill_null(-1).to_numpy().copy()
-    entries[entries < 0] = common.num_rows + np.arange(len(sizes.flatten()))
-    rare_ids = pa.ListArray.from_arrays(offsets_of(sizes.flatten().to_numpy()), rare.flatten(), common["ids"].type)
-    word_ids = pa.concat_arrays([*common["ids"].chunks, rare_ids]).take(entries)
-    first_ids = offsets_of(word_ids.value_lengths().to_numpy())
-    return pa.ListArray.from_arrays(first_ids[offsets_of(words.value_lengths().to_numpy())], word_ids.flatten())
-
-
-def _concatenate_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the pieces from each position 0 up to the next. The last text of a batch may go on in the next batch."""
-
-    def finished(carried: list[pa.Array], texts: list[bytearray]) -> pa.RecordBatch:
-        decoded = pa.array([text.decode(errors="replace") for text in texts], pa.string())
-        return pa.record_batch([pa.concat_arrays(carried), decoded], names=["carried", "decoded"])
-
-    carried, texts, last_position = [], [], -1
-    for batch in batches:
-        positions = batch["position"].to_numpy()
-        if np.any((positions != 0) & (np.diff(positions, prepend=last_position) != 1)):
-            raise RuntimeError("The pieces of a text arrived out of order")
-        starts, last_position = np.flatnonzero(positions == 0), positions[-1]
-        runs = pa.ListArray.from_arrays(np.concatenate([[0], starts, [len(positions)]]), batch["piece"])
-        rest, *begun = pc.binary_join(runs, pa.scalar(b"", batch["piece"].type)).to_pylist()
-        if texts:
-            texts[-1] += rest
-        if begun:
-            heads = batch["carried"].take(starts)
-            yield finished([*carried, heads[:-1]], [*texts, *begun[:-1]])
-            carried, texts = [heads[-1:]], [bytearray(begun[-1])]
-    if texts:
-        yield finished(carried, texts)
+def _rare_ids(texts: DataFrame, table: DataFrame) -> DataFrame:
+    """Per row, the ids of its rare words by position, and how many ids each of those words has."""
+    placed = texts.select("row", F.posexplode("rare").alias("position", "word")).join(table, "word")
+    by_text = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("position", "ids"))).alias("words"))
+    return by_text.selectExpr("row", "flatten(words.ids) AS rare_ids", "transform(words.ids, x -> size(x)) AS sizes")
+
+
+def _bounds(lists: pa.ListArray) -> np.ndarray:
+    return offsets_of(lists.value_lengths().to_numpy())
+
+
+def _enter_words(words: pa.ListArray, common: pa.Array) -> tuple[list[bytes], pa.ListArray]:
+    """Each text's entries in the common table, from 1 and with 0 for a rare word, and its rare words.
+
+    An entry is written seven bits to a byte, lowest first, with the top bit set on all bytes but its last.
+    """
+    entries = (pc.index_in(words.flatten(), value_set=common).fill_null(-1).to_numpy() + 1).astype(np.uint32)
+    rare = pa.ListArray.from_arrays(offsets_of(entries == 0)[_bounds(words)], words.flatten().filter(entries == 0))
+
+    shifts = range(0, max(1, len(common).bit_length()), 7)
+    starts = offsets_of(sum((entries >> shift > 0 for shift in shifts[1:]), np.ones(len(entries), np.uint8)))
+    packed = np.empty(starts[-1], np.uint8)
+    for place, shift in enumerate(shifts):
+        reaching = np.flatnonzero(entries >> shift) if shift else slice(len(entries))
+        rest = entries[reaching] >> shift
+        packed[starts[reaching] + place] = np.where(rest > 127, rest & 127 | 128, rest)
+    return [part.tobytes() for part in np.split(packed, starts[_bounds(words)][1:-1])], rare
+
+
+def _place_ids(packed: pa.Array, rare: pa.ListArray, sizes: pa.ListArray, common: pa.ListArray) -> pa.ListArray:
+    """The ids of each text. An entry of 0 takes the text's next rare word."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    ends = np.flatnonzero(data < 128)
+    entries, widths = data[ends].astype(np.int64), np.diff(ends, prepend=-1)
+    for back in range(1, widths.max(initial=0)):
+        reaching = np.flatnonzero(widths > back)
+        entries[reaching] = entries[reaching] << 7 | data[ends[reaching] - back] & 127
+
+    rare_words = pa.ListArray.from_arrays(offsets_of(sizes.flatten().to_numpy()), rare.flatten(), common.type)
+    entries[entries == 0] = 1 + len(common) + np.arange(len(rare_words))
+    word_ids = pa.concat_arrays([common, rare_words]).take(entries - 1)
+    first_words = np.searchsorted(ends, offsets_of(pc.binary_length(packed).to_numpy()))
+    return pa.ListArray.from_arrays(_bounds(word_ids)[first_words], word_ids.flatten())
+
+
+def _join_pieces(ids: pa.ListArray, table: pa.Table) -> list[str]:
+    pieces = table["piece"].take(pc.index_in(ids.flatten(), value_set=table["id"])).fill_null(b"")
+    texts = pc.binary_join(pa.ListArray.from_arrays(_bounds(ids), pieces.combine_chunks()), b"")
+    return [text.decode(errors="replace") for text in texts.to_pylist()]

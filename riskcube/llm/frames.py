@@ -87,7 +87,9 @@ def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterator], schema
     return df.mapInArrow(transform, schema)
 
 
-def compute_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[..., Iterable], outputs: str) -> DataFrame:
+def compute_columns(
+    df: DataFrame, inputs: Sequence[str], compute: Callable[..., Iterable], outputs: str, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
     """Replace the ``inputs`` columns by those of the DDL schema ``outputs``, row for row.
 
     ``compute`` gets one Arrow array per input, a chunk at a time, and returns one sequence per output.
@@ -98,7 +100,7 @@ def compute_columns(df: DataFrame, inputs: Sequence[str], compute: Callable[...,
     names, types = schema.names, to_arrow_schema(added).types
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, chunk_bytes):
             results = compute(*[chunk[name] for name in inputs])
             arrays = [pa.array(values, kind) for values, kind in zip(results, types, strict=True)]
             yield pa.record_batch([*[chunk[field.name] for field in passed], *arrays], names=names)
