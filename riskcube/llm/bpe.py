@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from riskcube.llm.frames import CHUNK_BYTES, carry, column, compute_columns, offsets_of, store, text_of, with_carried
 from riskcube.llm.vocabularies import json_tokenizer, read_vocabulary, share_vocabulary
+from riskcube.schema import ddl
 from riskcube.sources.scratch import scratch_folder, scratch_scope
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -55,13 +56,15 @@ def encode(
     tokenizer: str = DEFAULT_TOKENIZER,
     text_col: str = "text",
     keep: Sequence[str] | None = None,
+    round_trip: bool = False,
     common_word_bytes: int = COMMON_WORD_BYTES,
 ) -> DataFrame:
     """Add ``ids``: what the ``tokenizers`` library gives for the whole text, without adding special tokens.
 
     A special token's string in a text becomes its id. A null or empty text has no ids, and no text is truncated.
     Repeated rows get equal ids, and an empty table gives an empty one. ``common_word_bytes`` bounds the broadcast
-    part of the word table and has no effect on the result.
+    part of the word table and has no effect on the result. ``round_trip`` also adds what :func:`decode` would, in
+    the same task.
     """
     spark = docs.sparkSession
     text_folder, rare_folder = scratch_folder(spark), scratch_folder(spark)
@@ -78,15 +81,16 @@ def encode(
         texts = store(entered, text_folder)
         rare_ids = store(_rare_ids(texts, table.where(~is_common)), rare_folder)
 
+    pieces = spark.sparkContext.broadcast(piece_table(tokenizer)) if round_trip else None
+
+    def finish(*chunk: pa.Array) -> list:
+        ids = _place_ids(*chunk, common_ids.value)
+        return [ids, _join_pieces(ids, pieces.value)] if round_trip else [ids]
+
+    added = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
     parts = texts.drop("rare").join(rare_ids, "row", "left")
-    encoded = compute_columns(
-        parts,
-        ["entries", "rare_ids", "sizes"],
-        lambda *chunk: [_place_ids(*chunk, common_ids.value)],
-        "ids array<int>",
-        CHUNK_BYTES // 4,
-    )
-    return with_carried(encoded, "ids")
+    encoded = compute_columns(parts, ["entries", "rare_ids", "sizes"], finish, ddl(added), CHUNK_BYTES // 4)
+    return with_carried(encoded, *added)
 
 
 def piece_table(tokenizer: str = DEFAULT_TOKENIZER) -> pa.Table:

@@ -24,6 +24,7 @@ CHUNK_BYTES = 4 * 1024 * 1024
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES),
 }
 
 
@@ -82,9 +83,14 @@ def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES) -> I
 
 
 def map_batches(df: DataFrame, transform: Callable[[Iterator], Iterator], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
+    """``mapInArrow`` for a function of this library. A worker gives its spare memory back between tasks."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        pa.default_memory_pool().release_unused()
+
     ship_library(df.sparkSession)
-    return df.mapInArrow(transform, schema)
+    return df.mapInArrow(run, schema)
 
 
 def compute_columns(

@@ -98,11 +98,12 @@ QUALIFY rank <= 10
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text decoded from them."""
-    encoded = bpe.encode(read_input(spark, data_dir, "documents"), keep=["doc_id"]).selectExpr(
-        "doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256"
+    return bpe.encode(read_input(spark, data_dir, "documents"), keep=["doc_id"], round_trip=True).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
-    decoded = bpe.decode(encoded, keep=["doc_id", "n_tokens", "ids_sha256"])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
