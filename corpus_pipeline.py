@@ -62,7 +62,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     ``lossless`` says whether decoding the ids gives the text back.
     """
     rows = docs.select("doc_id", "lang", "source", "text", digest_of(bytes_of("text")).alias("digest"))
-    decoded = bpe.decode(bpe.encode(rows, keep=["doc_id", "lang", "source", "digest"]))
+    decoded = bpe.encode(rows, keep=["doc_id", "lang", "source", "digest"], round_trip=True)
     added = {"n_tokens": F.size("ids").cast("long"), "lossless": digest_of(F.col("decoded")) == F.col("digest")}
     return decoded.withColumns(added).drop("digest", "decoded")
 
