@@ -113,7 +113,8 @@ def _candidates(nodes: DataFrame, threshold: int) -> DataFrame:
     """
     postings = nodes.select("node", F.posexplode("signature").alias(*LIST))
     lists = postings.groupBy(*LIST).agg(F.count("*").alias("length"), F.min("node").alias("head"))
-    shared = lookup(postings, store(lists.where("length > 1")), LIST, "inner")
+    # Both sides are plain shuffles, so adaptive execution splits the partition of a very long list.
+    shared = postings.join(store(lists.where("length > 1")), LIST)
     by_length = F.sort_array(F.collect_list(F.struct("length", "coordinate", "head")))
     prefixes = (
         shared.groupBy("node")
@@ -123,7 +124,7 @@ def _candidates(nodes: DataFrame, threshold: int) -> DataFrame:
         .select("node", F.col("lists.coordinate").alias("prefix"), F.array_min("lists.head").alias("family"))
     )
     weight = (F.col("n_shingles") + NODE_SHINGLES).alias("weight")
-    return store(nodes.select("node", "text", "signature", weight).join(prefixes, "node"))
+    return store(nodes.select("node", "text", "signature", weight).join(store(prefixes), "node"))
 
 
 def _with_block_counts(members: DataFrame) -> DataFrame:
