@@ -1,6 +1,6 @@
 """Near-duplicate classes by an inverted join on the coordinates of MinHash signatures.
 
-1. Exact copies collapse into one node, which is signed and posted under each coordinate-value pair.
+1. Exact copies collapse into one node, which is posted under each coordinate-value pair of its signature.
 2. Two nodes that collide in ``match_threshold`` lists must share one of their shortest lists, their prefix
    (Chaudhuri et al., ICDE 2006). Common lines make only long lists, so they bring nobody together.
 3. Nodes that share prefix lists meet in tiles of bounded size, where the lists are merged, collisions are
@@ -33,6 +33,7 @@ from riskcube.llm.minhash import MinHash
 from riskcube.operators.lookup import lookup
 
 LIST = ["coordinate", "value"]
+SIGNED = "n_shingles long, signature array<long>"
 
 # A block holds about this many shingles, and a tile two blocks. A node counts for some besides its own.
 BLOCK_SHINGLES = 250_000
@@ -80,14 +81,17 @@ def _row_key(digest: Column, doc_id: Column) -> Column:
 
 def _classes(docs: DataFrame, minhash: MinHash, id_col: str, text_col: str) -> DataFrame:
     """Per distinct text: its digest and size, its class's smallest id, and whether that is this text's."""
-    rows = docs.select(column(id_col).alias("id"), bytes_of(text_col).alias("text"))
-    texts = rows.groupBy(digest_of(F.col("text")).alias("digest")).agg(
-        F.min("id").alias("id"), F.first("text").alias("text")
+    rows = docs.select(column(id_col), digest_of(bytes_of(text_col)), bytes_of(text_col)).toDF("id", "digest", "text")
+    signed = compute_columns(rows, ["text"], minhash.sign, SIGNED)
+    distinct = signed.groupBy("digest").agg(
+        F.min("id").alias("id"), *[F.first(name).alias(name) for name in ("n_shingles", "signature")]
     )
-    numbered = texts.withColumns({"node": F.monotonically_increasing_id(), "signed": F.col("text")})
-    nodes = store(compute_columns(numbered, ["signed"], minhash.sign, "n_shingles long, signature array<long>"))
+    nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-    candidates = _candidates(nodes, minhash.match_threshold)
+    # Few nodes have a prefix, so signing those again is cheaper than shuffling every signature once more.
+    prefixes = store(_prefixes(nodes, minhash.match_threshold))
+    texts = rows.select("digest", "text").dropDuplicates(["digest"]).join(prefixes, "digest")
+    candidates = store(compute_columns(texts.selectExpr("*", "text AS signed"), ["signed"], minhash.sign, SIGNED))
     homes = _with_block_counts(candidates.select("node", "weight", "family"))
     roots = component_roots(_links(candidates, _home_tiles(homes), minhash))
     apart = _postings_still_apart(candidates, homes, roots)
@@ -105,7 +109,7 @@ def _with_component(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return lookup(rows, roots, ["node"]).withColumn("component", F.coalesce("root", "node")).drop("root")
 
 
-def _candidates(nodes: DataFrame, threshold: int) -> DataFrame:
+def _prefixes(nodes: DataFrame, threshold: int) -> DataFrame:
     """The nodes that share enough lists to reach the threshold, with the coordinates of their prefix.
 
     Lists of one node come first in the order by length and meet nobody, so they are left out of the prefix.
@@ -124,7 +128,7 @@ def _candidates(nodes: DataFrame, threshold: int) -> DataFrame:
         .select("node", F.col("lists.coordinate").alias("prefix"), F.array_min("lists.head").alias("family"))
     )
     weight = (F.col("n_shingles") + NODE_SHINGLES).alias("weight")
-    return store(nodes.select("node", "text", "signature", weight).join(store(prefixes), "node"))
+    return nodes.select("node", "digest", weight).join(prefixes, "node")
 
 
 def _with_block_counts(members: DataFrame) -> DataFrame:
