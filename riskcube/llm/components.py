@@ -1,13 +1,22 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
+"""Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014).
+
+Before each pair of steps, every task reduces the edges that it holds to stars, which spares most of the shuffles.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskcube.llm.frames import store
+from riskcube.llm.frames import ceil_div, map_batches, store
 from riskcube.operators.lookup import lookup
 
+EDGES_PER_TASK = 1_000_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the smallest of its component, which is the root.
@@ -15,10 +24,26 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two integer columns. Their order, repeats, loops and links with a null end do not matter.
     """
     ends = links.toDF("a", "b").where("a != b")
-    edges = store(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
-    while not _are_stars(edges):
+    edges = store(ends.selectExpr("bigint(greatest(a, b)) AS node", "bigint(least(a, b)) AS root"))
+    while True:
+        tasks = max(1, ceil_div(edges.count(), EDGES_PER_TASK))
+        edges = store(map_batches(edges.coalesce(tasks), _local_stars, "node long, root long"))
+        if _are_stars(edges):
+            return edges
         edges = _small_star(_large_star(edges))
-    return edges
+
+
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Point each node to the smallest that it reaches by this partition's edges."""
+    ends = np.hstack([np.empty((2, 0), np.int64), *[np.stack(batch.columns) for batch in batches]])
+    nodes, edges = np.unique(ends, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (apart := root[edges[0]] != root[edges[1]]).any():
+        roots = root[edges[:, apart]]
+        np.minimum.at(root, roots.max(axis=0), roots.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    yield pa.record_batch({"node": nodes, "root": nodes[root]}).filter(nodes != nodes[root])
 
 
 def _are_stars(edges: DataFrame) -> bool:

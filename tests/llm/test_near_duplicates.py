@@ -4,7 +4,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 
-from riskcube.llm import near_duplicates
+from riskcube.llm import components, near_duplicates
 from riskcube.llm.components import component_roots
 from riskcube.llm.minhash import MinHash
 from riskcube.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -102,11 +102,14 @@ def test_the_match_threshold_follows_the_binomial_tail():
         MinHash(coordinates=4)
 
 
-def test_components_of_a_long_path_a_hub_and_random_links(spark):
+@pytest.mark.parametrize("edges_per_task", [10, 1000])
+def test_components_of_a_long_path_a_hub_and_random_links(spark, monkeypatch, large_table_plans, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     draw = random.Random(0)
     path = draw.sample(range(60), 60)
     links = [*zip(path, path[1:]), *[(500, leaf) for leaf in range(400, 500)]]
     links += [(draw.randrange(100, 300), draw.randrange(100, 300)) for _ in range(120)]
+    draw.shuffle(links)
     label = smallest_reachable({node for link in links for node in link}, links)
     found = component_roots(table(spark, "a long, b long", [*links, *links[:9], (900, 900), (901, None)]))
     assert_rows(found, [(node, root) for node, root in label.items() if node != root])
