@@ -160,19 +160,18 @@ DRIFT_BY_SITE_SQL = f"""
     WITH valid AS (FROM {CHECKED_FORMS} WHERE is_valid),
     usable AS (
         FROM {STUDY} WHERE NOT holdout AND diabetes_binary IN (0, 1) AND {each("# IS NOT NULL", CODES, " AND ")}),
+    forms AS (SELECT site_id, column_name, value, count(*) AS n FROM {cells_sql("valid", FEATURES, "site_id")}
+        GROUP BY ALL),
+    train AS (SELECT column_name, value, count(*) AS m FROM {cells_sql("usable", FEATURES)} WHERE value IS NOT NULL
+        GROUP BY ALL),
     pooled AS (
-        SELECT *, true AS is_form FROM {cells_sql("valid", FEATURES, "site_id")}
-        UNION ALL
-        SELECT *, false FROM {cells_sql("usable", FEATURES)}, (SELECT DISTINCT site_id FROM valid)
-        WHERE value IS NOT NULL),
+        SELECT *, 0 AS m FROM forms
+        UNION ALL SELECT site_id, column_name, value, 0, m FROM train, (SELECT DISTINCT site_id FROM forms)),
     shares AS (
-        SELECT *, count(*) FILTER (is_form) OVER up_to / count(*) FILTER (is_form) OVER whole
-            - count(*) FILTER (NOT is_form) OVER up_to / nullif(count(*) FILTER (NOT is_form) OVER whole, 0) AS gap
+        SELECT *, sum(n) OVER up_to / sum(n) OVER whole - sum(m) OVER up_to / nullif(sum(m) OVER whole, 0) AS gap
         FROM pooled
         WINDOW whole AS (PARTITION BY site_id, column_name),
             up_to AS (PARTITION BY site_id, column_name ORDER BY value))
-    SELECT site_id, column_name AS feature,
-        count(*) FILTER (is_form) AS form_count, avg(value) FILTER (is_form) AS form_mean,
-        count(*) FILTER (NOT is_form) AS train_count, avg(value) FILTER (NOT is_form) AS train_mean,
-        max(abs(gap)) AS max_gap
+    SELECT site_id, column_name AS feature, sum(n)::BIGINT AS form_count, sum(n * value) / sum(n) AS form_mean,
+        sum(m)::BIGINT AS train_count, sum(m * value) / nullif(sum(m), 0) AS train_mean, max(abs(gap)) AS max_gap
     FROM shares GROUP BY ALL"""
