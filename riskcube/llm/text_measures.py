@@ -10,8 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from riskcube.llm.frames import offsets_of
+from riskcube.llm.rank_tokens import encode_parts
 from riskcube.llm.unicode_tables import class_table, code_points
-from riskcube.llm.vocabularies import piece_model, rank_encoding, rank_ids
+from riskcube.llm.vocabularies import piece_model, rank_encoding
 
 SYMBOL = r"[#*$%&|<>]"
 ENTROPY_WINDOW = 256
@@ -62,7 +63,8 @@ class Words:
         """The name of the script whose words hold most of each text's characters."""
         table = class_table(r"\p{L}", *[rf"\p{{Script={name}}}" for name in SCRIPTS])
         lengths = pc.utf8_length(self.distinct).to_numpy()
-        scripts = np.maximum.reduceat(table[code_points("".join(self.distinct.to_pylist()))], offsets_of(lengths)[:-1])
+        points = code_points("".join(self.distinct.to_numpy(zero_copy_only=False)))
+        scripts = np.maximum.reduceat(table[points], offsets_of(lengths)[:-1])
         cells = self.texts * len(SCRIPT_NAMES) + scripts[self.entries]
         weights = np.bincount(cells, (lengths * (scripts > 0))[self.entries], self.n_texts * len(SCRIPT_NAMES))
         return SCRIPT_NAMES[weights.reshape(self.n_texts, -1).argmax(axis=1)]
@@ -100,7 +102,8 @@ def fertility(words: Words, name: str, file: bytes) -> list[np.ndarray]:
 def _tokenize_by_pieces(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
     """Each word's SentencePiece ids, and for each id whether it is a raw byte or unknown."""
     model, kind = piece_model(file), pa.list_(pa.uint32())
-    slices = (words.slice(at, WORDS_PER_CALL).to_pylist() for at in range(0, len(words), WORDS_PER_CALL))
+    strings = words.to_numpy(zero_copy_only=False)
+    slices = (strings[at : at + WORDS_PER_CALL].tolist() for at in range(0, len(words), WORDS_PER_CALL))
     parts = [pa.array(model.encode(some, num_threads=1), kind) for some in slices]
     return pa.chunked_array(parts, kind).combine_chunks(), _byte_pieces(file)
 
@@ -112,19 +115,16 @@ def _byte_pieces(file: bytes) -> np.ndarray:
 
 
 def _tokenize_by_ranks(words: pa.Array, file: bytes) -> tuple[pa.ListArray, np.ndarray]:
-    """The byte-level ids of each word after a space, and for each id whether it holds only part of a character."""
-    piece_bytes, is_partial = _rank_pieces(file)
-    ids = rank_ids(rank_encoding(file), " ".join(["", *words.to_pylist()]))
-    first_ids = np.searchsorted(offsets_of(piece_bytes[ids]), offsets_of(pc.binary_length(words).to_numpy() + 1))
-    return pa.ListArray.from_arrays(first_ids, ids), is_partial
+    """The byte-level ids of each word after a space, and for each id whether it splits a character."""
+    spaced = pc.binary_replace_slice(words, 0, 0, " ")
+    return encode_parts(rank_encoding(file), spaced), _partial_characters(file)
 
 
 @lru_cache(maxsize=2)
-def _rank_pieces(file: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _partial_characters(file: bytes) -> np.ndarray:
     encoding = rank_encoding(file)
     pieces = encoding.decode_tokens_bytes(range(encoding.n_vocab))
-    is_partial = [piece.decode(errors="ignore").encode() != piece for piece in pieces]
-    return np.array(list(map(len, pieces))), np.array(is_partial)
+    return np.array([piece.decode(errors="ignore").encode() != piece for piece in pieces])
 
 
 def _relative_entropy(ids: np.ndarray, n_tokens: np.ndarray) -> np.ndarray:

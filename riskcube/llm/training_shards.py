@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from riskcube.llm.frames import ceil_div, chunks, column, compute_columns, map_batches, offsets_of, store, text_of
 from riskcube.llm.permutation import FeistelPermutation
-from riskcube.llm.vocabularies import rank_encoding, rank_ids, share_vocabulary
+from riskcube.llm.rank_tokens import encode_texts
+from riskcube.llm.vocabularies import rank_encoding, share_vocabulary
 from riskcube.sources.scratch import scratch_scope
 from riskcube.sources.storage import Folder
 
@@ -146,8 +147,8 @@ def _token_stream(rows: DataFrame, file: Broadcast[bytes], token_bytes: int) ->
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, start = rank_encoding(file.value), 0
         for chunk in chunks(batches):
-            texts = chunk["text"].to_pylist()
-            ids = [np.append(rank_ids(encoding, text), encoding.n_vocab).astype(f"<u{token_bytes}") for text in texts]
+            encoded = encode_texts(encoding, chunk["text"])
+            ids = [np.append(own, encoding.n_vocab).astype(f"<u{token_bytes}") for own in encoded]
             bounds = start + offsets_of(list(map(len, ids)))
             added = {"start": bounds[:-1], "n_tokens": np.diff(bounds), "tokens": [part.tobytes() for part in ids]}
             yield pa.record_batch({"doc_id": chunk["doc_id"], "slice": chunk["slice"], **added})

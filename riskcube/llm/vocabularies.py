@@ -7,7 +7,6 @@ import os
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 import sentencepiece
 import tiktoken
 from pyspark import Broadcast
@@ -19,9 +18,6 @@ MAX_FILE_BYTES = 64 * 1024 * 1024
 # The pattern by which byte-level BPE vocabularies split text before merging.
 BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# That pattern overflows its stack on a million characters of white space.
-SECTION_CHARS = 200_000
-
 
 def read_vocabulary(path: str) -> bytes:
     """A tokenizer file. A relative path starts at the folder in the environment variable ``TOKENIZER_DIR``."""
@@ -42,18 +38,6 @@ def rank_encoding(file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
-def rank_ids(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    """A text's ids. A very long text is encoded in sections that end before a space if they can."""
-    parts, start = [np.empty(0, np.uint32)], 0
-    while start < len(text):
-        end = start + SECTION_CHARS
-        if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
-            end = space
-        parts.append(encoding.encode_to_numpy(text[start:end], disallowed_special=()))
-        start = end
-    return np.concatenate(parts)
-
-
 @lru_cache(maxsize=2)
 def piece_model(file: bytes) -> sentencepiece.SentencePieceProcessor:
     """The processor of a SentencePiece ``.model`` file."""

@@ -2,6 +2,7 @@ import hashlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,8 +10,9 @@ from tokenizers import Tokenizer
 
 from riskcube.llm.permutation import FeistelPermutation
 from riskcube.llm.queries import training_sequences
+from riskcube.llm.rank_tokens import encode_texts
 from riskcube.llm.training_shards import read_layout, read_sequences, sequence_sources, write_shards
-from riskcube.llm.vocabularies import read_vocabulary
+from riskcube.llm.vocabularies import rank_encoding, read_vocabulary
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashes
 
@@ -46,6 +48,14 @@ def test_the_permutation_scatters_neighbours_and_depends_on_its_key():
         huge.forward([-1])
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(" \n\t\u00a0\u3000'stab1.é語", max_size=25)))
+def test_encoding_by_distinct_words_gives_the_ids_of_the_whole_texts(texts):
+    encoding = rank_encoding(read_vocabulary("byte_bpe_multi_50k.tiktoken"))
+    found = encode_texts(encoding, pa.array(["", *texts]))
+    assert [ids.tolist() for ids in found] == [[], *map(encoding.encode_ordinary, texts)]
+
+
 def test_every_slot_of_the_sample_holds_its_sequence_of_the_stream(spark, small_data, library):
     rows = sorted((row["doc_id"], row["text"] or "") for row in stored_rows(small_data, "documents"))
     stream = [(token, doc_id) for doc_id, text in rows for token in [*library.encode(text).ids, END]]
@@ -61,7 +71,8 @@ def test_every_slot_of_the_sample_holds_its_sequence_of_the_stream(spark, small_
 def test_odd_rows_come_back_from_the_files_whatever_the_partitioning(spark, out, library, large_table_plans):
     texts = [*ODD_TEXTS, prose(1, 50_000), " " * 1_100_000 + "end"]
     rows = [(None, "no id"), *enumerate(texts), *[(99, "same row")] * 500]
-    docs, options = with_clashes(documents(spark, rows), "tokens"), {"sequence_length": 1000, "sequences_per_shard": 200}
+    docs = with_clashes(documents(spark, rows), "tokens")
+    options = {"sequence_length": 1000, "sequences_per_shard": 200}
     layout = write_shards(docs, out / "one", key=5, **options)
     write_shards(docs.repartition(7), out / "other", key=5, passes=1, **options)
     files = files_of(out / "one")
