@@ -30,7 +30,8 @@ ELECTION_BLOCK = 32_768
 
 # The suffix of text `row` at byte `at` is elected by `windows` consecutive windows, the first of which starts
 # `lead` bytes earlier. `stretch` is a fingerprint of the bytes that those windows cover.
-SUFFIX_SCHEMA = "row long, at int, offset int, lead byte, windows byte, stretch long, rank long"
+SUFFIX_SCHEMA = "row long, at int, offset int, lead byte, windows byte, stretch long, rank long, next_rank long"
+PAIR = ["rank", "next_rank"]
 
 
 @dataclass(frozen=True)
@@ -41,8 +42,8 @@ class SuffixSample:
     spacing: int
 
     def __post_init__(self) -> None:
-        if not 1 <= self.spacing <= min(64, self._room):
-            raise ValueError("The spacing must be 1 to 64, and min_length at least twice the spacing plus three")
+        if not 1 <= self.spacing <= min(64, self._room // 2):
+            raise ValueError("The spacing must be 1 to 64, and min_length at least three times the spacing plus three")
 
     @property
     def _room(self) -> int:
@@ -54,7 +55,10 @@ class SuffixSample:
         return (self._room // self.spacing).bit_length() - 1
 
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The elected suffixes of ``(row, text)`` batches, with a fingerprint of their phrase as first rank."""
+        """The elected suffixes of ``(row, text)`` batches, ready for the first doubling.
+
+        A fingerprint of the phrase serves as first rank, so the first pairs are made without a shuffle.
+        """
         for chunk in chunks(batches):
             at, *rest = zip(*map(self._elect, chunk["text"].to_pylist()))
             rows = np.repeat(chunk["row"].to_numpy(), list(map(len, at)))
@@ -69,15 +73,23 @@ class SuffixSample:
         starts = np.flatnonzero(np.concatenate([[True], leads[1:] != leads[:-1] - 1, [True]]))
         first, stop = starts[:-1], starts[1:]
         at = first + leads[first]
-        whole = slice(np.searchsorted(at, len(text) - phrase_bytes, "right"))
-        at, first, stop = at[whole], first[whole], np.minimum(stop[whole], len(text) - self.min_length + 1)
+        at = at[at + phrase_bytes <= len(text)]
+        ranks = _fingerprints(text, at, at + phrase_bytes)
+        offsets = leads[at + shortest_offset].astype(np.int32) + shortest_offset
+
+        # The last few suffixes have no second phrase, and no window elects them.
+        following = np.searchsorted(at, at + offsets)
+        following = following[following < len(at)]
+        own = slice(len(following))
+        first, stop = first[own], np.minimum(stop[own], len(text) - self.min_length + 1)
         return (
-            at.astype(np.int32),
-            leads[at + shortest_offset].astype(np.int32) + shortest_offset,
+            at[own].astype(np.int32),
+            offsets[own] + offsets[following],
             leads[first],
             np.maximum(stop - first, 0).astype(np.int8),
             _fingerprints(text, first, stop - 1 + self.min_length),
-            _fingerprints(text, at, at + phrase_bytes),
+            ranks[own],
+            ranks[following],
         )
 
     def _leads(self, text: bytes) -> np.ndarray:
@@ -106,26 +118,26 @@ def tied_suffixes(texts: DataFrame, sample: SuffixSample) -> DataFrame:
     Suffixes elected by equal windows are all here, with equal ranks. Equal ranks mean equal first ``offset`` bytes.
     """
     long_enough = texts.select("row", "text").where(F.length("text") >= sample.min_length)
-    tied = rerank(map_batches(long_enough, sample.suffixes, SUFFIX_SCHEMA), ["rank"])
-    for _ in range(sample.doublings):
+    tied = rerank(map_batches(long_enough, sample.suffixes, SUFFIX_SCHEMA))
+    for _ in range(sample.doublings - 1):
         ahead = tied.selectExpr("row", "at AS next_at", "rank AS next_rank", "offset AS next_offset")
         # A suffix whose second half has left is unique too, so the join drops it.
         pairs = tied.withColumn("next_at", F.expr("at + offset")).join(ahead, ["row", "next_at"])
         doubled = pairs.withColumn("offset", F.expr("offset + next_offset")).drop("next_at", "next_offset")
-        tied = rerank(doubled, ["rank", "next_rank"])
+        tied = rerank(doubled)
     return tied
 
 
-def rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
-    """Sort by ``key``, replace it by a ``rank`` in that order, and drop the suffixes found to be unique.
+def rerank(suffixes: DataFrame) -> DataFrame:
+    """Sort by the pair of ranks, replace it by one ``rank`` in that order, and drop the suffixes found to be unique.
 
-    Ties are cut by position, so a hot key spreads over many partitions. Each partition ranks its own rows and
+    Ties are cut by position, so a hot pair spreads over many partitions. Each partition ranks its own rows and
     keeps its first and last row, from which the runs that cross a border get one rank.
     """
-    ordered = suffixes.repartitionByRange(*key, "row", "at").sortWithinPartitions(*key)
+    ordered = suffixes.repartitionByRange(*PAIR, "row", "at").sortWithinPartitions(*PAIR)
     added = {"rank": F.lit(None).cast("long"), "border": F.lit(None).cast("binary")}
-    schema = suffixes.drop(*key).withColumns(added).schema
-    ranked = store(map_batches(ordered, lambda batches: _rank_partition(batches, key), schema))
+    schema = suffixes.drop(*PAIR).withColumns(added).schema
+    ranked = store(map_batches(ordered, _rank_partition, schema))
 
     first_ranks: dict[bytes, int] = {}
     borders = sorted(ranked.where("border IS NOT NULL").select("rank", "border").collect())
@@ -136,11 +148,11 @@ def rerank(suffixes: DataFrame, key: list[str]) -> DataFrame:
     return joined.withColumn("rank", F.coalesce("united", "rank")).drop("united")
 
 
-def _rank_partition(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterator[pa.RecordBatch]:
-    """Rank one sorted partition, above all earlier ones. Its first and last row hold their key as ``border``."""
+def _rank_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rank one sorted partition, above all earlier ones. Its first and last row hold their pair as ``border``."""
 
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
-        return np.column_stack([batch[name].to_numpy() for name in key])
+        return np.column_stack([batch[name].to_numpy() for name in PAIR])
 
     rank, before, batch = TaskContext.get().partitionId() << 36, None, next(batches, None)
     while batch is not None:
@@ -152,6 +164,6 @@ def _rank_partition(batches: Iterator[pa.RecordBatch], key: list[str]) -> Iterat
         for end, neighbour in ((0, before), (-1, after)):
             if neighbour is None:
                 stays[end], border[end] = True, keys[end].tobytes()
-        tied = batch.drop_columns(key).filter(stays).append_column("rank", pa.array(ranks[stays]))
+        tied = batch.drop_columns(PAIR).filter(stays).append_column("rank", pa.array(ranks[stays]))
         yield tied.append_column("border", pa.array(border[stays], pa.binary()))
         rank, before, batch = ranks[-1], keys[-1], after

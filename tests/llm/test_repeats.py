@@ -83,7 +83,7 @@ def test_a_hot_pair_keeps_one_rank_across_partitions_and_ranks_follow_the_order(
     pairs = [(50, 50) if at % 2 else (at // 6, at % 4) for at in range(900)]
     suffixes = table(spark, "row long, at int, rank long, next_rank long", [(0, at, *p) for at, p in enumerate(pairs)])
     with session_settings(spark, SMALL_BATCHES):
-        ranks = dict(rows_of(rerank(suffixes, ["rank", "next_rank"]).select("at", "rank")))
+        ranks = dict(rows_of(rerank(suffixes).select("at", "rank")))
     tied = {at for at, pair in enumerate(pairs) if pairs.count(pair) > 1}
     assert tied <= ranks.keys() and len(ranks) <= len(tied) + 2 * 8
     ranked_pairs, their_ranks = zip(*sorted({(pairs[at], rank) for at, rank in ranks.items()}))
