@@ -53,7 +53,9 @@ def remove_repeats(
     texts = store(docs.select(row, carry(docs, kept), bytes_of(text_col).alias("text")))
     spans = store_outcome(docs.sparkSession, lambda: _repeated_spans(texts, sample))
 
-    marked = texts.join(spans, "row", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    # The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    joined = texts.join(spans.hint("merge"), "row", "left")
+    marked = joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
     sized = marked.selectExpr("carried", "text", "spans", "spans AS removed", "bigint(length(text)) AS n_bytes")
     remaining = f"remaining {'string' if as_text else 'binary'}"
     cut = compute_columns(sized, ["text", "spans"], partial(_cut, as_text=as_text), remaining)
