@@ -163,20 +163,23 @@ def _remaining_tiles(postings: DataFrame) -> DataFrame:
     """Tiles in which any two nodes of different components meet if they share one of these lists.
 
     A component that fills half a block becomes a family of its own, which need not meet itself. Any other node
-    stays in its family. A node is sent to the blocks of every family that it finds in one of its lists.
+    stays in its family. A block is sent to the blocks of every family that it finds in one of its lists.
     """
     nodes = store(postings.select("node", "weight", "family", "component").distinct())
     crowds = nodes.groupBy("component").agg((2 * F.sum("weight") >= BLOCK_SHINGLES).alias("joined"))
     own_family = F.expr("if(joined, -1 - component, family)")
     members = _with_block_counts(lookup(nodes, store(crowds), ["component"]).withColumn("family", own_family))
+    members = members.withColumn("block", _block(0))
 
-    posted = store(postings.select("node", *LIST).join(members, "node"))
-    families = store(posted.selectExpr(*LIST, "family AS other", "blocks AS other_blocks").distinct())
-    visits = posted.join(families, LIST).where("family != other OR NOT joined").drop(*LIST).distinct()
+    posted = postings.select("node", *LIST).join(members, "node")
+    blocks = store(posted.select(*LIST, "family", "block", "blocks", "joined").distinct())
+    families = store(blocks.selectExpr(*LIST, "family AS other", "blocks AS other_blocks").distinct())
+    meetings = blocks.join(families, LIST).where("family != other OR NOT joined")
+    visits = members.join(meetings.select("family", "block", "other", "other_blocks").distinct(), ["family", "block"])
 
-    here = F.struct(F.col("family"), _block(0).alias("block"))
-    there = F.struct(F.col("other").alias("family"), F.col("block"))
-    return visits.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))).select(
+    here = F.struct("family", "block")
+    there = F.struct(F.col("other").alias("family"), F.col("other_block").alias("block"))
+    return visits.withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1))).select(
         "node",
         "component",
         F.when(here == there, F.col("node")).otherwise((here < there).cast("long")).alias("side"),
