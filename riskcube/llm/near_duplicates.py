@@ -149,23 +149,28 @@ def _home_tiles(homes: DataFrame) -> DataFrame:
 
 
 def _postings_still_apart(candidates: DataFrame, homes: DataFrame, roots: DataFrame) -> DataFrame:
-    """The prefix postings of the lists whose nodes are neither in one component nor have all met in one tile."""
+    """The prefix postings of the lists whose nodes are neither in one component nor have all met in one tile.
+
+    Each posting names the smallest ``family`` of its list.
+    """
     placed = _with_component(homes.withColumn("block", _block(0)), roots)
     posted = F.inline(F.transform("prefix", lambda at: F.struct(at, F.col("signature")[at]))).alias(*LIST)
     signed = candidates.select("node", "signature", "prefix").join(placed, "node")
     postings = store(signed.select("node", "weight", "family", "block", "component", posted))
     differ = {name: F.min(name) != F.max(name) for name in ("component", "family", "block")}
-    lists = postings.groupBy(*LIST).agg((differ["component"] & (differ["family"] | differ["block"])).alias("open"))
-    return store(lookup(postings, store(lists.where("open").select(*LIST)), LIST, "left_semi"))
+    is_open = differ["component"] & (differ["family"] | differ["block"])
+    lists = postings.groupBy(*LIST).agg(is_open.alias("open"), F.min("family").alias("family"))
+    return store(lookup(postings.drop("family", "block"), store(lists.where("open").drop("open")), LIST, "inner"))
 
 
 def _remaining_tiles(postings: DataFrame) -> DataFrame:
     """Tiles in which any two nodes of different components meet if they share one of these lists.
 
     A component that fills half a block becomes a family of its own, which need not meet itself. Any other node
-    stays in its family. A block is sent to the blocks of every family that it finds in one of its lists.
+    moves to the smallest family in its lists, so that scattered look-alikes fill a few blocks instead of many
+    nearly empty ones. A block is sent to the blocks of every family that it finds in one of its lists.
     """
-    nodes = store(postings.select("node", "weight", "family", "component").distinct())
+    nodes = store(postings.groupBy("node", "weight", "component").agg(F.min("family").alias("family")))
     crowds = nodes.groupBy("component").agg((2 * F.sum("weight") >= BLOCK_SHINGLES).alias("joined"))
     own_family = F.expr("if(joined, -1 - component, family)")
     members = _with_block_counts(lookup(nodes, store(crowds), ["component"]).withColumn("family", own_family))
