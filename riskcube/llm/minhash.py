@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cache, cached_property
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from xxhash import xxh3_64_intdigest
 from riskcube.llm.frames import offsets_of
 
 SHINGLES_PER_PASS = 512
+BATCH_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -60,10 +62,14 @@ class MinHash:
         words = text.lower().split()
         return set(map(b" ".join, zip(*[words[i:] for i in range(min(self.shingle_words, len(words)))])))
 
-    def are_similar(self, left: set[bytes], right: set[bytes]) -> bool:
-        common = len(left & right)
+    def are_similar(self, own: np.ndarray, others: Sequence[np.ndarray]) -> np.ndarray:
+        """Which of ``others`` reach the similarity with ``own``. Each is a non-empty set of numbered shingles."""
+        sizes = np.fromiter(map(len, others), np.int64, len(others))
+        shared = np.isin(np.concatenate(others), own, kind="table")
+        common = np.add.reduceat(shared, offsets_of(sizes)[:-1], dtype=np.int64)
         numerator, denominator = self._ratio
-        return common * denominator >= numerator * (len(left) + len(right) - common)
+        # Python's integers, because a similarity with many digits would overflow 64 bits.
+        return common.astype(object) * denominator >= (len(own) + sizes - common).astype(object) * numerator
 
     def sign(self, texts: pa.Array) -> tuple[list[int], list[np.ndarray | None]]:
         """Each text's number of shingles and its signature, which is null if it has none."""
@@ -83,21 +89,30 @@ class MinHash:
 
         A document merges the lists of its prefix to find whom it collides with. The longer lists are skipped:
         only those documents are looked up in them, through their signatures. Documents of its own ``side`` or
-        component are skipped too, so a crowd of near copies costs one comparison of sets per member.
+        component are skipped too. Candidates are confirmed best first, in batches that grow from one, so a crowd
+        of near copies costs one comparison of sets per member, and near misses are ruled out in bulk.
         """
         signatures = pc.list_flatten(tile["signature"]).to_numpy().reshape(-1, self.coordinates)
         known, sides = tile["component"].to_numpy(), tile["side"].to_numpy()
         component = known.copy()
-        shingles = cache(lambda doc: self.shingles(tile["text"][doc].as_py()))
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+
+        @cache
+        def numbered(doc: int) -> np.ndarray:
+            return np.fromiter(map(numbers.__getitem__, self.shingles(tile["text"][doc].as_py())), np.int32)
 
         for doc, met in enumerate(_merge_prefix_lists(signatures, tile["prefix"].combine_chunks())):
             met = met[(component[met] != component[doc]) & (sides[met] != sides[doc])]
             collisions = np.count_nonzero(signatures[met] == signatures[doc], axis=1)
             best_first = np.argsort(-collisions)[: np.count_nonzero(collisions >= self.match_threshold)]
-            for other in met[best_first].tolist():
-                ours, theirs = component[doc], component[other]
-                if ours != theirs and self.are_similar(shingles(doc), shingles(other)):
-                    component[component == max(ours, theirs)] = min(ours, theirs)
+            waiting, batch = met[best_first], 1
+            while len(waiting):
+                tried, waiting, batch = waiting[:batch], waiting[batch:], batch * BATCH_GROWTH
+                linked = tried[self.are_similar(numbered(doc), list(map(numbered, tried.tolist())))]
+                if len(linked):
+                    merged = component[np.append(linked, doc)]
+                    component[np.isin(component, merged)] = merged.min()
+                    waiting = waiting[component[waiting] != component[doc]]
 
         joined = known != component
         return pa.table({"a": known[joined], "b": component[joined]})

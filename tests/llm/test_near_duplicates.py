@@ -2,6 +2,7 @@ import random
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
 import pytest
 
 from riskcube.llm import components, near_duplicates
@@ -102,6 +103,11 @@ def test_the_match_threshold_follows_the_binomial_tail():
         MinHash(coordinates=4)
 
 
+def test_a_similarity_of_many_digits_is_compared_exactly_on_large_sets():
+    others = [np.arange(20_000), np.arange(19_999), np.arange(30_000, 30_001), np.arange(30_000)]
+    assert MinHash(similarity=2 / 3).are_similar(np.arange(30_000), others).tolist() == [True, False, False, True]
+
+
 @pytest.mark.parametrize("edges_per_task", [10, 1000])
 def test_components_of_a_long_path_a_hub_and_random_links(spark, monkeypatch, large_table_plans, edges_per_task):
     monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
