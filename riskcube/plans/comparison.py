@@ -18,7 +18,7 @@ from riskcube.plans.warehouse import Warehouse
 from riskcube.presets import COMPARISON_DIMENSIONS, LABEL
 from riskcube.runtime import together
 from riskcube.schema import require_columns
-from riskcube.sources.scratch import checkpoint
+from riskcube.sources.scratch import checkpoint, materialize
 from riskcube.sources.storage import Folder
 
 # A group is large with 2000 rows, or in a small warehouse with 1% of them.
@@ -102,7 +102,9 @@ def compare_with_scores(
     top, models = together(
         out.spark, [lambda: groups.find(flat), lambda: checkpoint(scores.select("model_name").distinct())]
     )
-    rows = scores_with_answers(scores, groups.members(flat, top), groups.dims)
+    # Stored, the members have a known size, so the scores are shuffled only if there are many.
+    members = materialize(groups.members(flat, top).select("patient_id", *groups.dims))
+    rows = scores_with_answers(scores, members, groups.dims)
     stats = prediction_stats(rows, "score", LABEL, by, threshold)
     ranks = models.selectExpr("*", f"explode(sequence(1L, {groups.count}L)) AS rank_no")
     expected = ranks.join(top, "rank_no").select("model_name", *top.columns)
