@@ -21,9 +21,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
 }
 
-# Spark does not split files into pieces smaller than this by default.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 _SETTINGS_LOCK = threading.RLock()
 
 
@@ -60,13 +57,3 @@ def together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's estimate of a result's size, from file sizes. It is huge when the size is unknown."""
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input out to every core ahead of costly per-row work. A large one is not shuffled."""
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    sources = df._jdf.queryExecution().analyzed().collectLeaves()
-    source_bytes = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return df.repartition(cores) if source_bytes < cores * SMALLEST_SPLIT_BYTES else df

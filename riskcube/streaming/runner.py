@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from riskcube.runtime import session_settings
@@ -58,14 +58,6 @@ def _rows_per_file(rows: DataFrame, batches: int) -> int:
     return math.ceil(per_batch / min(cores, per_batch // SMALLEST_REPLAY_FILE_ROWS + 1))
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """Every state partition commits in every batch, so one machine should have no more of them than cores."""
-    setting, context = "spark.sql.shuffle.partitions", spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {setting: str(min(int(spark.conf.get(setting)), context.defaultParallelism))}
-
-
 def start(
     writer: DataStreamWriter, out: Folder, name: str, interval: str | None, large_state: bool = False
 ) -> StreamingQuery:
@@ -75,7 +67,7 @@ def start(
     """
     writer = writer.option("checkpointLocation", (out / "checkpoints" / name).path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with session_settings(out.spark, _state_partitions(out.spark) | (LARGE_STATE_SETTINGS if large_state else {})):
+    with session_settings(out.spark, LARGE_STATE_SETTINGS if large_state else {}):
         return writer.start()
 
 
