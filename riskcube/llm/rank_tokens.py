@@ -13,6 +13,7 @@ from riskcube.llm.frames import offsets_of
 
 # The tokenizer's pattern overflows its stack on a million characters of white space.
 SECTION_CHARS = 200_000
+REMEMBERED_BYTES = 24 * 1024 * 1024
 
 # By byte: whether a white-space character can end in it. None lies beyond U+3000.
 MAY_END_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in range(0x3001) if chr(point).isspace()])
@@ -23,40 +24,81 @@ def _piece_lengths(encoding: Encoding) -> np.ndarray:
     return np.array([len(piece) for piece in encoding.decode_tokens_bytes(range(encoding.n_vocab))])
 
 
-def encode_parts(encoding: Encoding, parts: pa.Array) -> pa.ListArray:
-    """Encode the parts as one text, and return for each the ids of the tokens that start in it."""
-    text, sections, start = "".join(parts.to_numpy(zero_copy_only=False)), [np.empty(0, np.uint32)], 0
+def _encode_in_sections(encoding: Encoding, text: str) -> np.ndarray:
+    sections, start = [np.empty(0, np.uint32)], 0
     while start < len(text):
         end = start + SECTION_CHARS
         if end < len(text) and (space := text.rfind(" ", start + 1, end)) > 0:
             end = start + (len(text[start:space].rstrip()) or space - start)
         sections.append(encoding.encode_to_numpy(text[start:end], disallowed_special=()))
         start = end
-    ids = np.concatenate(sections)
+    return np.concatenate(sections)
+
+
+def encode_parts(encoding: Encoding, parts: pa.Array) -> pa.ListArray:
+    """Encode the parts as one text, and return for each the ids of the tokens that start in it."""
+    ids = _encode_in_sections(encoding, "".join(parts.to_numpy(zero_copy_only=False)))
     token_starts = offsets_of(_piece_lengths(encoding)[ids])
     return pa.ListArray.from_arrays(np.searchsorted(token_starts, offsets_of(pc.binary_length(parts).to_numpy())), ids)
 
 
+def _encode_words(encoding: Encoding, words: pa.Array) -> pa.ListArray:
+    """The ids of each word on its own. Those that open with a space and do not end in one can share a call."""
+    chained = pc.and_(pc.starts_with(words, " "), pc.equal(pc.utf8_rtrim_whitespace(words), words))
+    alone = ~chained.to_numpy(zero_copy_only=False)
+    together = encode_parts(encoding, words.filter(chained))
+    apart = [
+        encoding.encode_ordinary(word) if len(word) <= SECTION_CHARS else _encode_in_sections(encoding, word)
+        for word in words.filter(alone).to_numpy(zero_copy_only=False)
+    ]
+    places = np.where(alone, len(together) + np.cumsum(alone), np.cumsum(~alone)) - 1
+    return pa.concat_arrays([together, pa.array(apart, together.type)]).take(places)
+
+
+class WordEncoder:
+    """Encodes distinct words, and remembers the first ``max_bytes`` of words and ids. That never changes an id."""
+
+    def __init__(self, encoding: Encoding, max_bytes: int = REMEMBERED_BYTES) -> None:
+        self._encoding, self._max_bytes = encoding, max_bytes
+        self.remembered = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.uint32()))
+
+    def encode(self, words: pa.LargeStringArray) -> pa.ListArray:
+        known, ids = self.remembered
+        found = pc.index_in(known, value_set=words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(known) + np.arange(len(new))
+        ids = pa.concat_arrays([ids, _encode_words(self._encoding, new)])
+        if known.nbytes + new.nbytes + ids.nbytes <= self._max_bytes:
+            self.remembered = pa.concat_arrays([known, new]), ids
+        return ids.take(entries)
+
+
+@lru_cache(maxsize=2)
+def _word_encoder(encoding: Encoding) -> WordEncoder:
+    """One per Python worker, so that a common word is not encoded again for every chunk and task."""
+    return WordEncoder(encoding)
+
+
 def encode_texts(encoding: Encoding, texts: pa.Array) -> list[np.ndarray]:
     """The ids of each text. Only a run of ``SECTION_CHARS`` that is all one word or all space gets extra breaks.
 
-    The tokenizer starts afresh at a space that follows anything but white space, so the texts are cut there.
+    The tokenizer starts afresh at a space that follows anything but white space, and where a run of letters ends.
+    The texts are cut at such places, as far as two ASCII bytes show them.
     """
     data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
     text_starts = offsets_of(pc.binary_length(texts).to_numpy())
+    before, after = data[:-1], data[1:]
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & ~MAY_END_SPACE[data[:-1]]
+    cuts[1:-1] = (before >= ord("a")) & (before <= ord("z")) & (after < ord("A"))
+    other_spaces = np.flatnonzero((after == ord(" ")) & ~cuts[1:-1])
+    cuts[other_spaces + 1] = ~MAY_END_SPACE[before[other_spaces]]
     cuts[text_starts] = True
     starts = np.flatnonzero(cuts)
     words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     coded = words.dictionary_encode()
-    distinct, entries = coded.dictionary, coded.indices.to_numpy()
-
-    # Words between two such cuts can follow each other in any order. The first and last of a text may not.
-    alone = np.zeros(len(distinct), bool)
-    alone[entries] = (data[starts[:-1]] != ord(" ")) | MAY_END_SPACE[data[starts[1:] - 1]]
-    groups = [distinct.filter(~alone), *[distinct.slice(entry, 1) for entry in np.flatnonzero(alone)]]
-    encoded = pa.concat_arrays([encode_parts(encoding, group) for group in groups])
-    word_ids = encoded.take(np.argsort(np.argsort(alone, kind="stable"), kind="stable")[entries])
-    first_ids = offsets_of(word_ids.value_lengths().to_numpy())[np.searchsorted(starts, text_starts)]
-    return np.split(word_ids.flatten().to_numpy(), first_ids[1:-1])
+
+    word_ids = _word_encoder(encoding).encode(coded.dictionary).take(coded.indices)
+    first_ids = word_ids.offsets.to_numpy()[np.searchsorted(starts, text_starts)]
+    return np.split(word_ids.values.to_numpy(), first_ids[1:-1])

@@ -29,6 +29,9 @@ from riskcube.sources.storage import Folder
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# Every chunk costs one pass over the words that the encoder remembers.
+TEXT_CHUNK_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -146,7 +149,7 @@ def _token_stream(rows: DataFrame, file: Broadcast[bytes], token_bytes: int) ->
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, start = rank_encoding(file.value), 0
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, TEXT_CHUNK_BYTES):
             encoded = encode_texts(encoding, chunk["text"])
             ids = [np.append(own, encoding.n_vocab).astype(f"<u{token_bytes}") for own in encoded]
             bounds = start + offsets_of(list(map(len, ids)))

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from riskcube.llm.permutation import FeistelPermutation
 from riskcube.llm.queries import training_sequences
-from riskcube.llm.rank_tokens import encode_texts
+from riskcube.llm.rank_tokens import WordEncoder, encode_texts
 from riskcube.llm.training_shards import read_layout, read_sequences, sequence_sources, write_shards
 from riskcube.llm.vocabularies import rank_encoding, read_vocabulary
 from tests.comparing import assert_rows
@@ -56,6 +56,17 @@ def test_encoding_by_distinct_words_gives_the_ids_of_the_whole_texts(texts):
     assert [ids.tolist() for ids in found] == [[], *map(encoding.encode_ordinary, texts)]
 
 
+@pytest.mark.parametrize("max_bytes", [100, 5000, 10**6])
+def test_remembered_words_stay_within_their_bound_and_change_no_id(max_bytes):
+    encoding = rank_encoding(read_vocabulary("byte_bpe_50k.tiktoken"))
+    encoder = WordEncoder(encoding, max_bytes)
+    for seed in (0, 1, 0, 2, 3, 4, 5):
+        words = sorted({"'re", " \u2028", " \x85", ".\n\nIt", *[f" {word}" for word in prose(seed, 100).split()]})
+        ids = encoder.encode(pa.array(words, pa.large_string()))
+        assert ids.to_pylist() == list(map(encoding.encode_ordinary, words))
+        assert sum(part.nbytes for part in encoder.remembered) <= max_bytes
+
+
 def test_every_slot_of_the_sample_holds_its_sequence_of_the_stream(spark, small_data, library):
     rows = sorted((row["doc_id"], row["text"] or "") for row in stored_rows(small_data, "documents"))
     stream = [(token, doc_id) for doc_id, text in rows for token in [*library.encode(text).ids, END]]
