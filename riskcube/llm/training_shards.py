@@ -102,13 +102,14 @@ def write_shards(
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, token_bytes, end_id, key)
         out.write_table("documents", stream.select("doc_id", "start", "n_tokens"))
 
-        shards, fragments = out / "shards", _fragments(stream, layout)
+        shards = out / "shards"
         shards.file_system.mkdirs(shards.hadoop_path)
         uri = shards.file_system.makeQualified(shards.hadoop_path).toUri().toASCIIString()
         per_pass = max(1, ceil_div(layout.n_shards, passes))
         for first in range(0, layout.n_shards, per_pass):
             partition = F.expr(f"int(slot DIV {sequences_per_shard}) - {first}")
-            ranges = fragments.where(partition.between(0, per_pass - 1)).repartitionById(per_pass, partition)
+            slots = range(first * sequences_per_shard, (first + per_pass) * sequences_per_shard)
+            ranges = _fragments(stream, layout, slots).repartitionById(per_pass, partition)
             ordered = ranges.sortWithinPartitions("slot", "start")
             store(map_batches(ordered, lambda batches: _write_files(batches, uri, layout), "file string"))
         manifest["layout"] = asdict(layout)
@@ -183,10 +184,19 @@ def _cut_at_sequences(documents: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
+def _fragments(stream: DataFrame, layout: Layout, slots: range) -> DataFrame:
+    """``(start, tokens, slot)`` for the parts of documents that fall in a range of slots."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = layout.order.forward(batch["sequence_no"].to_numpy())
+            placed = pa.record_batch({"start": batch["start"], "tokens": batch["tokens"], "slot": slot})
+            yield placed.filter((slots.start <= slot) & (slot < slots.stop))
+
     width = layout.token_bytes
     own_tokens = f"substring(tokens, int(skipped * {width} + 1), int(n_part * {width})) AS tokens"
-    return _with_slot(_cut_at_sequences(stream, layout).selectExpr("sequence_no", "start", own_tokens), layout)
+    parts = _cut_at_sequences(stream, layout).selectExpr("sequence_no", "start", own_tokens)
+    return map_batches(parts, place, "start long, tokens binary, slot long")
 
 
 def _with_slot(rows: DataFrame, layout: Layout) -> DataFrame:
