@@ -107,13 +107,17 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is cut from every document when all repeated strings of 400 bytes go, and a digest of what remains."""
+    """What is cut from every document when all repeated strings of 400 bytes go, and what remains.
+
+    The digest is of the remaining bytes. ``text`` reads them as UTF-8, with U+FFFD where a cut leaves them broken.
+    """
     return remove_repeats(read_input(spark, data_dir, "documents"), 400, keep=["doc_id"]).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(remaining) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(remaining, 256) AS kept_sha256",
+        "make_valid_utf8(string(remaining)) AS text",
     )
 
 

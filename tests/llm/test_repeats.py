@@ -29,6 +29,10 @@ def cut_by_counting_windows(texts, length):
         yield len(text), runs, bytes(byte for byte, mark in zip(text, marks) if not mark)
 
 
+def digest_and_text(remaining):
+    return hashlib.sha256(remaining).hexdigest(), remaining.decode(errors="replace")
+
+
 def assert_cut_exactly(found, texts, length):
     flat = found.selectExpr("doc_id", "n_bytes", "transform(removed, run -> array(run.start, run.end))", "remaining")
     assert_rows(flat, [(doc_id, *cut) for doc_id, cut in enumerate(cut_by_counting_windows(texts, length))])
@@ -37,13 +41,22 @@ def assert_cut_exactly(found, texts, length):
 def test_the_sample_documents_are_cut_as_by_counting_every_window(spark, sample_data):
     rows = stored_rows(sample_data, "documents")
     expected = [
-        (row["doc_id"], size, size - len(rest), len(runs), hashlib.sha256(rest).hexdigest())
+        (row["doc_id"], size, size - len(rest), len(runs), *digest_and_text(rest))
         for row, (size, runs, rest) in zip(rows, cut_by_counting_windows([row["text"] for row in rows], 400))
     ]
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_rows(repeated_passages(spark, sample_data), expected)
 
 
+def test_each_document_comes_with_the_text_that_remains(spark, out):
+    # The texts are made up. The second passage is matched together with the last byte of é and ĩ.
+    passage, second, short = prose(1, 120)[:398], prose(2, 120), prose(3, 120)[:399]
+    texts = [f"one<{passage}>two", f"six<{passage}>four", f"aé{second}b", f"cĩ{second}d", short, short, None]
+    out.write_table("documents", documents(spark, enumerate(texts)))
+    remaining = ["onetwo", "sixfour", "a\ufffdb", "c\ufffdd", short, short, ""]
+    assert_rows(repeated_passages(spark, out.path).select("doc_id", "text"), list(enumerate(remaining)))
+
+
 def test_passages_at_the_threshold_periodic_hot_and_long_texts(spark, monkeypatch, large_table_plans):
     monkeypatch.setattr(repeats, "STRETCHES_PER_TASK", 5)
     texts = [*ODD_TEXTS, "z" * 400, "y" * 401, "ab" * 5000, "ü" * 300 + "é", prose(1, 30) * 9]
