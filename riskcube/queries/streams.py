@@ -21,6 +21,7 @@ from riskcube.queries.inputs import (
 )
 from riskcube.queries.intake import CHECKED_FORMS, tuned_forest
 from riskcube.queries.scores import CLASS_ONE_METRICS, CONFUSION_COUNTS
+from riskcube.runtime import PARTITIONED_WRITE_SETTINGS, session_settings
 from riskcube.sources.scratch import scratch_folder
 from riskcube.sources.storage import Folder
 from riskcube.sources.tables import TABLE_TYPES
@@ -39,7 +40,8 @@ def _replayed(data_dir: str, name: str, out: Folder) -> DataFrame:
 def streamed_clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete survey rows, cleaned on arrival with bounds fitted beforehand on the warehouse."""
     out, bounds = scratch_folder(spark), warehouse_bounds(Warehouse.at(spark, data_dir))
-    await_all(clean_arrivals(_replayed(data_dir, "survey_raw", out), bounds, out))
+    with session_settings(spark, PARTITIONED_WRITE_SETTINGS):
+        await_all(clean_arrivals(_replayed(data_dir, "survey_raw", out), bounds, out))
     kept, dropped = read_arrivals(out)
     log.info("Set %d incomplete rows aside", dropped.count())
     return kept

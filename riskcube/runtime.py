@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# By default a task sorts all its rows before it writes a partitioned table. With a file open for each partition it
+# need not hold them; only a task that meets this many partitions sorts the rest.
+PARTITIONED_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Coded answers compress so well that a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    **PARTITIONED_WRITE_SETTINGS,
 }
 
 _SETTINGS_LOCK = threading.RLock()

@@ -10,14 +10,14 @@ import json
 import re
 import time
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import closing, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskcube.runtime import together
+from riskcube.runtime import PARTITIONED_WRITE_SETTINGS, session_settings, together
 from riskcube.schema import ColumnTypes, ddl, require_columns
 
 MANIFEST = "_manifest"
@@ -117,7 +117,8 @@ class Folder:
         """Store a table, replacing an earlier one, and return it as read back."""
         path = self.table(name).path
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=list(partition_by) or None)
+        with session_settings(df.sparkSession, PARTITIONED_WRITE_SETTINGS) if partition_by else nullcontext():
+            writer.parquet(path, partitionBy=list(partition_by) or None)
         stored = self.spark.read.schema(df.schema).parquet(path)
         return stored.select(df.columns) if partition_by else stored
 

@@ -42,7 +42,8 @@ def clean_arrivals(survey: DataFrame, bounds: Bounds, out: Folder, interval: str
     """Type and clip arriving rows, and append them to ``survey_arrived``.
 
     Complete and incomplete rows go to separate partitions of that table, in one commit. Each batch
-    reports its number of incomplete rows in the query's progress.
+    reports its number of incomplete rows in the query's progress. Batches are written without a sort while
+    the session has ``PARTITIONED_WRITE_SETTINGS``, as one from ``build_session`` does.
     """
     rows = winsorize(with_status(typed_records(survey)), bounds)
     counted = rows.observe("cleaning", F.expr("count_if(status = 'dropped') AS rows_dropped"))

@@ -1,17 +1,25 @@
 """Properties of the physical plans and of scratch storage that decide how the jobs scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from riskcube.plans.cleaning import set_incomplete_aside
 from riskcube.queries import cleaning, cubes, intake, profiles, warehouse
 from riskcube.runtime import session_settings
 from riskcube.sources.scratch import scratch_folder, shared_path
+from riskcube.sources.tables import TABLE_TYPES
+from riskcube.streaming.runner import await_all, watch
+from riskcube.streaming.survey import clean_arrivals
+from tests.made_up import text_answers, write_table
 
 # HotSpot interprets methods longer than this instead of compiling them.
 JIT_LIMIT_BYTES = 8000
 
+FILE_PER_ROW = {"spark.sql.files.maxRecordsPerFile": "1"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -40,6 +48,37 @@ def test_row_logic_stays_in_the_jvm_in_methods_that_it_compiles(spark, small_dat
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen")))) < JIT_LIMIT_BYTES
 
 
+@pytest.fixture
+def alternating_survey(out):
+    """One file in which complete and incomplete rows take turns."""
+    rows = [{"record_id": i, **text_answers(age="NA" if i % 2 else 1)} for i in range(12)]
+    write_table((out / "inbox").path, "survey_raw", rows, "survey")
+    return out / "inbox"
+
+
+def assert_written_in_turns(table):
+    """A task that held and sorted its rows would finish the files of one status before it began the other's."""
+    kept, dropped = (
+        [file.stat().st_mtime_ns for file in Path(table.path).glob(f"status={status}/*.parquet")]
+        for status in ("kept", "dropped")
+    )
+    assert len(kept) == len(dropped) == 6
+    assert min(kept) < max(dropped) and min(dropped) < max(kept)
+
+
+def test_incomplete_rows_are_set_aside_as_they_are_read(spark, alternating_survey, out):
+    with session_settings(spark, {**FILE_PER_ROW, "spark.sql.maxConcurrentOutputFileWriters": "0"}):
+        set_incomplete_aside(alternating_survey.as_parquet(TABLE_TYPES["survey_raw"]), out)
+        assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_written_in_turns(out.table("survey_by_status"))
+
+
+def test_arriving_rows_are_appended_as_they_are_read(spark, alternating_survey, out):
+    with session_settings(spark, FILE_PER_ROW):
+        await_all(clean_arrivals(watch(alternating_survey, TABLE_TYPES["survey_raw"]), {}, out))
+    assert_written_in_turns(out.table("survey_arrived"))
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     one, other = scratch_folder(spark), scratch_folder(spark)
     assert one != other and one.path.startswith(shared_path(spark)) and not one.exists()
