@@ -110,14 +110,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is cut from every document when all repeated strings of 400 bytes go, and what remains.
 
     The digest is of the remaining bytes. ``text`` reads them as UTF-8, with U+FFFD where a cut leaves them broken.
+    ``n_repeated_words`` counts the input's words in repeated passages of over 50 words, even those too short to cut.
     """
-    return remove_repeats(read_input(spark, data_dir, "documents"), 400, keep=["doc_id"]).selectExpr(
+    return remove_repeats(read_input(spark, data_dir, "documents"), 400, keep=["doc_id"], report_words=51).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(remaining) AS n_removed",
         "bigint(size(removed)) AS n_spans",
         "sha2(remaining, 256) AS kept_sha256",
         "make_valid_utf8(string(remaining)) AS text",
+        "aggregate(repeated_words, 0L, (words, run) -> words + run.end - run.start) AS n_repeated_words",
     )
 
 

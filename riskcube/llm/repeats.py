@@ -7,6 +7,8 @@ and there the windows are counted one by one.
 
 Phrases and flanks are compared by 64-bit fingerprints. A collision cannot hide a repeat, and to invent one it
 must happen between two windows that agree in everything else.
+
+Passages measured in words are found by the same steps, with a fingerprint of each word in place of each byte.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskcube.llm.frames import bytes_of, carry, compute_columns, offsets_of, store, store_outcome, with_carried
-from riskcube.llm.suffix_ranks import SuffixSample, tied_suffixes
+from riskcube.llm.suffix_ranks import SuffixSample, WordSample, tied_suffixes
 from riskcube.operators.lookup import lookup
 
 SPANS = "array<struct<start: long, end: long>>"
@@ -36,6 +38,7 @@ def remove_repeats(
     as_text: bool = False,
     text_col: str = "text",
     keep: Sequence[str] | None = None,
+    report_words: int | None = None,
 ) -> DataFrame:
     """Remove every UTF-8 byte inside a string of ``min_length`` bytes that also starts anywhere else.
 
@@ -43,37 +46,49 @@ def remove_repeats(
     and ``remaining``. That is binary, or with ``as_text`` a string without the characters that a run cuts through.
     ``spacing`` trades the number of ranked suffixes against the work at the ends of passages, never the result.
 
+    A passage of many short words can stay below ``min_length``. ``report_words`` (9 or more) adds ``repeated_words``:
+    the maximal runs, as offsets in words, that lie in a sequence of so many words which also starts anywhere else.
+    They are judged on the input, whatever white space parts the words, and change nothing about what is removed.
+
     All occurrences go, overlapping ones and those within one text too; no match crosses texts. A null text is
     empty, and a text under ``min_length`` stays whole. Ids play no part, so repeated rows repeat each other. The
     suffixes of a very long text spread over tasks like any others. An empty table gives an empty one.
     """
     sample = SuffixSample(min_length, spacing or min(64, max(1, min_length // 6)))
+    words = WordSample(report_words, min(64, report_words * 3 // 4)) if report_words is not None else None
     kept = keep or [name for name in docs.columns if name != text_col]
     row = F.monotonically_increasing_id().alias("row")
     texts = store(docs.select(row, carry(docs, kept), bytes_of(text_col).alias("text")))
-    spans = store_outcome(docs.sparkSession, lambda: _repeated_spans(texts, sample))
 
-    # The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
-    joined = texts.join(spans.hint("merge"), "row", "left")
-    marked = joined.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    sized = marked.selectExpr("carried", "text", "spans", "spans AS removed", "bigint(length(text)) AS n_bytes")
+    marked, reported = _with_spans(texts, texts, sample, "spans"), []
+    if words:
+        marked, reported = _with_spans(marked, texts, words, "repeated_words"), ["repeated_words"]
+    sized = marked.drop("row").selectExpr("*", "spans AS removed", "bigint(length(text)) AS n_bytes")
     remaining = f"remaining {'string' if as_text else 'binary'}"
     cut = compute_columns(sized, ["text", "spans"], partial(_cut, as_text=as_text), remaining)
-    return with_carried(cut, "n_bytes", "removed", "remaining")
+    return with_carried(cut, "n_bytes", "removed", "remaining", *reported)
+
+
+def _with_spans(rows: DataFrame, texts: DataFrame, sample: SuffixSample, name: str) -> DataFrame:
+    """Add the repeated spans of each row's text as the column ``name``, empty where there are none."""
+    spans = store_outcome(texts.sparkSession, lambda: _repeated_spans(texts, sample)).withColumnRenamed("spans", name)
+    # The spans grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    joined = rows.join(spans.hint("merge"), "row", "left")
+    return joined.withColumn(name, F.coalesce(name, F.array().cast(SPANS)))
 
 
 def _repeated_spans(texts: DataFrame, sample: SuffixSample) -> DataFrame:
     """``(row, spans)`` for the texts that hold a repeat. Bit i of a ``mask`` is the window at ``start + i``."""
     tied = tied_suffixes(texts, sample).where("windows > 0").withColumn("start", F.expr("at - lead"))
     elected = tied.selectExpr("row", "start", "shiftrightunsigned(-1L, 64 - windows) AS mask")
-    masks = elected.union(_unique_windows(_doubtful_stretches(tied, texts, sample), sample.min_length))
+    masks = elected.union(_unique_windows(_doubtful_stretches(tied, texts, sample), sample))
     by_text = masks.groupBy("row").agg(F.collect_list(F.struct("start", "mask")).alias("masks"))
     covered = partial(_covered_spans, min_length=sample.min_length)
     return compute_columns(by_text, ["masks"], covered, f"spans {SPANS}").where("size(spans) > 0")
 
 
 def _doubtful_stretches(tied: DataFrame, texts: DataFrame, sample: SuffixSample) -> DataFrame:
-    """One of each different stretch, with its bytes around the ranked ones, for the ranks that have a lone stretch."""
+    """One of each different stretch, with its symbols around the ranked ones, for ranks that have a lone stretch."""
     place = ["start", "lead", "windows", "offset"]
     examples = [F.first(name).alias(name) for name in ["row", *place]]
     stretches = store(tied.groupBy("rank", "stretch").agg(F.count("*").alias("copies"), *examples).drop("stretch"))
@@ -81,18 +96,24 @@ def _doubtful_stretches(tied: DataFrame, texts: DataFrame, sample: SuffixSample)
     doubtful = lookup(stretches, store(ranks.where("fewest = 1").drop("fewest")), ["rank"], "inner")
 
     by_text = doubtful.groupBy("row").agg(F.collect_list(F.struct("rank", "copies", "stretches", *place)).alias("own"))
-    left = "substring(text, start + 1, lead)"
-    right = f"substring(text, start + lead + offset + 1, {sample.min_length - 1} + windows - lead - offset)"
-    with_text = texts.join(by_text, "row").select("row", "text", F.inline("own"))
+    left = _symbols("text", "start", "lead", sample)
+    right = _symbols("text", "start + lead + offset", f"{sample.min_length - 1} + windows - lead - offset", sample)
+    symbols = sample.as_symbols(texts.select("row", "text").join(by_text, "row"))
+    with_text = symbols.select("row", "text", F.inline("own"))
     return store(with_text.withColumn("flanks", F.expr(f"concat({left}, {right})")).drop("text"))
 
 
-def _unique_windows(stretches: DataFrame, min_length: int) -> DataFrame:
+def _symbols(name: str, start: str, count: str, sample: SuffixSample) -> str:
+    """SQL for ``count`` symbols of a binary column, from position ``start`` counted from 0."""
+    return f"substring({name}, {sample.symbol_bytes} * ({start}) + 1, {sample.symbol_bytes} * ({count}))"
+
+
+def _unique_windows(stretches: DataFrame, sample: SuffixSample) -> DataFrame:
     """``(row, start, mask)`` of the windows that occur once."""
 
     def count(part: DataFrame) -> DataFrame:
         windows = part.withColumn("i", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-        flanks = F.expr(f"xxhash64(substring(flanks, i + 1, {min_length} - offset))")
+        flanks = F.xxhash64(F.expr(_symbols("flanks", "i", f"{sample.min_length} - offset", sample)))
         place = [F.first(name).alias(name) for name in ("row", "start", "i")]
         counted = windows.groupBy("rank", F.expr("lead - i"), flanks).agg(F.sum("copies").alias("copies"), *place)
         unique = counted.where("copies = 1").groupBy("rank", "row", "start")
@@ -104,7 +125,7 @@ def _unique_windows(stretches: DataFrame, min_length: int) -> DataFrame:
 
 
 def _covered_spans(masks: pa.ListArray, min_length: int) -> list[list[list[tuple[int, int]]]]:
-    """Each text's maximal runs of bytes in a repeated window. A second mask at a start switches windows off."""
+    """Each text's maximal runs of symbols in a repeated window. A second mask at a start switches windows off."""
     starts, bits = (field.to_numpy() for field in masks.flatten().flatten())
     bounds, spans = offsets_of(masks.value_lengths().to_numpy()), []
     for own in map(slice, bounds, bounds[1:]):

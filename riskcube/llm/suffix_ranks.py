@@ -14,19 +14,21 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest, xxh3_64_intdigest
 
-from riskcube.llm.frames import chunks, map_batches, store
+from riskcube.llm.frames import chunks, compute_columns, map_batches, store
 
 GRAM_BYTES = 4
 GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 ELECTION_BLOCK = 32_768
+AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 # The suffix of text `row` at byte `at` is elected by `windows` consecutive windows, the first of which starts
 # `lead` bytes earlier. `stretch` is a fingerprint of the bytes that those windows cover.
@@ -40,6 +42,7 @@ class SuffixSample:
 
     min_length: int
     spacing: int
+    symbol_bytes: ClassVar[int] = 1
 
     def __post_init__(self) -> None:
         if not 1 <= self.spacing <= min(64, self._room // 2):
@@ -54,6 +57,14 @@ class SuffixSample:
     def doublings(self) -> int:
         return (self._room // self.spacing).bit_length() - 1
 
+    def as_symbols(self, texts: DataFrame) -> DataFrame:
+        """The same rows with ``symbol_bytes`` bytes of ``text`` for each position."""
+        return texts
+
+    def elected(self, texts: DataFrame) -> DataFrame:
+        long_enough = texts.select("row", "text").where(F.length("text") >= self.min_length)
+        return map_batches(long_enough, self.suffixes, SUFFIX_SCHEMA)
+
     def suffixes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The elected suffixes of ``(row, text)`` batches, ready for the first doubling.
 
@@ -107,6 +118,64 @@ class SuffixSample:
         return np.concatenate(leads)
 
 
+class WordSample(SuffixSample):
+    """The same over words, whatever white space parts them. Lengths and positions count words instead of bytes.
+
+    A window has few words, so one doubling is enough: it pairs two phrases of a fixed length.
+    """
+
+    symbol_bytes = 8
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.spacing <= 64 or self._room < 0:
+            raise ValueError("The spacing must be 1 to 64, and the number of words at least the spacing plus three")
+
+    @property
+    def doublings(self) -> int:
+        return 1
+
+    def as_symbols(self, texts: DataFrame) -> DataFrame:
+        return compute_columns(texts, ["text"], lambda own: [list(map(_word_symbols, own.to_pylist()))], "text binary")
+
+    def elected(self, texts: DataFrame) -> DataFrame:
+        # The sort reads its input twice, and splitting words costs more than storing these few suffixes.
+        return store(super().elected(texts))
+
+    def _elect(self, text: bytes) -> tuple[np.ndarray, ...]:
+        data = _single_spaced(text)
+        spaced, gaps = data.tobytes(), np.flatnonzero(data == ord(" "))
+        windows, phrase = max(0, len(gaps) - self.min_length), (self.min_length - self.spacing + 1) // 2
+
+        # Equal windows only have to elect alike, so one byte made of its first and last can stand for a word.
+        sketch = data[gaps[:-1] + 1] * np.uint8(31) + data[gaps[1:] - 1]
+        leads = self._leads(sketch.tobytes())[:windows] if windows else np.empty(0, np.int8)
+        starts = np.flatnonzero(np.concatenate([[True], leads[1:] != leads[:-1] - 1, [windows > 0]]))
+        first, stop = starts[:-1], starts[1:]
+        at = first + leads[first]
+        return (
+            at.astype(np.int32),
+            np.full(len(at), 2 * phrase, np.int32),
+            leads[first],
+            (stop - first).astype(np.int8),
+            _fingerprints(spaced, gaps[first], gaps[stop - 1 + self.min_length]),
+            _fingerprints(spaced, gaps[at], gaps[at + phrase]),
+            _fingerprints(spaced, gaps[at + phrase], gaps[at + 2 * phrase]),
+        )
+
+
+def _single_spaced(text: bytes) -> np.ndarray:
+    """The words with one space before, between and after them."""
+    # A space stays if a word follows it. The full stop is there to keep the last one.
+    padded = np.frombuffer(b" %b ." % text.translate(AS_SPACES), np.uint8)
+    in_word = padded != ord(" ")
+    return padded[:-1][in_word[:-1] | in_word[1:]]
+
+
+def _word_symbols(text: bytes) -> bytes:
+    """A 64-bit fingerprint of each word."""
+    return b"".join(map(xxh3_64_digest, text.split()))
+
+
 def _fingerprints(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     hashes = [xxh3_64_intdigest(text[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
     return np.array(hashes, np.uint64).view(np.int64)
@@ -115,10 +184,9 @@ def _fingerprints(text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 def tied_suffixes(texts: DataFrame, sample: SuffixSample) -> DataFrame:
     """The elected suffixes of ``(row, text)`` that doubling could not tell apart, and a few that it could.
 
-    Suffixes elected by equal windows are all here, with equal ranks. Equal ranks mean equal first ``offset`` bytes.
+    Suffixes elected by equal windows are all here, with equal ranks. Equal ranks mean equal first ``offset`` symbols.
     """
-    long_enough = texts.select("row", "text").where(F.length("text") >= sample.min_length)
-    tied = rerank(map_batches(long_enough, sample.suffixes, SUFFIX_SCHEMA))
+    tied = rerank(sample.elected(texts))
     for _ in range(sample.doublings - 1):
         ahead = tied.selectExpr("row", "at AS next_at", "rank AS next_rank", "offset AS next_offset")
         # A suffix whose second half has left is unique too, so the join drops it.

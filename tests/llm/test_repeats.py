@@ -11,7 +11,17 @@ from riskcube.llm.repeats import remove_repeats
 from riskcube.llm.suffix_ranks import SuffixSample, rerank
 from riskcube.runtime import session_settings
 from tests.comparing import assert_rows, rows_of
-from tests.llm.corpora import ODD_TEXTS, assert_clashes_survive, documents, prose, stored_rows, table, with_clashes
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_clashes_survive,
+    documents,
+    edited,
+    prose,
+    stored_rows,
+    table,
+    with_clashes,
+    words_of,
+)
 
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}
 
@@ -29,6 +39,18 @@ def cut_by_counting_windows(texts, length):
         yield len(text), runs, bytes(byte for byte, mark in zip(text, marks) if not mark)
 
 
+def repeated_by_counting_words(texts, length):
+    """Each text's runs of words inside a sequence of this length that comes twice."""
+    split = [tuple(words_of(text)) for text in texts]
+    seen = Counter(hash(words[at : at + length]) for words in split for at in range(len(words) - length + 1))
+    for words in split:
+        marks = bytearray(len(words))
+        for at in range(len(words) - length + 1):
+            if seen[hash(words[at : at + length])] > 1:
+                marks[at : at + length] = b"x" * length
+        yield [list(run.span()) for run in re.finditer(b"x+", marks)]
+
+
 def digest_and_text(remaining):
     return hashlib.sha256(remaining).hexdigest(), remaining.decode(errors="replace")
 
@@ -38,11 +60,18 @@ def assert_cut_exactly(found, texts, length):
     assert_rows(flat, [(doc_id, *cut) for doc_id, cut in enumerate(cut_by_counting_windows(texts, length))])
 
 
+def assert_words_found_exactly(found, texts, length):
+    flat = found.selectExpr("doc_id", "transform(repeated_words, run -> array(run.start, run.end))")
+    assert_rows(flat, list(enumerate(repeated_by_counting_words(texts, length))))
+
+
 def test_the_sample_documents_are_cut_as_by_counting_every_window(spark, sample_data):
     rows = stored_rows(sample_data, "documents")
+    texts = [row["text"] for row in rows]
+    repeated = [sum(end - start for start, end in runs) for runs in repeated_by_counting_words(texts, 51)]
     expected = [
-        (row["doc_id"], size, size - len(rest), len(runs), *digest_and_text(rest))
-        for row, (size, runs, rest) in zip(rows, cut_by_counting_windows([row["text"] for row in rows], 400))
+        (row["doc_id"], size, size - len(rest), len(runs), *digest_and_text(rest), words)
+        for row, (size, runs, rest), words in zip(rows, cut_by_counting_windows(texts, 400), repeated)
     ]
     assert any(0 < removed < size for _, size, removed, *_ in expected)
     assert_rows(repeated_passages(spark, sample_data), expected)
@@ -57,6 +86,42 @@ def test_each_document_comes_with_the_text_that_remains(spark, out):
     assert_rows(repeated_passages(spark, out.path).select("doc_id", "text"), list(enumerate(remaining)))
 
 
+def test_a_passage_of_over_fifty_words_is_reported_even_if_it_is_too_short_to_cut(spark, out):
+    # The texts are made up, of words so short that 51 of them stay far below 400 bytes.
+    passage, fifty = prose(1, 51, "abcdefgh"), prose(2, 50, "abcdefgh")
+    texts = [f"one {passage} two", f"six {passage}", passage.replace(" ", "\r\n"), f"a {fifty}", f"b {fifty}", None]
+    out.write_table("documents", documents(spark, enumerate(texts)))
+    found = repeated_passages(spark, out.path).select("doc_id", "n_removed", "n_repeated_words")
+    assert_rows(found, [(0, 0, 51), (1, 0, 51), (2, 0, 51), (3, 0, 0), (4, 0, 0), (5, 0, 0)])
+
+
+def test_repeated_words_at_the_threshold_in_periodic_hot_and_long_texts(spark, monkeypatch, large_table_plans):
+    monkeypatch.setattr(repeats, "STRETCHES_PER_TASK", 5)
+    texts = [*ODD_TEXTS, " " * 500, "z " * 51, "y " * 52, "a ü " * 900, "x\u00a0" * 300, prose(1, 30) * 9]
+    for length in [*range(47, 56), *range(60, 130, 13)]:
+        passage = prose(length, length)
+        texts += [f"{prose(length + 1000, length % 50)} < {passage}", f"{passage}\t]\x0b{prose(length + 2000, 70)}"]
+    texts += [f"{prose(seed, seed % 30)} {prose(2, 45 + seed % 9)} {prose(seed + 99, 9)}" for seed in range(3000, 3060)]
+    long = prose(3, 40_000)
+    texts += [long, " ".join(words_of(long)[32_740:32_800]), *[edited(prose(4, 400), seed, 5) for seed in range(4)]]
+    with session_settings(spark, SMALL_BATCHES):
+        found = remove_repeats(with_clashes(documents(spark, enumerate(texts)), "repeated_words"), report_words=51)
+    assert_words_found_exactly(found, texts, 51)
+    assert_cut_exactly(found, texts, 400)
+    assert_clashes_survive(found)
+
+
+def test_repeated_words_are_exact_on_texts_of_two_words(spark):
+    draw = random.Random(0)
+    texts = [" ".join(draw.choices(["a", "bc"], [3, 1], k=draw.randrange(150))) for _ in range(60)]
+    assert_words_found_exactly(remove_repeats(documents(spark, enumerate(texts)), report_words=24), texts, 24)
+
+
+def test_texts_that_are_all_too_short_have_no_repeated_words(spark):
+    texts = [prose(1, 50), prose(1, 50), None]
+    assert_words_found_exactly(remove_repeats(documents(spark, enumerate(texts)), report_words=51), texts, 51)
+
+
 def test_passages_at_the_threshold_periodic_hot_and_long_texts(spark, monkeypatch, large_table_plans):
     monkeypatch.setattr(repeats, "STRETCHES_PER_TASK", 5)
     texts = [*ODD_TEXTS, "z" * 400, "y" * 401, "ab" * 5000, "ü" * 300 + "é", prose(1, 30) * 9]
